@@ -24,7 +24,7 @@ from nextbuy.sources.small import collect_small, lookup_frame, small_frame
 MAX_NEWTON_STEPS = 200
 _CONVERGED_STEP = 1e-9
 # How many pooled slices one task of the isotonic fit merges.
-_FAN_IN = 64
+POOLING_FAN_IN = 64
 # Scores find their isotonic step through an equi-join on this many equal cells.
 _SCORE_CELLS = 4_096
 
@@ -164,9 +164,9 @@ def fit_isotonic(scored: DataFrame) -> DataFrame:
     schema, slices = blocks.schema.toNullable(), task_count(scored.sparkSession)
     blocks = blocks.groupBy(VERSION, SLICE).applyInArrow(_pool_violators, schema)
     while slices > 1:
-        merged = blocks.withColumn(SLICE, quotient(F.col(SLICE), _FAN_IN).cast("int"))
+        merged = blocks.withColumn(SLICE, quotient(F.col(SLICE), POOLING_FAN_IN).cast("int"))
         blocks = merged.groupBy(VERSION, SLICE).applyInArrow(_pool_violators, schema)
-        slices = math.ceil(slices / _FAN_IN)
+        slices = math.ceil(slices / POOLING_FAN_IN)
     rate = F.col("positives") / (F.col("positives") + F.col("negatives"))
     return blocks.select(VERSION, F.col(SCORE).alias("from_score"), rate.alias("calibrated_score"))
 

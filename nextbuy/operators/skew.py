@@ -11,7 +11,7 @@ from nextbuy.session import task_count
 HOT_KEY_ROWS = 5_000
 # Any key outside the most frequent thousand holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
-_PROBE_FRACTION = 0.01
+PROBE_FRACTION = 0.01
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -21,10 +21,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """
     frequent = (
         rows.select(_key_hash(keys).alias("key_hash"))
-        .sample(_PROBE_FRACTION, seed=0)
+        .sample(PROBE_FRACTION, seed=0)
         .groupBy("key_hash")
         .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * _PROBE_FRACTION)
+        .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )

@@ -50,6 +50,13 @@ class ModelVersion:
         """The settings that the version was trained with."""
         return Settings(self.max_depth, self.learning_rate, self.n_estimators)
 
+    def require_ready(self) -> None:
+        """Raise unless the version was saved in full."""
+        if self.status != READY:
+            raise ModelNotReadyError(
+                f"version {self.model_version} of {self.model_name} is {self.status}"
+            )
+
 
 class ModelTables(NamedTuple):
     """Models exported as three tables: one row per version, per encoder slot and per tree."""
@@ -98,7 +105,7 @@ class ModelRegistry:
 
     def pin(self, version: ModelVersion) -> None:
         """Point the handle at a ready version."""
-        _require_ready(version)
+        version.require_ready()
         self.handle.write_json({name: getattr(version, name) for name in _HANDLE_FIELDS})
 
     def register(self, model: Model, name: str, metrics: Mapping[str, Any]) -> ModelVersion:
@@ -134,16 +141,15 @@ class ModelRegistry:
 
     def load(self, version: ModelVersion) -> Model:
         """A version's encoder and trees; raise unless it is ready."""
-        _require_ready(version)
+        version.require_ready()
         rows = self._stored_rows(version, "trees", schemas.MODEL_TREES)
         rows.sort(key=lambda row: row["tree_no"])
         trees = tuple(Tree.from_records(row["nodes"]) for row in rows)
         return Model(self.load_encoder(version), version.base_margin, trees, version.settings)
 
-    def load_ready(self, beside: ModelVersion) -> dict[int, Model]:
-        """All ready versions of the same model as ``beside``, by number; it must be one of them."""
-        _require_ready(beside)
-        return {v.model_version: self.load(v) for v in self.ready_versions(beside.model_name)}
+    def load_ready(self, name: str) -> dict[int, Model]:
+        """All ready versions of the named model, by number."""
+        return {version.model_version: self.load(version) for version in self.ready_versions(name)}
 
     def load_pinned(self) -> tuple[ModelVersion, Model]:
         """The pinned version and its model; raise unless it is ready."""
@@ -174,10 +180,3 @@ class ModelRegistry:
             row["registered_at"] = f"{row['registered_at'].isoformat()}+00:00"
             pins[ModelVersion(**row)] = pinned
         return pins
-
-
-def _require_ready(version: ModelVersion) -> None:
-    if version.status != READY:
-        raise ModelNotReadyError(
-            f"version {version.model_version} of {version.model_name} is {version.status}"
-        )

@@ -14,6 +14,7 @@ from nextbuy.sources.scratch import materialize
 
 _WHOLE = "all"
 _PART = "part"
+_PLAIN_FORMATS = ("parquet", "orc")
 
 
 def clustered(rows: DataFrame, key: str) -> DataFrame:
@@ -30,7 +31,8 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
 class CatalogTable:
     """A table known to the session's catalog, such as ``main.shop.customers``.
 
-    Replacing it is as atomic as its format makes it; plain Parquet is not.
+    Replacing it is atomic only in a transactional format. A plain Parquet or ORC table is briefly
+    missing while its new rows are copied in.
     """
 
     def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet"):
@@ -53,7 +55,8 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Replace the rows and the schema, and return the stored rows."""
-        if self.exists() and set(self.read().inputFiles()) & set(rows.inputFiles()):
+        if self.table_format in _PLAIN_FORMATS:
+            # Such a table is dropped before it is written, so compute its successor first.
             rows = materialize(rows)
         if cluster_by:
             rows = clustered(rows, cluster_by)
