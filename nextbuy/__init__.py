@@ -1,10 +1,3 @@
 """Train, serve and monitor a model of which customers will buy in the next 30 days."""
 
-import sys
-
-from pyspark import cloudpickle
-
 __version__ = "0.1.0"
-
-# Task functions travel with their code, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

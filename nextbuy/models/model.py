@@ -2,13 +2,19 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import batched
 from typing import Self
 
 import numpy as np
 
 from nextbuy.models.encoder import Encoder
+from nextbuy.models.leaf_masks import LeafMasks
 from nextbuy.models.tree import Tree
 
+# Masks grow with the square of the trees that they cover, so large models get several.
+_TREES_PER_MASK = 128
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -44,9 +50,13 @@ class Model:
 
     def margins(self, batch: np.ndarray) -> np.ndarray:
         """The margin of each encoded row. Rows that reach the same leaves tie exactly."""
-        margins = np.full(batch.shape[1], self.base_margin)
-        for tree in self.trees:
-            margins += tree.predict(batch)
+        return self.margins_with(batch, 0, batch[:1])[0]
+
+    def margins_with(self, batch: np.ndarray, slot: int, alternatives: np.ndarray) -> np.ndarray:
+        """One row of margins for each row of ``alternatives``, taken as the values of ``slot``."""
+        margins = np.full(alternatives.shape, self.base_margin)
+        for masks in self._leaf_masks:
+            margins += masks.sums(batch, slot, alternatives)
         return margins
 
     def staged_margins(self, batch: np.ndarray, first_count: int = 0) -> np.ndarray:
@@ -65,3 +75,8 @@ class Model:
             between = (mean[left] - mean[right]) ** 2 * cover[left] * cover[right] / splits["cover"]
             np.add.at(explained, splits["slot"], between)
         return dict(zip(self.encoder.features, (explained / (explained.sum() or 1)).tolist()))
+
+    @cached_property
+    def _leaf_masks(self) -> list[LeafMasks]:
+        slots = len(self.encoder.slots)
+        return [LeafMasks(trees, slots) for trees in batched(self.trees, _TREES_PER_MASK)]

@@ -6,11 +6,15 @@ slots tested on the way to it, and its payout depends only on which of those slo
 away. So every leaf needs one small table, which a whole batch of rows can look up at once.
 """
 
+from functools import lru_cache
+
 import numpy as np
 
 from nextbuy.models.model import Model
 from nextbuy.models.tree import LEAF
 
+_quadrature = lru_cache(np.polynomial.legendre.leggauss)
+
 
 def expected_margin(model: Model) -> float:
     """The margin when nothing is known about a row."""
@@ -20,36 +24,38 @@ def expected_margin(model: Model) -> float:
 def shapley_values(model: Model, batch: np.ndarray) -> np.ndarray:
     """Each slot's contribution to each row's margin, in the shape of the batch."""
     values = np.zeros(batch.shape)
-    quadrature = np.polynomial.legendre.leggauss(len(batch) // 2 + 1)
     for tree in model.trees:
         nodes = tree.nodes.tolist()
         # Per open node: the share of cover that each slot tested above lets through, and for each
         # row one bit per such slot, set if the slot's value leads elsewhere.
-        pending = [(0, {}, np.zeros(batch.shape[1], np.uint32))]
+        pending = [(0, {}, np.zeros(batch.shape[1], np.uint8))]
         while pending:
             node, shares, strays = pending.pop()
             slot, threshold, left, right, weight, cover = nodes[node]
             if slot == LEAF:
-                table = weight * _leaf_table(np.array(list(shares.values())), *quadrature)
+                table = weight * _leaf_table(tuple(shares.values()))
                 patterns = strays.astype(np.intp)
                 for tested, payouts in zip(shares, table):
-                    values[tested] += payouts.take(patterns)
+                    values[tested] += payouts.take(patterns, mode="wrap")
                 continue
             below = batch[slot] < threshold
             for child, elsewhere in ((left, ~below), (right, below)):
                 passed = {**shares, slot: shares.get(slot, 1.0) * nodes[child][-1] / cover}
-                bit = np.uint32(1 << list(passed).index(slot))
-                pending.append((child, passed, strays | (elsewhere * bit)))
+                bit = 1 << list(passed).index(slot)
+                marks = elsewhere.view(np.uint8) * np.min_scalar_type(bit).type(bit)
+                pending.append((child, passed, strays | marks))
     return values
 
 
-def _leaf_table(shares: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+@lru_cache(maxsize=8_192)
+def _leaf_table(cover_shares: tuple[float, ...]) -> np.ndarray:
     """Shapley values of a leaf of weight 1: a row per tested slot, a column per stray pattern.
 
     A slot's value is the integral over t in [0, 1] of its marginal effect when every other slot is
     known with chance t. That is a polynomial, which Gauss-Legendre quadrature integrates exactly.
     """
-    count = len(shares)
+    count, shares = len(cover_shares), np.array(cover_shares)
+    points, weights = _quadrature(count // 2 + 1)
     follows = 1 - (np.arange(2**count) >> np.arange(count)[:, None] & 1)
     effect = follows - shares[:, None]
     reach = shares[:, None, None] + effect[:, :, None] * (points + 1) / 2

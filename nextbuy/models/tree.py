@@ -87,7 +87,7 @@ class Tree:
 
     def predict(self, batch: np.ndarray) -> np.ndarray:
         """What the tree adds to the margin of each row of the batch."""
-        return self.nodes["weight"].take(self.route(batch))
+        return self.nodes["weight"].take(self.route(batch), mode="wrap")
 
     def subtree_sums(self, per_node: np.ndarray) -> np.ndarray:
         """For every node, the sum of ``per_node`` over the leaves below it."""

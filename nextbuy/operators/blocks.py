@@ -6,80 +6,37 @@ of statistics over its blocks, and only those sums leave the executors.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextbuy.columns import LABEL
-from nextbuy.functions.numeric import finite_or_null
+from nextbuy.models.binning import Binning
 from nextbuy.models.model import Model
 from nextbuy.models.tree import Tree
 from nextbuy.sources.scratch import checkpoint
+from nextbuy.tasks import settle_worker, ship_package
 
 BLOCK_ROWS = 50_000
 MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 5_000_000
-# Stored margins are brought up to date this often; in between, passes replay the newest trees.
-TREES_PER_CHECKPOINT = 25
+# Passes replay the newest trees on top of the stored margins. The margins are stored anew once
+# that takes a task this many steps (rows times nodes), but never for fewer trees than this.
+MAX_REPLAY_STEPS = 40_000_000
+MIN_TREES_PER_CHECKPOINT = 10
 # The sums of more tasks than this are added up by a shuffle before they are collected.
 MAX_COLLECTED_TASKS = 16
 
 _BLOCK_SCHEMA = "bins binary, labels binary, margins binary"
-_SUM_SCHEMA = "start bigint, sums binary"
+_SUM_SCHEMA = StructType().add("start", "long").add("sums", "binary")
 _SUMS_PER_ROW = 4_096
 
 
-@dataclass(frozen=True, eq=False)
-class Binning:
-    """Ascending edges for each slot. A value's bin is the number of edges at or below it."""
-
-    edges: tuple[np.ndarray, ...]
-
-    @classmethod
-    def at_quantiles(cls, encoded: DataFrame, slots: Sequence[str], bins: int) -> Self:
-        """Edges that cut each column's finite values into at most ``bins`` similar shares."""
-        shares = F.lit([k / bins for k in range(1, bins)])
-        sketches = (F.percentile_approx(finite_or_null(F.col(s)), shares, 16 * bins) for s in slots)
-        return cls(tuple(np.unique(edges or []) for edges in encoded.agg(*sketches).first()))
-
-    @classmethod
-    def at_thresholds(cls, model: Model) -> Self:
-        """Edges that tell apart exactly the values that the model's trees do."""
-        edges = [set() for _ in model.encoder.slots]
-        for tree in model.trees:
-            for slot, threshold in tree.nodes[tree.splits][["slot", "threshold"]].tolist():
-                edges[slot].add(threshold)
-        return cls(tuple(np.array(sorted(values)) for values in edges))
-
-    @property
-    def sizes(self) -> np.ndarray:
-        """The number of bins of each slot."""
-        return np.array([len(edges) + 1 for edges in self.edges])
-
-    @property
-    def dtype(self) -> np.dtype:
-        """The narrowest type that holds every bin number."""
-        return np.min_scalar_type(self.sizes.max())
-
-    def apply(self, batch: np.ndarray) -> np.ndarray:
-        """The bin numbers of a batch of encoded rows."""
-        bins = [edges.searchsorted(values, "right") for edges, values in zip(self.edges, batch)]
-        return np.array(bins, self.dtype)
-
-    def tree_on_bins(self, tree: Tree) -> Tree:
-        """The tree that routes bin numbers as ``tree`` routes values; it must split at edges."""
-        return _with_thresholds(tree, lambda slot, at: self.edges[slot].searchsorted(at) + 1)
-
-    def tree_on_values(self, tree: Tree) -> Tree:
-        """The inverse of ``tree_on_bins``."""
-        return _with_thresholds(tree, lambda slot, at: self.edges[slot][int(at) - 1])
-
-
 class Block(NamedTuple):
     """Some rows inside a task: a bin matrix of slots by rows, and their labels and margins."""
 
@@ -96,9 +53,11 @@ class RowBlocks:
     """
 
     def __init__(self, encoded: DataFrame, row_count: int, binning: Binning, start: Model):
+        ship_package(encoded.sparkSession)
         cores = encoded.sparkSession.sparkContext.defaultParallelism
         busy = min(cores, math.ceil(row_count / MIN_TASK_ROWS))
         self._tasks = max(1, busy, math.ceil(row_count / MAX_TASK_ROWS))
+        self._task_rows = max(row_count // self._tasks, MIN_TASK_ROWS // 2)
         self._binning = binning
         self._recent: list[Tree] = []
 
@@ -127,11 +86,13 @@ class RowBlocks:
         result = np.zeros(size)
         if not size:
             return result
-        if len(self._recent) >= TREES_PER_CHECKPOINT:
+        replay_steps = self._task_rows * sum(len(tree.nodes) for tree in self._recent)
+        if replay_steps > MAX_REPLAY_STEPS and len(self._recent) >= MIN_TREES_PER_CHECKPOINT:
             self._store_margins()
         current = self._reader()
 
         def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            settle_worker()
             sums = sum(map(measure, current(batches)), np.zeros(size))
             starts = range(0, size, _SUMS_PER_ROW)
             chunks = [sums[start : start + _SUMS_PER_ROW].tobytes() for start in starts]
@@ -168,13 +129,6 @@ class RowBlocks:
         outdated.unpersist()
 
 
-def _with_thresholds(tree: Tree, convert: Callable[[int, float], float]) -> Tree:
-    thresholds = tree.nodes["threshold"].copy()
-    for node in tree.splits:
-        thresholds[node] = convert(tree.nodes["slot"][node], thresholds[node])
-    return tree.with_fields(threshold=thresholds)
-
-
 def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     waiting = []
     for batch in filter(len, batches):

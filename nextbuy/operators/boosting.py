@@ -23,10 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.columns import LABEL
+from nextbuy.functions.numeric import finite_or_null
+from nextbuy.functions.reshape import array_literal
+from nextbuy.models.binning import Binning
 from nextbuy.models.encoder import Encoder
 from nextbuy.models.model import Model, Settings
 from nextbuy.models.tree import Tree, new_leaves
-from nextbuy.operators.blocks import Binning, Block, RowBlocks
+from nextbuy.operators.blocks import Block, RowBlocks
 from nextbuy.sources.scratch import materialize
 
 BINS = 64
@@ -70,12 +73,15 @@ class TrainingSet:
 
 
 def training_set(rows: DataFrame, encoder: Encoder, bins: int = BINS) -> TrainingSet:
-    """Get labelled rows ready for fitting; raise if there are none."""
+    """Encode labelled rows and cut each slot into ``bins`` similar shares; raise without rows."""
     encoded = materialize(rows.select(*encoder.columns(rows.schema), LABEL))
-    row_count, positives = encoded.agg(F.count("*"), F.sum(LABEL)).first()
+    shares = array_literal([k / bins for k in range(1, bins)], "double")
+    finite = (finite_or_null(F.col(slot)) for slot in encoder.slot_names)
+    sketches = (F.percentile_approx(values, shares, 16 * bins) for values in finite)
+    row_count, positives, *quantiles = encoded.agg(F.count("*"), F.sum(LABEL), *sketches).first()
     if not row_count:
         raise ValueError("there are no labelled rows to train on")
-    binning = Binning.at_quantiles(encoded, encoder.slot_names, bins)
+    binning = Binning(tuple(np.unique(edges or []) for edges in quantiles))
     return TrainingSet(encoded, encoder, binning, row_count, positives)
 
 
@@ -119,7 +125,7 @@ def refit_leaves(rows: DataFrame, model: Model) -> tuple[Model, list[np.ndarray]
     those of the rows that chose the splits, since a leaf may receive none of the new rows.
     """
     encoded = rows.select(*model.encoder.columns(rows.schema), LABEL)
-    binning = Binning.at_thresholds(model)
+    binning = Binning.at_thresholds(model.trees, len(model.encoder.slots))
     trees, row_counts = [], []
     with RowBlocks(encoded, encoded.count(), binning, model.with_trees([])) as blocks:
         for tree in model.trees:
@@ -153,7 +159,7 @@ class _Sapling:
         # Rows in leaves that have stopped splitting are summed past the end and cut off.
         starts = np.full(len(self.tree.nodes), end)
         starts[self.frontier] = np.arange(0, end, width)
-        row_starts = starts.take(self.tree.route(block.bins))
+        row_starts = starts.take(self.tree.route(block.bins), mode="wrap")
         sums = np.zeros(end + width, complex)
         for offset, bins in zip(np.cumsum(sizes) - sizes, block.bins):
             np.add.at(sums[offset:], row_starts + bins, gradients)
@@ -187,11 +193,14 @@ class _Sapling:
 
 def _gradients(block: Block) -> np.ndarray:
     chance = 1 / (1 + np.exp(-block.margins))
-    return (block.labels - chance) + 1j * (chance * (1 - chance))
+    gradients = np.empty(len(chance), complex)
+    gradients.real, gradients.imag = block.labels - chance, chance * (1 - chance)
+    return gradients
 
 
 def _measure(saplings: Sequence[_Sapling], sizes: np.ndarray, block: Block) -> np.ndarray:
-    gradients = np.rint(_gradients(block) / _GRADIENT_UNIT) * _GRADIENT_UNIT
+    units = np.rint(_gradients(block).view(float) / _GRADIENT_UNIT)
+    gradients = (units * _GRADIENT_UNIT).view(complex)
     statistics = [
         sapling.histograms(block, gradients, sizes)
         if sapling.levels_left

@@ -18,6 +18,7 @@ from nextbuy.functions.numeric import quotient
 from nextbuy.functions.reshape import rows_of
 from nextbuy.operators.metrics import METRICS, metrics_of_pieces, score_tallies
 from nextbuy.operators.ordering import RANK, SLICE, ranked
+from nextbuy.tasks import ship_package
 
 SCORES_PER_PIECE = 16_384
 
@@ -31,6 +32,7 @@ def metric_intervals(
     scored: DataFrame, by: Sequence[str], seed: int, resamples: int = 400, level: float = 0.95
 ) -> DataFrame:
     """Per group and metric: the ``estimate`` and its percentile interval over the resamples."""
+    ship_package(scored.sparkSession)
     # Pieces are cut by exact rank and seed their own draws, so a rerun repeats them.
     tallies = (
         ranked(score_tallies(scored, by), by, [SCORE])

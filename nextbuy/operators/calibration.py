@@ -20,6 +20,7 @@ from nextbuy.operators.skew import lookup_join
 from nextbuy.session import task_count
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.small import collect_small, lookup_frame, small_frame
+from nextbuy.tasks import ship_package
 
 MAX_NEWTON_STEPS = 200
 _CONVERGED_STEP = 1e-9
@@ -160,6 +161,7 @@ def fit_isotonic(scored: DataFrame) -> DataFrame:
     side by side, and what is left of neighbouring ranges is pooled again until one remains. Little
     is ever left: steps have distinct rates, and n rows cannot make more than about n^(2/3).
     """
+    ship_package(scored.sparkSession)
     blocks = sliced(score_tallies(scored, [VERSION]), [VERSION], [SCORE])
     schema, slices = blocks.schema.toNullable(), task_count(scored.sparkSession)
     blocks = blocks.groupBy(VERSION, SLICE).applyInArrow(_pool_violators, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nextbuy.columns import RUN, SCORE
 from nextbuy.functions.buckets import cuts_below
 from nextbuy.functions.fill import filled_number, filled_text
+from nextbuy.functions.names import column
 from nextbuy.functions.reshape import rows_of
 from nextbuy.functions.scores import score_bin, stability_term
 from nextbuy.operators.features import FeatureRules
@@ -20,18 +21,18 @@ from nextbuy.sources.small import lookup_frame
 def feature_stability(earlier: DataFrame, later: DataFrame, rules: FeatureRules) -> DataFrame:
     """Each feature's PSI, with a bin per text or per decile of the earlier table's numbers."""
     deciles = exact_quantiles(earlier, rules.number_features(earlier), range(10, 100, 10))
-    cells = [
-        {"feature": name, "text": filled_text(name), "decile": 0}
-        for name in rules.text_features(earlier)
-    ]
+    texts = rules.text_features(earlier)
+    cells = [{"feature": name, "text": column(name), "decile": 0} for name in texts]
     cells += [
-        {"feature": name, "text": "", "decile": cuts_below(filled_number(name), set(cuts.values()))}
+        {"feature": name, "text": "", "decile": cuts_below(column(name), set(cuts.values()))}
         for name, cuts in deciles.items()
     ]
-    binned = rows_of(cells)
+    filled = {name: filled_text(name) for name in texts} | {n: filled_number(n) for n in deciles}
     counts = (
-        earlier.select(binned, F.lit(True).alias("is_earlier"))
-        .union(later.select(binned, F.lit(False)))
+        earlier.select(*filled.values(), F.lit(True))
+        .union(later.select(*filled.values(), F.lit(False)))
+        .toDF(*filled, "is_earlier")
+        .select(rows_of(cells), "is_earlier")
         .groupBy("feature", "text", "decile")
         .agg(*_rows_by_role())
     )

@@ -48,8 +48,9 @@ def dependence_curves(
         for p in percents
     ]
     if any(quantiles.values()):
-        changes = [(model.encoder.features.index(g["feature"]), g["grid_value"]) for g in grid]
-        margins = batch_function(model, partial(_margins_with_each, changes), many=True)
+        slot_of = model.encoder.features.index
+        values = {slot_of(f): [quantiles[f][percent] for percent in percents] for f in features}
+        margins = batch_function(model, partial(_margins_on_grid, values), many=True)
         score = sigmoid(F.col("margin"))
         responses = (
             encoded.select(F.posexplode(margins(*encoded.columns)).alias("point", "margin"))
@@ -133,18 +134,15 @@ def _margin_and_shapley_values(model: Model, batch: np.ndarray) -> np.ndarray:
     return np.vstack([model.margins(batch), shapley_values(model, batch)])
 
 
-def _margins_with_each(
-    changes: Sequence[tuple[int, float | np.ndarray]], model: Model, batch: np.ndarray
-) -> np.ndarray:
-    """For each (slot, values), the margins with that slot alone replaced."""
-    changed, margins = batch.copy(), []
-    for slot, values in changes:
-        changed[slot] = values
-        margins.append(model.margins(changed))
-        changed[slot] = batch[slot]
-    return np.array(margins)
+def _margins_on_grid(grid: dict[int, list[float]], model: Model, batch: np.ndarray) -> np.ndarray:
+    """For each slot of the grid and each of its values, the margins with that one replacement."""
+    everywhere = np.ones(batch.shape[1])
+    margins = [model.margins_with(batch, s, np.outer(at, everywhere)) for s, at in grid.items()]
+    return np.vstack(margins)
 
 
 def _margins_with_each_donated_slot(model: Model, both: np.ndarray) -> np.ndarray:
+    """The margins as they are, then with each slot in turn taken from the donor."""
     own, donated = np.split(both, 2)
-    return np.vstack([model.margins(own), _margins_with_each(list(enumerate(donated)), model, own)])
+    swapped = (model.margins_with(own, slot, donated[[slot]]) for slot in range(len(own)))
+    return np.vstack([model.margins(own), *swapped])

@@ -179,8 +179,19 @@ def _labelled_by_window(
     numbered_scores: DataFrame, purchases: DataFrame, windows: Sequence[dict]
 ) -> DataFrame:
     """Each run's customers once per window of the run, labelled by whether they bought in it."""
-    keys = [RUN_NO, "age_days", CUSTOMER]
-    buyers = _in_windows(purchases, windows).select(*keys, F.lit(1).alias(LABEL)).distinct()
-    ages = lookup_frame(purchases.sparkSession, windows, _WINDOW_KEY)
-    customers = best_scores(numbered_scores, [RUN_NO]).join(ages, RUN_NO)
-    return customers.join(buyers, keys, "left").withColumn(LABEL, or_zero(LABEL))
+    ages = sorted({window["age_days"] for window in windows})
+    bought = (F.bool_or(F.col("age_days") == age) for age in ages)
+    buyers = (
+        _in_windows(purchases, windows)
+        .groupBy(RUN_NO, CUSTOMER)
+        .agg(F.array(*bought).cast("array<int>").alias("bought"))
+    )
+    run_windows = lookup_frame(
+        purchases.sparkSession,
+        ({**window, "age_no": ages.index(window["age_days"])} for window in windows),
+        f"{_WINDOW_KEY}, age_no int",
+    )
+    # Both sides are already partitioned by run and customer, so this join shuffles nothing.
+    customers = best_scores(numbered_scores, [RUN_NO]).join(buyers, [RUN_NO, CUSTOMER], "left")
+    label = or_zero(F.get("bought", "age_no")).alias(LABEL)
+    return customers.join(run_windows, RUN_NO).select(RUN_NO, "age_days", CUSTOMER, SCORE, label)

@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -18,6 +18,7 @@ from nextbuy.functions.reshape import rows_of
 from nextbuy.functions.scores import predicts_purchase, sigmoid
 from nextbuy.models.model import Model
 from nextbuy.sources.registry import ModelVersion
+from nextbuy.tasks import ship_package
 
 # Every task receives the whole model. The largest model of the search space weighs about 4 MB.
 MAX_MODEL_BYTES = 256 * 2**20
@@ -40,6 +41,7 @@ def batch_function(model: Model, kernel: Kernel, many: bool = False) -> Callable
         offsets = np.arange(0, result.size + 1, len(result), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, result.T.ravel())
 
+    ship_package(SparkSession.active())
     return F.arrow_udf(apply_model, ArrayType(DoubleType()) if many else DoubleType())
 
 

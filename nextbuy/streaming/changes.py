@@ -20,7 +20,7 @@ from nextbuy.operators.scoring import score, with_predicted_label
 from nextbuy.operators.skew import lookup_join
 from nextbuy.sources import schemas
 from nextbuy.streaming.runner import appending_to, in_batches, read_stream, run_streams
-from nextbuy.streaming.sinks import BATCH, DELETED, BatchLog, KeyedTable
+from nextbuy.streaming.sinks import DELETED, BatchLog, KeyedTable
 from nextbuy.workspace import Setup, Workspace
 
 # A change is late if it arrives more than this long after it happened.
@@ -106,9 +106,8 @@ def stream_label_flips(spark: SparkSession, setup: Setup) -> DataFrame:
     flips = KeyedTable(work.folder("label_flips"), StructType.fromDDL(_FLIPS), [CHANGE_ID])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(batch, batch_id).select(CUSTOMER).distinct()
-        affected = lookup_join(log.history(), touched, [CUSTOMER], "left_semi")
-        flips.append(flip_updates(affected, is_new=F.col(BATCH) == batch_id), batch_id)
+        new = log.append(batch, batch_id)
+        flips.append(flip_updates(new, log.before(batch_id)), batch_id)
 
     run_streams(work, {"label_flips": in_batches(scores, apply)})
     return flips.read()
@@ -127,12 +126,13 @@ def stream_scoring_monitor(spark: SparkSession, setup: Setup) -> DataFrame:
     return table.read()
 
 
-def flip_updates(scored_changes: DataFrame, is_new: Column) -> DataFrame:
-    """What new changes do to the flips, given all scored changes of their customers.
+def flip_updates(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The flips that ``new`` scored changes add, alter or withdraw, given the ``earlier`` ones.
 
     A new change may be a flip itself, and it decides anew whether the one right after it is.
     """
-    marked = scored_changes.withColumn("is_new", is_new)
+    related = lookup_join(earlier, new.select(CUSTOMER).distinct(), [CUSTOMER], "left_semi")
+    marked = new.withColumn("is_new", F.lit(True)).union(related.withColumn("is_new", F.lit(False)))
     linked = with_previous(marked, [CUSTOMER], CHANGE_ORDER, [SCORE, PREDICTED, "is_new"])
     is_flip = F.coalesce(F.col(PREDICTED) != F.col(f"previous.{PREDICTED}"), F.lit(False))
     matters = F.when(F.col("is_new"), is_flip).otherwise(F.col("previous.is_new"))

@@ -16,7 +16,7 @@ from nextbuy.sources import schemas
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.tables import FolderTable
 from nextbuy.streaming.runner import in_batches, read_stream, run_streams
-from nextbuy.streaming.sinks import BATCH, BatchLog
+from nextbuy.streaming.sinks import BatchLog
 from nextbuy.workspace import Setup, Workspace
 
 _CONVERSIONS = """
@@ -29,40 +29,25 @@ _BUYERS = "customer_id string, spend decimal(22,2), bucket int"
 def stream_conversions(spark: SparkSession, setup: Setup) -> DataFrame:
     """Append to ``conversions`` each purchase made within 30 days of a positive prediction.
 
-    Either side may arrive first, so both are kept. A stream-stream join would hold all purchases of
-    a walk-in account in one state partition; here each batch is joined, with salt, against the
-    stretch of the other side's log that it can match.
+    Either side may arrive first, so both are kept, in ``conversion_inputs``. A stream-stream join
+    would hold every purchase in state, and all those of a walk-in account in one partition of it.
     """
     work = Workspace(spark, setup)
-    identified = F.col(CUSTOMER).isNotNull()
     flagged = (
         read_stream(work, "score_history", schemas.PREDICTIONS)
-        .where(identified & (F.col(PREDICTED) == 1))
-        .select(RUN, CUSTOMER, VERSION)
-        .dropDuplicates([RUN, CUSTOMER])
-        .withColumn("run_at", run_instant())
+        .where(F.col(PREDICTED) == 1)
+        .select(RUN, CUSTOMER, VERSION, run_instant().alias("run_at"))
     )
-    bought = _purchase_stream(work, identified)
-    flag_log = BatchLog(work.folder("conversion_predictions"), flagged.schema)
-    purchase_log = BatchLog(work.folder("conversion_purchases"), bought.schema)
+    bought = read_stream(work, "purchases", schemas.PURCHASES)
+    arrivals = flagged.unionByName(bought, allowMissingColumns=True).dropna(subset=CUSTOMER)
+    log = BatchLog(work.folder("conversion_inputs"), arrivals.schema)
     conversions = BatchLog(work.folder("conversions"), StructType.fromDDL(_CONVERSIONS))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch, is_purchase = materialize(batch), F.col(PURCHASE_ID).isNotNull()
-        new_flags = flag_log.append(batch.where(~is_purchase).select(flagged.columns), batch_id)
-        new_buys = purchase_log.append(batch.where(is_purchase).select(bought.columns), batch_id)
-        # A pair is found in the batch of whichever side came last.
-        first_buy, last_buy = _time_span(new_buys, PURCHASED_AT)
-        first_run, last_run = _time_span(new_flags, "run_at")
-        horizon = days(HORIZON_DAYS)
-        flags = flag_log.history().where(F.col("run_at").between(first_buy - horizon, last_buy))
-        earlier_buys = purchase_log.history().where(
-            (F.col(BATCH) < batch_id) & F.col(PURCHASED_AT).between(first_run, last_run + horizon)
-        )
-        matches = _matches(flags, new_buys).union(_matches(new_flags, earlier_buys))
-        conversions.append(matches, batch_id)
-
-    arrivals = flagged.unionByName(bought, allowMissingColumns=True)
+        new = log.append(batch, batch_id)
+        found = new_conversions(new, log.before(batch_id), conversions.before(batch_id))
+        conversions.append(found, batch_id)
+
     run_streams(work, {"conversions": in_batches(arrivals, apply)})
     return conversions.read()
 
@@ -91,11 +76,38 @@ def stream_observed_lift(spark: SparkSession, setup: Setup) -> DataFrame:
 
     if not buyers.table.parts():
         report.replace(lift_so_far(buckets, buyers.read()))
-    counted = _purchase_stream(work, bought_within_horizon(instant(run_at)))
+    purchases = read_stream(work, "purchases", schemas.PURCHASES)
+    counted = purchases.where(bought_within_horizon(instant(run_at))).dropDuplicates([PURCHASE_ID])
     run_streams(work, {name: in_batches(counted, apply)})
     return report.read()
 
 
+def new_conversions(new: DataFrame, earlier: DataFrame, known: DataFrame) -> DataFrame:
+    """The conversions that ``new`` predictions and purchases add to those already ``known``.
+
+    Of the ``earlier`` arrivals and known conversions, only the stretch of time that the new rows can
+    match is read.
+    """
+    times = (edge(name) for name in (PURCHASED_AT, "run_at") for edge in (F.min, F.max))
+    first_buy, last_buy, first_run, last_run = map(instant, new.agg(*times).first())
+    horizon, bought_at, run_at = days(HORIZON_DAYS), F.col(PURCHASED_AT), F.col("run_at")
+    follows_new_run = bought_at.between(first_run, last_run + horizon)
+    precedes_new_buy = run_at.between(first_buy - horizon, last_buy)
+
+    def matches(predictions: DataFrame, purchases: DataFrame) -> DataFrame:
+        flagged = predictions.select(RUN, CUSTOMER, VERSION, "run_at").distinct()
+        bought = purchases.select(PURCHASE_ID, CUSTOMER, PURCHASED_AT, "amount")
+        pairs = lookup_join(bought, flagged, [CUSTOMER], condition=bought_within_horizon(run_at))
+        return pairs.select(known.columns)
+
+    # A pair turns up in the batch of whichever side comes last.
+    pairs = matches(new.where(run_at.isNotNull()), new.union(earlier).where(follows_new_run))
+    if not (waiting := earlier.where(precedes_new_buy)).isEmpty():
+        pairs = pairs.union(matches(waiting, new.where(bought_at.isNotNull())))
+    nearby = known.where(follows_new_run | bought_at.between(first_buy, last_buy))
+    return pairs.distinct().join(nearby, [RUN, PURCHASE_ID], "left_anti")
+
+
 def lift_so_far(buckets: DataFrame, buyers: DataFrame) -> DataFrame:
     """Lift per bucket, from each customer's bucket and a log of buyers' spend with theirs."""
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("total"))
@@ -104,20 +116,3 @@ def lift_so_far(buckets: DataFrame, buyers: DataFrame) -> DataFrame:
     )
     counts = sizes.join(bought, "bucket", "left").fillna(0, "buyers")
     return with_lift(counts.withColumn("spend", as_spend("spend")), "buyers").drop("baseline")
-
-
-def _purchase_stream(work: Workspace, wanted: Column) -> DataFrame:
-    purchases = read_stream(work, "purchases", schemas.PURCHASES)
-    return purchases.where(wanted).dropDuplicates([PURCHASE_ID])
-
-
-def _time_span(rows: DataFrame, name: str) -> tuple[Column, Column]:
-    """A column's first and last instant as literals; nulls, which match nothing, without rows."""
-    first, last = rows.agg(F.min(name), F.max(name)).first()
-    return instant(first), instant(last)
-
-
-def _matches(flags: DataFrame, purchases: DataFrame) -> DataFrame:
-    in_time = bought_within_horizon(F.col("run_at"))
-    pairs = lookup_join(purchases, flags.drop(BATCH), [CUSTOMER], condition=in_time)
-    return pairs.select(RUN, PURCHASE_ID, CUSTOMER, VERSION, PURCHASED_AT, "amount")

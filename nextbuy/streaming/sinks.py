@@ -14,6 +14,7 @@ DELETED = "_deleted"
 # When this many parts have piled up they are rewritten as one.
 MAX_PARTS = 64
 
+# Sorts before the name of every batch.
 _ARCHIVE = "archive"
 
 
@@ -26,20 +27,22 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, in place of any earlier attempt at it, and return it as stored."""
-        name = f"batch-{batch_id:012d}"
-        earlier = [part for part in self.table.parts() if part < name]
+        name, earlier = _part_name(batch_id), self._parts_before(batch_id)
         if len(earlier) >= MAX_PARTS:
             self.table.put_part(_ARCHIVE, self._compacted(self.table.read(parts=earlier)), earlier)
         self.table.put_part(name, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        return self.table.read(parts=[name])
+        return self.table.read(parts=[name]).drop(BATCH)
 
-    def history(self) -> DataFrame:
-        """Every stored row, with its ``BATCH``."""
-        return self.table.read()
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        return self.table.read(parts=self._parts_before(batch_id)).drop(BATCH)
 
     def read(self) -> DataFrame:
         """The table's contents."""
-        return self.history().drop(BATCH)
+        return self._compacted(self.table.read()).drop(BATCH, DELETED)
+
+    def _parts_before(self, batch_id: int) -> list[str]:
+        return [part for part in self.table.parts() if part < _part_name(batch_id)]
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -56,10 +59,10 @@ class KeyedTable(BatchLog):
         super().__init__(table, schema)
         self.keys = keys
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._compacted(self.history()).drop(BATCH, DELETED)
-
     def _compacted(self, rows: DataFrame) -> DataFrame:
         current = latest(rows, self.keys, [BATCH])
         return current.where(~F.col(DELETED)) if DELETED in rows.columns else current
+
+
+def _part_name(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"

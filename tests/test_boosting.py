@@ -123,7 +123,8 @@ def test_task_layout_and_checkpoints_change_nothing(data, monkeypatch):
     single = fit(data, settings)
     monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 100)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", 2)
-    monkeypatch.setattr(blocks, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(blocks, "MAX_REPLAY_STEPS", 0)
+    monkeypatch.setattr(blocks, "MIN_TREES_PER_CHECKPOINT", 2)
     spread = fit(data, settings)
     assert [t.to_records() for t in spread.trees] == [t.to_records() for t in single.trees]
 
