@@ -1,17 +1,18 @@
 """Labelled rows packed for algorithms that pass over them once per tree.
 
-Features are reduced to bin numbers and stored in blocks of thousands of rows, about 23 bytes a row
-with the label and the current margin. A pass is one Spark job: each task sums a fixed-size vector
-of statistics over its blocks, and only those sums leave the executors.
+Rows are stored in blocks of thousands, with one byte per feature and eight per model's margin. A
+pass is one Spark job: each task sums fixed-size vectors of statistics over its blocks, and only
+those sums leave the executors.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from typing import NamedTuple, Self
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,19 +24,18 @@ from nextbuy.sources.scratch import checkpoint
 from nextbuy.tasks import settle_worker, ship_package
 
 BLOCK_ROWS = 50_000
-MIN_TASK_ROWS = 50_000
-MAX_TASK_ROWS = 5_000_000
-# Passes replay the newest trees on top of the stored margins. The margins are stored anew once
-# that takes a task this many steps (rows times nodes), but never for fewer trees than this.
-MAX_REPLAY_STEPS = 40_000_000
-MIN_TREES_PER_CHECKPOINT = 10
+MAX_TASK_ROWS = 4_000_000
 # The sums of more tasks than this are added up by a shuffle before they are collected.
 MAX_COLLECTED_TASKS = 16
+# Stored margins are brought up to date this often; in between, passes replay the newest trees.
+TREES_PER_CHECKPOINT = 15
 
 _BLOCK_SCHEMA = "bins binary, labels binary, margins binary"
 _SUM_SCHEMA = StructType().add("start", "long").add("sums", "binary")
 _SUMS_PER_ROW = 4_096
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Block(NamedTuple):
     """Some rows inside a task: a bin matrix of slots by rows, and their labels and margins."""
@@ -45,30 +45,39 @@ class Block(NamedTuple):
     margins: np.ndarray
 
 
+class Measure(Protocol):
+    """Statistics that add up over blocks."""
+
+    @property
+    def size(self) -> int:
+        """How many numbers there are."""
+
+    def of(self, block: Block) -> np.ndarray:
+        """Those of one block under one model."""
+
+
+def tasks_per_pass(spark: SparkSession, rows: int) -> int:
+    """A task per core if each gets a block's worth of rows, and more if they would get too many."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / BLOCK_ROWS))
+    return max(1, busy, math.ceil(rows / MAX_TASK_ROWS))
+
+
 class RowBlocks:
-    """Encoded, labelled rows and their margins under a model that is growing tree by tree.
+    """Encoded, labelled rows and their margins under some models that grow tree by tree.
 
     The blocks are cached on the executors and checkpointed to shared storage, so losing an executor
     costs a re-read and nothing more. Use it in a ``with`` block to release the cache.
     """
 
-    def __init__(self, encoded: DataFrame, row_count: int, binning: Binning, start: Model):
+    def __init__(self, encoded: DataFrame, rows: int, binning: Binning, models: Sequence[Model]):
         ship_package(encoded.sparkSession)
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores, math.ceil(row_count / MIN_TASK_ROWS))
-        self._tasks = max(1, busy, math.ceil(row_count / MAX_TASK_ROWS))
-        self._task_rows = max(row_count // self._tasks, MIN_TASK_ROWS // 2)
-        self._binning = binning
-        self._recent: list[Tree] = []
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for table in _regrouped(batches, BLOCK_ROWS):
-                *slots, labels = (values.to_numpy() for values in table.columns)
-                batch = np.stack(slots)
-                yield _to_row(Block(binning.apply(batch), labels, start.margins(batch)))
-
-        rows = encoded.select(*start.encoder.slot_names, F.col(LABEL).cast("tinyint"))
-        packed = rows.repartition(self._tasks).mapInArrow(pack, _BLOCK_SCHEMA)
+        self._tasks = tasks_per_pass(encoded.sparkSession, rows)
+        self._bin_type = binning.dtype
+        self._recent: dict[int, list[Tree]] = {}
+
+        columns = encoded.select(*models[0].encoder.slot_names, F.col(LABEL).cast("tinyint"))
+        pack = partial(_pack, binning, models)
+        packed = columns.repartition(self._tasks).mapInArrow(pack, _BLOCK_SCHEMA)
         self._blocks = checkpoint(packed).persist()
 
     def __enter__(self) -> Self:
@@ -77,59 +86,81 @@ class RowBlocks:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def add(self, tree: Tree) -> None:
-        """Add a tree that splits on bin numbers to every row's margin."""
-        self._recent.append(tree)
-
-    def total(self, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
-        """The sum over all blocks of ``measure(block)``, a vector of ``size`` doubles."""
-        result = np.zeros(size)
-        if not size:
-            return result
-        replay_steps = self._task_rows * sum(len(tree.nodes) for tree in self._recent)
-        if replay_steps > MAX_REPLAY_STEPS and len(self._recent) >= MIN_TREES_PER_CHECKPOINT:
-            self._store_margins()
-        current = self._reader()
-
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            settle_worker()
-            sums = sum(map(measure, current(batches)), np.zeros(size))
-            starts = range(0, size, _SUMS_PER_ROW)
-            chunks = [sums[start : start + _SUMS_PER_ROW].tobytes() for start in starts]
-            yield pa.record_batch({"start": starts, "sums": chunks})
+    def add(self, model: int, tree: Tree) -> None:
+        """Add a tree that splits on bin numbers to every row's margin under one of the models."""
+        self._recent.setdefault(model, []).append(tree)
 
-        partial = self._blocks.mapInArrow(sum_task, _SUM_SCHEMA)
+    def totals(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
+        """Take one measure for each of the given models, in a single pass over all rows."""
+        if any(len(trees) >= TREES_PER_CHECKPOINT for trees in self._recent.values()):
+            self._store_margins()
+        measure = partial(_measure, self._bin_type, self._recent, measures)
+        chunks = self._blocks.mapInArrow(measure, _SUM_SCHEMA)
         if self._tasks > MAX_COLLECTED_TASKS:
-            partial = partial.groupBy("start").applyInArrow(_add_chunks, _SUM_SCHEMA)
-        for start, chunk in zip(*partial.toArrow().to_pydict().values()):
-            result[start : start + _SUMS_PER_ROW] += np.frombuffer(chunk)
-        return result
-
-    def _reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]:
-        dtype, recent = self._binning.dtype, tuple(self._recent)
-
-        def current(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-            for batch in batches:
-                for cells in zip(*batch.columns):
-                    bins, labels, margins = (
-                        np.frombuffer(cell.as_buffer(), kind)
-                        for cell, kind in zip(cells, (dtype, np.int8, np.float64))
-                    )
-                    bins, margins = bins.reshape(-1, len(labels)), margins.copy()
-                    for tree in recent:
-                        margins += tree.predict(bins)
-                    yield Block(bins, labels, margins)
-
-        return current
+            chunks = chunks.groupBy("start").applyInArrow(_add_chunks, _SUM_SCHEMA)
+
+        ends = np.cumsum([measure.size for measure in measures.values()])
+        sums = np.zeros(ends[-1])
+        for start, chunk in zip(*chunks.toArrow().to_pydict().values()):
+            sums[start : start + _SUMS_PER_ROW] += np.frombuffer(chunk)
+        return dict(zip(measures, np.split(sums, ends)))
 
     def _store_margins(self) -> None:
-        current, outdated = self._reader(), self._blocks
-        updated = outdated.mapInArrow(lambda batches: map(_to_row, current(batches)), _BLOCK_SCHEMA)
-        self._blocks, self._recent = checkpoint(updated).persist(), []
+        outdated = self._blocks
+        updated = outdated.mapInArrow(partial(_update, self._bin_type, self._recent), _BLOCK_SCHEMA)
+        self._blocks, self._recent = checkpoint(updated).persist(), {}
         outdated.unpersist()
 
 
-def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def _pack(binning: Binning, models: Sequence[Model], batches: Batches) -> Batches:
+    for table in _regrouped(batches, BLOCK_ROWS):
+        *slots, labels = (values.to_numpy() for values in table.columns)
+        batch = np.stack(slots)
+        margins = np.stack([model.margins(batch) for model in models])
+        yield _to_row(Block(binning.apply(batch), labels, margins))
+
+
+def _update(bin_type: np.dtype, recent: Mapping[int, list[Tree]], batches: Batches) -> Batches:
+    return map(_to_row, _current_blocks(bin_type, recent.items(), batches))
+
+
+def _measure(
+    bin_type: np.dtype,
+    recent: Mapping[int, list[Tree]],
+    measures: Mapping[int, Measure],
+    batches: Batches,
+) -> Batches:
+    settle_worker()
+    needed = [(model, recent.get(model, [])) for model in measures]
+    sums = np.zeros(sum(measure.size for measure in measures.values()))
+    for bins, labels, margins in _current_blocks(bin_type, needed, batches):
+        sums += np.concatenate([m.of(Block(bins, labels, margins[n])) for n, m in measures.items()])
+    starts = range(0, len(sums), _SUMS_PER_ROW)
+    chunks = [sums[start : start + _SUMS_PER_ROW].tobytes() for start in starts]
+    yield pa.record_batch({"start": starts, "sums": chunks})
+
+
+def _add_chunks(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+    sums = sum(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sums"])
+    yield pa.record_batch({"start": [key[0].as_py()], "sums": [sums.tobytes()]})
+
+
+def _current_blocks(
+    bin_type: np.dtype, recent: Iterable[tuple[int, list[Tree]]], batches: Batches
+) -> Iterator[Block]:
+    """The stored blocks, with a row of margins per model and the recent trees added to them."""
+    for batch in batches:
+        for stored_bins, stored_labels, stored_margins in zip(*batch.columns):
+            labels = np.frombuffer(stored_labels.as_buffer(), np.int8)
+            bins = np.frombuffer(stored_bins.as_buffer(), bin_type).reshape(-1, len(labels))
+            margins = np.frombuffer(stored_margins.as_buffer()).reshape(-1, len(labels)).copy()
+            for model, trees in recent:
+                for tree in trees:
+                    margins[model] += tree.predict(bins)
+            yield Block(bins, labels, margins)
+
+
+def _regrouped(batches: Batches, rows: int) -> Iterator[pa.Table]:
     waiting = []
     for batch in filter(len, batches):
         waiting.append(batch)
@@ -142,10 +173,3 @@ def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Tabl
 
 def _to_row(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: [array.tobytes()] for name, array in block._asdict().items()})
-
-
-def _add_chunks(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    sums = sum(np.frombuffer(cell.as_buffer()) for batch in batches for cell in batch["sums"])
-    yield pa.record_batch({"start": [key[0].as_py()], "sums": [sums.tobytes()]})

@@ -7,15 +7,11 @@ Growing one tree after another takes a Spark job for every level of every tree.
 instead: each pass starts a tree, deepens all unfinished ones by a level, and sets the leaves of the
 oldest. A hundred trees of depth five take 105 passes rather than 600. The price is that a split
 is chosen from gradients a few trees old; leaf weights always use current ones.
-
-A row's residual and curvature are held as the real and imaginary part of one complex number, so
-that a single indexed addition sums both.
 """
 
 import math
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -29,7 +25,9 @@ from nextbuy.models.binning import Binning
 from nextbuy.models.encoder import Encoder
 from nextbuy.models.model import Model, Settings
 from nextbuy.models.tree import Tree, new_leaves
-from nextbuy.operators.blocks import Block, RowBlocks
+from nextbuy.operators.blocks import RowBlocks, tasks_per_pass
+from nextbuy.operators.gradients import GrowthMeasure, LeafMeasure, LeafSums
+from nextbuy.session import side_by_side
 from nextbuy.sources.scratch import materialize
 
 BINS = 64
@@ -40,8 +38,6 @@ MIN_CHILD_CURVATURE = 1.0
 MIN_GAIN = 1e-6
 # No step this short can overshoot, so a new tree never raises the training loss.
 MAX_LEAF_WEIGHT = 1.5
-# Multiples of this add up exactly, so sums do not depend on how the rows are partitioned.
-_GRADIENT_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -87,35 +83,51 @@ def training_set(rows: DataFrame, encoder: Encoder, bins: int = BINS) -> Trainin
 
 def fit(data: TrainingSet, settings: Settings, overlap: bool = True) -> Model:
     """Train a model from nothing. Without ``overlap``, every split sees current gradients."""
-    return extend(data, data.untrained(settings), settings.n_estimators, overlap)
+    return extend_all(data, [(data.untrained(settings), settings.n_estimators)], overlap)[0]
 
 
-def extend(data: TrainingSet, model: Model, count: int, overlap: bool = True) -> Model:
+def extend(data: TrainingSet, model: Model, count: int) -> Model:
     """The model with ``count`` more trees, of its own depth and learning rate."""
-    return model.with_trees([*model.trees, *grow_trees(data, model, count, overlap)])
-
-
-def grow_trees(data: TrainingSet, model: Model, count: int, overlap: bool = True) -> Iterator[Tree]:
-    """Yield further trees for ``model`` as they are finished. Close it to stop early."""
-    sizes = data.binning.sizes
-    growing: list[_Sapling] = []
-    with RowBlocks(data.encoded, data.row_count, data.binning, model) as blocks:
-        while count or growing:
-            if count and (overlap or not growing):
-                growing.append(_Sapling(model.settings.max_depth))
-                count -= 1
-            lengths = [sapling.statistics_length(sizes) for sapling in growing]
-            sums = blocks.total(partial(_measure, growing, sizes), sum(lengths))
-            finished = None
-            for sapling, statistics in zip(growing, np.split(sums, np.cumsum(lengths))):
-                if sapling.levels_left:
-                    sapling.deepen(statistics, sizes)
-                else:
-                    finished = sapling.finish(statistics, model.settings.learning_rate)
-            if finished:
-                del growing[0]
-                blocks.add(finished)
-                yield data.binning.tree_on_values(finished)
+    return extend_all(data, [(model, count)])[0]
+
+
+def extend_all(
+    data: TrainingSet, orders: Sequence[tuple[Model, int]], overlap: bool = True
+) -> list[Model]:
+    """Give each of several models its number of further trees.
+
+    The models share their passes over the rows. Only if those are too few to occupy the cluster are
+    the models dealt into lanes that run side by side.
+    """
+    spark = data.encoded.sparkSession
+    spare = spark.sparkContext.defaultParallelism // (2 * tasks_per_pass(spark, data.row_count))
+    lanes = max(1, min(spare, len(orders)))
+    trees = [list(model.trees) for model, _ in orders]
+
+    def run(lane: int) -> None:
+        for number, tree in grow_trees(data, orders[lane::lanes], overlap):
+            trees[lane + number * lanes].append(tree)
+
+    side_by_side(spark, run, range(lanes), lanes)
+    return [model.with_trees(grown) for (model, _), grown in zip(orders, trees)]
+
+
+def grow_trees(
+    data: TrainingSet, orders: Sequence[tuple[Model, int]], overlap: bool = True
+) -> Iterator[tuple[int, Tree]]:
+    """Yield the ordered trees as they are finished, each with the position of its order.
+
+    Close the generator to stop early.
+    """
+    growths = [_Growth(model.settings, count, overlap) for model, count in orders]
+    models = [model for model, _ in orders]
+    with RowBlocks(data.encoded, data.row_count, data.binning, models) as blocks:
+        while active := [number for number, growth in enumerate(growths) if not growth.is_done]:
+            measures = {number: growths[number].plan(data.binning.sizes) for number in active}
+            for number, totals in blocks.totals(measures).items():
+                if finished := growths[number].advance(measures[number], totals):
+                    blocks.add(number, finished)
+                    yield number, data.binning.tree_on_values(finished)
 
 
 def refit_leaves(rows: DataFrame, model: Model) -> tuple[Model, list[np.ndarray]]:
@@ -127,108 +139,80 @@ def refit_leaves(rows: DataFrame, model: Model) -> tuple[Model, list[np.ndarray]
     encoded = rows.select(*model.encoder.columns(rows.schema), LABEL)
     binning = Binning.at_thresholds(model.trees, len(model.encoder.slots))
     trees, row_counts = [], []
-    with RowBlocks(encoded, encoded.count(), binning, model.with_trees([])) as blocks:
+    with RowBlocks(encoded, encoded.count(), binning, [model.with_trees([])]) as blocks:
         for tree in model.trees:
-            on_bins = binning.tree_on_bins(tree)
-            sums = blocks.total(partial(_measure_leaves, on_bins), 3 * len(tree.nodes))
-            weights, counts = _leaf_weights(sums, model.settings.learning_rate)
-            blocks.add(on_bins.with_fields(weight=weights))
+            measure = LeafMeasure(binning.tree_on_bins(tree))
+            sums = measure.unpack(blocks.totals({0: measure})[0])
+            weights = _newton_steps(sums, model.settings.learning_rate)
+            blocks.add(0, measure.tree.with_fields(weight=weights))
             trees.append(tree.with_fields(weight=weights))
-            row_counts.append(counts)
+            row_counts.append(sums.rows.astype(np.int64))
     return model.with_trees(trees), row_counts
 
 
 @dataclass
-class _Sapling:
-    """An unfinished tree on bin numbers. Its frontier holds the leaves that may still split."""
-
-    levels_left: int
-    tree: Tree = field(default_factory=lambda: Tree(new_leaves(1)))
-    frontier: np.ndarray = field(default_factory=lambda: np.arange(1))
-
-    def statistics_length(self, sizes: np.ndarray) -> int:
-        """How many sums the next pass has to bring back for this tree."""
-        if self.levels_left:
-            return 2 * len(self.frontier) * int(sizes.sum())
-        return 3 * len(self.tree.nodes)
-
-    def histograms(self, block: Block, gradients: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Gradient sums for every frontier leaf, slot and bin, in that order."""
-        width = sizes.sum()
-        end = len(self.frontier) * width
-        # Rows in leaves that have stopped splitting are summed past the end and cut off.
-        starts = np.full(len(self.tree.nodes), end)
-        starts[self.frontier] = np.arange(0, end, width)
-        row_starts = starts.take(self.tree.route(block.bins), mode="wrap")
-        sums = np.zeros(end + width, complex)
-        for offset, bins in zip(np.cumsum(sizes) - sizes, block.bins):
-            np.add.at(sums[offset:], row_starts + bins, gradients)
-        return sums[:end].view(float)
-
-    def deepen(self, histograms: np.ndarray, sizes: np.ndarray) -> None:
-        """Give every frontier leaf its best split, if it has a useful one."""
-        gains = _split_gains(histograms.view(complex).reshape(-1, sizes.sum()), sizes)
-        useful = gains.max(axis=1) > MIN_GAIN
-        parents, best = self.frontier[useful], gains[useful].argmax(axis=1)
-        ends = np.cumsum(sizes)
-        slots = ends.searchsorted(best, "right")
-
-        nodes = np.concatenate([self.tree.nodes, new_leaves(2 * len(parents))])
-        children = np.arange(len(self.tree.nodes), len(nodes))
-        nodes["slot"][parents] = slots
-        nodes["threshold"][parents] = best - (ends - sizes)[slots] + 1
-        nodes["left_node"][parents] = children[::2]
-        nodes["right_node"][parents] = children[1::2]
-        self.tree, self.frontier = Tree(nodes), children
-        self.levels_left -= 1
-
-    def finish(self, leaf_sums: np.ndarray, learning_rate: float) -> Tree:
-        """The tree with its leaf weights and covers."""
-        weights, counts = _leaf_weights(leaf_sums, learning_rate)
-        return self.tree.with_fields(
+class _Growth:
+    """One model's unfinished trees, by how many levels they have been given so far."""
+
+    settings: Settings
+    unplanted: int
+    overlap: bool
+    trees: dict[int, Tree] = field(default_factory=dict)
+
+    @property
+    def is_done(self) -> bool:
+        return not self.unplanted and not self.trees
+
+    def plan(self, sizes: np.ndarray) -> GrowthMeasure:
+        """Plant a tree if one is due, and say what the next pass has to measure."""
+        seedling, depth = Tree(new_leaves(1)), self.settings.max_depth
+        if self.unplanted and (self.overlap or not self.trees):
+            self.trees[0] = seedling
+            self.unplanted -= 1
+        growing = [tree for levels, tree in self.trees.items() if levels < depth]
+        return GrowthMeasure(growing, self.trees.get(depth, seedling), sizes)
+
+    def advance(self, measure: GrowthMeasure, totals: np.ndarray) -> Tree | None:
+        """Deepen the growing trees, and return the full-grown one, if any, with its leaves set."""
+        histograms, leaf_sums = measure.unpack(totals)
+        full_grown = self.trees.pop(self.settings.max_depth, None)
+        self.trees = {
+            levels + 1: _deepened(tree, histogram, measure.sizes)
+            for (levels, tree), histogram in zip(self.trees.items(), histograms)
+        }
+        if full_grown is None:
+            return None
+        weights = _newton_steps(leaf_sums, self.settings.learning_rate)
+        return full_grown.with_fields(
             weight=weights.clip(-MAX_LEAF_WEIGHT, MAX_LEAF_WEIGHT),
-            cover=self.tree.subtree_sums(counts),
+            cover=full_grown.subtree_sums(leaf_sums.rows),
         )
 
 
-def _gradients(block: Block) -> np.ndarray:
-    chance = 1 / (1 + np.exp(-block.margins))
-    gradients = np.empty(len(chance), complex)
-    gradients.real, gradients.imag = block.labels - chance, chance * (1 - chance)
-    return gradients
-
-
-def _measure(saplings: Sequence[_Sapling], sizes: np.ndarray, block: Block) -> np.ndarray:
-    units = np.rint(_gradients(block).view(float) / _GRADIENT_UNIT)
-    gradients = (units * _GRADIENT_UNIT).view(complex)
-    statistics = [
-        sapling.histograms(block, gradients, sizes)
-        if sapling.levels_left
-        else _leaf_sums(sapling.tree, block, gradients)
-        for sapling in saplings
-    ]
-    return np.concatenate(statistics)
-
-
-def _measure_leaves(tree: Tree, block: Block) -> np.ndarray:
-    return _leaf_sums(tree, block, _gradients(block))
-
+def _newton_steps(sums: LeafSums, learning_rate: float) -> np.ndarray:
+    return learning_rate * sums.residuals / (sums.curvatures + L2_PENALTY)
 
-def _leaf_sums(tree: Tree, block: Block, gradients: np.ndarray) -> np.ndarray:
-    """Summed residuals, summed curvatures and row counts of the rows ending at each node."""
-    leaves = tree.route(block.bins).astype(np.intp)
-    amounts = (gradients.real, gradients.imag, None)
-    return np.concatenate([np.bincount(leaves, amount, len(tree.nodes)) for amount in amounts])
 
+def _deepened(tree: Tree, histogram: np.ndarray, sizes: np.ndarray) -> Tree:
+    """The tree with every leaf given its best split, if it has a useful one."""
+    gains = _split_gains(histogram, sizes)
+    useful = gains.max(axis=1) > MIN_GAIN
+    parents, best = tree.leaves[useful], gains[useful].argmax(axis=1)
+    ends = np.cumsum(sizes)
+    slots = ends.searchsorted(best, "right")
 
-def _leaf_weights(leaf_sums: np.ndarray, learning_rate: float) -> tuple[np.ndarray, np.ndarray]:
-    residuals, curvatures, counts = leaf_sums.reshape(3, -1)
-    return learning_rate * residuals / (curvatures + L2_PENALTY), counts.astype(np.int64)
+    nodes = np.concatenate([tree.nodes, new_leaves(2 * len(parents))])
+    children = np.arange(len(tree.nodes), len(nodes))
+    nodes["slot"][parents] = slots
+    nodes["threshold"][parents] = best - (ends - sizes)[slots] + 1
+    nodes["left_node"][parents] = children[::2]
+    nodes["right_node"][parents] = children[1::2]
+    return Tree(nodes)
 
 
-def _split_gains(histograms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _split_gains(histogram: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each leaf, slot and bin: the gain of sending that bin and all lower ones left."""
-    per_slot = np.split(histograms, np.cumsum(sizes)[:-1], axis=1)
+    per_slot = np.split(histogram, np.cumsum(sizes)[:-1], axis=1)
     left = np.hstack([sums.cumsum(axis=1) for sums in per_slot])
     whole = left[:, -1:]
     right = whole - left

@@ -1,20 +1,19 @@
 """Fitting on one side of a split and measuring on the other."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from nextbuy.models.model import Model
 from nextbuy.operators.boosting import TrainingSet, training_set
 from nextbuy.operators.features import FeatureRules, labelled
-from nextbuy.operators.metrics import validation_summary
-from nextbuy.operators.scoring import with_scores
+from nextbuy.operators.metrics import SUMMARY_OF_NO_ROWS, validation_summary
+from nextbuy.operators.scoring import with_scores_of_each
 from nextbuy.operators.split import DEFAULT_SEED, is_training_row
 from nextbuy.operators.vocabulary import fit_encoder
+from nextbuy.sources.small import collect_small
 
 DEFAULT_PARALLEL_FITS = 8
 
@@ -28,8 +27,19 @@ class Holdout:
 
     def evaluate(self, model: Model) -> dict[str, Any]:
         """The sizes of both sides, and the model's confusion counts and validation metrics."""
-        summary = validation_summary(with_scores(self.validation, model)).first()
-        return {"train_rows": self.training.row_count, **summary.asDict()}
+        return self.evaluate_all([model])[0]
+
+    def evaluate_all(self, models: Sequence[Model]) -> list[dict[str, Any]]:
+        """The same for several models, from one scan of the validation side."""
+        measured = measure_models(self.validation, models)
+        return [{"train_rows": self.training.row_count, **metrics} for metrics in measured]
+
+
+def measure_models(rows: DataFrame, models: Sequence[Model]) -> list[dict[str, Any]]:
+    """Each model's validation metrics on the same labelled rows, which are read once."""
+    summary = validation_summary(with_scores_of_each(rows, models, "_model"), ["_model"])
+    measured = {row.pop("_model"): row for row in collect_small(summary)}
+    return [measured.get(number, dict(SUMMARY_OF_NO_ROWS)) for number in range(len(models))]
 
 
 def learn_training_set(rows: DataFrame, rules: FeatureRules) -> TrainingSet:
@@ -46,13 +56,3 @@ def split_holdout(features: DataFrame, rules: FeatureRules, seed: int = DEFAULT_
 def auc_rank(result: Mapping[str, Any]) -> float:
     """A sort key that puts the highest validation AUC first and an undefined one last."""
     return 1.0 if result["val_roc_auc"] is None else -result["val_roc_auc"]
-
-
-def side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int
-) -> list[Result]:
-    """Submit independent fits from several threads, so that one's pause is another's turn."""
-    with ThreadPoolExecutor(threads) as pool:
-        # Each item gets its own copy of the caller's job group and scheduler pool.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]

@@ -83,6 +83,7 @@ def fit_linear(rows: DataFrame, rules: FeatureRules, l2_penalty: float = 10.0) -
         family="binomial",
         regParam=l2_penalty / row_count,
         standardization=False,
+        tol=1e-4,
     )
     stages = [one_hot, assembler, regression] if texts else [assembler, regression]
     return LinearModel(inputs, Pipeline(stages=stages).fit(table))

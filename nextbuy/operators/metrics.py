@@ -13,10 +13,22 @@ from nextbuy.columns import LABEL, SCORE
 from nextbuy.functions.numeric import or_zero, ratio_or_zero
 from nextbuy.functions.reshape import array_literal, rows_of
 from nextbuy.functions.scores import predicts_purchase
-from nextbuy.operators.ordering import SLICE, earlier_pieces, piece_so_far, running_totals, sliced
+from nextbuy.operators.ordering import (
+    SLICE,
+    earlier_pieces,
+    piece_so_far,
+    running_totals,
+    slice_per_task,
+    sliced,
+)
 
 METRICS = ("roc_auc", "accuracy", "f1", "precision", "recall")
 CONFUSION = ("tp", "fp", "fn", "tn")
+# What ``validation_summary`` would say of a group without rows.
+SUMMARY_OF_NO_ROWS = {
+    **dict.fromkeys(["val_rows", *CONFUSION], 0),
+    **{f"val_{name}": None if name == "roc_auc" else 0.0 for name in METRICS},
+}
 
 
 def score_tallies(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -37,7 +49,7 @@ def classification_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFra
     beaten = F.sum(negatives).over(piece_so_far(by, [SCORE])) - negatives / 2
     predicted = predicts_purchase(F.col(SCORE)).cast("int")
     pieces = (
-        sliced(score_tallies(scored, by), by, [SCORE])
+        slice_per_task(sliced(score_tallies(scored, by), by, [SCORE]))
         .withColumn("wins", positives * beaten)
         .groupBy(*by, SLICE)
         .agg(

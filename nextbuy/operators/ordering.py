@@ -31,6 +31,12 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return rows.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
 
 
+def slice_per_task(rows: DataFrame) -> DataFrame:
+    """Partition sliced rows for a window over pieces. Hashing would put several in one task."""
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(slices, SLICE)
+
+
 def piece_so_far(by: Sequence[str], order: Order) -> WindowSpec:
     """Over sliced rows: the rows of the same piece, up to and including this one."""
     window = Window.partitionBy(*by, SLICE).orderBy(*order)
@@ -76,7 +82,8 @@ def running_totals(
         offsets[f"total_{name}"] = F.sum(name).over(Window.partitionBy(*by))
         within = F.sum(name).over(piece_so_far(by, order))
         running[f"running_{name}"] = F.col(f"running_{name}") + within
-    return _with_piece_values(placed, pieces, by, offsets).withColumns(running).drop(SLICE)
+    offset = _with_piece_values(placed, pieces, by, offsets)
+    return slice_per_task(offset).withColumns(running).drop(SLICE)
 
 
 def with_previous(
@@ -89,7 +96,7 @@ def with_previous(
     carried = {"previous": F.lag("_last").over(Window.partitionBy(*by).orderBy(SLICE))}
     within = F.lag(value).over(Window.partitionBy(*by, SLICE).orderBy(*order))
     return (
-        _with_piece_values(placed, pieces, by, carried)
+        slice_per_task(_with_piece_values(placed, pieces, by, carried))
         .withColumn("previous", F.coalesce(within, "previous"))
         .drop(SLICE)
     )

@@ -60,12 +60,9 @@ def with_predicted_label(scored: DataFrame) -> DataFrame:
     return scored.withColumn(PREDICTED, predicts_purchase(F.col(SCORE)).cast("int"))
 
 
-def with_scores_of_each(rows: DataFrame, models: Mapping[int, Model], key: str) -> DataFrame:
-    """Repeat each row once per model, with the model's number in ``key``, from a single scan."""
-    scores = (
-        {key: F.lit(number).cast("bigint"), SCORE: score(rows, model)}
-        for number, model in models.items()
-    )
+def with_scores_of_each(rows: DataFrame, models: Sequence[Model], key: str) -> DataFrame:
+    """Repeat each row once per model, with the model's position in ``key``, from a single scan."""
+    scores = ({key: number, SCORE: score(rows, model)} for number, model in enumerate(models))
     return rows.select("*", rows_of(scores))
 
 

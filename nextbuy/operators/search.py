@@ -1,4 +1,4 @@
-"""Searching for good boosting settings. Every trial is a distributed fit on one shared holdout.
+"""Searching for good boosting settings. Trials share one holdout and their passes over it.
 
 The winner is chosen on the holdout that later measures the final model, so the metrics of a tuned
 model are somewhat optimistic. Cross-validation gives a steadier figure.
@@ -8,14 +8,14 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from itertools import batched
 from statistics import NormalDist, fmean
 from typing import Any
 
-from nextbuy.models.model import Settings
-from nextbuy.operators.boosting import extend, fit
-from nextbuy.operators.holdout import DEFAULT_PARALLEL_FITS, Holdout, auc_rank, side_by_side
-from nextbuy.sources.registry import ModelRegistry
+from nextbuy.models.model import Model, Settings
+from nextbuy.operators.boosting import extend_all
+from nextbuy.operators.holdout import DEFAULT_PARALLEL_FITS, Holdout, auc_rank
+from nextbuy.sources.registry import ModelRegistry, ModelVersion
 
 Trial = dict[str, Any]
 
@@ -50,23 +50,21 @@ def search(
     space: SearchSpace,
     waves: Sequence[int],
     seed: int,
-    threads: int = DEFAULT_PARALLEL_FITS,
+    parallel_fits: int = DEFAULT_PARALLEL_FITS,
 ) -> list[Trial]:
     """Run waves of trials of the given sizes, and return each trial's settings and metrics.
 
     The first wave is drawn at random, the same for the same seed. Each later one is steered by all
     results so far.
     """
-    draws = random.Random(seed)
-
-    def run(settings: Settings) -> Trial:
-        return asdict(settings) | holdout.evaluate(fit(holdout.training, settings))
-
+    draws, data = random.Random(seed), holdout.training
     done: list[Trial] = []
     for wave, size in enumerate(waves, start=1):
         candidates = [propose(space, done, draws) for _ in range(size)]
-        for result in side_by_side(holdout.validation.sparkSession, run, candidates, threads):
-            done.append({"trial": len(done) + 1, "wave": wave, **result})
+        for group in batched(candidates, parallel_fits):
+            models = extend_all(data, [(data.untrained(s), s.n_estimators) for s in group])
+            for settings, metrics in zip(group, holdout.evaluate_all(models)):
+                done.append({"trial": len(done) + 1, "wave": wave, **asdict(settings), **metrics})
     return done
 
 
@@ -75,37 +73,50 @@ def successive_halving(
     space: SearchSpace,
     seed: int,
     ledger: ModelRegistry,
-    threads: int = DEFAULT_PARALLEL_FITS,
+    parallel_fits: int = DEFAULT_PARALLEL_FITS,
 ) -> list[Trial]:
     """Go through the space's tree counts in stages, keeping the better half after each.
 
     Survivors keep their trees and only grow the extra ones. Every fit is saved in ``ledger`` with
     its result as it finishes, and a fit that is already there is not repeated.
     """
-    draws = random.Random(seed)
-    survivors = list(range(1, 2 ** (len(space.tree_counts) - 1) + 1))
-    drawn = {candidate: space.draw(draws) for candidate in survivors}
-
-    def run(tree_count: int, candidate: int) -> Trial:
-        name = f"candidate-{candidate}"
-        saved = {version.n_estimators: version for version in ledger.ready_versions(name)}
-        if tree_count not in saved:
-            data = holdout.training
-            start = ledger.load(saved[max(saved)]) if saved else data.untrained(drawn[candidate])
-            model = extend(data, start, tree_count - len(start.trees))
-            saved[tree_count] = ledger.register(model, name, holdout.evaluate(model))
-        version = saved[tree_count]
-        return {"candidate": candidate, **asdict(version.settings), **version.metrics}
-
-    spark, done = holdout.validation.sparkSession, []
+    draws, data = random.Random(seed), holdout.training
+    candidates = range(1, 2 ** (len(space.tree_counts) - 1) + 1)
+    survivors = {number: data.untrained(space.draw(draws)) for number in candidates}
+    done: list[Trial] = []
     for stage, tree_count in enumerate(sorted(space.tree_counts), start=1):
-        results = side_by_side(spark, partial(run, tree_count), sorted(survivors), threads)
+        results = []
+        for group in batched(sorted(survivors), parallel_fits):
+            fits = _grow_to(holdout, {n: survivors[n] for n in group}, tree_count, ledger)
+            for number in group:
+                version, survivors[number] = fits[number]
+                results.append({"candidate": number, **asdict(version.settings), **version.metrics})
         results.sort(key=auc_rank)
         done += [{"stage": stage, "stage_rank": n, **r} for n, r in enumerate(results, start=1)]
-        survivors = [result["candidate"] for result in results[: len(results) // 2]]
+        for loser in results[len(results) // 2 :]:
+            del survivors[loser["candidate"]]
     return done
 
 
+def _grow_to(
+    holdout: Holdout, models: Mapping[int, Model], tree_count: int, ledger: ModelRegistry
+) -> dict[int, tuple[ModelVersion, Model]]:
+    """Each candidate with ``tree_count`` trees: from the ledger, or else fitted and saved there."""
+    fits = {
+        number: (version, ledger.load(version))
+        for number in models
+        for version in ledger.ready_versions(f"candidate-{number}")
+        if version.n_estimators == tree_count
+    }
+    missing = {number: model for number, model in models.items() if number not in fits}
+    if missing:
+        orders = [(model, tree_count - len(model.trees)) for model in missing.values()]
+        grown = extend_all(holdout.training, orders)
+        for number, model, metrics in zip(missing, grown, holdout.evaluate_all(grown)):
+            fits[number] = ledger.register(model, f"candidate-{number}", metrics), model
+    return fits
+
+
 def propose(
     space: SearchSpace, done: Sequence[Trial], draws: random.Random, proposals: int = 8
 ) -> Settings:

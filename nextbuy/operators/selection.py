@@ -1,6 +1,5 @@
-"""Choosing between models: which is better, how many trees and features it needs."""
+"""Finding out how many trees and features a model needs, and how well it generalises."""
 
-from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import replace
 from functools import reduce
@@ -16,28 +15,16 @@ from nextbuy.models.model import Model, Settings
 from nextbuy.operators.boosting import fit, grow_trees
 from nextbuy.operators.explain import staged_losses
 from nextbuy.operators.features import FeatureRules
-from nextbuy.operators.holdout import (
-    DEFAULT_PARALLEL_FITS,
-    Holdout,
-    auc_rank,
-    learn_training_set,
-    side_by_side,
-)
-from nextbuy.operators.metrics import classification_metrics, validation_summary
-from nextbuy.operators.scoring import with_scores, with_scores_of_each, with_staged_margins
+from nextbuy.operators.holdout import DEFAULT_PARALLEL_FITS, Holdout, auc_rank, learn_training_set
+from nextbuy.operators.metrics import validation_summary
+from nextbuy.operators.scoring import with_scores, with_staged_margins
 from nextbuy.operators.split import fold, is_training_row
+from nextbuy.session import side_by_side
 from nextbuy.sources.small import collect_small
 
 FOLD = "_fold"
 
 
-def measure_models(rows: DataFrame, models: Mapping[int, Model]) -> dict[int, dict[str, Any]]:
-    """Each model's classification metrics on the same labelled rows, which are read once."""
-    metrics = classification_metrics(with_scores_of_each(rows, models, "_model"), ["_model"])
-    measured = {result.pop("_model"): result for result in collect_small(metrics)}
-    return {number: measured.get(number, {"row_count": 0, "roc_auc": None}) for number in models}
-
-
 def out_of_fold_scores(
     rows: DataFrame,
     rules: FeatureRules,
@@ -82,9 +69,9 @@ def fit_until_no_gain(
     """
     model = holdout.training.untrained(settings)
     curve: list[dict[str, Any]] = []
-    with closing(grow_trees(holdout.training, model, settings.n_estimators)) as trees:
+    with closing(grow_trees(holdout.training, [(model, settings.n_estimators)])) as grown:
         # Measuring takes a few shuffles, so it is done for twice the patience at a time.
-        while more := list(islice(trees, 2 * patience)):
+        while more := [tree for _, tree in islice(grown, 2 * patience)]:
             model = model.with_trees([*model.trees, *more])
             for point in _validation_curve(holdout, model, first_count=len(curve) + 1):
                 curve.append(point)

@@ -1,4 +1,4 @@
-"""Jobs that judge past runs by what customers then really bought."""
+"""Jobs that measure past runs by what customers then really bought."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,7 +1,9 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Starting a Spark session, and keeping its cores busy. The jobs work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_OPTIONS = {
@@ -30,3 +32,13 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks it takes to keep the cluster busy."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int
+) -> list[Result]:
+    """Submit independent jobs from several threads, so that one's pause is another's turn."""
+    with ThreadPoolExecutor(threads) as pool:
+        # Each item gets its own copy of the caller's job group and scheduler pool.
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,8 +85,8 @@ def stream_observed_lift(spark: SparkSession, setup: Setup) -> DataFrame:
 def new_conversions(new: DataFrame, earlier: DataFrame, known: DataFrame) -> DataFrame:
     """The conversions that ``new`` predictions and purchases add to those already ``known``.
 
-    Of the ``earlier`` arrivals and known conversions, only the stretch of time that the new rows can
-    match is read.
+    Of the ``earlier`` arrivals and known conversions, only the stretch of time that the new rows
+    can match is read.
     """
     times = (edge(name) for name in (PURCHASED_AT, "run_at") for edge in (F.min, F.max))
     first_buy, last_buy, first_run, last_run = map(instant, new.agg(*times).first())

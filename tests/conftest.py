@@ -60,7 +60,7 @@ def config(awkward_tables, tmp_path) -> Config:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Take the paths that large tables take: salt frequent keys and shuffle instead of broadcast."""
+    """Take the paths of large tables: salt frequent keys, and shuffle instead of broadcast."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -3,13 +3,15 @@
 import random
 from statistics import fmean
 
+import numpy as np
 import pytest
 
 from nextbuy.columns import LABEL
 from nextbuy.models.model import Settings
 from nextbuy.operators import blocks
-from nextbuy.operators.boosting import extend, fit, refit_leaves
+from nextbuy.operators.boosting import extend, extend_all, fit, refit_leaves
 from nextbuy.operators.features import FeatureRules
+from nextbuy.operators.gradients import GrowthMeasure
 from nextbuy.operators.holdout import learn_training_set
 from nextbuy.operators.scoring import with_scores
 from tests.support import (
@@ -123,8 +125,7 @@ def test_task_layout_and_checkpoints_change_nothing(data, monkeypatch):
     single = fit(data, settings)
     monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 100)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", 2)
-    monkeypatch.setattr(blocks, "MAX_REPLAY_STEPS", 0)
-    monkeypatch.setattr(blocks, "MIN_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(blocks, "TREES_PER_CHECKPOINT", 2)
     spread = fit(data, settings)
     assert [t.to_records() for t in spread.trees] == [t.to_records() for t in single.trees]
 
@@ -134,8 +135,8 @@ def test_losing_the_cache_midway_changes_nothing(spark, data, monkeypatch):
     undisturbed = fit(data, settings)
     add = blocks.RowBlocks.add
 
-    def add_and_lose_cache(self, tree):
-        add(self, tree)
+    def add_and_lose_cache(*arguments):
+        add(*arguments)
         spark.catalog.clearCache()
 
     monkeypatch.setattr(blocks.RowBlocks, "add", add_and_lose_cache)
@@ -143,6 +144,31 @@ def test_losing_the_cache_midway_changes_nothing(spark, data, monkeypatch):
     assert [t.to_records() for t in disturbed.trees] == [t.to_records() for t in undisturbed.trees]
 
 
+@pytest.mark.parametrize("block_rows", [50, 50_000], ids=["shared passes", "lanes"])
+def test_models_fitted_together_equal_those_fitted_alone(data, monkeypatch, block_rows):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(blocks, "TREES_PER_CHECKPOINT", 3)
+    candidates = [Settings(1, 0.5, 2), Settings(6, 0.1, 7), Settings(2, 0.3, 9)]
+    together = extend_all(data, [(data.untrained(s), s.n_estimators) for s in candidates])
+    for settings, model in zip(candidates, together):
+        alone = fit(data, settings)
+        assert [t.to_records() for t in model.trees] == [t.to_records() for t in alone.trees]
+
+
+def test_measuring_small_trees_together_changes_nothing(data):
+    trees = [fit(data, Settings(depth, 0.3, 1)).trees[0] for depth in (1, 2, 3)]
+    on_bins = [data.binning.tree_on_bins(tree) for tree in trees]
+    draws, sizes = np.random.default_rng(0), data.binning.sizes
+    bins = draws.integers(0, sizes[:, None], (len(sizes), 500), dtype=np.uint8)
+    block = blocks.Block(bins, draws.integers(0, 2, 500), draws.normal(size=500))
+
+    def histograms(growing):
+        measure = GrowthMeasure(growing, on_bins[0], sizes)
+        return [histogram.tolist() for histogram in measure.unpack(measure.of(block))[0]]
+
+    assert histograms(on_bins) == [histograms([tree])[0] for tree in on_bins]
+
+
 def test_further_trees_build_on_the_existing_ones(data):
     start = fit(data, Settings(max_depth=2, learning_rate=0.3, n_estimators=2))
     longer = extend(data, start, 2)

@@ -83,7 +83,8 @@ def test_isotonic_fit_and_lookup_equal_the_definition(spark, as_if_large, monkey
         for version, pairs in versions.items()
         for score in {0.0, 0.2500005, 0.51, 1.0, *(s for s, _ in pairs)}
     ]
-    scores = spark.createDataFrame([*asked, (9, 0.5)], "model_version long, propensity_score double")
+    schema = "model_version long, propensity_score double"
+    scores = spark.createDataFrame([*asked, (9, 0.5)], schema)
     steps = calibration.fit_isotonic(holdout(spark, versions))
     expected = [(version, s, isotonic_value(versions[version], s)) for version, s in asked]
     assert_same_rows(calibration.apply_isotonic(scores, steps), [*expected, (9, 0.5, None)])

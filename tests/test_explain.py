@@ -118,7 +118,8 @@ def test_contributions_average_over_every_order_of_features(model, frame, vector
         children = (node["left_node"], node["right_node"])
         if node["slot"] in known:
             return value(nodes, children[vector[node["slot"]] >= node["threshold"]], vector, known)
-        return sum(value(nodes, c, vector, known) * nodes[c]["cover"] for c in children) / node["cover"]
+        covers = [nodes[child]["cover"] for child in children]
+        return fmean([value(nodes, child, vector, known) for child in children], covers)
 
     def explained(vector):
         orders = list(permutations(range(4)))
@@ -140,7 +141,8 @@ def test_dependence_curves(model, frame, vectors):
         ordered = sorted(vector[slot] for vector in vectors.values())
         for percent in (10, 30, 50, 70, 90):
             at = float(ordered[math.ceil(percent * len(ordered) / 100) - 1])
-            scores = plain_scores(model, ([*v[:slot], at, *v[slot + 1 :]] for v in vectors.values()))
+            changed = ([*vector[:slot], at, *vector[slot + 1 :]] for vector in vectors.values())
+            scores = plain_scores(model, changed)
             flagged = sum(score > 0.5 for score in scores)
             expected.append((ENCODER.features[slot], percent, at, fmean(scores), flagged))
     assert_same_rows(dependence_curves(frame, model), expected)

@@ -49,7 +49,7 @@ def test_no_customers_give_no_buckets(spark):
 def test_an_id_repeated_on_both_sides_is_never_multiplied_out(spark):
     """Ten billion joined rows would not finish."""
     copies = spark.range(100_000).select(F.lit("walk-in").alias("customer_id"), "id")
-    customers = copies.withColumn("synthetic_true_propensity", (F.col("id") % 4 == 0).cast("int") * 99)
+    customers = copies.withColumn("synthetic_true_propensity", F.when(F.col("id") % 4 == 0, 99))
     scores = copies.withColumns({"propensity_score": F.lit(0.7), "propensity_label": F.lit(1)})
     report = lift_report(customers, scores, is_true_buyer())
     expected = [(bucket, int(bucket <= 3), 1) for bucket in range(1, 11)]

@@ -100,7 +100,8 @@ def test_bootstrap_matches_plain_resampling_and_repeats(spark, monkeypatch):
 
 
 def test_auc_comparison_is_undefined_for_thin_classes(spark):
-    rows = [(5, "a", 0.9, 1), (5, "b", 0.1, 0), (1, "a", 0.2, 0), (1, "b", 0.3, 0), (2, "a", 0.5, 1)]
+    pinned = [(5, "a", 0.9, 1), (5, "b", 0.1, 0)]
+    rows = [*pinned, (1, "a", 0.2, 0), (1, "b", 0.3, 0), (2, "a", 0.5, 1)]
     schema = f"model_version bigint, customer_id string, propensity_score double, {LABEL} int"
     result = compare_auc_with_pinned(spark.createDataFrame(rows, schema), pinned_version=5)
     assert_same_rows(result, [(1, 2, 0.0, 1.0, -1.0, None), (2, 1, None, None, None, None)])

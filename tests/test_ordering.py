@@ -19,7 +19,7 @@ with_and_without_groups = pytest.mark.parametrize("by", [[], ["kind"]], ids=["wh
 def rows(spark):
     draws = random.Random(1)
     kinds = draws.choices(["big", None, "", "a", "b"], [60, 20, 1, 10, 10], k=600) + ["alone"]
-    values = [(k, draws.choice([0, 0, 0, 1, 2]), n, draws.randint(0, 9)) for n, k in enumerate(kinds)]
+    values = [(k, draws.choice([0, 0, 0, 1, 2]), n, n * 7 % 10) for n, k in enumerate(kinds)]
     return spark.createDataFrame(values, "kind string, level int, id int, amount bigint")
 
 

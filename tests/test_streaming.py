@@ -97,7 +97,8 @@ def test_a_keyed_table_resolves_updates_across_compaction(spark, tmp_path, monke
         [("c", None, True)],
         [("b", 4, False)],
     ]
-    frames = [spark.createDataFrame(b, f"k string, v int, {sinks.DELETED} boolean") for b in batches]
+    schema = f"k string, v int, {sinks.DELETED} boolean"
+    frames = [spark.createDataFrame(batch, schema) for batch in batches]
     table = sinks.KeyedTable(open_table(spark, str(tmp_path)), frames[0].schema, ["k"])
     for batch_id in (0, 1, 2, 2, 3):
         table.append(frames[batch_id], batch_id)

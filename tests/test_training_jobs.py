@@ -138,13 +138,13 @@ def test_proposals_stay_in_the_space_and_move_towards_good_trials():
 
 
 def test_halving_resumes_without_repeating_finished_fits(spark, config, monkeypatch):
-    grown, extend = [], search.extend
+    grown, extend_all = [], search.extend_all
 
-    def counting_extend(data, model, count):
-        grown.append(count)
-        return extend(data, model, count)
+    def counting(data, orders):
+        grown.extend(count for _, count in orders)
+        return extend_all(data, orders)
 
-    monkeypatch.setattr(search, "extend", stopping_at(6, counting_extend))
+    monkeypatch.setattr(search, "extend_all", stopping_at(2, counting))
     with pytest.raises(SimulatedStop):
         tuning.successive_halving_search(spark, config)
     rows = sorted(tuning.successive_halving_search(spark, config).collect())
@@ -154,7 +154,8 @@ def test_halving_resumes_without_repeating_finished_fits(spark, config, monkeypa
     assert [[row.n_estimators for row in stage] for stage in stages] == [[1] * 4, [2] * 2, [3]]
     for stage, following in zip(stages, stages[1:]):
         assert stage == sorted(stage, key=lambda row: (-row.val_roc_auc, row.candidate))
-        assert {tuple(r)[2:5] for r in following} == {tuple(r)[2:5] for r in stage[: len(following)]}
+        better_half = stage[: len(following)]
+        assert {tuple(row)[2:5] for row in following} == {tuple(row)[2:5] for row in better_half}
     assert Workspace(spark, config).best_settings() == search.settings_of(rows[-1])
 
 
