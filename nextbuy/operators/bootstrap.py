@@ -59,12 +59,18 @@ def metric_intervals(
 def _resample_piece(piece: pa.Table, keys: Sequence[str], resamples: int) -> pa.Table:
     """One summary row per resample of a piece. Resample 0 is the piece as it is."""
     piece = piece.sort_by(SCORE)
+    counts = np.stack([piece["positives"].to_numpy(), piece["negatives"].to_numpy()])
+    predicted = piece[SCORE].to_numpy() > DECISION_THRESHOLD
+    # No metric tells apart neighbours of one class and one prediction, so they share a draw.
+    present = counts > 0
+    differs = np.diff([*present, predicted], prepend=False).any(axis=0)
+    starts = np.flatnonzero(differs | present.all(axis=0))
+
     random = np.random.default_rng(piece["seed"][0].as_py() % 2**64)
     positives, negatives = (
-        np.vstack([counts, random.poisson(counts, (resamples, len(counts)))])
-        for counts in (piece["positives"].to_numpy(), piece["negatives"].to_numpy())
+        np.vstack([pooled, random.poisson(pooled, (resamples, len(pooled)))])
+        for pooled in np.add.reduceat(counts, starts, axis=1)
     )
-    first_predicted = piece[SCORE].to_numpy().searchsorted(DECISION_THRESHOLD, "right")
     return pa.table(
         {
             **{key: pa.repeat(piece[key][0], resamples + 1) for key in keys},
@@ -72,7 +78,7 @@ def _resample_piece(piece: pa.Table, keys: Sequence[str], resamples: int) -> pa.
             "wins": (positives * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1),
             "positives": positives.sum(axis=1),
             "negatives": negatives.sum(axis=1),
-            "tp": positives[:, first_predicted:].sum(axis=1),
-            "fp": negatives[:, first_predicted:].sum(axis=1),
+            "tp": positives @ predicted[starts],
+            "fp": negatives @ predicted[starts],
         }
     )

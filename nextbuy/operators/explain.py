@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.columns import CUSTOMER, LABEL, SCORE
+from nextbuy.functions.names import column
+from nextbuy.functions.reshape import rows_of
 from nextbuy.functions.scores import log_loss, predicts_purchase, sigmoid
 from nextbuy.models.model import Model
 from nextbuy.models.shapley import expected_margin, shapley_values
 from nextbuy.operators.metrics import classification_metrics
 from nextbuy.operators.ordering import RANK, ranked
 from nextbuy.operators.quantiles import exact_quantiles
-from nextbuy.operators.scoring import batch_function, with_staged_margins
+from nextbuy.operators.scoring import batch_function, score, with_staged_margins
 from nextbuy.session import task_count
+from nextbuy.sources.scratch import materialize
 from nextbuy.sources.small import collect_small, small_frame
 
 GRID_PERCENTS = (10, 30, 50, 70, 90)
@@ -35,6 +38,39 @@ def contributions(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def mean_contributions(rows: DataFrame, model: Model) -> DataFrame:
+    """Each feature's mean Shapley value, and its mean size whatever the sign."""
+    return contributions(rows, model).agg(
+        rows_of(
+            {
+                "feature": feature,
+                "mean_contribution": F.avg(f"c{slot}"),
+                "mean_abs_contribution": F.avg(F.abs(f"c{slot}")),
+            }
+            for slot, feature in enumerate(model.encoder.features)
+        )
+    )
+
+
+def strongest_reasons(rows: DataFrame, model: Model, count: int) -> DataFrame:
+    """For each row predicted to buy, up to ``count`` features that raise its margin the most."""
+    inputs = rows.select(CUSTOMER, *map(column, model.encoder.features))
+    # Storing the selection keeps the optimizer from rewriting its filter for every encoded alias.
+    flagged = materialize(inputs.where(predicts_purchase(score(inputs, model))))
+    reasons = (
+        F.struct(F.col(f"c{slot}").alias("contribution"), F.lit(feature).alias("feature"))
+        for slot, feature in enumerate(model.encoder.features)
+    )
+    strongest = F.slice(F.sort_array(F.array(*reasons), asc=False), 1, count)
+    return (
+        contributions(flagged, model)
+        .select(CUSTOMER, sigmoid(F.col("margin")).alias(SCORE), F.posexplode(strongest))
+        .where(F.col("col.contribution") > 0)
+        .withColumn("reason_rank", F.col("pos") + 1)
+        .select(CUSTOMER, SCORE, "reason_rank", "col.feature", "col.contribution")
+    )
+
+
 def dependence_curves(
     rows: DataFrame, model: Model, percents: Sequence[int] = GRID_PERCENTS
 ) -> DataFrame:
@@ -51,13 +87,13 @@ def dependence_curves(
         slot_of = model.encoder.features.index
         values = {slot_of(f): [quantiles[f][percent] for percent in percents] for f in features}
         margins = batch_function(model, partial(_margins_on_grid, values), many=True)
-        score = sigmoid(F.col("margin"))
+        chance = sigmoid(F.col("margin"))
         responses = (
             encoded.select(F.posexplode(margins(*encoded.columns)).alias("point", "margin"))
             .groupBy("point")
             .agg(
-                F.avg(score).alias("mean_score"),
-                F.count_if(predicts_purchase(score)).alias("positive_rows"),
+                F.avg(chance).alias("mean_score"),
+                F.count_if(predicts_purchase(chance)).alias("positive_rows"),
             )
         )
         for response in collect_small(responses):

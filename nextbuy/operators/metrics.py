@@ -159,6 +159,22 @@ def best_thresholds(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return choices.select(*by, *best, "default_f1")
 
 
+def curve_summaries(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's average precision, the buying rate that it has to beat, and its KS distance."""
+    tp, fp, fn, tn = map(F.col, CONFUSION)
+    recall_gain = F.try_divide("positives", tp + fn)
+    separation = F.try_divide(tp, tp + fn) - F.try_divide(fp, fp + tn)
+    return (
+        _confusion_by_threshold(scored, by)
+        .groupBy(*by)
+        .agg(
+            F.sum(recall_gain * tp / (tp + fp)).alias("average_precision"),
+            F.max((tp + fn) / (tp + fp + fn + tn)).alias("base_rate"),
+            F.max(F.abs(separation)).alias("ks_statistic"),
+        )
+    )
+
+
 def approximate_roc_auc(scored: DataFrame, by: Sequence[str], error: float = 0.002) -> DataFrame:
     """ROC-AUC within ``error`` from one pass that shuffles only two quantile sketches per group.
 
@@ -205,6 +221,7 @@ def _confusion_by_threshold(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.select(
         *by,
         F.col(SCORE).alias("threshold"),
+        "positives",
         F.col("running_positives").alias("tp"),
         F.col("running_negatives").alias("fp"),
         (F.col("total_positives") - F.col("running_positives")).alias("fn"),

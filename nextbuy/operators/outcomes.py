@@ -38,9 +38,9 @@ def bought_within_horizon(start: Column) -> Column:
     return (start <= F.col(PURCHASED_AT)) & (F.col(PURCHASED_AT) < start + days(HORIZON_DAYS))
 
 
-def distinct_purchases(purchases: DataFrame) -> DataFrame:
+def distinct_purchases(purchases: DataFrame, *more_columns: str) -> DataFrame:
     """Each purchase once. Repeated deliveries are exact copies."""
-    return purchases.select(PURCHASE_ID, CUSTOMER, PURCHASED_AT, "amount").distinct()
+    return purchases.select(PURCHASE_ID, CUSTOMER, PURCHASED_AT, "amount", *more_columns).distinct()
 
 
 def run_outcomes(scores: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from nextbuy.operators.metrics import (
     best_thresholds,
     class_report,
     curve_points,
+    curve_summaries,
     validation_summary,
 )
 from nextbuy.operators.ranking import with_best_score
@@ -37,6 +38,11 @@ def best_f1_threshold(spark: SparkSession, setup: Setup) -> DataFrame:
     return best_thresholds(Workspace(spark, setup).read_labelled("holdout_scores"), [VERSION])
 
 
+def average_precision(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Sum up each version's precision-recall curve, which tells more than AUC if buyers are few."""
+    return curve_summaries(Workspace(spark, setup).read_labelled("holdout_scores"), [VERSION])
+
+
 def approx_roc_auc(spark: SparkSession, setup: Setup) -> DataFrame:
     """Estimate each version's ROC-AUC to within 0.002, in one pass and without a sort."""
     return approximate_roc_auc(Workspace(spark, setup).read_labelled("holdout_scores"), [VERSION])

@@ -72,6 +72,14 @@ JOIN (SELECT model_version, f1_value AS default_f1 FROM {_BY_VERSION}) USING (mo
 QUALIFY row_number() OVER (PARTITION BY model_version ORDER BY best_f1 DESC, threshold DESC) = 1
 """
 
+AVERAGE_PRECISION = f"""
+SELECT model_version, avg(precision_value) FILTER (y = 1) AS average_precision, avg(y) AS base_rate,
+    max(abs(true_positive_rate - false_positive_rate)) AS ks_statistic
+FROM (SELECT *, propensity_score AS threshold FROM {HOLDOUT})
+JOIN ({THRESHOLD_CURVES}) USING (model_version, threshold)
+GROUP BY model_version
+"""
+
 _SEGMENTS = for_each(
     TEXTS, "SELECT '{name}' AS feature, {filled} AS category, propensity_score, y FROM scored"
 )

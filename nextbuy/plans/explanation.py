@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from nextbuy.operators.explain import (
     contributions,
     dependence_curves,
+    mean_contributions,
     shuffled_feature_aucs,
     staged_losses,
+    strongest_reasons,
 )
 from nextbuy.workspace import Setup, Workspace
 
@@ -22,6 +24,20 @@ def score_contributions(spark: SparkSession, setup: Setup) -> DataFrame:
     return contributions(work.read("scoring_customers"), model)
 
 
+def feature_attribution(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Rank features by how far they move margins on average. This needs no labels."""
+    work = Workspace(spark, setup)
+    _, model = work.registry.load_pinned()
+    return mean_contributions(work.read("scoring_customers"), model)
+
+
+def score_reasons(spark: SparkSession, setup: Setup, count: int = 3) -> DataFrame:
+    """Name the strongest reasons for each predicted buyer, to choose the message that they get."""
+    work = Workspace(spark, setup)
+    _, model = work.registry.load_pinned()
+    return strongest_reasons(work.read("scoring_customers"), model, count)
+
+
 def partial_dependence(spark: SparkSession, setup: Setup) -> DataFrame:
     """Show how the mean score responds when one number feature goes from low to high."""
     work = Workspace(spark, setup)

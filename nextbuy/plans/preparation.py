@@ -1,8 +1,10 @@
 """Jobs that turn raw customer tables into what a model reads."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nextbuy.columns import CUSTOMER
+from nextbuy.columns import CUSTOMER, HORIZON_DAYS
 from nextbuy.functions.fill import filled_number
 from nextbuy.functions.names import column
 from nextbuy.operators.features import (
@@ -12,6 +14,8 @@ from nextbuy.operators.features import (
     prepare_features,
 )
 from nextbuy.operators.holdout import Holdout, split_holdout
+from nextbuy.operators.outcomes import latest_purchase_time
+from nextbuy.operators.snapshots import purchase_features
 from nextbuy.operators.split import is_training_row, side
 from nextbuy.operators.vocabulary import fit_vocabulary, index_categories
 from nextbuy.sources.tables import Table
@@ -113,3 +117,18 @@ def skip_invalid_feature_rows(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keep the training rows that have every number feature, for work that must not impute."""
     work = Workspace(spark, setup)
     return complete_number_rows(work.read("training_customers"), work.rules)
+
+
+def purchase_snapshot(spark: SparkSession, setup: Setup, as_of: date | None = None) -> DataFrame:
+    """Build training rows straight from the purchases, for a day that no customer table covers.
+
+    By default that is the latest day whose next 30 days are over. Writes ``purchase_snapshot``,
+    which can serve as ``training_customers``.
+    """
+    work = Workspace(spark, setup)
+    purchases = work.read("purchases")
+    if as_of is None:
+        newest = latest_purchase_time(purchases)
+        as_of = (newest.date() if newest else date.today()) - timedelta(days=HORIZON_DAYS)
+    rows = purchase_features(purchases, as_of, work.rules.target)
+    return work.table("purchase_snapshot").replace(rows)

@@ -10,6 +10,7 @@ from nextbuy.plans.shared_sql import (
     TEXTS,
     filled,
     for_each,
+    ratio,
 )
 
 TRAINING_FEATURES = f"SELECT {PREPARED}, purchased_next_30d FROM training_customers"
@@ -87,3 +88,22 @@ COMPLETE_FEATURE_ROWS = f"""
 SELECT customer_id, purchased_next_30d, {", ".join(f"{n}::DOUBLE AS {n}" for n in NUMBERS)}
 FROM training_customers WHERE {" AND ".join(f"NOT isnan({n}::DOUBLE)" for n in NUMBERS)}
 """
+
+PURCHASE_SNAPSHOT = f"""
+WITH dated AS (
+    SELECT DISTINCT *, as_of_date - purchased_at::DATE AS days_ago
+    FROM (SELECT *, (max(purchased_at) OVER ())::DATE - 30 AS as_of_date FROM purchases)
+)
+SELECT customer_id, as_of_date, min(days_ago)::INT AS days_since_last_purchase,
+    count(*) AS order_count_365d, coalesce(sum(amount), 0)::DOUBLE AS total_spend,
+    total_spend / order_count_365d AS avg_order_value,
+    {ratio(
+        "coalesce(sum(amount) FILTER (days_ago <= 90), 0)",
+        "(sum(amount) FILTER (days_ago BETWEEN 91 AND 180))::DOUBLE",
+    )} AS spend_trend,
+    (customer_id IN (SELECT customer_id FROM dated
+                     WHERE customer_id IS NOT NULL AND days_ago BETWEEN -29 AND 0))::INT
+        AS purchased_next_30d
+FROM dated WHERE customer_id IS NOT NULL AND days_ago BETWEEN 1 AND 365 AND received_at < as_of_date
+GROUP BY customer_id, as_of_date
+"""

@@ -14,6 +14,7 @@ from nextbuy.operators.profiling import (
     single_column_separation,
     unseen_values,
 )
+from nextbuy.operators.snapshots import snapshot_date, target_agreement
 from nextbuy.operators.validation import ACCEPTED, coverage_problems, with_verdicts
 from nextbuy.workspace import Setup, Workspace
 
@@ -48,6 +49,16 @@ def leakage_screen(spark: SparkSession, setup: Setup) -> DataFrame:
     return single_column_separation(work.read("training_customers"), work.rules)
 
 
+def target_audit(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Check the training table's targets against the purchases of the 30 days after its date.
+
+    Purchases that arrive late leave buyers labelled 0, which teaches a model to score too low.
+    """
+    work = Workspace(spark, setup)
+    rows = work.read("training_customers")
+    return target_agreement(rows, work.read("purchases"), snapshot_date(rows), work.rules.target)
+
+
 def feature_redundancy(spark: SparkSession, setup: Setup) -> DataFrame:
     """Correlate the number features and the last purchase date, to find those that say the same."""
     work = Workspace(spark, setup)

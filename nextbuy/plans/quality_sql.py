@@ -39,6 +39,17 @@ SELECT column_name, roc_auc, greatest(roc_auc, 1 - roc_auc) AS separation,
 FROM {metrics(_LABELLED_NUMBERS, "column_name")}
 """
 
+TARGET_AUDIT = """
+SELECT purchased_next_30d AS stored_target,
+    EXISTS (
+        FROM purchases p
+        WHERE p.customer_id = c.customer_id AND purchased_at::DATE
+            - (SELECT mode(signup_date + tenure_days) FROM training_customers) BETWEEN 0 AND 29
+    )::INT AS observed_target,
+    count(*) AS row_count
+FROM training_customers c WHERE customer_id IS NOT NULL GROUP BY 1, 2
+"""
+
 FEATURE_REDUNDANCY = f"""
 WITH numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no,

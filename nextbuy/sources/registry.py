@@ -3,9 +3,11 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
 from functools import cached_property
 from typing import Any, NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.columns import VERSION
@@ -127,12 +129,7 @@ class ModelRegistry:
         )
         (folder / _RECORD).write_json(asdict(pending), replace=False)
 
-        trees = [{"tree_no": no, "nodes": tree.to_records()} for no, tree in enumerate(model.trees)]
-        for part, records, schema in (
-            ("encoders", model.encoder.to_records(), schemas.MODEL_ENCODERS),
-            ("trees", trees, schemas.MODEL_TREES),
-        ):
-            rows = small_frame(folder.spark, ({VERSION: number, **r} for r in records), schema)
+        for part, rows in self._model_rows(model, number).items():
             rows.write.parquet((folder / part).path)
 
         ready = replace(pending, status=READY)
@@ -163,6 +160,25 @@ class ModelRegistry:
             raise ModelNotReadyError(f"{version.model_uri} has no saved encoder")
         return Encoder.from_records(rows)
 
+    def export(self, version: ModelVersion, tables: ModelTables) -> None:
+        """Replace three tables with one ready version, pinned, for another registry to import."""
+        for part, rows in self._model_rows(self.load(version), version.model_version).items():
+            getattr(tables, part).replace(rows)
+        registered_at = datetime.fromisoformat(version.registered_at).replace(tzinfo=None)
+        record = asdict(version) | {"registered_at": registered_at, "pinned": True}
+        tables.versions.replace(small_frame(self.root.spark, [record], schemas.MODEL_VERSIONS))
+
+    def _model_rows(self, model: Model, number: int) -> dict[str, DataFrame]:
+        slots = ({VERSION: number, **slot} for slot in model.encoder.to_records())
+        trees = (
+            {VERSION: number, "tree_no": tree_no, "nodes": tree.to_records()}
+            for tree_no, tree in enumerate(model.trees)
+        )
+        return {
+            "encoders": small_frame(self.root.spark, slots, schemas.MODEL_ENCODERS),
+            "trees": small_frame(self.root.spark, trees, schemas.MODEL_TREES),
+        }
+
     def _stored_rows(self, version: ModelVersion, part: str, schema: str) -> list[dict]:
         if version in self._imported_pins:
             table = getattr(self.imported, part)

@@ -150,6 +150,12 @@ class FolderTable:
         }
         self._commit(before, rows.schema, {**before["parts"], **dict.fromkeys(names), **written})
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the table no longer uses: safe to remove while no job is on it."""
+        in_use = {folder.split("/")[1] for folder in self._manifest()["parts"].values() if folder}
+        data = self.location / "data"
+        return [(data / name).path for name in data.names() if name not in in_use]
+
     def _manifest(self) -> dict:
         names = self._manifests.names()
         return (self._manifests / names[-1]).read_json() if names else {"number": 0, "parts": {}}

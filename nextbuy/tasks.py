@@ -1,18 +1,16 @@
 """Getting this package's Python code to run well inside Spark tasks."""
 
 import gc
-import io
 import threading
 import zipfile
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from nextbuy.sources.files import ScratchFolder
-from nextbuy.sources.scratch import shared_folder
-
 _ARCHIVE = "nextbuy-tasks.zip"
 _shipping = threading.Lock()
 
@@ -23,12 +21,12 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if any(path.endswith(_ARCHIVE) for path in context.listFiles):
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        # As with --py-files, Spark serves the archive to executors and cleans it up at the end.
+        path = Path(SparkFiles.getRootDirectory(), "outgoing", _ARCHIVE)
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "w") as archive:
             _add_sources(archive, files(__package__), __package__)
-        location = ScratchFolder(shared_folder(spark)) / _ARCHIVE
-        location.write_bytes(content.getvalue())
-        context.addPyFile(location.path)
+        context.addPyFile(path.as_uri())
 
 
 @cache

@@ -16,14 +16,18 @@ from nextbuy.models.tree import Tree
 from nextbuy.operators.explain import (
     contributions,
     dependence_curves,
+    mean_contributions,
     shuffled_feature_aucs,
+    strongest_reasons,
     with_donors,
 )
 from nextbuy.operators.scoring import with_scores, with_staged_margins
 from nextbuy.plans.explanation import (
+    feature_attribution,
     partial_dependence,
     permutation_importance,
     score_contributions,
+    score_reasons,
 )
 from tests.support import (
     INF,
@@ -135,6 +139,24 @@ def test_contributions_average_over_every_order_of_features(model, frame, vector
     assert_same_rows(contributions(frame, model), expected)
 
 
+def test_summaries_and_reasons_follow_from_the_contributions(model, frame):
+    explained = contributions(frame, model).collect()
+    per_feature = zip(ENCODER.features, zip(*(tuple(row)[3:] for row in explained)))
+    means = [(feature, fmean(values), fmean(map(abs, values))) for feature, values in per_feature]
+    assert_same_rows(mean_contributions(frame, model), means)
+
+    reasons = []
+    for customer, margin, _, *values in explained:
+        strongest = sorted(zip(values, ENCODER.features), reverse=True)[:2]
+        reasons += [
+            (customer, plain_sigmoid(margin), rank, feature, value)
+            for rank, (value, feature) in enumerate(strongest, start=1)
+            if margin > 0 and value > 0
+        ]
+    assert reasons
+    assert_same_rows(strongest_reasons(frame, model, 2), reasons)
+
+
 def test_dependence_curves(model, frame, vectors):
     expected = []
     for slot in (1, 2, 3):
@@ -184,5 +206,8 @@ def test_jobs_explain_the_pinned_model(spark, config):
     assert len(explained) == len(records(config.data_dir, "scoring_customers"))
     for _, margin, *parts in explained:
         assert sum(parts) == pytest.approx(margin)
+    assert feature_attribution(spark, config).count() == 14
+    flagged = sum(row.margin > 0 for row in explained)
+    assert score_reasons(spark, config).where("reason_rank = 1").count() == flagged
     assert partial_dependence(spark, config).where("mean_score BETWEEN 0 AND 1").count() == 50
     assert permutation_importance(spark, config).where("base_auc > 0.7").count() == 14

@@ -38,6 +38,7 @@ STATED_RESULTS = [
     (preparation.training_feature_vectors, preparation_sql.TRAINING_FEATURE_VECTORS),
     (preparation.scoring_feature_vectors, preparation_sql.SCORING_FEATURE_VECTORS),
     (preparation.skip_invalid_feature_rows, preparation_sql.COMPLETE_FEATURE_ROWS),
+    (preparation.purchase_snapshot, preparation_sql.PURCHASE_SNAPSHOT),
     (scoring.score_with_ready_versions, scoring_sql.READY_VERSION_SCORES),
     (scoring.refresh_recency_and_score, scoring_sql.REFRESHED_RECENCY_SCORES),
     (targeting.decile_lift_report, targeting_sql.DECILE_LIFT),
@@ -52,6 +53,7 @@ STATED_RESULTS = [
     (quality.validate_scoring_input, quality_sql.SCORING_INPUT_VERDICTS),
     (quality.prediction_coverage, quality_sql.PREDICTION_COVERAGE),
     (quality.leakage_screen, quality_sql.LEAKAGE_SCREEN),
+    (quality.target_audit, quality_sql.TARGET_AUDIT),
     (quality.feature_redundancy, quality_sql.FEATURE_REDUNDANCY),
     (quality.numeric_feature_profile, quality_sql.NUMERIC_FEATURE_PROFILE),
     (quality.unseen_categories, quality_sql.UNSEEN_CATEGORIES),
@@ -59,6 +61,7 @@ STATED_RESULTS = [
     (evaluation.classification_report, evaluation_sql.CLASSIFICATION_REPORT),
     (evaluation.threshold_curves, evaluation_sql.THRESHOLD_CURVES),
     (evaluation.best_f1_threshold, evaluation_sql.BEST_F1_THRESHOLD),
+    (evaluation.average_precision, evaluation_sql.AVERAGE_PRECISION),
     (evaluation.paired_auc_comparison, evaluation_sql.PAIRED_AUC_COMPARISON),
     (evaluation.segment_metrics, evaluation_sql.SEGMENT_METRICS),
     (evaluation.score_truth_agreement, evaluation_sql.SCORE_TRUTH_AGREEMENT),

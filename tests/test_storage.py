@@ -71,6 +71,13 @@ def test_only_the_named_parts_are_replaced(spark, folder_table):
     assert_same_rows(folder_table.read(parts=["emptied"]), [])
 
 
+def test_superseded_folders_are_listed_but_kept(spark, folder_table):
+    old_files = folder_table.replace(spark.range(1)).inputFiles()
+    folder_table.replace(spark.range(2))
+    [folder] = folder_table.superseded_folders()
+    assert all(folder in file and Location(spark, file).exists() for file in old_files)
+
+
 def test_documents_are_replaced_only_on_request(spark, tmp_path):
     document = Location(spark, str(tmp_path)) / "new" / "document.json"
     assert document.read_json(default=[]) == []

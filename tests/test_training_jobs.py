@@ -11,9 +11,9 @@ import pytest
 from nextbuy.config import Config
 from nextbuy.models.model import Settings
 from nextbuy.operators import search
-from nextbuy.plans import experiments, lifecycle, training, tuning
+from nextbuy.plans import experiments, lifecycle, preparation, training, tuning
 from nextbuy.plans.shared_sql import DRAW
-from nextbuy.workspace import Workspace
+from nextbuy.workspace import MODEL_TABLES, Workspace
 from tests.support import (
     SimulatedStop,
     assert_same_rows,
@@ -91,6 +91,22 @@ def test_boosting_log_follows_the_saved_trees(spark, config):
     assert log[-1].val_log_loss == pytest.approx(mean_log_loss(pairs))
 
 
+def test_an_exported_model_scores_alike_elsewhere(spark, config, tmp_path):
+    training.second_order_boosted_training(spark, config)
+    tables = {name: f"{config.output_dir}/exported_{name}" for name in MODEL_TABLES}
+    elsewhere = replace(config, output_dir=str(tmp_path / "elsewhere"), tables=tables)
+    _, imported = Workspace(spark, elsewhere).registry.load_pinned()
+    original = newest_model(spark, config)
+    assert validation_pairs(config, imported) == validation_pairs(config, original)
+
+
+def test_a_snapshot_of_purchases_can_be_trained_on(spark, config, medium_tables):
+    tables = {"training_customers": f"{config.output_dir}/purchase_snapshot"}
+    config = replace(config, data_dir=str(medium_tables), tables=tables)
+    preparation.purchase_snapshot(spark, config)
+    assert 0.65 < training.train_and_register_model(spark, config).first().val_roc_auc < 0.9
+
+
 def test_early_stopping_keeps_the_best_size(spark, config):
     curve = sorted(training.early_stopped_training(spark, config, 2, max_trees=30).collect())
     [kept] = [row for row in curve if row.is_kept]
