@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.config import Config
@@ -78,6 +79,14 @@ def build_parser() -> argparse.ArgumentParser:
         metavar=("NAME", "LOCATION"),
         help="where one input or output table is: a path or a catalog name",
     )
+    options.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("PARAMETER", "VALUE"),
+        help="one of the job's own parameters, with its value in YAML",
+    )
     options.add_argument("--save", metavar="LOCATION", help="store the job's result as a table")
     options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
@@ -85,11 +94,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
+        own = list(inspect.signature(job).parameters.values())[2:]
         commands.add_parser(
             name,
             parents=[options],
             help=description.partition("\n")[0].replace("%", "%%"),
             description=description,
+            epilog="\n".join(f"parameter {p.name}, by default {p.default}" for p in own),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         ).set_defaults(job=job)
     return parser
@@ -110,7 +121,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("nextbuy").setLevel(logging.INFO)
 
     spark = build_session(f"nextbuy {arguments.job.__name__}")
-    result = arguments.job(spark, config)
+    parameters = {name: yaml.safe_load(value) for name, value in arguments.set}
+    result = arguments.job(spark, config, **parameters)
     if arguments.save:
         result = open_table(spark, arguments.save, config.table_format).replace(result)
     result.show(arguments.show)

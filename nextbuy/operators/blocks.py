@@ -25,6 +25,8 @@ from nextbuy.tasks import settle_worker, ship_package
 
 BLOCK_ROWS = 50_000
 MAX_TASK_ROWS = 4_000_000
+# What a task returns from one pass depends on the models alone, and may take up to 128 MB.
+MAX_SUMS = 2**24
 # The sums of more tasks than this are added up by a shuffle before they are collected.
 MAX_COLLECTED_TASKS = 16
 # Stored margins are brought up to date this often; in between, passes replay the newest trees.
@@ -92,6 +94,9 @@ class RowBlocks:
 
     def totals(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
         """Take one measure for each of the given models, in a single pass over all rows."""
+        ends = np.cumsum([measure.size for measure in measures.values()])
+        if ends[-1] > MAX_SUMS:
+            raise ValueError(f"{ends[-1]} sums are too many; fit fewer or shallower models")
         if any(len(trees) >= TREES_PER_CHECKPOINT for trees in self._recent.values()):
             self._store_margins()
         measure = partial(_measure, self._bin_type, self._recent, measures)
@@ -99,7 +104,6 @@ class RowBlocks:
         if self._tasks > MAX_COLLECTED_TASKS:
             chunks = chunks.groupBy("start").applyInArrow(_add_chunks, _SUM_SCHEMA)
 
-        ends = np.cumsum([measure.size for measure in measures.values()])
         sums = np.zeros(ends[-1])
         for start, chunk in zip(*chunks.toArrow().to_pydict().values()):
             sums[start : start + _SUMS_PER_ROW] += np.frombuffer(chunk)

@@ -62,12 +62,13 @@ def lift_report(
             F.count_if("predicted").alias("num_positive_predicted"),
         )
     )
+    # From here on there is one row per bucket.
     everything = Window.partitionBy()
     totals = {
         "positive_actual_total": F.sum("num_positive_actual").over(everything),
         "total_": F.sum("total").over(everything),
     }
-    return with_lift(counts.withColumns(totals), "num_positive_actual")
+    return with_lift(counts.withColumns(totals), "num_positive_actual").orderBy("bucket")
 
 
 def _spans(customers: DataFrame, predictions: DataFrame, converted: Column) -> DataFrame:
@@ -140,6 +141,7 @@ def gains_curve(labelled_customers: DataFrame, predictions: DataFrame) -> DataFr
             F.sum("spend").alias("spend"),
         )
     )
+    # From here on there is one row per percentile.
     so_far, everything = Window.orderBy("percentile"), Window.partitionBy()
     amounts = {"customer_share": "customers", "buyer_share": "buyers", "spend_share": "spend"}
     shares = {

@@ -123,6 +123,7 @@ def approximate_reach(scores: DataFrame) -> DataFrame:
         F.theta_sketch_agg(customer, _SKETCH_BITS).alias("scored"),
         F.theta_sketch_agg(flagged_customer, _SKETCH_BITS).alias("flagged"),
     )
+    # From here on there is one row per run.
     in_time = Window.orderBy(run_instant(), RUN)
     this_run, so_far = in_time.rowsBetween(0, 0), in_time.rowsBetween(Window.unboundedPreceding, 0)
     # A union keeps exactly the smallest hashes, so its estimate does not depend on row order.

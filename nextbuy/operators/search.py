@@ -15,6 +15,7 @@ from typing import Any
 from nextbuy.models.model import Model, Settings
 from nextbuy.operators.boosting import extend_all
 from nextbuy.operators.holdout import DEFAULT_PARALLEL_FITS, Holdout, auc_rank
+from nextbuy.session import side_by_side
 from nextbuy.sources.registry import ModelRegistry, ModelVersion
 
 Trial = dict[str, Any]
@@ -105,18 +106,23 @@ def _grow_to(
     fits = {
         number: (version, ledger.load(version))
         for number in models
-        for version in ledger.ready_versions(f"candidate-{number}")
+        for version in ledger.ready_versions(_candidate_name(number))
         if version.n_estimators == tree_count
     }
     missing = {number: model for number, model in models.items() if number not in fits}
     if missing:
         orders = [(model, tree_count - len(model.trees)) for model in missing.values()]
         grown = extend_all(holdout.training, orders)
-        for number, model, metrics in zip(missing, grown, holdout.evaluate_all(grown)):
-            fits[number] = ledger.register(model, f"candidate-{number}", metrics), model
+        entries = zip(grown, map(_candidate_name, missing), holdout.evaluate_all(grown))
+        saved = side_by_side(ledger.root.spark, lambda e: ledger.register(*e), entries, len(grown))
+        fits.update(zip(missing, zip(saved, grown)))
     return fits
 
 
+def _candidate_name(number: int) -> str:
+    return f"candidate-{number}"
+
+
 def propose(
     space: SearchSpace, done: Sequence[Trial], draws: random.Random, proposals: int = 8
 ) -> Settings:

@@ -6,29 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.functions.names import column
+from nextbuy.functions.reshape import array_literal
 from nextbuy.session import task_count
 
 HOT_KEY_ROWS = 5_000
 # Any key outside the most frequent thousand holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 PROBE_FRACTION = 0.01
+_MIN_SALTS = 8
 
+# From the hash of a key to its number of salts.
+HotKeys = dict[int, int]
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that look too frequent for one task.
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that look too frequent for one task, each with the tasks that it should get.
 
     The estimate only steers where rows are joined; results never depend on it.
     """
+    threshold, tasks = HOT_KEY_ROWS * PROBE_FRACTION, task_count(rows.sparkSession)
     frequent = (
-        rows.select(_key_hash(keys).alias("key_hash"))
+        rows.select(F.xxhash64(*map(column, keys)).alias("key_hash"))
         .sample(PROBE_FRACTION, seed=0)
         .groupBy("key_hash")
         .count()
-        .where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
+        .where(F.col("count") >= threshold)
         .orderBy(F.desc("count"))
         .limit(MAX_HOT_KEYS)
     )
-    return [row.key_hash for row in frequent.collect()]
+    return {key: min(tasks, int(_MIN_SALTS * n / threshold)) for key, n in frequent.collect()}
 
 
 def lookup_join(
@@ -37,7 +43,7 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``lookup`` that has few rows per key.
 
@@ -50,13 +56,14 @@ def lookup_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     on = list(keys)
     if hot:
-        salts, is_hot = task_count(rows.sparkSession), _key_hash(keys).isin(list(hot))
+        # Equal keys of different types hash differently, so both sides hash those of the rows.
+        key_hash = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
+        per_key = F.map_from_arrays(array_literal(hot, "long"), array_literal(hot.values(), "int"))
+        salts = F.when(key_hash.isin(list(hot)), per_key[key_hash]).otherwise(1)
         # Salting by source partition separates even identical rows, and a retried task salts its
         # rows exactly as before.
-        salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-        last_salt = F.when(is_hot, salts - 1).otherwise(0)
-        rows = rows.withColumn("_salt", salt)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         on.append("_salt")
 
     aliases = {key: f"_lookup_key_{number}" for number, key in enumerate(on)}
@@ -65,7 +72,3 @@ def lookup_join(
         matches.append(condition)
     joined = rows.join(lookup.withColumnsRenamed(aliases), matches, how)
     return joined.drop("_salt", *aliases.values())
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, keys))

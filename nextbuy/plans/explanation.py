@@ -57,5 +57,6 @@ def boosting_round_curve(spark: SparkSession, setup: Setup) -> DataFrame:
     work = Workspace(spark, setup)
     _, model = work.registry.load_pinned()
     curve = staged_losses(work.read_labelled("scoring_customers"), model)
+    # The curve has one row per tree.
     is_best = F.row_number().over(Window.orderBy("log_loss", "tree_count")) == 1
     return curve.select("tree_count", "log_loss", "accuracy", is_best.alias("is_best"))

@@ -41,7 +41,7 @@ def score_with_ready_versions(spark: SparkSession, setup: Setup) -> DataFrame:
     work = Workspace(spark, setup)
     pinned = work.registry.pinned()
     pinned.require_ready()
-    models = work.registry.load_ready(pinned.model_name)
+    models = work.registry.load_all(work.registry.ready_versions(pinned.model_name))
     scores = compare_versions(work.read("scoring_customers"), models, pinned.model_version)
     table = work.folder("version_scores")
     table.replace_parts(scores, F.col(VERSION), names=table.parts())

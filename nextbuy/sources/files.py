@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -27,13 +28,13 @@ class Location:
         """Whether there is a file here."""
         return self._file_system.isFile(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without hidden ones; none if it does not exist."""
+    def names(self) -> Iterator[str]:
+        """The names in this folder, in no order and without hidden ones; none if it is missing."""
         if not self.exists():
-            return []
+            return
         entries = self._file_system.listStatus(self._hadoop_path)
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        yield from (name for name in names if not name.startswith((".", "_")))
 
     def read_json(self, default: Any = None) -> Any:
         """The document stored here, or ``default`` if there is none."""

@@ -1,7 +1,7 @@
 """Numbered model versions, and the handle that tells scoring which of them to use."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import cached_property
@@ -15,6 +15,7 @@ from nextbuy.functions.time import utc_now
 from nextbuy.models.encoder import Encoder
 from nextbuy.models.model import Model, Settings
 from nextbuy.models.tree import Tree
+from nextbuy.session import side_by_side
 from nextbuy.sources import schemas
 from nextbuy.sources.files import Location
 from nextbuy.sources.small import collect_small, small_frame
@@ -23,6 +24,7 @@ from nextbuy.sources.tables import FolderTable, Table
 READY = "READY"
 PENDING = "PENDING_REGISTRATION"
 
+_PARALLEL_LOADS = 8
 _RECORD = "version.json"
 _HANDLE_FIELDS = ("model_name", "model_version", "model_uri", "run_id")
 
@@ -144,9 +146,10 @@ class ModelRegistry:
         trees = tuple(Tree.from_records(row["nodes"]) for row in rows)
         return Model(self.load_encoder(version), version.base_margin, trees, version.settings)
 
-    def load_ready(self, name: str) -> dict[int, Model]:
-        """All ready versions of the named model, by number."""
-        return {version.model_version: self.load(version) for version in self.ready_versions(name)}
+    def load_all(self, versions: Sequence[ModelVersion]) -> dict[int, Model]:
+        """Several ready versions of one model, by number."""
+        models = side_by_side(self.root.spark, self.load, versions, _PARALLEL_LOADS)
+        return {version.model_version: model for version, model in zip(versions, models)}
 
     def load_pinned(self) -> tuple[ModelVersion, Model]:
         """The pinned version and its model; raise unless it is ready."""

@@ -49,5 +49,7 @@ def scratch_scope() -> Iterator[None]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a reliable checkpoint, which keeps their partitions as they are."""
-    shared_folder(rows.sparkSession)
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder.path)
     return rows.checkpoint()

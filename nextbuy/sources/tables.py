@@ -12,6 +12,7 @@ from nextbuy.functions.names import clean_name, column, with_clean_names
 from nextbuy.sources.files import Location
 from nextbuy.sources.scratch import materialize
 
+_DATA = "data"
 _WHOLE = "all"
 _PART = "part"
 _PLAIN_FORMATS = ("parquet", "orc")
@@ -80,7 +81,7 @@ class FolderTable:
 
     def exists(self) -> bool:
         """Whether there is anything to read. Leftovers of a stopped first write do not count."""
-        return bool(self._manifests.names() or set(self.location.names()) - {"data"})
+        return self._manifest()["number"] > 0 or any(n != _DATA for n in self.location.names())
 
     def parts(self) -> list[str]:
         """The names of the parts written so far, including those without rows."""
@@ -101,7 +102,7 @@ class FolderTable:
 
     def stream(self, schema: str, options: Mapping[str, str]) -> DataFrame:
         """The Parquet files that arrive at this path, as a stream with the declared schema."""
-        if self._manifests.names():
+        if self._manifest()["number"]:
             raise ValueError(f"{self.location.path} is replaced in place and cannot be streamed")
         stored = self.read().columns if self.exists() else []
         spelling = {clean_name(name): name for name in stored}
@@ -153,15 +154,15 @@ class FolderTable:
     def superseded_folders(self) -> list[str]:
         """The data folders that the table no longer uses: safe to remove while no job is on it."""
         in_use = {folder.split("/")[1] for folder in self._manifest()["parts"].values() if folder}
-        data = self.location / "data"
+        data = self.location / _DATA
         return [(data / name).path for name in data.names() if name not in in_use]
 
     def _manifest(self) -> dict:
-        names = self._manifests.names()
-        return (self._manifests / names[-1]).read_json() if names else {"number": 0, "parts": {}}
+        newest = None if self.location.is_file() else max(self._manifests.names(), default=None)
+        return (self._manifests / newest).read_json() if newest else {"number": 0, "parts": {}}
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"{_DATA}/{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet((self.location / folder).path)
         return folder
 

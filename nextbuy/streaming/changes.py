@@ -19,13 +19,14 @@ from nextbuy.operators.ordering import with_previous
 from nextbuy.operators.scoring import score, with_predicted_label
 from nextbuy.operators.skew import lookup_join
 from nextbuy.sources import schemas
-from nextbuy.streaming.runner import appending_to, in_batches, read_stream, run_streams
+from nextbuy.streaming.runner import appending_to, in_batches, once_each, read_stream, run_streams
 from nextbuy.streaming.sinks import DELETED, BatchLog, KeyedTable
 from nextbuy.workspace import Setup, Workspace
 
 # A change is late if it arrives more than this long after it happened.
 LATE_AFTER = "INTERVAL 1 HOUR"
 
+_SCORED_CHANGE = (CHANGE_ID, CUSTOMER, CHANGED_AT, SCORE, PREDICTED)
 _FLIPS = f"""
     change_id bigint, customer_id string, changed_at timestamp_ntz, previous_score double,
     propensity_score double, propensity_label int, {DELETED} boolean
@@ -41,8 +42,8 @@ def stream_prepare_features(spark: SparkSession, setup: Setup) -> DataFrame:
     changes = read_stream(work, "scoring_changes", schemas.CHANGES)
     identified = F.col(CUSTOMER).isNotNull()
     upserts = changes.where(identified & is_upsert()).drop(CHANGE_TYPE, "received_at")
-    features = prepare_features(upserts, work.rules).dropDuplicates([CHANGE_ID])
-    anonymous = changes.where(~identified).dropDuplicates([CHANGE_ID])
+    features = once_each(prepare_features(upserts, work.rules), CHANGE_ID)
+    anonymous = once_each(changes.where(~identified), CHANGE_ID)
     log, quarantine = work.folder("feature_log"), work.folder("quarantined_changes")
     run_streams(
         work,
@@ -58,11 +59,7 @@ def stream_score_changes(spark: SparkSession, setup: Setup) -> DataFrame:
     """Score each upsert once and append the result to ``score_log``."""
     work = Workspace(spark, setup)
     changes, _ = _scored_changes(work)
-    scores = (
-        changes.where(is_upsert())
-        .select(CHANGE_ID, CUSTOMER, CHANGED_AT, SCORE, PREDICTED, VERSION)
-        .dropDuplicates([CHANGE_ID])
-    )
+    scores = once_each(changes.where(is_upsert()).select(*_SCORED_CHANGE, VERSION), CHANGE_ID)
     log = work.folder("score_log")
     run_streams(work, {"score_log": appending_to(log, scores)})
     return log.read(scores.schema)
@@ -97,11 +94,7 @@ def stream_label_flips(spark: SparkSession, setup: Setup) -> DataFrame:
     """
     work = Workspace(spark, setup)
     changes, _ = _scored_changes(work)
-    scores = (
-        changes.where(F.col(CUSTOMER).isNotNull())
-        .select(CHANGE_ID, CUSTOMER, CHANGED_AT, SCORE, PREDICTED)
-        .dropDuplicates([CHANGE_ID])
-    )
+    scores = once_each(changes.dropna(subset=CUSTOMER).select(*_SCORED_CHANGE), CHANGE_ID)
     log = BatchLog(work.folder("flip_inputs"), scores.schema)
     flips = KeyedTable(work.folder("label_flips"), StructType.fromDDL(_FLIPS), [CHANGE_ID])
 
@@ -160,7 +153,7 @@ def hourly_health(scored_changes: DataFrame, encoder: Encoder) -> DataFrame:
         cells([slot.is_unseen() for slot in encoder.text_slots]).alias("unseen"),
     )
     return (
-        facts.dropDuplicates([CHANGE_ID])
+        once_each(facts, CHANGE_ID)
         .groupBy("hour_start")
         .agg(
             F.count_if("is_upsert").alias("upserts"),

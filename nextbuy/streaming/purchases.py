@@ -15,7 +15,7 @@ from nextbuy.operators.skew import lookup_join
 from nextbuy.sources import schemas
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.tables import FolderTable
-from nextbuy.streaming.runner import in_batches, read_stream, run_streams
+from nextbuy.streaming.runner import in_batches, once_each, read_stream, run_streams
 from nextbuy.streaming.sinks import BatchLog
 from nextbuy.workspace import Setup, Workspace
 
@@ -77,7 +77,7 @@ def stream_observed_lift(spark: SparkSession, setup: Setup) -> DataFrame:
     if not buyers.table.parts():
         report.replace(lift_so_far(buckets, buyers.read()))
     purchases = read_stream(work, "purchases", schemas.PURCHASES)
-    counted = purchases.where(bought_within_horizon(instant(run_at))).dropDuplicates([PURCHASE_ID])
+    counted = once_each(purchases.where(bought_within_horizon(instant(run_at))), PURCHASE_ID)
     run_streams(work, {name: in_batches(counted, apply)})
     return report.read()
 

@@ -2,12 +2,16 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from nextbuy.sources.scratch import scratch_scope
 from nextbuy.sources.tables import FolderTable
+from nextbuy.tasks import ship_package
 from nextbuy.workspace import Workspace
 
 # State holds one entry per id ever seen, so it belongs on disk rather than in the heap.
@@ -25,6 +29,15 @@ def read_stream(work: Workspace, name: str, schema: str) -> DataFrame:
     return work.table(name).stream(schema, work.config.stream_options)
 
 
+def once_each(stream: DataFrame, id_column: str) -> DataFrame:
+    """Drop every further copy of a row, known by its numeric id, however much later it arrives."""
+    # Streaming deduplication shuffles all copies of an id to one task. Thinning them out at the
+    # source first keeps a flood of redeliveries from landing there.
+    ship_package(stream.sparkSession)
+    thinned = stream.mapInArrow(partial(_once_per_batch, id_column), stream.schema)
+    return thinned.dropDuplicates([id_column])
+
+
 def appending_to(table: FolderTable, rows: DataFrame) -> DataStreamWriter:
     """A writer that appends each row exactly once, through Spark's file sink."""
     return rows.writeStream.format("parquet").option("path", table.location.path)
@@ -58,6 +71,12 @@ def run_streams(work: Workspace, writers: Mapping[str, DataStreamWriter]) -> Non
             running = [query for query in running if not query.awaitTermination(timeout=1)]
 
 
+def _once_per_batch(id_column: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first_copies = np.unique(batch[id_column], return_index=True)
+        yield batch.take(first_copies)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those options that the session has not set itself."""

@@ -28,6 +28,8 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, in place of any earlier attempt at it, and return it as stored."""
         name, earlier = _part_name(batch_id), self._parts_before(batch_id)
+        if any(part > name for part in self.table.parts()):
+            raise RuntimeError(f"{self.table.location.path} is ahead of its stream's checkpoint")
         if len(earlier) >= MAX_PARTS:
             self.table.put_part(_ARCHIVE, self._compacted(self.table.read(parts=earlier)), earlier)
         self.table.put_part(name, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
@@ -60,8 +62,13 @@ class KeyedTable(BatchLog):
         self.keys = keys
 
     def _compacted(self, rows: DataFrame) -> DataFrame:
-        current = latest(rows, self.keys, [BATCH])
-        return current.where(~F.col(DELETED)) if DELETED in rows.columns else current
+        return current_rows(rows, self.keys)
+
+
+def current_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Resolve the stored rows of a keyed table, for instance while its stream is running."""
+    current = latest(stored, keys, [BATCH])
+    return current.where(~F.col(DELETED)) if DELETED in stored.columns else current
 
 
 def _part_name(batch_id: int) -> str:

@@ -58,3 +58,10 @@ def test_a_report_is_saved_and_shown(spark, run, small_tables, tmp_path, capsys)
     run("decile_lift_report", "--config", tmp_path / "config.yaml", "--save", tmp_path / "lift")
     assert "actual_cvr" in capsys.readouterr().out
     assert_matches_sql(open_table(spark, str(tmp_path / "lift")).read(), DECILE_LIFT, small_tables)
+
+
+def test_a_jobs_own_parameters_can_be_set(spark, run, small_tables, tmp_path):
+    folders = ("--data-dir", small_tables, "--output-dir", tmp_path)
+    run("top_customers_per_region", *folders, "--set", "length", "2")
+    exported = open_table(spark, str(tmp_path / "campaign_lists")).read()
+    assert {row.region_rank for row in exported.collect()} == {1, 2}

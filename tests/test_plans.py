@@ -30,7 +30,7 @@ def test_scoring_reads_only_features_and_never_shuffles(work):
 
 def test_all_versions_share_one_scan_and_one_trip_to_python(work):
     pinned = work.registry.pinned()
-    models = work.registry.load_ready(pinned.model_name)
+    models = work.registry.load_all(work.registry.ready_versions(pinned.model_name))
     compared = compare_versions(work.read("scoring_customers"), models, pinned.model_version)
     plan = physical_plan(compared)
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1

@@ -31,6 +31,11 @@ def test_identical_rows_of_a_hot_or_null_key_reach_several_tasks(as_if_large, ro
     assert tasks[None] >= 3
 
 
+def test_hot_keys_match_across_types(spark, as_if_large):
+    rows = spark.range(0, 80, 1, 8).select(F.lit(7).alias("key"))
+    assert lookup_join(rows, spark.range(10).toDF("key"), ["key"]).count() == 80
+
+
 def test_only_frequent_keys_are_hot(spark):
     keys = spark.range(60_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     assert len(hot_keys(keys, ["key"])) == 1

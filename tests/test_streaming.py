@@ -1,5 +1,7 @@
 """Streams end at the batch answer whatever the arrival order, batch borders and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -40,7 +42,9 @@ def deliver(config, portion):
     for feed in FEEDS:
         rows = pq.read_table(f"{config.data_dir}/{feed}.parquet")
         share = rows.take(list(range(portion, len(rows), PORTIONS)))
-        pq.write_table(share, f"{config.tables[feed]}/{portion}.parquet")
+        hidden = Path(config.tables[feed], ".arriving")
+        pq.write_table(share, hidden)
+        hidden.rename(hidden.with_name(f"{portion}.parquet"))
 
 
 def forget_last_commits(config):
@@ -104,3 +108,26 @@ def test_a_keyed_table_resolves_updates_across_compaction(spark, tmp_path, monke
         table.append(frames[batch_id], batch_id)
     assert_same_rows(table.read(), [("a", 2), ("b", 4)])
     assert len(table.table.parts()) == 2
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        table.append(frames[0], 0)
+
+
+def test_a_stream_with_an_interval_keeps_its_table_current(spark, live):
+    live = replace(live, stream_interval="200 milliseconds")
+    table = open_table(spark, f"{live.output_dir}/live_predictions")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(changes.stream_current_predictions, spark, live)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for portion in range(PORTIONS):
+                deliver(live, portion)
+            # The first wait may end with a look at the folder that began before the last delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            meanwhile = sinks.current_rows(table.read(), ["customer_id"]).count()
+        finally:
+            query.stop()
+    assert job.result().count() == meanwhile
+    assert_matches_sql(job.result(), changes_sql.LIVE_PREDICTIONS, live.data_dir)
