@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from nextbuy.columns import CUSTOMER, LABEL, SCORE
 from nextbuy.functions.names import column
 from nextbuy.functions.reshape import rows_of
-from nextbuy.functions.scores import log_loss, predicts_purchase, sigmoid
+from nextbuy.functions.scores import predicts_purchase, sigmoid
 from nextbuy.models.model import Model
 from nextbuy.models.shapley import expected_margin, shapley_values
 from nextbuy.operators.metrics import classification_metrics
 from nextbuy.operators.ordering import RANK, ranked
 from nextbuy.operators.quantiles import exact_quantiles
-from nextbuy.operators.scoring import batch_function, score, with_staged_margins
+from nextbuy.operators.scoring import batch_function, score
 from nextbuy.session import task_count
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.small import collect_small, small_frame
@@ -144,23 +144,6 @@ def with_donors(rows: DataFrame, row_count: int, columns: Sequence[str], seed: i
     return placed.repartition(tasks, RANK).join(donors.hint("merge"), RANK).drop(RANK)
 
 
-def staged_losses(
-    rows: DataFrame, model: Model, by: Sequence[str] = (), first_count: int = 0
-) -> DataFrame:
-    """``row_count``, ``log_loss`` and ``accuracy`` on labelled rows after each number of trees."""
-    margin, label = F.col("margin"), F.col(LABEL)
-    is_right = predicts_purchase(sigmoid(margin)) == (label == 1)
-    return (
-        with_staged_margins(rows, model, first_count)
-        .groupBy(*by, "tree_count")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.avg(log_loss(margin, label)).alias("log_loss"),
-            F.avg(is_right.cast("int")).alias("accuracy"),
-        )
-    )
-
-
 def _spread(encoded: DataFrame) -> DataFrame:
     """Deal rows evenly: explaining a row costs far more than moving it, and files vary in size."""
     return encoded.repartition(task_count(encoded.sparkSession))

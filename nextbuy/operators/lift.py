@@ -18,7 +18,7 @@ from nextbuy.operators.ranking import (
     with_best_score,
     with_tiles,
 )
-from nextbuy.operators.skew import hot_keys, lookup_join
+from nextbuy.operators.skew import lookup_join
 from nextbuy.sources.scratch import materialize
 
 
@@ -50,17 +50,20 @@ def lift_report(
 
     # Within a span the converting rows come first.
     converting = F.col("converting_places")
-    converts_here = (converting > 0) & (F.col("bucket") <= bucket_of(converting))
+    counted = {
+        "num_positive_actual": (converting > 0) & (F.col("bucket") <= bucket_of(converting)),
+        "total": F.col(SCORE).isNotNull(),
+        "num_positive_predicted": F.col("predicted"),
+    }
+    # Only an id with several spans can meet itself in a bucket. All others are counted on the spot.
+    at_most = F.when(F.col("repeated_id").isNotNull(), 1)
     counts = (
         placed.withColumn("bucket", F.explode(F.sequence(bucket_of(1), bucket_of(F.col("places")))))
-        .groupBy("bucket", CUSTOMER)
-        .agg(F.bool_or(converts_here).alias("converts"), F.bool_or("predicted").alias("predicted"))
+        .groupBy("bucket", F.when(F.col("several_scores"), F.col(CUSTOMER)).alias("repeated_id"))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        .withColumns({name: F.least(name, at_most) for name in counted})
         .groupBy("bucket")
-        .agg(
-            F.count_if("converts").alias("num_positive_actual"),
-            F.count(CUSTOMER).alias("total"),
-            F.count_if("predicted").alias("num_positive_predicted"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in counted))
     )
     # From here on there is one row per bucket.
     everything = Window.partitionBy()
@@ -72,28 +75,31 @@ def lift_report(
 
 
 def _spans(customers: DataFrame, predictions: DataFrame, converted: Column) -> DataFrame:
-    """One span per scored id and score, and one without id or score for all unscored rows."""
-    per_customer = customers.groupBy(CUSTOMER).agg(
-        F.count("*").alias("rows"), F.count_if(converted).alias("converting_rows")
-    )
-    per_score = predictions.groupBy(CUSTOMER, SCORE).agg(
-        F.count("*").alias("copies"), F.bool_or(F.col(PREDICTED) == 1).alias("predicted")
+    """One span for each id of the customers and each of its scores, or without a score."""
+    scores = predictions.dropna(subset=CUSTOMER).select(CUSTOMER, SCORE, PREDICTED)
+    of_scores = [F.count(SCORE).alias("copies"), (F.max(PREDICTED) == 1).alias("predicted")]
+    per_id = materialize(
+        customers.select(CUSTOMER, F.coalesce(converted, F.lit(False)).alias("converts"))
+        .unionByName(scores, allowMissingColumns=True)
+        .groupBy(CUSTOMER)
+        .agg(
+            F.count("converts").alias("rows"),
+            F.count_if("converts").alias("converting_rows"),
+            (~F.min(SCORE).eqNullSafe(F.max(SCORE))).alias("several_scores"),
+            F.max(SCORE).alias(SCORE),
+            *of_scores,
+        )
+        .where(F.col("rows") > 0)
     )
-    hot = hot_keys(predictions, [CUSTOMER])
-    scored = lookup_join(per_score, per_customer, [CUSTOMER], hot=hot).select(
-        CUSTOMER,
-        SCORE,
-        "predicted",
-        (F.col("copies") * F.col("rows")).alias("places"),
+    # That one shuffle settles nearly every id. Those with several scores go back for them.
+    unsettled = per_id.where("several_scores").drop(SCORE, "copies", "predicted")
+    per_score = lookup_join(scores, unsettled, [CUSTOMER]).groupBy(*unsettled.columns, SCORE)
+    spans = per_id.where("NOT several_scores").unionByName(per_score.agg(*of_scores))
+    return spans.select(
+        *(CUSTOMER, SCORE, "predicted", "several_scores"),
+        (F.greatest("copies", F.lit(1)) * F.col("rows")).alias("places"),
         (F.col("copies") * F.col("converting_rows")).alias("converting_places"),
     )
-    unscored = (
-        per_customer.join(best_scores(predictions), CUSTOMER, "left")
-        .where(F.col(SCORE).isNull())
-        .agg(F.sum("rows").alias("places"))
-        .where(F.col("places") > 0)
-    )
-    return scored.unionByName(unscored, allowMissingColumns=True)
 
 
 def approximate_lift(

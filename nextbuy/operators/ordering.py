@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nextbuy.functions.numeric import or_zero
+from nextbuy.session import shuffle_partitions
 from nextbuy.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -33,8 +34,7 @@ def sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
 
 def slice_per_task(rows: DataFrame) -> DataFrame:
     """Partition sliced rows for a window over pieces. Hashing would put several in one task."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(slices, SLICE)
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), SLICE)
 
 
 def piece_so_far(by: Sequence[str], order: Order) -> WindowSpec:

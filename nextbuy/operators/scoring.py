@@ -26,13 +26,19 @@ MAX_MODEL_BYTES = 256 * 2**20
 Kernel = Callable[[Model, np.ndarray], np.ndarray]
 
 
+def ready_for_tasks(model: Model) -> None:
+    """Check that a model is small enough to go to every task, and see that its code is there."""
+    if model.size_in_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"a model of {model.size_in_bytes} bytes is too large to send to tasks")
+    ship_package(SparkSession.active())
+
+
 def batch_function(model: Model, kernel: Kernel, many: bool = False) -> Callable[..., Column]:
     """A column function that runs ``kernel(model, batch)`` over double columns.
 
     The kernel gives one number per row or, with ``many``, a matrix that becomes an array per row.
     """
-    if model.size_in_bytes > MAX_MODEL_BYTES:
-        raise ValueError(f"a model of {model.size_in_bytes} bytes is too large to send to tasks")
+    ready_for_tasks(model)
 
     def apply_model(*columns: pa.Array) -> pa.Array:
         result = kernel(model, np.stack([values.to_numpy() for values in columns]))
@@ -41,7 +47,6 @@ def batch_function(model: Model, kernel: Kernel, many: bool = False) -> Callable
         offsets = np.arange(0, result.size + 1, len(result), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, result.T.ravel())
 
-    ship_package(SparkSession.active())
     return F.arrow_udf(apply_model, ArrayType(DoubleType()) if many else DoubleType())
 
 

@@ -13,9 +13,9 @@ from nextbuy.columns import SCORE
 from nextbuy.functions.scores import sigmoid
 from nextbuy.models.model import Model, Settings
 from nextbuy.operators.boosting import fit, grow_trees
-from nextbuy.operators.explain import staged_losses
 from nextbuy.operators.features import FeatureRules
 from nextbuy.operators.holdout import DEFAULT_PARALLEL_FITS, Holdout, auc_rank, learn_training_set
+from nextbuy.operators.losses import staged_losses
 from nextbuy.operators.metrics import validation_summary
 from nextbuy.operators.scoring import with_scores, with_staged_margins
 from nextbuy.operators.split import fold, is_training_row
@@ -53,10 +53,10 @@ def learning_curve(
         {"tree_count": count, "train_rows": 0, "val_rows": 0}
         for count in range(first_count, len(model.trees) + 1)
     ]
-    sides = rows.withColumn("_side", F.when(is_training_row(seed), "train").otherwise("val"))
-    for loss in collect_small(staged_losses(sides, model, ["_side"], first_count)):
-        point, side = curve[loss["tree_count"] - first_count], loss["_side"]
-        point.update({f"{side}_rows": loss["row_count"], f"{side}_log_loss": loss["log_loss"]})
+    for side, on_side in (("train", is_training_row(seed)), ("val", ~is_training_row(seed))):
+        for loss in collect_small(staged_losses(rows.where(on_side), model, first_count)):
+            point = curve[loss["tree_count"] - first_count]
+            point.update({f"{side}_rows": loss["row_count"], f"{side}_log_loss": loss["log_loss"]})
     return curve
 
 

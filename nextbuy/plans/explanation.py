@@ -8,9 +8,9 @@ from nextbuy.operators.explain import (
     dependence_curves,
     mean_contributions,
     shuffled_feature_aucs,
-    staged_losses,
     strongest_reasons,
 )
+from nextbuy.operators.losses import staged_losses
 from nextbuy.workspace import Setup, Workspace
 
 

@@ -16,6 +16,7 @@ SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -25,13 +26,26 @@ def build_session(
     builder = SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all of its tasks in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The most partitions that a shuffle starts with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(spark.conf.get(_PARTITIONS)), int(adaptive or 0))
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks it takes to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def side_by_side[Item, Result](
