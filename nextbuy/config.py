@@ -12,7 +12,31 @@ from nextbuy.operators.features import DEFAULT_DROPPED, DEFAULT_TARGET
 from nextbuy.operators.holdout import DEFAULT_PARALLEL_FITS
 from nextbuy.operators.search import SearchSpace
 from nextbuy.operators.split import DEFAULT_SEED
+from nextbuy.sources import schemas
 
+MODEL_TABLES = ("model_versions", "model_encoders", "model_trees")
+INPUT_TABLES = (
+    "training_customers",
+    "scoring_customers",
+    "scoring_changes",
+    "published_scores",
+    "score_history",
+    "holdout_scores",
+    "purchases",
+    *MODEL_TABLES,
+)
+OUTPUT_TABLES = (
+    *("training_features", "scoring_features", "category_vocabulary", "purchase_snapshot"),
+    *("accepted_customers", "quarantined_customers"),
+    *("tuning_trials", "adaptive_trials", "halving_trials"),
+    *("cross_validated_scores", "baseline_scores"),
+    *("exported_model_versions", "exported_model_encoders", "exported_model_trees"),
+    *("predictions", "version_scores", "daily_predictions", "campaign_lists"),
+    *("sigmoid_corrections", "isotonic_steps", "calibrated_predictions"),
+    *("score_timeline", "observed_outcomes"),
+    *("feature_log", "quarantined_changes", "score_log", "live_predictions", "scoring_monitor"),
+    *("flip_inputs", "label_flips", "conversion_inputs", "conversions", "live_lift"),
+)
 DEFAULT_STREAM_OPTIONS = {"maxBytesPerTrigger": str(32 * 2**30)}
 
 
@@ -34,6 +58,7 @@ class Config:
         settings: How to boost while no search has saved better settings.
         search_space: The settings that searches draw from.
         parallel_fits: How many models are fitted at once by searches and cross-validation.
+        change_schema: The columns of the change feed in DDL, for the jobs that stream it.
         stream_interval: How often streams look for input, such as ``1 minute``. Without it, a
             stream works through what has arrived and then stops.
         stream_options: Options for stream sources, which bound the size of a batch.
@@ -51,9 +76,14 @@ class Config:
     settings: Settings = field(default_factory=Settings)
     search_space: SearchSpace = field(default_factory=SearchSpace)
     parallel_fits: int = DEFAULT_PARALLEL_FITS
+    change_schema: str = schemas.CHANGES
     stream_interval: str | None = None
     stream_options: Mapping[str, str] = field(default_factory=DEFAULT_STREAM_OPTIONS.copy)
 
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.tables) - {*INPUT_TABLES, *OUTPUT_TABLES}):
+            raise ValueError(f"unknown table names: {unknown}")
+
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Self:
         """Build a configuration from plain values; a misspelt key is an error."""

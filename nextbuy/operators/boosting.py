@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.columns import LABEL
-from nextbuy.functions.numeric import finite_or_null
-from nextbuy.functions.reshape import array_literal
 from nextbuy.models.binning import Binning
 from nextbuy.models.encoder import Encoder
 from nextbuy.models.model import Model, Settings
 from nextbuy.models.tree import Tree, new_leaves
 from nextbuy.operators.blocks import RowBlocks, tasks_per_pass
 from nextbuy.operators.gradients import GrowthMeasure, LeafMeasure, LeafSums
+from nextbuy.operators.quantiles import exact_quantiles
 from nextbuy.session import side_by_side
 from nextbuy.sources.scratch import materialize
 
@@ -71,13 +70,12 @@ class TrainingSet:
 def training_set(rows: DataFrame, encoder: Encoder, bins: int = BINS) -> TrainingSet:
     """Encode labelled rows and cut each slot into ``bins`` similar shares; raise without rows."""
     encoded = materialize(rows.select(*encoder.columns(rows.schema), LABEL))
-    shares = array_literal([k / bins for k in range(1, bins)], "double")
-    finite = (finite_or_null(F.col(slot)) for slot in encoder.slot_names)
-    sketches = (F.percentile_approx(values, shares, 16 * bins) for values in finite)
-    row_count, positives, *quantiles = encoded.agg(F.count("*"), F.sum(LABEL), *sketches).first()
+    row_count, positives = encoded.agg(F.count("*"), F.sum(LABEL)).first()
     if not row_count:
         raise ValueError("there are no labelled rows to train on")
-    binning = Binning(tuple(np.unique(edges or []) for edges in quantiles))
+    # Sketched quantiles would vary with the order of the rows, and the whole model with them.
+    quantiles = exact_quantiles(encoded, encoder.slot_names, bins)
+    binning = Binning(tuple(np.unique(list(edges.values())) for edges in quantiles.values()))
     return TrainingSet(encoded, encoder, binning, row_count, positives)
 
 

@@ -20,7 +20,7 @@ from nextbuy.sources.small import lookup_frame
 
 def feature_stability(earlier: DataFrame, later: DataFrame, rules: FeatureRules) -> DataFrame:
     """Each feature's PSI, with a bin per text or per decile of the earlier table's numbers."""
-    deciles = exact_quantiles(earlier, rules.number_features(earlier), range(10, 100, 10))
+    deciles = exact_quantiles(earlier, rules.number_features(earlier), parts=10)
     texts = rules.text_features(earlier)
     cells = [{"feature": name, "text": column(name), "decile": 0} for name in texts]
     cells += [

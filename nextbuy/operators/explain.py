@@ -77,7 +77,7 @@ def dependence_curves(
     """The mean score when one number feature is set, in every row, to each of its quantiles."""
     encoded = _spread(rows.select(*model.encoder.columns(rows.schema)))
     features = [slot.feature for slot in model.encoder.slots if not slot.is_text]
-    quantiles = exact_quantiles(rows, features, percents)
+    quantiles = exact_quantiles(rows, features, parts=100)
     grid = [
         {"feature": f, "percent": p, "grid_value": quantiles[f].get(p), "positive_rows": 0}
         for f in features

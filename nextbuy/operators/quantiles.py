@@ -13,11 +13,11 @@ from nextbuy.sources.small import collect_small
 
 
 def exact_quantiles(
-    rows: DataFrame, features: Sequence[str], percents: Sequence[int]
+    rows: DataFrame, features: Sequence[str], parts: int
 ) -> dict[str, dict[int, float]]:
-    """For each feature and percent, the value at position ceil(percent * n / 100) from the lowest.
+    """For each feature and k from 1 to parts - 1, the value at position ceil(k * n / parts).
 
-    Without rows, every feature has no quantiles.
+    Positions count from the lowest value. Without rows, every feature has no quantiles.
     """
     quantiles: dict[str, dict[int, float]] = {feature: {} for feature in features}
     if not features:
@@ -27,20 +27,20 @@ def exact_quantiles(
         .groupBy("no", "value")
         .agg(F.count("*").alias("rows"))
     )
-    # A value holds the percents above the share of rows below it, up to the share including it.
-    # At most a hundred values of a feature hold any.
+    # A value holds the quantiles above the share of rows below it, up to the share including it.
+    # So at most ``parts`` values of a feature hold any.
     through, total = F.col("running_rows"), F.col("total_rows")
     holders = (
         running_totals(counts, ["no"], ["value"], ["rows"])
         .select(
             "no",
             "value",
-            quotient(100 * (through - F.col("rows")), total).alias("above"),
-            quotient(100 * through, total).alias("up_to"),
+            (quotient(parts * (through - F.col("rows")), total) + 1).alias("first"),
+            F.least(quotient(parts * through, total), F.lit(parts - 1)).alias("last"),
         )
-        .where(F.col("above") < F.col("up_to"))
+        .where(F.col("first") <= F.col("last"))
     )
     for holder in collect_small(holders):
-        held = (percent for percent in percents if holder["above"] < percent <= holder["up_to"])
+        held = range(holder["first"], holder["last"] + 1)
         quantiles[features[holder["no"]]].update(dict.fromkeys(held, holder["value"]))
     return quantiles

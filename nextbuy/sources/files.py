@@ -20,6 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
@@ -47,7 +52,11 @@ class Location:
             stream.close()
 
     def write_json(self, document: Any, replace: bool = True) -> None:
-        """Store a document so that readers see the old one or the new one, never a part.
+        """Store a document, with the guarantees of ``write_bytes``."""
+        self.write_bytes(json.dumps(document, indent=2).encode(), replace)
+
+    def write_bytes(self, content: bytes, replace: bool = True) -> None:
+        """Store a small file so that readers see the old one or the new one, never a part.
 
         Without ``replace``, raise ``FileExistsError`` if another writer got here first.
         """
@@ -55,7 +64,7 @@ class Location:
         draft = self._hadoop("Path")(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
 

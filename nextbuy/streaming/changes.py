@@ -18,7 +18,6 @@ from nextbuy.operators.features import prepare_features
 from nextbuy.operators.ordering import with_previous
 from nextbuy.operators.scoring import score, with_predicted_label
 from nextbuy.operators.skew import lookup_join
-from nextbuy.sources import schemas
 from nextbuy.streaming.runner import appending_to, in_batches, once_each, read_stream, run_streams
 from nextbuy.streaming.sinks import DELETED, BatchLog, KeyedTable
 from nextbuy.workspace import Setup, Workspace
@@ -39,7 +38,7 @@ def stream_prepare_features(spark: SparkSession, setup: Setup) -> DataFrame:
     Changes without a customer id cannot be applied to anyone and go to ``quarantined_changes``.
     """
     work = Workspace(spark, setup)
-    changes = read_stream(work, "scoring_changes", schemas.CHANGES)
+    changes = read_stream(work, "scoring_changes", work.config.change_schema)
     identified = F.col(CUSTOMER).isNotNull()
     upserts = changes.where(identified & is_upsert()).drop(CHANGE_TYPE, "received_at")
     features = once_each(prepare_features(upserts, work.rules), CHANGE_ID)
@@ -170,7 +169,7 @@ def hourly_health(scored_changes: DataFrame, encoder: Encoder) -> DataFrame:
 def _scored_changes(work: Workspace) -> tuple[DataFrame, Encoder]:
     """The change stream with the pinned model's score, null for deletes, and its encoder."""
     version, model = work.registry.load_pinned()
-    changes = read_stream(work, "scoring_changes", schemas.CHANGES)
+    changes = read_stream(work, "scoring_changes", work.config.change_schema)
     scored = changes.withColumns(
         {
             SCORE: F.when(is_upsert(), score(changes, model)),

@@ -1,6 +1,7 @@
 """Getting this package's Python code to run well inside Spark tasks."""
 
 import gc
+import io
 import threading
 import zipfile
 from functools import cache
@@ -11,6 +12,10 @@ from pathlib import Path
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+from nextbuy.session import is_local
+from nextbuy.sources.files import Location, ScratchFolder
+from nextbuy.sources.scratch import shared_folder
+
 _ARCHIVE = "nextbuy-tasks.zip"
 _shipping = threading.Lock()
 
@@ -21,12 +26,12 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if any(path.endswith(_ARCHIVE) for path in context.listFiles):
             return
-        # As with --py-files, Spark serves the archive to executors and cleans it up at the end.
-        path = Path(SparkFiles.getRootDirectory(), "outgoing", _ARCHIVE)
-        path.parent.mkdir(exist_ok=True)
-        with zipfile.ZipFile(path, "w") as archive:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
             _add_sources(archive, files(__package__), __package__)
-        context.addPyFile(path.as_uri())
+        location = _archive_folder(spark) / _ARCHIVE
+        location.write_bytes(content.getvalue())
+        context.addPyFile(location.uri)
 
 
 @cache
@@ -39,6 +44,13 @@ def settle_worker() -> None:
     gc.freeze()
 
 
+def _archive_folder(spark: SparkSession) -> Location:
+    """Shared scratch space on a cluster; locally, the folder of the application's own files."""
+    if is_local(spark):
+        return Location(spark, Path(SparkFiles.getRootDirectory(), "outgoing").as_uri())
+    return ScratchFolder(shared_folder(spark))
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():

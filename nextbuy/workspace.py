@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.columns import PREDICTION_COLUMNS
-from nextbuy.config import Config
+from nextbuy.config import INPUT_TABLES, MODEL_TABLES, Config
 from nextbuy.functions.names import clean_name, with_clean_names
 from nextbuy.models.model import Settings
 from nextbuy.operators.features import FeatureRules, labelled
@@ -20,18 +20,6 @@ from nextbuy.sources.tables import FolderTable, Table, open_table
 
 logger = logging.getLogger(__name__)
 
-MODEL_TABLES = ("model_versions", "model_encoders", "model_trees")
-INPUT_TABLES = (
-    "training_customers",
-    "scoring_customers",
-    "scoring_changes",
-    "published_scores",
-    "score_history",
-    "holdout_scores",
-    "purchases",
-    *MODEL_TABLES,
-)
-
 # What a job takes after the session: a configuration, or just the folder of the input tables.
 Setup = Config | str | os.PathLike
 

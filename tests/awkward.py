@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from nextbuy.workspace import INPUT_TABLES, MODEL_TABLES
+from nextbuy.config import INPUT_TABLES, MODEL_TABLES
 from tests.support import INF, NAN, records
 
 WALK_IN = "C000000000"

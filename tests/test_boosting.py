@@ -130,6 +130,16 @@ def test_task_layout_and_checkpoints_change_nothing(data, monkeypatch):
     assert [t.to_records() for t in spread.trees] == [t.to_records() for t in single.trees]
 
 
+def test_row_order_changes_nothing(spark):
+    rows = customers(6_000, seed=4)
+    frames = (spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(rows[::-1], SCHEMA))
+    forward, backward = (
+        fit(learn_training_set(frame.coalesce(tasks), FeatureRules()), Settings(3, 0.3, 3))
+        for frame, tasks in zip(frames, (8, 3))
+    )
+    assert [t.to_records() for t in forward.trees] == [t.to_records() for t in backward.trees]
+
+
 def test_losing_the_cache_midway_changes_nothing(spark, data, monkeypatch):
     settings = Settings(max_depth=2, learning_rate=0.3, n_estimators=4)
     undisturbed = fit(data, settings)

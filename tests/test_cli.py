@@ -28,6 +28,8 @@ def test_the_example_configuration_is_valid():
 def test_a_misspelt_key_is_refused():
     with pytest.raises(ValueError, match="target_colum"):
         Config.from_mapping({"target_colum": "bought"})
+    with pytest.raises(ValueError, match="prediction'"):
+        Config(tables={"prediction": "shop.scores"})
 
 
 def test_an_input_without_a_location_is_named(spark):

@@ -63,10 +63,10 @@ def test_tile_equals_ntile_for_every_size(spark, tiles):
     assert all(ours == theirs for ours, theirs in pairs)
 
 
-def test_exact_quantiles(spark):
+@pytest.mark.parametrize("parts", [10, 64, 250])
+def test_exact_quantiles(spark, parts):
     values = [None, NAN, INF, -INF, *[2.0] * 30, *(n / 7 for n in range(-20, 47))]
     ordered = sorted(0.0 if value is None or math.isnan(value) else value for value in values)
-    percents = range(1, 101)
     frame = spark.createDataFrame([(value,) for value in values], "x double")
-    expected = {percent: ordered[-(-percent * len(values) // 100) - 1] for percent in percents}
-    assert exact_quantiles(frame, ["x"], percents) == {"x": expected}
+    expected = {k: ordered[-(-k * len(values) // parts) - 1] for k in range(1, parts)}
+    assert exact_quantiles(frame, ["x"], parts) == {"x": expected}

@@ -1,5 +1,6 @@
 """What batch jobs leave behind when they are refused, stopped or run twice."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -80,8 +81,8 @@ def test_validation_splits_the_input_and_accepts_its_own_output(spark, config):
     accepted, quarantined = work.read("accepted_customers"), work.read("quarantined_customers")
     assert_same_rows(accepted.union(quarantined.drop("verdict")), work.read("scoring_customers"))
 
-    config.tables["scoring_customers"] = work.folder("accepted_customers").location.path
-    again = quality.validate_scoring_input(spark, config)
+    tables = {"scoring_customers": work.folder("accepted_customers").location.path}
+    again = quality.validate_scoring_input(spark, replace(config, tables=tables))
     assert_same_rows(again, [(row.customer_id, "ok") for row in accepted.collect()])
 
 

@@ -8,12 +8,12 @@ from statistics import fmean
 
 import pytest
 
-from nextbuy.config import Config
+from nextbuy.config import MODEL_TABLES, Config
 from nextbuy.models.model import Settings
 from nextbuy.operators import search
 from nextbuy.plans import experiments, lifecycle, preparation, training, tuning
 from nextbuy.plans.shared_sql import DRAW
-from nextbuy.workspace import MODEL_TABLES, Workspace
+from nextbuy.workspace import Workspace
 from tests.support import (
     SimulatedStop,
     assert_same_rows,
