@@ -65,7 +65,7 @@ def feature_redundancy(spark: SparkSession, setup: Setup) -> DataFrame:
     rows = work.read("training_customers")
     values = {name: column(name) for name in work.rules.number_features(rows)}
     if "last_purchase_date" in rows.columns:
-        values["last_purchase_date"] = F.unix_date("last_purchase_date")
+        values["last_purchase_date"] = F.unix_date(F.to_date("last_purchase_date"))
     return pairwise_correlations(rows, values)
 
 

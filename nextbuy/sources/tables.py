@@ -78,6 +78,7 @@ class FolderTable:
         self.spark = location.spark
         self.location = location
         self._manifests = location / "_manifests"
+        self._newest = 0
 
     def exists(self) -> bool:
         """Whether there is anything to read. Leftovers of a stopped first write do not count."""
@@ -158,8 +159,18 @@ class FolderTable:
         return [(data / name).path for name in data.names() if name not in in_use]
 
     def _manifest(self) -> dict:
-        newest = None if self.location.is_file() else max(self._manifests.names(), default=None)
-        return (self._manifests / newest).read_json() if newest else {"number": 0, "parts": {}}
+        """The newest manifest. A stream adds one per batch, so they are listed only once."""
+        if not self._newest and not self.location.is_file():
+            numbers = (int(name.removesuffix(".json")) for name in self._manifests.names())
+            self._newest = max(numbers, default=0)
+        if not self._newest:
+            return {"number": 0, "parts": {}}
+        while self._manifest_file(self._newest + 1).exists():
+            self._newest += 1
+        return self._manifest_file(self._newest).read_json()
+
+    def _manifest_file(self, number: int) -> Location:
+        return self._manifests / f"{number:012d}.json"
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{_DATA}/{uuid.uuid4().hex}"
@@ -169,7 +180,7 @@ class FolderTable:
     def _commit(self, before: dict, schema: StructType, parts: dict[str, str | None]) -> None:
         number = before["number"] + 1
         manifest = {"number": number, "schema": schema.jsonValue(), "parts": parts}
-        (self._manifests / f"{number:012d}.json").write_json(manifest, replace=False)
+        self._manifest_file(number).write_json(manifest, replace=False)
 
 
 Table = CatalogTable | FolderTable
