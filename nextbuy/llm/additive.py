@@ -26,9 +26,14 @@ from nextbuy.llm.training import (
 
 @dataclass(frozen=True)
 class AdditiveSettings:
-    """The size of the tables, and how long and how fast they are boosted."""
+    """The size of the tables, and how long and how fast they are boosted.
+
+    No bin is narrower than ``resolution`` standard deviations. That keeps the model from leaning on
+    a feature that happens to part the classes of the sample by a hair.
+    """
 
     bins: int = 64
+    resolution: float = 0.2
     leaves: int = 3
     cycles: int = 100
     pairs: int = 6
@@ -63,7 +68,8 @@ def fit_additive(
     values: np.ndarray, labels: np.ndarray, settings: AdditiveSettings = AdditiveSettings()
 ) -> AdditiveModel:
     """Boost the features' tables, then those of the pairs that best explain what is left."""
-    bins, pair_bins = Bins.fit(values, settings.bins), Bins.fit(values, settings.pair_bins)
+    rounded = _rounded(values, settings.resolution)
+    bins, pair_bins = Bins.fit(rounded, settings.bins), Bins.fit(rounded, settings.pair_bins)
     intercept, side = prior_margin(labels), settings.pair_bins
     margins = np.full(len(labels), intercept)
 
@@ -91,6 +97,14 @@ def fit_additive(
     return AdditiveModel(intercept, bins, tables, pair_bins, tuple(pairs), pair_tables)
 
 
+def _rounded(values: np.ndarray, resolution: float) -> np.ndarray:
+    """Each value moved to the middle of its step of ``resolution`` standard deviations."""
+    if not len(values):
+        return values
+    steps = np.maximum(resolution * values.std(axis=0), 1e-9)
+    return (np.floor(values / steps) + 0.5) * steps
+
+
 def _pair_cells(bins: np.ndarray, pairs: Sequence[tuple[int, int]], side: int) -> np.ndarray:
     first, second = np.array(pairs, int).reshape(-1, 2).T
     return bins[first] * side + bins[second]

@@ -14,9 +14,9 @@ from nextbuy.sources.scratch import scratch_scope
 
 THRESHOLD = 0.3
 
-# In the order of the model's tables.
+# In the order of the model's tables. It sees the logarithm of 1 plus each, which tames outliers.
 FEATURES: dict[str, Callable[[TextStats], float]] = {
-    "log_words": lambda text: math.log1p(text.n_words),
+    "words": lambda text: text.n_words,
     "word_length": lambda text: text.per_word(text.word_chars),
     "lines_per_word": lambda text: text.per_word(len(text.lines)),
     "symbols_per_word": lambda text: text.per_word(text.n_symbols),
@@ -70,4 +70,4 @@ def drop_low_quality(
 
 def _features(text: bytes) -> list[float]:
     stats = TextStats(text)
-    return [feature(stats) for feature in FEATURES.values()]
+    return [math.log1p(feature(stats)) for feature in FEATURES.values()]
