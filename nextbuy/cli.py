@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nextbuy.config import Config
 from nextbuy.plans import (
     calibration,
+    campaigns,
     evaluation,
     experiments,
     explanation,
@@ -20,6 +21,7 @@ from nextbuy.plans import (
     monitoring,
     outcomes,
     preparation,
+    publishing,
     quality,
     scoring,
     targeting,
@@ -37,7 +39,9 @@ JOB_MODULES = (
     tuning,
     training,
     scoring,
+    publishing,
     targeting,
+    campaigns,
     lifecycle,
     incremental,
     quality,

@@ -8,13 +8,14 @@ from typing import Any, Self
 import yaml
 
 from nextbuy.models.model import Settings
+from nextbuy.operators.boosting import TrainerOptions
 from nextbuy.operators.features import DEFAULT_DROPPED, DEFAULT_TARGET
 from nextbuy.operators.holdout import DEFAULT_PARALLEL_FITS
 from nextbuy.operators.search import SearchSpace
 from nextbuy.operators.split import DEFAULT_SEED
 from nextbuy.sources import schemas
 
-MODEL_TABLES = ("model_versions", "model_encoders", "model_trees")
+MODEL_TABLES = ("model_versions", "model_encoders", "model_trees", "model_vocabularies")
 INPUT_TABLES = (
     "training_customers",
     "scoring_customers",
@@ -23,17 +24,18 @@ INPUT_TABLES = (
     "score_history",
     "holdout_scores",
     "purchases",
+    "campaign_contacts",
     *MODEL_TABLES,
 )
 OUTPUT_TABLES = (
     *("training_features", "scoring_features", "category_vocabulary", "purchase_snapshot"),
     *("accepted_customers", "quarantined_customers"),
-    *("tuning_trials", "adaptive_trials", "halving_trials"),
+    *("tuning_trials", "adaptive_trials", "halving_trials", "experiment_runs"),
     *("cross_validated_scores", "baseline_scores"),
     *("exported_model_versions", "exported_model_encoders", "exported_model_trees"),
     *("predictions", "version_scores", "daily_predictions", "campaign_lists"),
     *("sigmoid_corrections", "isotonic_steps", "calibrated_predictions"),
-    *("score_timeline", "observed_outcomes"),
+    *("score_timeline", "observed_outcomes", "campaign_send_lists", "campaign_groups"),
     *("feature_log", "quarantined_changes", "score_log", "live_predictions", "scoring_monitor"),
     *("flip_inputs", "label_flips", "conversion_inputs", "conversions", "live_lift"),
 )
@@ -56,12 +58,15 @@ class Config:
         model_handle: The JSON file that names the version to score with.
         seed: Seeds the holdout, searches, permutations and resamples.
         settings: How to boost while no search has saved better settings.
+        trainer: The bins per feature, and any limit on leaf weights. Searches leave these alone.
         search_space: The settings that searches draw from.
         parallel_fits: How many models are fitted at once by searches and cross-validation.
         change_schema: The columns of the change feed in DDL, for the jobs that stream it.
         stream_interval: How often streams look for input, such as ``1 minute``. Without it, a
             stream works through what has arrived and then stops.
         stream_options: Options for stream sources, which bound the size of a batch.
+        stream_buckets: Into how many partitions streams deal tables by customer. A stream keeps
+            the number that it first ran with.
     """
 
     data_dir: str | None = None
@@ -74,11 +79,13 @@ class Config:
     model_handle: str | None = None
     seed: int = DEFAULT_SEED
     settings: Settings = field(default_factory=Settings)
+    trainer: TrainerOptions = field(default_factory=TrainerOptions)
     search_space: SearchSpace = field(default_factory=SearchSpace)
     parallel_fits: int = DEFAULT_PARALLEL_FITS
     change_schema: str = schemas.CHANGES
     stream_interval: str | None = None
     stream_options: Mapping[str, str] = field(default_factory=DEFAULT_STREAM_OPTIONS.copy)
+    stream_buckets: int = 16
 
     def __post_init__(self) -> None:
         if unknown := sorted(set(self.tables) - {*INPUT_TABLES, *OUTPUT_TABLES}):
@@ -91,6 +98,7 @@ class Config:
             raise ValueError(f"unknown configuration keys: {unknown}")
         nested = {
             "settings": Settings(**values.get("settings", {})),
+            "trainer": TrainerOptions(**values.get("trainer", {})),
             "search_space": SearchSpace(**values.get("search_space", {})),
         }
         return cls(**{**values, **nested})

@@ -31,7 +31,7 @@ def category_index(text: Column, categories: Sequence[str]) -> Column:
     return F.pmod(position - 1, F.lit(len(categories) + 1))
 
 
-def key_draw(key: Column, seed: int) -> Column:
+def key_draw(key: Column, seed: int | str) -> Column:
     """A number from 0 to 99 that depends on nothing but the key and the seed."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(key.cast("string"), F.lit(""))))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")

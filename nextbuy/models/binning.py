@@ -32,7 +32,7 @@ class Binning:
     @property
     def dtype(self) -> np.dtype:
         """The narrowest type that holds every bin number."""
-        return np.min_scalar_type(self.sizes.max())
+        return np.min_scalar_type(self.sizes.max() - 1)
 
     def bins(self, slot: int, values: np.ndarray) -> np.ndarray:
         """The bin numbers of one slot's values."""

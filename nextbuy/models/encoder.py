@@ -1,30 +1,65 @@
 """The mapping from a customer row to the vector of numbers that trees read."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextbuy.functions.buckets import category_index
 from nextbuy.functions.fill import filled_number, filled_text, is_number, is_text
 
 
+class CategoryTable:
+    """A feature's categories when they are too many to list. Rows find theirs by a join.
+
+    Tasks see only encoded values, so the table is left out when a model is sent to them.
+    """
+
+    def __init__(self, vocabulary: DataFrame, feature: str, size: int):
+        own = vocabulary.where(F.col("feature") == feature)
+        self.entries = own.select("feature", "category", "category_index")
+        self.feature = feature
+        self.size = size
+        self.index_column = f"_index_{uuid.uuid4().hex}"
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __getstate__(self) -> dict[str, Any]:
+        return vars(self) | {"entries": None}
+
+
 @dataclass(frozen=True)
 class Slot:
     """One position of the vector: a number feature, or a text feature with its categories."""
 
     feature: str
-    categories: tuple[str, ...] | None = None
+    categories: tuple[str, ...] | CategoryTable | None = None
 
     @property
     def is_text(self) -> bool:
         """Whether the slot holds a category index rather than a number."""
         return self.categories is not None
 
+    @property
+    def is_joined(self) -> bool:
+        """Whether the slot's categories are a table."""
+        return isinstance(self.categories, CategoryTable)
+
+    @property
+    def listed(self) -> tuple[str, ...] | None:
+        """The categories, unless they are a table: then none."""
+        return () if self.is_joined else self.categories
+
     def value(self) -> Column:
         """The slot's value. All unseen texts share the index after the last category."""
+        if self.is_joined:
+            unseen = F.lit(len(self.categories))
+            return F.coalesce(self.categories.index_column, unseen).cast("double")
         if self.is_text:
             return category_index(filled_text(self.feature), self.categories).cast("double")
         return filled_number(self.feature)
@@ -40,19 +75,10 @@ class Encoder:
 
     slots: tuple[Slot, ...]
 
-    @classmethod
-    def from_records(cls, records: Iterable[Mapping[str, Any]]) -> Self:
-        """Rebuild an encoder from its stored rows, given in any order."""
-        slots = (
-            Slot(row["feature"], None if row["categories"] is None else tuple(row["categories"]))
-            for row in sorted(records, key=lambda row: row["slot"])
-        )
-        return cls(tuple(slots))
-
     def to_records(self) -> list[dict[str, Any]]:
         """One row per slot, as stored."""
         return [
-            {"slot": number, "feature": slot.feature, "categories": slot.categories}
+            {"slot": number, "feature": slot.feature, "categories": slot.listed}
             for number, slot in enumerate(self.slots)
         ]
 
@@ -66,6 +92,16 @@ class Encoder:
         """The slots that hold category indices."""
         return [slot for slot in self.slots if slot.is_text]
 
+    @property
+    def tables(self) -> list[CategoryTable]:
+        """The categories that have to be joined."""
+        return [slot.categories for slot in self.slots if slot.is_joined]
+
+    @property
+    def index_columns(self) -> list[str]:
+        """The columns that those joins add."""
+        return [table.index_column for table in self.tables]
+
     @property
     def slot_names(self) -> list[str]:
         """The names of the encoded columns: ``f0``, ``f1`` and so on."""
@@ -84,7 +120,6 @@ class Encoder:
         if problems:
             raise ValueError(f"the input does not fit the model: {'; '.join(problems)}")
 
-    def columns(self, schema: StructType) -> list[Column]:
-        """The encoded columns for rows of this schema, which is checked first."""
-        self.check(schema)
+    def columns(self) -> list[Column]:
+        """The encoded columns of rows that have been given their ``index_columns``."""
         return [slot.value().alias(name) for slot, name in zip(self.slots, self.slot_names)]

@@ -45,7 +45,7 @@ class Model:
     @property
     def size_in_bytes(self) -> int:
         """Roughly what the model weighs when it is sent to a task."""
-        texts = (text for slot in self.encoder.text_slots for text in slot.categories)
+        texts = (text for slot in self.encoder.text_slots for text in slot.listed)
         return sum(tree.nodes.nbytes for tree in self.trees) + sum(map(len, texts))
 
     def margins(self, batch: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Labelled rows packed for algorithms that pass over them once per tree.
+"""Labelled rows packed for algorithms that pass over them many times.
 
 Rows are stored in blocks of thousands, with one byte per feature and eight per model's margin. A
 pass is one Spark job: each task sums fixed-size vectors of statistics over its blocks, and only
@@ -6,7 +6,8 @@ those sums leave the executors.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, Protocol, Self
 
@@ -25,7 +26,7 @@ from nextbuy.tasks import settle_worker, ship_package
 
 BLOCK_ROWS = 50_000
 MAX_TASK_ROWS = 4_000_000
-# What a task returns from one pass depends on the models alone, and may take up to 128 MB.
+# A pass should ask for about this many sums at most, which is 128 MB from each task.
 MAX_SUMS = 2**24
 # The sums of more tasks than this are added up by a shuffle before they are collected.
 MAX_COLLECTED_TASKS = 16
@@ -58,6 +59,42 @@ class Measure(Protocol):
         """Those of one block under one model."""
 
 
+class Blocks(Protocol):
+    """All rows, and their margins under some models that grow tree by tree."""
+
+    def add(self, model: int, tree: Tree) -> None:
+        """Add a tree that splits on bin numbers to every row's margin under one of the models."""
+
+    def totals(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
+        """Take one measure for each of the given models, in a single pass over all rows."""
+
+
+def run_passes[Result](
+    encoded: DataFrame,
+    rows: int,
+    binning: Binning,
+    models: Sequence[Model],
+    algorithm: Callable[[Blocks], Iterable[Result]],
+) -> Iterator[Result]:
+    """Yield what an algorithm finds in its passes over ``rows`` encoded, labelled rows.
+
+    Each pass is a Spark job, unless all rows fit one block. Then the algorithm runs in the task
+    that holds the block, with the same results and without a job's overhead for every pass.
+    """
+    ship_package(encoded.sparkSession)
+    tasks = tasks_per_pass(encoded.sparkSession, rows)
+    columns = encoded.select(*models[0].encoder.slot_names, F.col(LABEL).cast("tinyint"))
+    if tasks == 1 and 0 < rows <= BLOCK_ROWS:
+        in_task = partial(_run_on_block, binning, models, algorithm)
+        results = columns.repartition(1).mapInArrow(in_task, "result binary").toArrow()
+        yield from map(pickle.loads, results["result"].to_pylist())
+    else:
+        pack = partial(_pack, binning, models)
+        packed = columns.repartition(tasks).mapInArrow(pack, _BLOCK_SCHEMA)
+        with RowBlocks(packed, tasks, binning.dtype) as blocks:
+            yield from algorithm(blocks)
+
+
 def tasks_per_pass(spark: SparkSession, rows: int) -> int:
     """A task per core if each gets a block's worth of rows, and more if they would get too many."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / BLOCK_ROWS))
@@ -65,21 +102,16 @@ def tasks_per_pass(spark: SparkSession, rows: int) -> int:
 
 
 class RowBlocks:
-    """Encoded, labelled rows and their margins under some models that grow tree by tree.
+    """``Blocks`` that are spread over the cluster.
 
-    The blocks are cached on the executors and checkpointed to shared storage, so losing an executor
+    They are cached on the executors and checkpointed to shared storage, so losing an executor
     costs a re-read and nothing more. Use it in a ``with`` block to release the cache.
     """
 
-    def __init__(self, encoded: DataFrame, rows: int, binning: Binning, models: Sequence[Model]):
-        ship_package(encoded.sparkSession)
-        self._tasks = tasks_per_pass(encoded.sparkSession, rows)
-        self._bin_type = binning.dtype
+    def __init__(self, packed: DataFrame, tasks: int, bin_type: np.dtype):
+        self._tasks = tasks
+        self._bin_type = bin_type
         self._recent: dict[int, list[Tree]] = {}
-
-        columns = encoded.select(*models[0].encoder.slot_names, F.col(LABEL).cast("tinyint"))
-        pack = partial(_pack, binning, models)
-        packed = columns.repartition(self._tasks).mapInArrow(pack, _BLOCK_SCHEMA)
         self._blocks = checkpoint(packed).persist()
 
     def __enter__(self) -> Self:
@@ -95,13 +127,11 @@ class RowBlocks:
     def totals(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
         """Take one measure for each of the given models, in a single pass over all rows."""
         ends = np.cumsum([measure.size for measure in measures.values()])
-        if ends[-1] > MAX_SUMS:
-            raise ValueError(f"{ends[-1]} sums are too many; fit fewer or shallower models")
         if any(len(trees) >= TREES_PER_CHECKPOINT for trees in self._recent.values()):
             self._store_margins()
         measure = partial(_measure, self._bin_type, self._recent, measures)
         chunks = self._blocks.mapInArrow(measure, _SUM_SCHEMA)
-        if self._tasks > MAX_COLLECTED_TASKS:
+        if self._tasks > MAX_COLLECTED_TASKS or (self._tasks - 1) * ends[-1] > MAX_SUMS:
             chunks = chunks.groupBy("start").applyInArrow(_add_chunks, _SUM_SCHEMA)
 
         sums = np.zeros(ends[-1])
@@ -116,12 +146,44 @@ class RowBlocks:
         outdated.unpersist()
 
 
+class _OneBlock:
+    """``Blocks`` inside the task that holds them all."""
+
+    def __init__(self, block: Block):
+        self._bins, self._labels, self._margins = block
+
+    def add(self, model: int, tree: Tree) -> None:
+        self._margins[model] += tree.predict(self._bins)
+
+    def totals(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
+        return {
+            model: measure.of(Block(self._bins, self._labels, self._margins[model]))
+            for model, measure in measures.items()
+        }
+
+
+def _run_on_block(
+    binning: Binning, models: Sequence[Model], algorithm: Callable, batches: Batches
+) -> Batches:
+    block = _to_block(binning, models, pa.Table.from_batches(list(batches)))
+    results = [pickle.dumps(result) for result in algorithm(_OneBlock(block))]
+    yield pa.record_batch({"result": pa.array(results, pa.binary())})
+
+
 def _pack(binning: Binning, models: Sequence[Model], batches: Batches) -> Batches:
     for table in _regrouped(batches, BLOCK_ROWS):
-        *slots, labels = (values.to_numpy() for values in table.columns)
-        batch = np.stack(slots)
-        margins = np.stack([model.margins(batch) for model in models])
-        yield _to_row(Block(binning.apply(batch), labels, margins))
+        yield _to_row(_to_block(binning, models, table))
+
+
+def _to_block(binning: Binning, models: Sequence[Model], table: pa.Table) -> Block:
+    *slots, labels = (values.to_numpy() for values in table.columns)
+    batch = np.stack(slots)
+    # Adding tree after tree, as training does, makes a resumed fit equal to an unbroken one.
+    margins = [
+        sum((tree.predict(batch) for tree in model.trees), np.full(len(labels), model.base_margin))
+        for model in models
+    ]
+    return Block(binning.apply(batch), labels, np.stack(margins))
 
 
 def _update(bin_type: np.dtype, recent: Mapping[int, list[Tree]], batches: Batches) -> Batches:

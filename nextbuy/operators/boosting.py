@@ -1,17 +1,13 @@
 """Second-order gradient boosting for the log loss, on the cluster.
 
-Splits and leaf weights follow the regularised objective of Chen and Guestrin (KDD 2016), from
-histograms that the executors sum over all rows.
-
-Growing one tree after another takes a Spark job for every level of every tree. Here trees overlap
-instead: each pass starts a tree, deepens all unfinished ones by a level, and sets the leaves of the
-oldest. A hundred trees of depth five take 105 passes rather than 600. The price is that a split
-is chosen from gradients a few trees old; leaf weights always use current ones.
+Executors sum histograms over all rows, one pass for each level of each tree, and ``growth`` turns
+them into splits. Several models share their passes.
 """
 
 import math
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -22,21 +18,26 @@ from nextbuy.columns import LABEL
 from nextbuy.models.binning import Binning
 from nextbuy.models.encoder import Encoder
 from nextbuy.models.model import Model, Settings
-from nextbuy.models.tree import Tree, new_leaves
-from nextbuy.operators.blocks import RowBlocks, tasks_per_pass
-from nextbuy.operators.gradients import GrowthMeasure, LeafMeasure, LeafSums
-from nextbuy.operators.quantiles import exact_quantiles
+from nextbuy.models.tree import Tree
+from nextbuy.operators.blocks import MAX_SUMS, Blocks, run_passes, tasks_per_pass
+from nextbuy.operators.gradients import LeafMeasure
+from nextbuy.operators.growth import Growth, grow, newton_steps
+from nextbuy.operators.quantiles import bin_edges
+from nextbuy.operators.vocabulary import encode
 from nextbuy.session import side_by_side
-from nextbuy.sources.scratch import materialize
+from nextbuy.sources.scratch import materialize, scratch_scope
+
+
+@dataclass(frozen=True)
+class TrainerOptions:
+    """The most bins that a slot is cut into, and any limit on what a leaf adds to a margin."""
+
+    bins: int = 256
+    max_leaf_weight: float | None = None
 
-BINS = 64
-# Added to the curvature of every leaf, which shrinks the weights of thin ones.
-L2_PENALTY = 1.0
-# A split must leave at least this much curvature on each side, and gain more than this.
-MIN_CHILD_CURVATURE = 1.0
-MIN_GAIN = 1e-6
-# No step this short can overshoot, so a new tree never raises the training loss.
-MAX_LEAF_WEIGHT = 1.5
+    def __post_init__(self) -> None:
+        if self.bins < 2 or (self.max_leaf_weight is not None and self.max_leaf_weight <= 0):
+            raise ValueError(f"cannot boost with {self}")
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,7 @@ class TrainingSet:
     binning: Binning
     row_count: int
     positives: int
+    max_leaf_weight: float | None
 
     def untrained(self, settings: Settings) -> Model:
         """The model without trees, which gives every row the overall buying rate."""
@@ -67,65 +69,53 @@ class TrainingSet:
         )
 
 
-def training_set(rows: DataFrame, encoder: Encoder, bins: int = BINS) -> TrainingSet:
-    """Encode labelled rows and cut each slot into ``bins`` similar shares; raise without rows."""
-    encoded = materialize(rows.select(*encoder.columns(rows.schema), LABEL))
+def training_set(
+    rows: DataFrame, encoder: Encoder, options: TrainerOptions = TrainerOptions()
+) -> TrainingSet:
+    """Encode labelled rows and cut each slot into bins; raise without rows."""
+    encoded = materialize(encode(rows, encoder, LABEL))
     row_count, positives = encoded.agg(F.count("*"), F.sum(LABEL)).first()
     if not row_count:
         raise ValueError("there are no labelled rows to train on")
     # Sketched quantiles would vary with the order of the rows, and the whole model with them.
-    quantiles = exact_quantiles(encoded, encoder.slot_names, bins)
-    binning = Binning(tuple(np.unique(list(edges.values())) for edges in quantiles.values()))
-    return TrainingSet(encoded, encoder, binning, row_count, positives)
+    with scratch_scope():
+        edges = bin_edges(encoded, encoder.slot_names, options.bins)
+    binning = Binning(tuple(map(np.array, edges)))
+    return TrainingSet(encoded, encoder, binning, row_count, positives, options.max_leaf_weight)
 
 
-def fit(data: TrainingSet, settings: Settings, overlap: bool = True) -> Model:
-    """Train a model from nothing. Without ``overlap``, every split sees current gradients."""
-    return extend_all(data, [(data.untrained(settings), settings.n_estimators)], overlap)[0]
+def fit(data: TrainingSet, settings: Settings) -> Model:
+    """Train a model from nothing."""
+    return extend(data, data.untrained(settings), settings.n_estimators)
 
 
 def extend(data: TrainingSet, model: Model, count: int) -> Model:
-    """The model with ``count`` more trees, of its own depth and learning rate."""
+    """The model with ``count`` more trees: just those that an unbroken fit would have grown."""
     return extend_all(data, [(model, count)])[0]
 
 
 def extend_all(
-    data: TrainingSet, orders: Sequence[tuple[Model, int]], overlap: bool = True
+    data: TrainingSet,
+    orders: Sequence[tuple[Model, int]],
+    on_finish: Callable[[int, Model], None] = lambda number, model: None,
 ) -> list[Model]:
-    """Give each of several models its number of further trees.
+    """Give each of several models its number of further trees, and report each as it finishes.
 
     The models share their passes over the rows. Only if those are too few to occupy the cluster are
     the models dealt into lanes that run side by side.
     """
     spark = data.encoded.sparkSession
-    spare = spark.sparkContext.defaultParallelism // (2 * tasks_per_pass(spark, data.row_count))
-    lanes = max(1, min(spare, len(orders)))
-    trees = [list(model.trees) for model, _ in orders]
+    spare = spark.sparkContext.defaultParallelism // tasks_per_pass(spark, data.row_count)
+    lanes = min(max(1, spare), len(orders))
+    finished = {}
 
     def run(lane: int) -> None:
-        for number, tree in grow_trees(data, orders[lane::lanes], overlap):
-            trees[lane + number * lanes].append(tree)
+        for position, model in _extend_together(data, orders[lane::lanes]):
+            finished[lane + position * lanes] = model
+            on_finish(lane + position * lanes, model)
 
-    side_by_side(spark, run, range(lanes), lanes)
-    return [model.with_trees(grown) for (model, _), grown in zip(orders, trees)]
-
-
-def grow_trees(
-    data: TrainingSet, orders: Sequence[tuple[Model, int]], overlap: bool = True
-) -> Iterator[tuple[int, Tree]]:
-    """Yield the ordered trees as they are finished, each with the position of its order.
-
-    Close the generator to stop early.
-    """
-    growths = [_Growth(model.settings, count, overlap) for model, count in orders]
-    models = [model for model, _ in orders]
-    with RowBlocks(data.encoded, data.row_count, data.binning, models) as blocks:
-        while active := [number for number, growth in enumerate(growths) if not growth.is_done]:
-            measures = {number: growths[number].plan(data.binning.sizes) for number in active}
-            for number, totals in blocks.totals(measures).items():
-                if finished := growths[number].advance(measures[number], totals):
-                    blocks.add(number, finished)
-                    yield number, data.binning.tree_on_values(finished)
+    side_by_side(spark, run, range(lanes), max(1, lanes))
+    return [finished[number] for number in range(len(orders))]
 
 
 def refit_leaves(rows: DataFrame, model: Model) -> tuple[Model, list[np.ndarray]]:
@@ -134,89 +124,33 @@ def refit_leaves(rows: DataFrame, model: Model) -> tuple[Model, list[np.ndarray]
     Returns the new model and, for each tree, how many rows ended at each node. The covers stay
     those of the rows that chose the splits, since a leaf may receive none of the new rows.
     """
-    encoded = rows.select(*model.encoder.columns(rows.schema), LABEL)
     binning = Binning.at_thresholds(model.trees, len(model.encoder.slots))
-    trees, row_counts = [], []
-    with RowBlocks(encoded, encoded.count(), binning, [model.with_trees([])]) as blocks:
+
+    def refit(blocks: Blocks) -> Iterator[tuple[Tree, np.ndarray]]:
         for tree in model.trees:
             measure = LeafMeasure(binning.tree_on_bins(tree))
-            sums = measure.unpack(blocks.totals({0: measure})[0])
-            weights = _newton_steps(sums, model.settings.learning_rate)
+            sums = blocks.totals({0: measure})[0].reshape(3, -1)
+            weights = newton_steps(sums, model.settings.learning_rate)
             blocks.add(0, measure.tree.with_fields(weight=weights))
-            trees.append(tree.with_fields(weight=weights))
-            row_counts.append(sums.rows.astype(np.int64))
-    return model.with_trees(trees), row_counts
-
-
-@dataclass
-class _Growth:
-    """One model's unfinished trees, by how many levels they have been given so far."""
-
-    settings: Settings
-    unplanted: int
-    overlap: bool
-    trees: dict[int, Tree] = field(default_factory=dict)
-
-    @property
-    def is_done(self) -> bool:
-        return not self.unplanted and not self.trees
-
-    def plan(self, sizes: np.ndarray) -> GrowthMeasure:
-        """Plant a tree if one is due, and say what the next pass has to measure."""
-        seedling, depth = Tree(new_leaves(1)), self.settings.max_depth
-        if self.unplanted and (self.overlap or not self.trees):
-            self.trees[0] = seedling
-            self.unplanted -= 1
-        growing = [tree for levels, tree in self.trees.items() if levels < depth]
-        return GrowthMeasure(growing, self.trees.get(depth, seedling), sizes)
-
-    def advance(self, measure: GrowthMeasure, totals: np.ndarray) -> Tree | None:
-        """Deepen the growing trees, and return the full-grown one, if any, with its leaves set."""
-        histograms, leaf_sums = measure.unpack(totals)
-        full_grown = self.trees.pop(self.settings.max_depth, None)
-        self.trees = {
-            levels + 1: _deepened(tree, histogram, measure.sizes)
-            for (levels, tree), histogram in zip(self.trees.items(), histograms)
-        }
-        if full_grown is None:
-            return None
-        weights = _newton_steps(leaf_sums, self.settings.learning_rate)
-        return full_grown.with_fields(
-            weight=weights.clip(-MAX_LEAF_WEIGHT, MAX_LEAF_WEIGHT),
-            cover=full_grown.subtree_sums(leaf_sums.rows),
-        )
-
-
-def _newton_steps(sums: LeafSums, learning_rate: float) -> np.ndarray:
-    return learning_rate * sums.residuals / (sums.curvatures + L2_PENALTY)
-
+            yield tree.with_fields(weight=weights), sums[2].astype(np.int64)
 
-def _deepened(tree: Tree, histogram: np.ndarray, sizes: np.ndarray) -> Tree:
-    """The tree with every leaf given its best split, if it has a useful one."""
-    gains = _split_gains(histogram, sizes)
-    useful = gains.max(axis=1) > MIN_GAIN
-    parents, best = tree.leaves[useful], gains[useful].argmax(axis=1)
-    ends = np.cumsum(sizes)
-    slots = ends.searchsorted(best, "right")
+    encoded = encode(rows, model.encoder, LABEL)
+    refitted = list(run_passes(encoded, rows.count(), binning, [model.with_trees([])], refit))
+    return model.with_trees(tree for tree, _ in refitted), [counts for _, counts in refitted]
 
-    nodes = np.concatenate([tree.nodes, new_leaves(2 * len(parents))])
-    children = np.arange(len(tree.nodes), len(nodes))
-    nodes["slot"][parents] = slots
-    nodes["threshold"][parents] = best - (ends - sizes)[slots] + 1
-    nodes["left_node"][parents] = children[::2]
-    nodes["right_node"][parents] = children[1::2]
-    return Tree(nodes)
 
-
-def _split_gains(histogram: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each leaf, slot and bin: the gain of sending that bin and all lower ones left."""
-    per_slot = np.split(histogram, np.cumsum(sizes)[:-1], axis=1)
-    left = np.hstack([sums.cumsum(axis=1) for sums in per_slot])
-    whole = left[:, -1:]
-    right = whole - left
-
-    def strength(sums: np.ndarray) -> np.ndarray:
-        return sums.real**2 / (sums.imag + L2_PENALTY)
-
-    allowed = np.minimum(left.imag, right.imag) >= MIN_CHILD_CURVATURE
-    return (strength(left) + strength(right) - strength(whole)) * allowed
+def _extend_together(
+    data: TrainingSet, orders: Sequence[tuple[Model, int]]
+) -> Iterator[tuple[int, Model]]:
+    """Yield the ordered models as they are finished, each with the position of its order."""
+    models = [model for model, _ in orders]
+    sizes = [len(model.trees) + count for model, count in orders]
+    yield from ((position, model) for position, (model, count) in enumerate(orders) if not count)
+
+    growths = [Growth(m.settings, n, data.binning.sizes, data.max_leaf_weight) for m, n in orders]
+    algorithm = partial(grow, growths, MAX_SUMS)
+    trees = [list(model.trees) for model in models]
+    for position, tree in run_passes(data.encoded, data.row_count, data.binning, models, algorithm):
+        trees[position].append(data.binning.tree_on_values(tree))
+        if len(trees[position]) == sizes[position]:
+            yield position, models[position].with_trees(trees[position])

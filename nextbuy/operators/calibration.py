@@ -15,16 +15,16 @@ from nextbuy.columns import LABEL, SCORE, VERSION
 from nextbuy.functions.numeric import quotient
 from nextbuy.functions.scores import log_loss, logit, score_bin, sigmoid
 from nextbuy.operators.metrics import score_tallies
-from nextbuy.operators.ordering import SLICE, sliced
+from nextbuy.operators.ordering import RANK, SLICE, ranked
 from nextbuy.operators.skew import lookup_join
-from nextbuy.session import task_count
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.small import collect_small, lookup_frame, small_frame
 from nextbuy.tasks import ship_package
 
 MAX_NEWTON_STEPS = 200
 _CONVERGED_STEP = 1e-9
-# How many pooled slices one task of the isotonic fit merges.
+# How many distinct scores one task of the isotonic fit pools, and how many pooled slices it merges.
+SCORES_PER_SLICE = 1_000_000
 POOLING_FAN_IN = 64
 # Scores find their isotonic step through an equi-join on this many equal cells.
 _SCORE_CELLS = 4_096
@@ -162,8 +162,10 @@ def fit_isotonic(scored: DataFrame) -> DataFrame:
     is ever left: steps have distinct rates, and n rows cannot make more than about n^(2/3).
     """
     ship_package(scored.sparkSession)
-    blocks = sliced(score_tallies(scored, [VERSION]), [VERSION], [SCORE])
-    schema, slices = blocks.schema.toNullable(), task_count(scored.sparkSession)
+    tallies = score_tallies(scored, [VERSION])
+    place = quotient(F.col(RANK) - 1, SCORES_PER_SLICE).cast("int").alias(SLICE)
+    blocks = ranked(tallies, [VERSION], [SCORE]).select(*tallies.columns, place)
+    schema, slices = blocks.schema.toNullable(), (blocks.agg(F.max(SLICE)).first()[0] or 0) + 1
     blocks = blocks.groupBy(VERSION, SLICE).applyInArrow(_pool_violators, schema)
     while slices > 1:
         merged = blocks.withColumn(SLICE, quotient(F.col(SLICE), POOLING_FAN_IN).cast("int"))

@@ -18,6 +18,7 @@ from nextbuy.operators.metrics import classification_metrics
 from nextbuy.operators.ordering import RANK, ranked
 from nextbuy.operators.quantiles import exact_quantiles
 from nextbuy.operators.scoring import batch_function, score
+from nextbuy.operators.vocabulary import encode, with_indices
 from nextbuy.session import task_count
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.small import collect_small, small_frame
@@ -28,7 +29,7 @@ GRID_PERCENTS = (10, 30, 50, 70, 90)
 def contributions(rows: DataFrame, model: Model) -> DataFrame:
     """Each row's margin, split into a common ``base_value`` and one Shapley value per slot."""
     explain = batch_function(model, _margin_and_shapley_values, many=True)
-    encoded = _spread(rows.select(CUSTOMER, *model.encoder.columns(rows.schema)))
+    encoded = _spread(encode(rows, model.encoder, CUSTOMER))
     parts = F.col("parts")
     return encoded.withColumn("parts", explain(*model.encoder.slot_names)).select(
         CUSTOMER,
@@ -54,9 +55,10 @@ def mean_contributions(rows: DataFrame, model: Model) -> DataFrame:
 
 def strongest_reasons(rows: DataFrame, model: Model, count: int) -> DataFrame:
     """For each row predicted to buy, up to ``count`` features that raise its margin the most."""
-    inputs = rows.select(CUSTOMER, *map(column, model.encoder.features))
+    features = map(column, model.encoder.features)
+    inputs = with_indices(rows.select(CUSTOMER, *features), model.encoder)
     # Storing the selection keeps the optimizer from rewriting its filter for every encoded alias.
-    flagged = materialize(inputs.where(predicts_purchase(score(inputs, model))))
+    flagged = materialize(inputs.where(predicts_purchase(score(model))))
     reasons = (
         F.struct(F.col(f"c{slot}").alias("contribution"), F.lit(feature).alias("feature"))
         for slot, feature in enumerate(model.encoder.features)
@@ -75,7 +77,7 @@ def dependence_curves(
     rows: DataFrame, model: Model, percents: Sequence[int] = GRID_PERCENTS
 ) -> DataFrame:
     """The mean score when one number feature is set, in every row, to each of its quantiles."""
-    encoded = _spread(rows.select(*model.encoder.columns(rows.schema)))
+    encoded = _spread(encode(rows, model.encoder))
     features = [slot.feature for slot in model.encoder.slots if not slot.is_text]
     quantiles = exact_quantiles(rows, features, parts=100)
     grid = [
@@ -105,7 +107,7 @@ def dependence_curves(
 def shuffled_feature_aucs(rows: DataFrame, model: Model, seed: int) -> DataFrame:
     """The AUC on labelled rows before and after each feature is permuted over all of them."""
     slots = model.encoder.slot_names
-    encoded = rows.select(*model.encoder.columns(rows.schema), LABEL)
+    encoded = encode(rows, model.encoder, LABEL).select(*slots, LABEL)
     row_count = encoded.count()
     margins = batch_function(model, _margins_with_each_donated_slot, many=True)
     variants = with_donors(encoded, row_count, slots, seed).select(

@@ -1,36 +1,25 @@
 """What boosting measures in a pass: gradients of the log loss, per leaf or per leaf and bin.
 
-A row's residual and curvature are held as the real and imaginary part of one complex number, so
-that a single indexed addition sums both. All trees here split on bin numbers.
+Sums come in threes along the first axis: residuals, curvatures and rows. All trees here split on
+bin numbers.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 
 from nextbuy.models.tree import Tree
 from nextbuy.operators.blocks import Block
 
-# Multiples of this add up exactly, so that how rows are partitioned cannot tip a tied split.
+# Multiples of this add and subtract exactly, so that neither the partitioning of the rows nor the
+# order of the passes can tip a tied split.
 _GRADIENT_UNIT = 2.0**-24
-# Small trees are measured together while their leaves make at most this many combinations.
-_MAX_COMBINATIONS = 64
-
-
-class LeafSums(NamedTuple):
-    """For each node of a tree, the sums over the rows that end there."""
-
-    residuals: np.ndarray
-    curvatures: np.ndarray
-    rows: np.ndarray
 
 
 @dataclass(frozen=True)
 class LeafMeasure:
-    """The leaf sums of one tree."""
+    """The sums over the rows that end at each node of a tree."""
 
     tree: Tree
 
@@ -41,86 +30,42 @@ class LeafMeasure:
 
     def of(self, block: Block) -> np.ndarray:
         """Those of one block."""
-        return _leaf_sums(self.tree, block.bins, _gradients(block))
-
-    def unpack(self, totals: np.ndarray) -> LeafSums:
-        """Give names to the totals over all blocks."""
-        return LeafSums(*totals.reshape(3, -1))
+        leaves = self.tree.route(block.bins).astype(np.intp)
+        amounts = (*_gradients(block.labels, block.margins), None)
+        return np.concatenate([np.bincount(leaves, each, len(self.tree.nodes)) for each in amounts])
 
 
 @dataclass(frozen=True)
-class GrowthMeasure:
-    """A histogram for each growing tree, and the leaf sums of a full-grown one.
+class HistogramMeasure:
+    """For some leaves of a tree, the sums in each bin, slot after slot as counted by ``sizes``."""
 
-    A histogram has a row per leaf and a column per bin, slot after slot as counted by ``sizes``.
-    """
-
-    growing: Sequence[Tree]
-    full_grown: Tree
+    tree: Tree
+    leaves: Sequence[int]
     sizes: np.ndarray
 
     @property
     def size(self) -> int:
         """How many numbers there are."""
-        leaves = sum(len(tree.leaves) for tree in self.growing)
-        return LeafMeasure(self.full_grown).size + 2 * leaves * int(self.sizes.sum())
+        return 3 * len(self.leaves) * int(self.sizes.sum())
 
     def of(self, block: Block) -> np.ndarray:
-        """Those of one block."""
-        units = np.rint(_gradients(block).view(float) / _GRADIENT_UNIT)
-        gradients = (units * _GRADIENT_UNIT).view(complex)
-        histograms = (
-            histogram.view(float).ravel()
-            for trees in _small_groups(self.growing)
-            for histogram in _histograms(trees, self.sizes, block.bins, gradients)
-        )
-        return np.concatenate([_leaf_sums(self.full_grown, block.bins, gradients), *histograms])
-
-    def unpack(self, totals: np.ndarray) -> tuple[list[np.ndarray], LeafSums]:
-        """Split the totals over all blocks into the histograms and the leaf sums."""
-        leaves = LeafMeasure(self.full_grown)
-        stacked = totals[leaves.size :].view(complex).reshape(-1, self.sizes.sum())
-        ends = np.cumsum([len(tree.leaves) for tree in self.growing], dtype=int)
-        return np.split(stacked, ends)[:-1], leaves.unpack(totals[: leaves.size])
-
-
-def _gradients(block: Block) -> np.ndarray:
-    chance = 1 / (1 + np.exp(-block.margins))
-    gradients = np.empty(len(chance), complex)
-    gradients.real, gradients.imag = block.labels - chance, chance * (1 - chance)
-    return gradients
-
-
-def _leaf_sums(tree: Tree, bins: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-    leaves = tree.route(bins).astype(np.intp)
-    amounts = (gradients.real, gradients.imag, None)
-    return np.concatenate([np.bincount(leaves, amount, len(tree.nodes)) for amount in amounts])
-
-
-def _small_groups(trees: Sequence[Tree]) -> Iterator[list[Tree]]:
-    group: list[Tree] = []
-    for tree in trees:
-        if group and math.prod(len(t.leaves) for t in [*group, tree]) > _MAX_COMBINATIONS:
-            yield group
-            group = []
-        group.append(tree)
-    if group:
-        yield group
-
-
-def _histograms(
-    trees: Sequence[Tree], sizes: np.ndarray, bins: np.ndarray, gradients: np.ndarray
-) -> list[np.ndarray]:
-    """Each tree's histogram, from going through the rows once by their combination of leaves."""
-    shape, width = [len(tree.leaves) for tree in trees], sizes.sum()
-    row_starts = 0
-    for number, tree in enumerate(trees):
-        leaf_numbers = tree.leaves.searchsorted(np.arange(len(tree.nodes)))
-        starts = leaf_numbers * math.prod(shape[number + 1 :]) * width
-        row_starts += starts.take(tree.route(bins), mode="wrap")
-
-    sums = np.zeros(math.prod(shape) * width, complex)
-    for offset, slot_bins in zip(np.cumsum(sizes) - sizes, bins):
-        np.add.at(sums[offset:], row_starts + slot_bins, gradients)
-    combined, axes = sums.reshape(*shape, width), range(len(trees))
-    return [combined.sum(axis=tuple(other for other in axes if other != own)) for own in axes]
+        """Those of one block. Rows in other leaves cost only their way down the tree."""
+        count = len(self.leaves)
+        places = np.full(len(self.tree.nodes), -1)
+        places[list(self.leaves)] = range(count)
+        places = places.take(self.tree.route(block.bins), mode="wrap")
+        rows = np.flatnonzero(places >= 0)
+        places, gradients = places[rows], _gradients(block.labels[rows], block.margins[rows])
+        amounts = (*np.rint(gradients / _GRADIENT_UNIT) * _GRADIENT_UNIT, None)
+
+        sums = []
+        for size, bins in zip(self.sizes, block.bins):
+            cells = places * size + bins.take(rows)
+            by_cell = [np.bincount(cells, each, count * size) for each in amounts]
+            sums.append(np.array(by_cell, float).reshape(3, count, size))
+        return np.concatenate(sums, axis=2).ravel()
+
+
+def _gradients(labels: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    chance = 1 / (1 + np.exp(-margins))
+    return np.array([labels - chance, chance * (1 - chance)])

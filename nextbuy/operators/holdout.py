@@ -6,13 +6,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from nextbuy.models.model import Model
-from nextbuy.operators.boosting import TrainingSet, training_set
+from nextbuy.models.model import Model, Settings
+from nextbuy.operators.boosting import TrainerOptions, TrainingSet, fit, training_set
 from nextbuy.operators.features import FeatureRules, labelled
 from nextbuy.operators.metrics import SUMMARY_OF_NO_ROWS, validation_summary
 from nextbuy.operators.scoring import with_scores_of_each
 from nextbuy.operators.split import DEFAULT_SEED, is_training_row
 from nextbuy.operators.vocabulary import fit_encoder
+from nextbuy.sources.scratch import scratch_scope
 from nextbuy.sources.small import collect_small
 
 DEFAULT_PARALLEL_FITS = 8
@@ -42,15 +43,31 @@ def measure_models(rows: DataFrame, models: Sequence[Model]) -> list[dict[str, A
     return [measured.get(number, dict(SUMMARY_OF_NO_ROWS)) for number in range(len(models))]
 
 
-def learn_training_set(rows: DataFrame, rules: FeatureRules) -> TrainingSet:
+def learn_training_set(
+    rows: DataFrame, rules: FeatureRules, options: TrainerOptions = TrainerOptions()
+) -> TrainingSet:
     """Fit an encoder on labelled rows and get the same rows ready for boosting."""
-    return training_set(rows, fit_encoder(rows, rules))
+    return training_set(rows, fit_encoder(rows, rules), options)
 
 
-def split_holdout(features: DataFrame, rules: FeatureRules, seed: int = DEFAULT_SEED) -> Holdout:
+def fit_once(
+    rows: DataFrame, rules: FeatureRules, settings: Settings, options: TrainerOptions
+) -> Model:
+    """Fit an encoder and one model on labelled rows, and free their encoded copy at once."""
+    encoder = fit_encoder(rows, rules)
+    with scratch_scope():
+        return fit(training_set(rows, encoder, options), settings)
+
+
+def split_holdout(
+    features: DataFrame,
+    rules: FeatureRules,
+    seed: int = DEFAULT_SEED,
+    options: TrainerOptions = TrainerOptions(),
+) -> Holdout:
     """Split a feature table's labelled rows 80/20 by customer."""
     rows, trains = labelled(features, rules.target), is_training_row(seed)
-    return Holdout(learn_training_set(rows.where(trains), rules), rows.where(~trains))
+    return Holdout(learn_training_set(rows.where(trains), rules, options), rows.where(~trains))
 
 
 def auc_rank(result: Mapping[str, Any]) -> float:

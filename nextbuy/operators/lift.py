@@ -77,24 +77,30 @@ def lift_report(
 def _spans(customers: DataFrame, predictions: DataFrame, converted: Column) -> DataFrame:
     """One span for each id of the customers and each of its scores, or without a score."""
     scores = predictions.dropna(subset=CUSTOMER).select(CUSTOMER, SCORE, PREDICTED)
-    of_scores = [F.count(SCORE).alias("copies"), (F.max(PREDICTED) == 1).alias("predicted")]
-    per_id = materialize(
+    # Each table is read once. An id's customer rows gather in a cell that has no score.
+    cells = materialize(
         customers.select(CUSTOMER, F.coalesce(converted, F.lit(False)).alias("converts"))
         .unionByName(scores, allowMissingColumns=True)
-        .groupBy(CUSTOMER)
+        .groupBy(CUSTOMER, SCORE)
         .agg(
             F.count("converts").alias("rows"),
             F.count_if("converts").alias("converting_rows"),
-            (~F.min(SCORE).eqNullSafe(F.max(SCORE))).alias("several_scores"),
-            F.max(SCORE).alias(SCORE),
-            *of_scores,
+            F.count(SCORE).alias("copies"),
+            (F.max(PREDICTED) == 1).alias("predicted"),
         )
+    ).withColumn("id", F.struct(CUSTOMER))
+    of_customers = ("rows", "converting_rows")
+    per_id = (
+        cells.groupBy("id")
+        .agg(*(F.sum(name).alias(name) for name in of_customers), F.count(SCORE).alias("scores"))
         .where(F.col("rows") > 0)
     )
-    # That one shuffle settles nearly every id. Those with several scores go back for them.
-    unsettled = per_id.where("several_scores").drop(SCORE, "copies", "predicted")
-    per_score = lookup_join(scores, unsettled, [CUSTOMER]).groupBy(*unsettled.columns, SCORE)
-    spans = per_id.where("NOT several_scores").unionByName(per_score.agg(*of_scores))
+    # Joining on a struct lets the null id match.
+    spans = (
+        lookup_join(cells.drop(*of_customers), per_id, ["id"])
+        .where(F.col(SCORE).isNotNull() | (F.col("scores") == 0))
+        .withColumn("several_scores", F.col("scores") > 1)
+    )
     return spans.select(
         *(CUSTOMER, SCORE, "predicted", "several_scores"),
         (F.greatest("copies", F.lit(1)) * F.col("rows")).alias("places"),

@@ -1,7 +1,12 @@
-"""A logistic regression on Spark ML, as the baseline that boosted trees have to beat."""
+"""A logistic regression on Spark ML, as the baseline that boosted trees have to beat.
+
+Every category has a coefficient of its own. Spark ML sends all of its coefficients to every task,
+so it gets those of a bounded number of categories. The coefficients of any rarer ones stay a table,
+and are fitted by Newton steps on top of the others.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,14 +18,18 @@ from pyspark.sql import functions as F
 from nextbuy.columns import LABEL, SCORE
 from nextbuy.functions.fill import filled_number
 from nextbuy.functions.names import column
-from nextbuy.functions.numeric import clip, finite_or_null
+from nextbuy.functions.numeric import clip, finite_or_null, or_zero
+from nextbuy.functions.scores import sigmoid
+from nextbuy.models.encoder import Encoder
 from nextbuy.operators.features import FeatureRules
-from nextbuy.operators.vocabulary import fit_vocabulary, index_categories
+from nextbuy.operators.skew import hot_keys, lookup_join
+from nextbuy.operators.vocabulary import fit_vocabulary, text_slots, with_indices
 from nextbuy.sources.scratch import materialize
 
-# Coefficients are sent to every task, so a feature's categories beyond this many, which are its
-# rarest, share one indicator.
-MAX_INDICATORS = 2**20
+# The categories of a feature, the most frequent first, that are fitted together with all others.
+JOINT_CATEGORIES = 2**20
+_RARE_STEPS = 4
+_MARGIN = "_margin"
 # Standardised numbers, infinite ones included, are held within this many deviations.
 _MAX_DEVIATIONS = 6.0
 
@@ -29,31 +38,44 @@ _MAX_DEVIATIONS = 6.0
 class _Inputs:
     """How rows become category indices and standardised numbers."""
 
-    vocabulary: DataFrame
-    texts: Sequence[str]
+    texts: Encoder
     numbers: dict[str, Column]
 
     @property
     def index_columns(self) -> list[str]:
-        return [f"_index_{number}" for number in range(len(self.texts))]
+        return [f"_index_{number}" for number in range(len(self.texts.slots))]
 
     def added_to(self, rows: DataFrame) -> DataFrame:
-        indices = (F.least(column(text), F.lit(float(MAX_INDICATORS))) for text in self.texts)
-        indexed = index_categories(rows, self.vocabulary, self.texts)
-        return indexed.withColumns({**dict(zip(self.index_columns, indices)), **self.numbers})
+        indices = dict(zip(self.index_columns, self.texts.columns()))
+        return with_indices(rows, self.texts).withColumns({**indices, **self.numbers})
+
+    def for_joint_fit(self, inputs: DataFrame) -> DataFrame:
+        """Add each index as Spark ML sees it: the rare categories all have the last."""
+        bound = F.lit(float(JOINT_CATEGORIES))
+        return inputs.withColumns({f"{n}_joint": F.least(n, bound) for n in self.index_columns})
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted baseline."""
+    """A fitted baseline. ``rare`` has, by index column, what each rare category adds."""
 
     inputs: _Inputs
     stages: PipelineModel
+    rare: dict[str, DataFrame]
 
     def scores(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of every row, and its score."""
-        fitted = self.stages.transform(self.inputs.added_to(rows))
-        return fitted.select(*map(column, keep), vector_to_array(F.col("_chances"))[1].alias(SCORE))
+        fitted = self.with_margins(self.inputs.added_to(rows))
+        return fitted.select(*map(column, keep), sigmoid(F.col(_MARGIN)).alias(SCORE))
+
+    def with_margins(self, inputs: DataFrame) -> DataFrame:
+        """Add the log-odds, and under each rare table's name what it has added to them."""
+        fitted = self.stages.transform(self.inputs.for_joint_fit(inputs))
+        fitted = fitted.withColumn(_MARGIN, vector_to_array(F.col("_log_odds"))[1])
+        for name, weights in self.rare.items():
+            fitted = lookup_join(fitted, weights, [name], "left", hot=hot_keys(inputs, [name]))
+            fitted = fitted.withColumn(_MARGIN, F.col(_MARGIN) + or_zero(f"{name}_weight"))
+        return fitted
 
 
 def fit_linear(rows: DataFrame, rules: FeatureRules, l2_penalty: float = 10.0) -> LinearModel:
@@ -62,31 +84,48 @@ def fit_linear(rows: DataFrame, rules: FeatureRules, l2_penalty: float = 10.0) -
     The penalty is on the summed loss, so it fades as the data grows.
     """
     texts = rules.text_features(rows)
-    vocabulary = materialize(fit_vocabulary(rows, texts))
-    inputs = _Inputs(vocabulary, texts, _standardised(rows, rules.number_features(rows)))
+    encoder = Encoder(text_slots(materialize(fit_vocabulary(rows, texts)), texts))
+    inputs = _Inputs(encoder, _standardised(rows, rules.number_features(rows)))
     table = materialize(inputs.added_to(rows).select(*inputs.index_columns, *inputs.numbers, LABEL))
     row_count = table.count()
     if not row_count:
         raise ValueError("there are no labelled rows to train on")
 
+    joint = [f"{name}_joint" for name in inputs.index_columns]
     indicators = [f"{name}_indicators" for name in inputs.index_columns]
-    one_hot = OneHotEncoder(
-        inputCols=inputs.index_columns, outputCols=indicators, handleInvalid="keep"
-    )
+    one_hot = OneHotEncoder(inputCols=joint, outputCols=indicators, handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*indicators, *inputs.numbers], outputCol="_vector")
     regression = LogisticRegression(
         featuresCol="_vector",
         labelCol=LABEL,
-        probabilityCol="_chances",
+        probabilityCol="",
         predictionCol="",
-        rawPredictionCol="",
+        rawPredictionCol="_log_odds",
         family="binomial",
         regParam=l2_penalty / row_count,
         standardization=False,
         tol=1e-4,
     )
     stages = [one_hot, assembler, regression] if texts else [assembler, regression]
-    return LinearModel(inputs, Pipeline(stages=stages).fit(table))
+    model = LinearModel(inputs, Pipeline(stages=stages).fit(inputs.for_joint_fit(table)), {})
+    slots = zip(inputs.index_columns, encoder.slots)
+    with_rare = [name for name, slot in slots if len(slot.categories) > JOINT_CATEGORIES]
+    for name in with_rare * _RARE_STEPS:
+        weights = materialize(_stepped_rare_weights(model, table, name, l2_penalty))
+        model = replace(model, rare={**model.rare, name: weights})
+    return model
+
+
+def _stepped_rare_weights(
+    model: LinearModel, table: DataFrame, name: str, l2_penalty: float
+) -> DataFrame:
+    """One Newton step for each rare category of a feature. No two of them share a row."""
+    weight = or_zero(F.max(f"{name}_weight")) if name in model.rare else F.lit(0.0)
+    chance = sigmoid(F.col(_MARGIN))
+    slope = F.sum(F.col(LABEL) - chance) - l2_penalty * weight
+    step = slope / (F.sum(chance * (1 - chance)) + l2_penalty)
+    rows = model.with_margins(table.where(F.col(name) >= JOINT_CATEGORIES))
+    return rows.groupBy(name).agg((weight + step).alias(f"{name}_weight"))
 
 
 def _standardised(rows: DataFrame, features: Sequence[str]) -> dict[str, Column]:

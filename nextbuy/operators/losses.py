@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nextbuy.columns import DECISION_THRESHOLD, LABEL
 from nextbuy.models.model import Model
 from nextbuy.operators.scoring import ready_for_tasks
+from nextbuy.operators.vocabulary import encode
 
 _SUMS = "tree_count int, rows bigint, loss double, right bigint"
 
@@ -18,7 +19,7 @@ _SUMS = "tree_count int, rows bigint, loss double, right bigint"
 def staged_losses(rows: DataFrame, model: Model, first_count: int = 0) -> DataFrame:
     """``row_count``, ``log_loss`` and ``accuracy`` on labelled rows for each ``tree_count``."""
     ready_for_tasks(model)
-    encoded = rows.select(*model.encoder.columns(rows.schema), LABEL)
+    encoded = encode(rows, model.encoder, LABEL)
     # Each batch is summed where its margins are computed, instead of becoming a row per tree.
     sums = encoded.mapInArrow(partial(_sum_batches, model, first_count), _SUMS)
     return sums.groupBy("tree_count").agg(
@@ -32,7 +33,7 @@ def _sum_batches(
     model: Model, first_count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        *slots, labels = (values.to_numpy() for values in batch.columns)
+        labels, *slots = (values.to_numpy() for values in batch.columns)
         signs, losses, right = 1.0 - 2.0 * labels, [], []
         for margins in model.staged_margins(np.stack(slots), first_count):
             losses.append((np.maximum(signs * margins, 0) + np.log1p(np.exp(-abs(margins)))).sum())

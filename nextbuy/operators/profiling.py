@@ -14,6 +14,7 @@ from nextbuy.functions.reshape import rows_of
 from nextbuy.models.encoder import Encoder
 from nextbuy.operators.features import FeatureRules, labelled
 from nextbuy.operators.metrics import classification_metrics
+from nextbuy.operators.vocabulary import with_indices
 from nextbuy.sources.small import collect_small, small_frame
 
 QUANTILE_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -105,16 +106,33 @@ def single_column_separation(rows: DataFrame, rules: FeatureRules) -> DataFrame:
 
 def unseen_values(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """The texts that the encoder does not know, with the rows and customers that hold them."""
-    encoder.check(rows.schema)
     nothing = F.lit(None).cast("string")
     cells = [
         {"feature": slot.feature, "category": F.when(slot.is_unseen(), filled_text(slot.feature))}
         for slot in encoder.text_slots
     ]
     return (
-        rows.select(CUSTOMER, rows_of(cells or [{"feature": nothing, "category": nothing}]))
+        with_indices(rows, encoder)
+        .select(CUSTOMER, rows_of(cells or [{"feature": nothing, "category": nothing}]))
         .where(F.col("category").isNotNull())
         .groupBy("feature", "category")
         .agg(F.count("*").alias("row_count"), F.count_distinct(CUSTOMER).alias("customers"))
         .withColumn("row_share", F.col("row_count") / rows.count())
     )
+
+
+def column_inventory(rows: DataFrame) -> DataFrame:
+    """Each column's place, type and nulls, with the table's rows and distinct customers."""
+    return rows.agg(
+        rows_of(
+            {
+                "column_name": name,
+                "column_no": number,
+                "data_type": data_type,
+                "row_count": F.count("*"),
+                "null_rows": F.count_if(column(name).isNull()),
+                "customers": F.count_distinct(CUSTOMER),
+            }
+            for number, (name, data_type) in enumerate(rows.dtypes, start=1)
+        )
+    )

@@ -1,14 +1,16 @@
-"""Exact quantiles of filled number features."""
+"""Exact quantiles and bin edges of filled number features."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbuy.functions.fill import filled_number
 from nextbuy.functions.numeric import quotient
-from nextbuy.functions.reshape import rows_of
+from nextbuy.functions.reshape import array_literal, rows_of
 from nextbuy.operators.ordering import running_totals
+from nextbuy.sources.scratch import materialize
 from nextbuy.sources.small import collect_small
 
 
@@ -22,11 +24,7 @@ def exact_quantiles(
     quantiles: dict[str, dict[int, float]] = {feature: {} for feature in features}
     if not features:
         return quantiles
-    counts = (
-        rows.select(rows_of({"no": n, "value": filled_number(f)} for n, f in enumerate(features)))
-        .groupBy("no", "value")
-        .agg(F.count("*").alias("rows"))
-    )
+    counts = _value_counts(rows, features)
     # A value holds the quantiles above the share of rows below it, up to the share including it.
     # So at most ``parts`` values of a feature hold any.
     through, total = F.col("running_rows"), F.col("total_rows")
@@ -44,3 +42,50 @@ def exact_quantiles(
         held = range(holder["first"], holder["last"] + 1)
         quantiles[features[holder["no"]]].update(dict.fromkeys(held, holder["value"]))
     return quantiles
+
+
+def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> list[list[float]]:
+    """For each feature, the lowest value of every bin but the first.
+
+    If a feature has no more distinct values than ``bins``, each is a bin. Otherwise a value that
+    would fill several bins gets one to itself, and the others share the bins that are left by
+    their rows. So a rare value is never lost in a frequent neighbour.
+    """
+    counts = materialize(_value_counts(rows, features))
+    caps = array_literal(_weight_caps(counts, len(features), bins), "bigint")
+    weighted = counts.withColumn("weight", F.least("rows", caps[F.col("no")]))
+    middle = 2 * F.col("running_weight") - F.col("weight")
+    lowest = (
+        running_totals(weighted, ["no"], ["value"], ["weight"])
+        .groupBy("no", quotient(bins * middle, 2 * F.col("total_weight")))
+        .agg(F.min("value").alias("value"))
+    )
+    edges = [[] for _ in features]
+    for row in collect_small(lowest):
+        edges[row["no"]].append(row["value"])
+    return [sorted(values)[1:] for values in edges]
+
+
+def _weight_caps(counts: DataFrame, features: int, bins: int) -> list[int]:
+    """For each feature, the most rows that one value counts for: two bins' worth."""
+    by_frequency = Window.partitionBy("no").orderBy(F.desc("rows"))
+    commonest = counts.withColumn("place", F.row_number().over(by_frequency))
+    totals = counts.groupBy("no").agg(F.sum("rows").alias("total"))
+    found = defaultdict(list)
+    for row in collect_small(commonest.where(F.col("place") <= bins + 1).join(totals, "no")):
+        found[row["no"], row["total"]].append(row["rows"])
+
+    caps = [1] * features
+    for (number, rest), sizes in found.items():
+        if len(sizes) > bins:
+            free = bins
+            for size in sorted(sizes, reverse=True):
+                if size * free > 2 * rest:
+                    rest, free = rest - size, free - 2
+            caps[number] = -(-2 * rest // free)
+    return caps
+
+
+def _value_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    cells = rows_of({"no": n, "value": filled_number(f)} for n, f in enumerate(features))
+    return rows.select(cells).groupBy("no", "value").agg(F.count("*").alias("rows"))

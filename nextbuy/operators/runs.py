@@ -1,6 +1,6 @@
 """Comparing scoring runs with one another. A run is all rows with one ``scored_at`` text."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -50,11 +50,14 @@ class RunCalendar:
         return paired.where(F.col(RUN_NO).between(1, len(self.runs) - 1))
 
 
-def audit_runs(scores: DataFrame, versions: Iterable[ModelVersion]) -> DataFrame:
+def audit_runs(
+    scores: DataFrame, versions_of: Callable[[str], Iterable[ModelVersion]]
+) -> DataFrame:
     """Each run's size, its model's status, and the customers of the run before that it lacks."""
     calendar = RunCalendar(scores)
     numbered = calendar.numbered(scores)
     sizes = numbered.groupBy(RUN_NO).agg(
+        F.max("model_name").alias("model_name"),
         F.max(VERSION).alias(VERSION),
         F.count("*").alias("score_rows"),
         F.count_if(F.col(CUSTOMER).isNull()).alias("null_id_rows"),
@@ -76,12 +79,15 @@ def audit_runs(scores: DataFrame, versions: Iterable[ModelVersion]) -> DataFrame
             F.count_if("lost").alias("lost_customers"),
         )
     )
+    names = [row["model_name"] for row in collect_small(scores.select("model_name").distinct())]
     statuses = lookup_frame(
-        scores.sparkSession, map(vars, versions), f"{VERSION} bigint, status string"
+        scores.sparkSession,
+        (vars(version) for name in names for version in versions_of(name)),
+        f"model_name string, {VERSION} bigint, status string",
     )
     report = (
         sizes.join(reach, RUN_NO, "left")
-        .join(statuses, VERSION, "left")
+        .join(statuses, ["model_name", VERSION], "left")
         .select(
             RUN_NO,
             VERSION,

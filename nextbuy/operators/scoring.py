@@ -1,7 +1,8 @@
 """Applying models to rows.
 
 Spark fills and encodes the features, and one Arrow function walks the trees for a batch of rows at
-a time. Nothing is shuffled, and every score stays on the row that it belongs to.
+a time. Every score stays on the row that it belongs to, and nothing is shuffled unless a vocabulary
+is too large to broadcast.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from nextbuy.columns import CUSTOMER, PREDICTED, PREDICTION_COLUMNS, RUN, SCORE, VERSION
+from nextbuy.functions.names import column
 from nextbuy.functions.reshape import rows_of
 from nextbuy.functions.scores import predicts_purchase, sigmoid
 from nextbuy.models.model import Model
+from nextbuy.operators.vocabulary import with_indices
 from nextbuy.sources.registry import ModelVersion
 from nextbuy.tasks import ship_package
 
@@ -50,14 +53,15 @@ def batch_function(model: Model, kernel: Kernel, many: bool = False) -> Callable
     return F.arrow_udf(apply_model, ArrayType(DoubleType()) if many else DoubleType())
 
 
-def score(rows: DataFrame, model: Model) -> Column:
-    """Each row's chance of buying. The rows may be raw or prepared."""
-    return sigmoid(batch_function(model, Model.margins)(*model.encoder.columns(rows.schema)))
+def score(model: Model) -> Column:
+    """The chance of buying of raw or prepared rows that have been through ``with_indices``."""
+    return sigmoid(batch_function(model, Model.margins)(*model.encoder.columns()))
 
 
 def with_scores(rows: DataFrame, model: Model) -> DataFrame:
     """Add the score and the predicted 0/1 label."""
-    return with_predicted_label(rows.withColumn(SCORE, score(rows, model)))
+    scored = with_indices(rows, model.encoder).withColumn(SCORE, score(model))
+    return with_predicted_label(scored.drop(*model.encoder.index_columns))
 
 
 def with_predicted_label(scored: DataFrame) -> DataFrame:
@@ -67,15 +71,18 @@ def with_predicted_label(scored: DataFrame) -> DataFrame:
 
 def with_scores_of_each(rows: DataFrame, models: Sequence[Model], key: str) -> DataFrame:
     """Repeat each row once per model, with the model's position in ``key``, from a single scan."""
-    scores = ({key: number, SCORE: score(rows, model)} for number, model in enumerate(models))
-    return rows.select("*", rows_of(scores))
+    scores = ({key: number, SCORE: score(model)} for number, model in enumerate(models))
+    indexed = with_indices(rows, *(model.encoder for model in models))
+    return indexed.select(*map(column, rows.columns), rows_of(scores))
 
 
 def with_staged_margins(rows: DataFrame, model: Model, first_count: int = 0) -> DataFrame:
     """Repeat each row once per ``tree_count``, with the ``margin`` of that many leading trees."""
     kernel = partial(Model.staged_margins, first_count=first_count)
-    margins = batch_function(model, kernel, many=True)(*model.encoder.columns(rows.schema))
-    stages = rows.select("*", F.posexplode(margins).alias("tree_count", "margin"))
+    margins = batch_function(model, kernel, many=True)(*model.encoder.columns())
+    stages = with_indices(rows, model.encoder).select(
+        *map(column, rows.columns), F.posexplode(margins).alias("tree_count", "margin")
+    )
     return stages.withColumn("tree_count", F.col("tree_count") + first_count)
 
 
@@ -93,7 +100,8 @@ def predictions(
 
 def compare_versions(rows: DataFrame, models: Mapping[int, Model], pinned: int) -> DataFrame:
     """Every row's score under every version, beside its score under the pinned one."""
-    scores = rows.select(CUSTOMER, *(score(rows, m).alias(f"v{n}") for n, m in models.items()))
+    indexed = with_indices(rows, *(model.encoder for model in models.values()))
+    scores = indexed.select(CUSTOMER, *(score(m).alias(f"v{n}") for n, m in models.items()))
     each = scores.select(
         CUSTOMER,
         rows_of({VERSION: F.lit(n).cast("bigint"), SCORE: F.col(f"v{n}")} for n in models),

@@ -6,7 +6,7 @@ model are somewhat optimistic. Cross-validation gives a steadier figure.
 
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import batched
 from statistics import NormalDist, fmean
@@ -52,20 +52,34 @@ def search(
     waves: Sequence[int],
     seed: int,
     parallel_fits: int = DEFAULT_PARALLEL_FITS,
+    finished: Sequence[Trial] = (),
+    record: Callable[[Trial], None] = lambda trial: None,
 ) -> list[Trial]:
     """Run waves of trials of the given sizes, and return each trial's settings and metrics.
 
     The first wave is drawn at random, the same for the same seed. Each later one is steered by all
-    results so far.
+    results so far. Every trial goes to ``record`` as it finishes. Those that an earlier attempt at
+    the same search has ``finished`` are not run again.
     """
     draws, data = random.Random(seed), holdout.training
+    results = {trial["trial"]: trial for trial in finished}
+
+    def run(planned: Sequence[Trial]) -> None:
+        def finish(position: int, model: Model) -> None:
+            trial = planned[position] | holdout.evaluate(model)
+            record(trial)
+            results[trial["trial"]] = trial
+
+        settings = map(settings_of, planned)
+        extend_all(data, [(data.untrained(s), s.n_estimators) for s in settings], finish)
+
     done: list[Trial] = []
     for wave, size in enumerate(waves, start=1):
-        candidates = [propose(space, done, draws) for _ in range(size)]
-        for group in batched(candidates, parallel_fits):
-            models = extend_all(data, [(data.untrained(s), s.n_estimators) for s in group])
-            for settings, metrics in zip(group, holdout.evaluate_all(models)):
-                done.append({"trial": len(done) + 1, "wave": wave, **asdict(settings), **metrics})
+        numbers = range(len(done) + 1, len(done) + size + 1)
+        drawn = [{"trial": n, "wave": wave, **asdict(propose(space, done, draws))} for n in numbers]
+        for group in batched([t for t in drawn if t["trial"] not in results], parallel_fits):
+            run(group)
+        done += [results[number] for number in numbers]
     return done
 
 

@@ -1,9 +1,7 @@
 """Finding out how many trees and features a model needs, and how well it generalises."""
 
-from contextlib import closing
 from dataclasses import replace
 from functools import reduce
-from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -12,9 +10,9 @@ from pyspark.sql import functions as F
 from nextbuy.columns import SCORE
 from nextbuy.functions.scores import sigmoid
 from nextbuy.models.model import Model, Settings
-from nextbuy.operators.boosting import fit, grow_trees
+from nextbuy.operators.boosting import TrainerOptions, extend, fit
 from nextbuy.operators.features import FeatureRules
-from nextbuy.operators.holdout import DEFAULT_PARALLEL_FITS, Holdout, auc_rank, learn_training_set
+from nextbuy.operators.holdout import DEFAULT_PARALLEL_FITS, Holdout, auc_rank, fit_once
 from nextbuy.operators.losses import staged_losses
 from nextbuy.operators.metrics import validation_summary
 from nextbuy.operators.scoring import with_scores, with_staged_margins
@@ -32,13 +30,14 @@ def out_of_fold_scores(
     folds: int,
     seed: int,
     threads: int = DEFAULT_PARALLEL_FITS,
+    options: TrainerOptions = TrainerOptions(),
 ) -> DataFrame:
     """Labelled rows with their ``FOLD`` and a score from a model fitted on the other folds."""
     rows = rows.withColumn(FOLD, fold(folds, seed))
 
     def score_fold(number: int) -> DataFrame:
         held_out = F.col(FOLD) == number
-        model = fit(learn_training_set(rows.where(~held_out), rules), settings)
+        model = fit_once(rows.where(~held_out), rules, settings, options)
         return with_scores(rows.where(held_out), model)
 
     scored = side_by_side(rows.sparkSession, score_fold, range(folds), threads)
@@ -69,15 +68,14 @@ def fit_until_no_gain(
     """
     model = holdout.training.untrained(settings)
     curve: list[dict[str, Any]] = []
-    with closing(grow_trees(holdout.training, [(model, settings.n_estimators)])) as grown:
-        # Measuring takes a few shuffles, so it is done for twice the patience at a time.
-        while more := [tree for _, tree in islice(grown, 2 * patience)]:
-            model = model.with_trees([*model.trees, *more])
-            for point in _validation_curve(holdout, model, first_count=len(curve) + 1):
-                curve.append(point)
-                best_count = min(curve, key=auc_rank)["tree_count"]
-                if point["tree_count"] in (best_count + patience, settings.n_estimators):
-                    return model.with_trees(model.trees[:best_count]), curve
+    # Measuring takes a few shuffles, so it is done for twice the patience at a time.
+    while count := min(2 * patience, settings.n_estimators - len(model.trees)):
+        model = extend(holdout.training, model, count)
+        for point in _validation_curve(holdout, model, first_count=len(curve) + 1):
+            curve.append(point)
+            best_count = min(curve, key=auc_rank)["tree_count"]
+            if point["tree_count"] in (best_count + patience, settings.n_estimators):
+                return model.with_trees(model.trees[:best_count]), curve
     return model, curve
 
 

@@ -17,35 +17,39 @@ TREND_DAYS = 90
 
 
 def purchase_features(purchases: DataFrame, as_of: date, target: str) -> DataFrame:
-    """A training row for each customer known to have bought in the year before ``as_of``.
+    """A training row for each customer known to have bought before ``as_of``, however long ago.
 
-    Features count only purchases that had arrived by then, as a model in production would see them.
-    The target counts every purchase of the next 30 days, however late it arrived.
+    The columns mean what they do in the customer tables: the order count is of the last year, while
+    total spend and average order value are of all time. Features count only purchases that had
+    arrived by then, as a model in production would see them. The target counts every purchase of
+    the next 30 days, however late it arrived.
     """
     at, start = F.col(PURCHASED_AT), _midnight(as_of)
     known = (at < start) & (F.col("received_at") < start)
 
-    def spend(first_day: int, end_day: int) -> Column:
-        inside = known & (at >= _midnight(as_of, first_day)) & (at < _midnight(as_of, end_day))
-        return or_zero(F.sum(F.when(inside, F.col("amount")))).cast("double")
+    def within(days: int) -> Column:
+        return known & (at >= _midnight(as_of, -days))
+
+    def spend(counted: Column) -> Column:
+        return or_zero(F.sum(F.when(counted, F.col("amount")))).cast("double")
 
     last_purchase = F.max(F.when(known, at.cast("date")))
-    trend = F.try_divide(spend(-TREND_DAYS, 0), spend(-2 * TREND_DAYS, -TREND_DAYS))
+    recent = within(TREND_DAYS)
+    trend = F.try_divide(spend(recent), spend(within(2 * TREND_DAYS) & ~recent))
     return (
         distinct_purchases(purchases, "received_at")
-        .where(at.between(_midnight(as_of, -HISTORY_DAYS), _midnight(as_of, HORIZON_DAYS)))
-        .where(F.col(CUSTOMER).isNotNull())
+        .where((at < _midnight(as_of, HORIZON_DAYS)) & F.col(CUSTOMER).isNotNull())
         .groupBy(CUSTOMER)
         .agg(
             F.lit(as_of).alias("as_of_date"),
             F.datediff(F.lit(as_of), last_purchase).alias("days_since_last_purchase"),
-            F.count_if(known).alias("order_count_365d"),
-            spend(-HISTORY_DAYS, 0).alias("total_spend"),
-            F.try_divide(spend(-HISTORY_DAYS, 0), F.count_if(known)).alias("avg_order_value"),
+            F.count_if(within(HISTORY_DAYS)).alias("order_count_365d"),
+            spend(known).alias("total_spend"),
+            F.try_divide(spend(known), F.count_if(known)).alias("avg_order_value"),
             trend.alias("spend_trend"),
             F.bool_or(bought_within_horizon(start)).cast("int").alias(target),
         )
-        .where(F.col("order_count_365d") > 0)
+        .where(F.col("days_since_last_purchase").isNotNull())
     )
 
 

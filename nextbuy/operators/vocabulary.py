@@ -1,103 +1,120 @@
 """Learning category indices: the most frequent text is 0, and ties go by code point.
 
-Free-form texts make a vocabulary grow with the data, so a full one stays a table.
+Every category gets its index, however rare. Free-form texts make a vocabulary grow with the data,
+so a long one stays a table and is joined. Only a short one is listed in the query plan.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.functions.buckets import category_index
 from nextbuy.functions.fill import filled_text
 from nextbuy.functions.reshape import rows_of
-from nextbuy.models.encoder import Encoder, Slot
+from nextbuy.models.encoder import CategoryTable, Encoder, Slot
 from nextbuy.operators.features import FeatureRules
 from nextbuy.operators.ordering import RANK, ranked
-from nextbuy.operators.skew import hot_keys, lookup_join
+from nextbuy.operators.skew import HotKeys, hot_keys, lookup_join
+from nextbuy.session import task_count
+from nextbuy.sources.scratch import materialize
 from nextbuy.sources.small import collect_small, small_frame
 
-# The longest list of categories that is put into a query plan or saved with a model.
+# A feature with more categories than this is encoded by a join. The indices are the same.
 MAX_LISTED_CATEGORIES = 1_000
+# A stream cannot be probed for hot keys, so this many of the most frequent categories are salted.
+_STREAM_HOT_CATEGORIES = 100
 
 
-def category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``feature``, ``category`` and ``train_rows`` for every filled text."""
+def category_counts(rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
+    """``feature``, ``category`` and, as ``name``, the number of rows for every filled text."""
     if not features:
-        schema = "feature string, category string, train_rows bigint"
-        return small_frame(rows.sparkSession, [], schema)
+        return small_frame(rows.sparkSession, [], f"feature string, category string, {name} bigint")
     cells = rows.select(rows_of({"feature": f, "category": filled_text(f)} for f in features))
-    return cells.groupBy("feature", "category").agg(F.count("*").alias("train_rows"))
+    return cells.groupBy("feature", "category").agg(F.count("*").alias(name))
 
 
 def fit_vocabulary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every category of the given text features with its ``category_index``, however many."""
-    ordered = ranked(category_counts(rows, features), ["feature"], _by_frequency())
+    by_frequency = [F.desc("train_rows"), F.asc("category")]
+    ordered = ranked(category_counts(rows, features, "train_rows"), ["feature"], by_frequency)
     index = (F.col(RANK) - 1).cast("int").alias("category_index")
     return ordered.select("feature", "category", index, "train_rows")
 
 
-def index_categories(
-    rows: DataFrame,
-    vocabulary: DataFrame,
-    features: Sequence[str],
-    max_listed: int = MAX_LISTED_CATEGORIES,
-) -> DataFrame:
-    """Replace each text feature by its index as a double; unseen texts get the next free index.
-
-    Features with few categories are looked up in place, and the others by a join.
-    """
+def text_slots(vocabulary: DataFrame, features: Sequence[str]) -> tuple[Slot, ...]:
+    """A slot for each feature, with all of its categories in a stored vocabulary."""
     counted = collect_small(vocabulary.groupBy("feature").count())
-    sizes = defaultdict(int, {row["feature"]: row["count"] for row in counted})
-    short = [feature for feature in features if sizes[feature] <= max_listed]
-    listed = _category_lists(vocabulary.where(F.col("feature").isin(short)))
-    result = rows
-    for feature in features:
-        text = filled_text(feature).alias("_category")
-        if feature in short:
-            index = category_index(text, listed[feature])
-        else:
-            entries = vocabulary.where(F.col("feature") == feature).select(
-                F.col("category").alias("_category"), F.col("category_index").alias("_index")
-            )
-            hot = hot_keys(rows.select(text), ["_category"])
-            result = lookup_join(result.select("*", text), entries, ["_category"], "left", hot=hot)
-            index = F.coalesce("_index", F.lit(sizes[feature]))
-        result = result.withColumn(feature, index.cast("double")).drop("_category", "_index")
-    return result
-
-
-def fit_encoder(
-    rows: DataFrame, rules: FeatureRules, max_listed: int = MAX_LISTED_CATEGORIES
-) -> Encoder:
-    """The encoder for a tree model: text features first, then number features.
-
-    It lists each feature's most frequent categories under their full-vocabulary indices. Rarer
-    ones, each under a thousandth of the rows, share the index of unseen texts, which keeps a
-    model's size independent of the data's.
-    """
-    texts = rules.text_features(rows)
-    # Spark applies a row-number limit before the shuffle, so no task sees a whole vocabulary.
-    by_frequency = Window.partitionBy("feature").orderBy(*_by_frequency())
-    listed = _category_lists(
-        category_counts(rows, texts)
-        .withColumn("category_index", F.row_number().over(by_frequency))
-        .where(F.col("category_index") <= max_listed)
+    sizes = {row["feature"]: row["count"] for row in counted}
+    short = [feature for feature in features if sizes.get(feature, 0) <= MAX_LISTED_CATEGORIES]
+    entries = collect_small(vocabulary.where(F.col("feature").isin(short)))
+    listed = defaultdict(list)
+    for entry in sorted(entries, key=lambda entry: entry["category_index"]):
+        listed[entry["feature"]].append(entry["category"])
+    return tuple(
+        Slot(f, tuple(listed[f]) if f in short else CategoryTable(vocabulary, f, sizes[f]))
+        for f in features
     )
-    slots = [Slot(feature, tuple(listed[feature])) for feature in texts]
-    slots += [Slot(feature) for feature in rules.number_features(rows)]
-    if not slots:
-        raise ValueError("the table has no text or number feature")
-    return Encoder(tuple(slots))
 
 
-def _by_frequency() -> list[Column]:
-    return [F.desc("train_rows"), F.asc("category")]
+def fit_encoder(rows: DataFrame, rules: FeatureRules) -> Encoder:
+    """The encoder for a tree model: text features first, then number features."""
+    texts, numbers = rules.text_features(rows), rules.number_features(rows)
+    if not texts and not numbers:
+        raise ValueError("the table has no text or number feature")
+    slots = text_slots(materialize(fit_vocabulary(rows, texts)), texts) if texts else ()
+    return Encoder((*slots, *map(Slot, numbers)))
+
+
+def with_indices(rows: DataFrame, *encoders: Encoder) -> DataFrame:
+    """Join in the ``index_columns`` that these encoders read. Listed categories need none."""
+    for encoder in encoders:
+        encoder.check(rows.schema)
+    indexed = rows
+    for table in dict.fromkeys(table for encoder in encoders for table in encoder.tables):
+        if table.index_column not in rows.columns:
+            text = filled_text(table.feature).alias("_category")
+            entries = table.entries.drop("feature").toDF("_category", table.index_column)
+            hot = _hot_categories(rows.select(text), table)
+            joined = lookup_join(indexed.select("*", text), entries, ["_category"], "left", hot=hot)
+            indexed = joined.drop("_category")
+    return indexed
+
+
+def encode(rows: DataFrame, encoder: Encoder, *keep: str) -> DataFrame:
+    """The ``keep`` columns of raw or prepared rows, and then the value of every slot."""
+    return with_indices(rows, encoder).select(*keep, *encoder.columns())
+
+
+def vocabulary_of(spark: SparkSession, encoder: Encoder) -> DataFrame:
+    """``feature``, ``category`` and ``category_index`` of everything that an encoder knows."""
+    listed = (
+        {"feature": slot.feature, "category": category, "category_index": index}
+        for slot in encoder.text_slots
+        for index, category in enumerate(slot.listed)
+    )
+    entries = small_frame(spark, listed, "feature string, category string, category_index int")
+    for table in encoder.tables:
+        entries = entries.union(table.entries)
+    return entries
+
+
+def vocabulary_changes(spark: SparkSession, new: Encoder, pinned: Encoder) -> DataFrame:
+    """Each category of either encoder with its index in both, and the ``change`` between them."""
+    ours = vocabulary_of(spark, new).withColumnRenamed("category_index", "new_index")
+    theirs = vocabulary_of(spark, pinned).withColumnRenamed("category_index", "pinned_index")
+    change = (
+        F.when(F.col("pinned_index").isNull(), "added")
+        .when(F.col("new_index").isNull(), "dropped")
+        .when(F.col("new_index") != F.col("pinned_index"), "moved")
+        .otherwise("same")
+    )
+    return ours.join(theirs, ["feature", "category"], "full").withColumn("change", change)
 
 
-def _category_lists(vocabulary: DataFrame) -> defaultdict[str, list[str]]:
-    lists = defaultdict(list)
-    for entry in sorted(collect_small(vocabulary), key=lambda entry: entry["category_index"]):
-        lists[entry["feature"]].append(entry["category"])
-    return lists
+def _hot_categories(texts: DataFrame, table: CategoryTable) -> HotKeys:
+    if not texts.isStreaming:
+        return hot_keys(texts, texts.columns)
+    frequent = table.entries.where(F.col("category_index") < _STREAM_HOT_CATEGORIES)
+    hashes = frequent.select(F.xxhash64("category")).collect()
+    return {key_hash: task_count(texts.sparkSession) for [key_hash] in hashes}

@@ -29,13 +29,13 @@ def sigmoid_calibration(spark: SparkSession, setup: Setup) -> DataFrame:
 
 
 def sigmoid_calibrated_scores(spark: SparkSession, setup: Setup) -> DataFrame:
-    """Correct the published scores with their version's saved sigmoid, fitting it if need be.
+    """Correct the published scores with a sigmoid fitted on their version's holdout scores.
 
-    Unlike isotonic steps, a sigmoid creates no new ties. Replaces ``calibrated_predictions``.
+    Unlike isotonic steps, a sigmoid creates no new ties. Writes ``sigmoid_corrections`` and
+    replaces ``calibrated_predictions``.
     """
     work = Workspace(spark, setup)
-    saved = work.table("sigmoid_corrections")
-    corrections = saved.read() if saved.exists() else sigmoid_calibration(spark, work.config)
+    corrections = sigmoid_calibration(spark, work.config)
     scores = work.read("published_scores").select(CUSTOMER, VERSION, SCORE)
     return work.table("calibrated_predictions").replace(apply_sigmoids(scores, corrections))
 

@@ -54,13 +54,14 @@ def bootstrap_metric_intervals(spark: SparkSession, setup: Setup) -> DataFrame:
     return metric_intervals(work.read_labelled("holdout_scores"), [VERSION], work.config.seed)
 
 
-def paired_auc_comparison(spark: SparkSession, setup: Setup) -> DataFrame:
+def paired_auc_comparison(spark: SparkSession, setup: Setup, model: str | None = None) -> DataFrame:
     """Compare each version's AUC with the pinned one's on the customers that both scored.
 
-    A gain of less than about two standard errors is no evidence of a better model.
+    A gain of less than about two standard errors is no evidence of a better model. ``model`` names
+    the model of the holdout scores, by default that of ``model_versions`` or else the handle's.
     """
     work = Workspace(spark, setup)
-    pinned = work.registry.pinned().model_version
+    pinned = work.registry.pinned(model or work.registry.production_name()).model_version
     return compare_auc_with_pinned(work.read_labelled("holdout_scores"), pinned)
 
 

@@ -1,6 +1,5 @@
 """Jobs that fit throwaway models to answer a question. None of them registers anything."""
 
-from dataclasses import replace
 from statistics import fmean, stdev
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nextbuy.columns import CUSTOMER, SCORE
 from nextbuy.functions.names import column
+from nextbuy.operators.backtest import backtest, quarter_starts
 from nextbuy.operators.features import labelled
 from nextbuy.operators.linear import fit_linear
 from nextbuy.operators.metrics import validation_summary
@@ -15,14 +15,20 @@ from nextbuy.operators.scoring import with_predicted_label
 from nextbuy.operators.selection import FOLD, eliminate_features, out_of_fold_scores
 from nextbuy.operators.split import is_training_row
 from nextbuy.plans.preparation import stored_training_features, training_holdout
+from nextbuy.sources.scratch import scratch_scope
 from nextbuy.sources.small import collect_small, small_frame
 from nextbuy.workspace import Setup, Workspace
 
 _ELIMINATION = """
     feature_count int, features string, train_rows bigint, val_rows bigint, val_roc_auc double
 """
+_BACKTEST = """
+    train_day date, test_day date, train_rows bigint, train_buyers bigint, test_rows bigint,
+    test_buyers bigint, roc_auc double, count_roc_auc double
+"""
 
 
+@scratch_scope()
 def cross_validated_scores(spark: SparkSession, setup: Setup, folds: int = 5) -> DataFrame:
     """Score every labelled training row with a model that never saw that customer.
 
@@ -31,9 +37,9 @@ def cross_validated_scores(spark: SparkSession, setup: Setup, folds: int = 5) ->
     """
     work = Workspace(spark, setup)
     config, target = work.config, work.rules.target
-    rows = labelled(stored_training_features(work), target)
+    rows, settings = labelled(stored_training_features(work), target), work.best_settings()
     scored = out_of_fold_scores(
-        rows, work.rules, work.best_settings(), folds, config.seed, config.parallel_fits
+        rows, work.rules, settings, folds, config.seed, config.parallel_fits, config.trainer
     )
     stored = work.table("cross_validated_scores").replace(
         scored.select(CUSTOMER, F.col(FOLD).alias("fold"), column(target), SCORE)
@@ -50,22 +56,17 @@ def cross_validated_scores(spark: SparkSession, setup: Setup, folds: int = 5) ->
     return stored
 
 
+@scratch_scope()
 def backward_feature_elimination(
-    spark: SparkSession, setup: Setup, step: int = 2, fewest: int = 4, trees: int = 30
+    spark: SparkSession, setup: Setup, step: int = 2, fewest: int = 4
 ) -> DataFrame:
-    """Find how few features the model needs by retraining without the least important ones.
-
-    Each fit is a quick stand-in for the production model: it has fewer ``trees``, and a learning
-    rate that is higher by the same factor.
-    """
+    """Find how few features the model needs by retraining without the least important ones."""
     work = Workspace(spark, setup)
-    full = work.best_settings()
-    rate = min(1.0, full.learning_rate * full.n_estimators / trees)
-    quick = replace(full, learning_rate=rate, n_estimators=trees)
-    results = eliminate_features(training_holdout(work), quick, step, fewest)
+    results = eliminate_features(training_holdout(work), work.best_settings(), step, fewest)
     return small_frame(spark, results, _ELIMINATION)
 
 
+@scratch_scope()
 def logistic_baseline(spark: SparkSession, setup: Setup) -> DataFrame:
     """Score the validation side with a logistic regression, to see what the trees add.
 
@@ -79,3 +80,16 @@ def logistic_baseline(spark: SparkSession, setup: Setup) -> DataFrame:
     metrics = validation_summary(labelled(stored, work.rules.target)).first()
     (work.output / "baseline_metrics.json").write_json(metrics.asDict())
     return stored
+
+
+@scratch_scope()
+def out_of_time_backtest(spark: SparkSession, setup: Setup) -> DataFrame:
+    """Train on each quarter's purchase snapshot and test on the later ones, to time retraining.
+
+    ``count_roc_auc`` is what last year's order count achieves alone, and so the bar for a model.
+    """
+    work = Workspace(spark, setup)
+    config, purchases = work.config, work.read("purchases")
+    days = quarter_starts(purchases)
+    results = backtest(purchases, days, config.settings, config.trainer, config.parallel_fits)
+    return small_frame(spark, results, _BACKTEST)

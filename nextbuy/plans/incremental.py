@@ -6,11 +6,13 @@ from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nextbuy.columns import CUSTOMER, PREDICTED, PREDICTION_COLUMNS, SCORE
 from nextbuy.functions.names import column
 from nextbuy.functions.time import run_instant, utc_now
 from nextbuy.operators.changes import (
+    CHANGE_ID,
     CHANGED_AT,
     STATE_DATES,
     daily_states,
@@ -23,12 +25,17 @@ from nextbuy.operators.features import prepare_features
 from nextbuy.operators.scoring import predictions
 from nextbuy.operators.timeline import score_timeline
 from nextbuy.plans.preparation import prepare_scoring_features
+from nextbuy.sources import schemas
+from nextbuy.sources.partitions import PartitionedTable
 from nextbuy.sources.scratch import materialize
-from nextbuy.sources.small import small_frame
+from nextbuy.sources.small import collect_small, small_frame
+from nextbuy.sources.tables import FolderTable, digest, fingerprint
 from nextbuy.workspace import Setup, Workspace
 
 # Sorts after every timestamp, as a period without an end should.
 _STILL_OPEN = "open"
+_PERIOD_END = "period_end"
+_DAILY_PREDICTIONS = f"{schemas.PREDICTIONS}, changed boolean, score_date date"
 
 
 def merge_feature_changes(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -68,22 +75,31 @@ def backfill_daily_scores(
 ) -> DataFrame:
     """Recreate a scoring run for each day of the change feed, from the data as it stood that day.
 
-    A row is scored once however many days it stands. Writes ``daily_predictions``, one part per
-    date, in steps that are kept if a later one fails. Dates that are already there are skipped
-    unless they are listed in ``redo``. Returns a summary of every date.
+    A row is scored once however many days it stands. Writes ``daily_predictions``, partitioned by
+    date, in steps that are kept if a later one fails. A stored date is done again only if it is in
+    ``redo``, or if the model, the customers or the changes up to it are no longer those that it was
+    made from. Returns a summary of every date.
     """
     work = Workspace(spark, setup)
     version, model = work.registry.load_pinned()
-    changes, table = work.read("scoring_changes"), work.folder("daily_predictions")
-    dates = _dates_covered(changes)
-    finished = set(table.parts()) - set(map(str, redo))
-    missing = [day for day in dates if str(day) not in finished]
-    if missing or not table.exists():
-        states = daily_states(work.read("scoring_customers"), changes)
+    customers, changes = work.read("scoring_customers"), work.read("scoring_changes")
+    folder = work.folder("daily_predictions")
+    table = PartitionedTable(folder, StructType.fromDDL(_DAILY_PREDICTIONS), "score_date")
+    identity = version.model_name, version.model_version, version.run_id
+    dates = _inputs_by_date(changes, digest(identity, fingerprint(customers)))
+
+    record = folder / "_made_from.json"
+    made_from = record.read_json(default={})
+    missing = [day for day in dates if day in redo or made_from.get(str(day)) != dates[day]]
+    if missing:
+        states = daily_states(customers, changes)
         scored = materialize(predictions(states, model, version, utc_now(), keep=STATE_DATES))
-        table.create(states_on(scored, []).schema)
         for step in batched(missing, dates_per_step):
-            table.replace_parts(states_on(scored, step), F.col("score_date"), map(str, step))
+            names = list(map(str, step))
+            record.write_json(made_from | dict.fromkeys(names))
+            table.overwrite(states_on(scored, step), names)
+            made_from |= {str(day): dates[day] for day in step}
+            record.write_json(made_from)
 
     summary = table.read().groupBy("score_date").agg(*_day_summary())
     calendar = small_frame(spark, ({"score_date": day} for day in dates), "score_date date")
@@ -94,24 +110,36 @@ def backfill_daily_scores(
 def archive_published_scores(spark: SparkSession, setup: Setup) -> DataFrame:
     """Add the published run to each customer's score timeline before a new run replaces it.
 
-    Updates ``score_timeline``, which starts from the score history if it is missing. It is stored
-    by the end of its periods, so those closed before the published run are not rewritten.
+    Updates ``score_timeline``, which starts from the score history if it is missing. It is
+    partitioned by ``period_end``, so periods closed before the published run are not rewritten.
     """
     work = Workspace(spark, setup)
-    table, published = work.folder("score_timeline"), work.read("published_scores")
-    part = F.coalesce(_sortable(F.col("valid_to")), F.lit(_STILL_OPEN))
-    if not table.exists():
-        table.replace_parts(score_timeline(work.read("score_history")), part)
-    since = published.agg(_sortable(F.min(run_instant()))).first()[0] or _STILL_OPEN
-    affected = [name for name in table.parts() if name >= since]
-    table.replace_parts(score_timeline(published, table.read(parts=affected)), part, affected)
-    return table.read()
+    folder, published = work.folder("score_timeline"), work.read("published_scores")
 
+    def timeline(scores: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+        end = F.coalesce(_sortable(F.col("valid_to")), F.lit(_STILL_OPEN))
+        return score_timeline(scores, periods).withColumn(_PERIOD_END, end)
 
-def _dates_covered(changes: DataFrame) -> list[date]:
-    day = F.col(CHANGED_AT).cast("date")
-    first, last = changes.agg(F.min(day), F.max(day)).first()
-    return [first + timedelta(days=n) for n in range((last - first).days + 1)] if first else []
+    table = PartitionedTable(folder, timeline(published).schema, _PERIOD_END)
+    table.recover()
+    if not table.partitions():
+        FolderTable(folder).replace(timeline(work.read("score_history")), partition_by=_PERIOD_END)
+    since = published.agg(_sortable(F.min(run_instant()))).first()[0] or _STILL_OPEN
+    affected = [name for name in table.partitions() if name >= since]
+    table.update(timeline(published, table.read(affected)), affected)
+    return table.read().drop(_PERIOD_END)
+
+
+def _inputs_by_date(changes: DataFrame, start: str) -> dict[date, str]:
+    """Every date from the first change to the last, with a digest of all changes up to its end."""
+    distinct = changes.select(F.col(CHANGED_AT).cast("date").alias("day"), CHANGE_ID).distinct()
+    total = F.sum(F.xxhash64(CHANGE_ID).cast("decimal(38,0)")).alias("total")
+    totals = {row["day"]: row["total"] for row in collect_small(distinct.groupBy("day").agg(total))}
+    digests, so_far = {}, start
+    for offset in range((max(totals) - min(totals)).days + 1 if totals else 0):
+        day = min(totals) + timedelta(days=offset)
+        digests[day] = so_far = digest(so_far, totals.get(day))
+    return digests
 
 
 def _day_summary() -> list[Column]:

@@ -1,6 +1,14 @@
-"""The result of choosing among stored versions, stated in DuckDB SQL."""
+"""The results of comparing versions, stated in DuckDB SQL."""
 
-from nextbuy.plans.shared_sql import LABELLED_SCORING, metrics, with_scored
+from nextbuy.plans.shared_sql import (
+    DRAW,
+    LABELLED_SCORING,
+    PINNED_ENCODER,
+    TEXTS,
+    for_each,
+    metrics,
+    with_scored,
+)
 
 BEST_VERSION = f"""
 {with_scored(LABELLED_SCORING, "status = 'READY'")}
@@ -9,3 +17,28 @@ SELECT model_version, row_count, roc_auc, accuracy, pinned AS was_pinned,
         AS is_chosen
 FROM {metrics("scored", "model_version, pinned")}
 """
+
+
+def _category_counts(rows: str) -> str:
+    cells = for_each(TEXTS, f"SELECT '{{name}}' AS feature, {{filled}} AS category FROM {rows}")
+    return f"(SELECT feature, category, count(*) AS row_count FROM {cells} GROUP BY ALL)"
+
+
+_TRAINING_SIDE = f"training_customers WHERE purchased_next_30d IN (0, 1) AND {DRAW} < 80"
+VOCABULARY_CHANGES = f"""
+WITH trained AS (
+    SELECT *, (row_number() OVER (PARTITION BY feature ORDER BY row_count DESC, category) - 1)::INT
+        AS new_index
+    FROM {_category_counts(_TRAINING_SIDE)}
+), pinned AS (
+    SELECT feature, unnest(categories) AS category,
+        (generate_subscripts(categories, 1) - 1)::INT AS pinned_index
+    FROM {PINNED_ENCODER}
+)
+SELECT feature, category, new_index, pinned_index,
+    CASE WHEN pinned_index IS NULL THEN 'added' WHEN new_index IS NULL THEN 'dropped'
+         WHEN new_index = pinned_index THEN 'same' ELSE 'moved' END AS change,
+    coalesce(t.row_count, 0) AS train_rows, coalesce(s.row_count, 0) AS scoring_rows
+FROM (FROM trained FULL JOIN pinned USING (feature, category)) t
+LEFT JOIN {_category_counts("scoring_customers")} s USING (feature, category)
+"""

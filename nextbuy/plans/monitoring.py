@@ -25,11 +25,10 @@ def score_drift(spark: SparkSession, setup: Setup) -> DataFrame:
 def score_run_audit(spark: SparkSession, setup: Setup) -> DataFrame:
     """Summarise every run, exposing those that stopped midway or used a model not ready.
 
-    Version numbers are looked up among those of the pinned model.
+    A run's status is that of its own model name and version, whatever is pinned now.
     """
     work = Workspace(spark, setup)
-    versions = work.registry.versions(work.registry.pinned().model_name)
-    return audit_runs(work.read_all_runs(), versions)
+    return audit_runs(work.read_all_runs(), work.registry.versions)
 
 
 def decile_migration(spark: SparkSession, setup: Setup) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that measure past runs by what customers then really bought."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nextbuy.columns import RUN
 from nextbuy.operators.outcomes import (
@@ -10,19 +9,20 @@ from nextbuy.operators.outcomes import (
     monthly_spend_by_score,
     run_outcomes,
 )
+from nextbuy.sources.partitions import PartitionedTable
 from nextbuy.workspace import Setup, Workspace
 
 
 def observed_outcomes(spark: SparkSession, setup: Setup) -> DataFrame:
     """Attach to every past score the customer's purchases in the 30 days after it.
 
-    Writes ``observed_outcomes``, one part per run. Running it again replaces those parts, which is
-    how purchases that arrived late get counted.
+    Writes ``observed_outcomes``, partitioned by run. Running it again replaces those partitions,
+    which is how purchases that arrived late get counted.
     """
     work = Workspace(spark, setup)
     outcomes = run_outcomes(work.read("score_history"), work.read("purchases"))
-    table = work.folder("observed_outcomes")
-    table.replace_parts(outcomes, F.col(RUN))
+    table = PartitionedTable(work.folder("observed_outcomes"), outcomes.schema, RUN)
+    table.overwrite(outcomes)
     return table.read()
 
 

@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.columns import CUSTOMER, HORIZON_DAYS
-from nextbuy.functions.fill import filled_number
 from nextbuy.functions.names import column
+from nextbuy.models.encoder import Encoder, Slot
 from nextbuy.operators.features import (
     FeatureRules,
     complete_number_rows,
@@ -17,8 +17,8 @@ from nextbuy.operators.holdout import Holdout, split_holdout
 from nextbuy.operators.outcomes import latest_purchase_time
 from nextbuy.operators.snapshots import purchase_features
 from nextbuy.operators.split import is_training_row, side
-from nextbuy.operators.vocabulary import fit_vocabulary, index_categories
-from nextbuy.sources.tables import Table
+from nextbuy.operators.vocabulary import encode, fit_vocabulary, text_slots, with_indices
+from nextbuy.sources.tables import Table, fingerprint
 from nextbuy.workspace import Setup, Workspace
 
 
@@ -49,14 +49,24 @@ def prepare_scoring_features(spark: SparkSession, setup: Setup) -> DataFrame:
 
 
 def stored_training_features(work: Workspace) -> DataFrame:
-    """The training feature table, prepared first if no job has done so yet."""
+    """The training feature table, rebuilt unless it is what the raw table and the rules give now.
+
+    Without a raw table, the stored one is taken as it is.
+    """
     table = work.table("training_features")
-    return table.read() if table.exists() else prepare_training_features(work.spark, work.config)
+    if table.exists():
+        if not work.has("training_customers"):
+            return table.read()
+        current = prepare_features(work.table("training_customers").read(), work.rules)
+        if fingerprint(current) == fingerprint(table.read()):
+            return table.read()
+    return prepare_training_features(work.spark, work.config)
 
 
-def training_holdout(work: Workspace) -> Holdout:
-    """The 80/20 split of the training feature table that every tuning and training job shares."""
-    return split_holdout(stored_training_features(work), work.rules, work.config.seed)
+def training_holdout(work: Workspace, features: DataFrame | None = None) -> Holdout:
+    """The 80/20 split that every tuning and training job shares, of the training features."""
+    features = stored_training_features(work) if features is None else features
+    return split_holdout(features, work.rules, work.config.seed, work.config.trainer)
 
 
 def column_roles(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -96,12 +106,10 @@ def training_feature_vectors(spark: SparkSession, setup: Setup) -> DataFrame:
     work = Workspace(spark, setup)
     rows = work.read("training_customers")
     texts, numbers = work.rules.text_features(rows), work.rules.number_features(rows)
-    values = [*map(column, texts), *map(filled_number, numbers)]
-    return index_categories(rows, category_vocabulary(spark, work.config), texts).select(
-        CUSTOMER,
-        side(work.config.seed),
-        column(work.rules.target),
-        *(value.alias(f"f{slot}") for slot, value in enumerate(values)),
+    slots = text_slots(category_vocabulary(spark, work.config), texts)
+    encoder = Encoder((*slots, *map(Slot, numbers)))
+    return with_indices(rows, encoder).select(
+        CUSTOMER, side(work.config.seed), column(work.rules.target), *encoder.columns()
     )
 
 
@@ -109,8 +117,7 @@ def scoring_feature_vectors(spark: SparkSession, setup: Setup) -> DataFrame:
     """Encode the scoring rows with the pinned version's encoder, as its trees see them."""
     work = Workspace(spark, setup)
     encoder = work.registry.load_encoder(work.registry.pinned())
-    rows = work.read("scoring_customers")
-    return rows.select(CUSTOMER, *encoder.columns(rows.schema))
+    return encode(work.read("scoring_customers"), encoder, CUSTOMER)
 
 
 def skip_invalid_feature_rows(spark: SparkSession, setup: Setup) -> DataFrame:

@@ -95,8 +95,8 @@ WITH dated AS (
     FROM (SELECT *, (max(purchased_at) OVER ())::DATE - 30 AS as_of_date FROM purchases)
 )
 SELECT customer_id, as_of_date, min(days_ago)::INT AS days_since_last_purchase,
-    count(*) AS order_count_365d, coalesce(sum(amount), 0)::DOUBLE AS total_spend,
-    total_spend / order_count_365d AS avg_order_value,
+    count(*) FILTER (days_ago <= 365) AS order_count_365d,
+    coalesce(sum(amount), 0)::DOUBLE AS total_spend, total_spend / count(*) AS avg_order_value,
     {ratio(
         "coalesce(sum(amount) FILTER (days_ago <= 90), 0)",
         "(sum(amount) FILTER (days_ago BETWEEN 91 AND 180))::DOUBLE",
@@ -104,6 +104,6 @@ SELECT customer_id, as_of_date, min(days_ago)::INT AS days_since_last_purchase,
     (customer_id IN (SELECT customer_id FROM dated
                      WHERE customer_id IS NOT NULL AND days_ago BETWEEN -29 AND 0))::INT
         AS purchased_next_30d
-FROM dated WHERE customer_id IS NOT NULL AND days_ago BETWEEN 1 AND 365 AND received_at < as_of_date
+FROM dated WHERE customer_id IS NOT NULL AND days_ago >= 1 AND received_at < as_of_date
 GROUP BY customer_id, as_of_date
 """

@@ -4,7 +4,6 @@ Each loads its model first, so a version that is not ready stops it before anyth
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nextbuy.columns import CUSTOMER, PREDICTED, SCORE, VERSION
 from nextbuy.functions.time import utc_now
@@ -12,6 +11,7 @@ from nextbuy.operators.outcomes import with_current_recency
 from nextbuy.operators.scoring import compare_versions, predictions
 from nextbuy.plans.preparation import prepare_scoring_features
 from nextbuy.sources.registry import ModelVersion
+from nextbuy.sources.tables import FolderTable
 from nextbuy.workspace import Setup, Workspace
 
 _RECENCY = ("as_of_date", "last_purchase_date", "days_since_last_purchase")
@@ -33,19 +33,20 @@ def score_customers(spark: SparkSession, setup: Setup) -> DataFrame:
     return write_predictions(work, work.registry.pinned())
 
 
-def score_with_ready_versions(spark: SparkSession, setup: Setup) -> DataFrame:
+def score_with_ready_versions(
+    spark: SparkSession, setup: Setup, model: str | None = None
+) -> DataFrame:
     """Score with every ready version, to see whose label a change of model would flip.
 
-    Writes ``version_scores``, one part per version. The live predictions are left alone.
+    ``model`` names the model, by default that of ``model_versions`` or else the handle's.
+    Writes ``version_scores``, partitioned by version. The live predictions are left alone.
     """
     work = Workspace(spark, setup)
-    pinned = work.registry.pinned()
+    pinned = work.registry.pinned(model or work.registry.production_name())
     pinned.require_ready()
     models = work.registry.load_all(work.registry.ready_versions(pinned.model_name))
     scores = compare_versions(work.read("scoring_customers"), models, pinned.model_version)
-    table = work.folder("version_scores")
-    table.replace_parts(scores, F.col(VERSION), names=table.parts())
-    return table.read()
+    return FolderTable(work.folder("version_scores")).replace(scores, partition_by=VERSION)
 
 
 def refresh_recency_and_score(spark: SparkSession, setup: Setup) -> DataFrame:

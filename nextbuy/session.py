@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,6 +54,9 @@ def side_by_side[Item, Result](
 ) -> list[Result]:
     """Submit independent jobs from several threads, so that one's pause is another's turn."""
     with ThreadPoolExecutor(threads) as pool:
-        # Each item gets its own copy of the caller's job group and scheduler pool.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        # Each item gets its own copy of the caller's job group, scheduler pool and scratch scope.
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -20,6 +20,17 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._hadoop_path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        """The folder that this path is in."""
+        qualified = self._file_system.makeQualified(self._hadoop_path)
+        return Location(self.spark, qualified.getParent().toString())
+
     @property
     def uri(self) -> str:
         """The path with its file system spelt out."""
@@ -41,6 +52,12 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         yield from (name for name in names if not name.startswith((".", "_")))
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder; raise rather than replace anything or move into it."""
+        self._file_system.mkdirs(target.parent._hadoop_path)
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read_json(self, default: Any = None) -> Any:
         """The document stored here, or ``default`` if there is none."""
         if not self.exists():
@@ -92,15 +109,22 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-class ScratchFolder(Location):
-    """A new, uniquely named folder that goes away when the application ends, if not before."""
+class NewFolder(Location):
+    """A uniquely named folder made here and now. Only such a folder can be discarded."""
 
     def __init__(self, parent: Location):
         super().__init__(parent.spark, (parent / f"scratch-{uuid.uuid4().hex}").path)
         self._file_system.mkdirs(self._hadoop_path)
-        self._file_system.deleteOnExit(self._hadoop_path)
 
     def discard(self) -> None:
         """Remove the folder now."""
         self._file_system.delete(self._hadoop_path, True)
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder that goes away when the application ends, if not before."""
+
+    def __init__(self, parent: Location):
+        super().__init__(parent)
+        self._file_system.deleteOnExit(self._hadoop_path)

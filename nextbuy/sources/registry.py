@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from nextbuy.columns import VERSION
 from nextbuy.functions.time import utc_now
-from nextbuy.models.encoder import Encoder
+from nextbuy.models.encoder import CategoryTable, Encoder, Slot
 from nextbuy.models.model import Model, Settings
 from nextbuy.models.tree import Tree
+from nextbuy.operators.vocabulary import vocabulary_of
 from nextbuy.session import side_by_side
 from nextbuy.sources import schemas
 from nextbuy.sources.files import Location
@@ -63,17 +64,21 @@ class ModelVersion:
 
 
 class ModelTables(NamedTuple):
-    """Models exported as three tables: one row per version, per encoder slot and per tree."""
+    """Models exported as tables: one row per version, per encoder slot, per tree and per category.
+
+    The last is needed only for features with too many categories to list in their slot's row.
+    """
 
     versions: Table
     encoders: Table
     trees: Table
+    vocabularies: Table | None = None
 
 
 class ModelRegistry:
     """Versions saved under ``<root>/<model name>/<number>``, plus read-only imported ones.
 
-    A version holds its encoder and its trees together, so scoring cannot pair them wrongly.
+    A version holds its encoder, vocabulary and trees together, so scoring cannot pair them wrongly.
     """
 
     def __init__(self, root: Location, handle: Location, imported: ModelTables | None = None):
@@ -84,7 +89,8 @@ class ModelRegistry:
     def versions(self, name: str) -> list[ModelVersion]:
         """Every version of the named model, oldest first, whether ready or not."""
         folder = self.root / name
-        records = ((folder / number / _RECORD).read_json() for number in folder.names())
+        numbers = folder.names() if name in self.root.names() else ()
+        records = ((folder / number / _RECORD).read_json() for number in numbers)
         versions = [ModelVersion(**record) for record in records if record]
         versions += [version for version in self._imported_pins if version.model_name == name]
         return sorted(versions, key=lambda version: version.model_version)
@@ -93,14 +99,23 @@ class ModelRegistry:
         """The versions of the named model that can be loaded."""
         return [version for version in self.versions(name) if version.status == READY]
 
-    def pinned(self) -> ModelVersion:
-        """The version that scoring uses: the handle's, or else the one flagged when imported."""
+    def production_name(self) -> str:
+        """The model that the input tables are about: the imported one, or else the handle's."""
+        names = [version.model_name for version, pinned in self._imported_pins.items() if pinned]
+        return names[0] if len(names) == 1 else self.pinned().model_name
+
+    def pinned(self, name: str | None = None) -> ModelVersion:
+        """The version that scoring uses: the handle's, or else the one flagged when imported.
+
+        With a ``name``, only versions of that model count; raise if none of them is pinned.
+        """
         handle = self.handle.read_json()
-        if handle:
+        if handle and name in (None, handle["model_name"]):
             versions = self.versions(handle["model_name"])
             matches = [v for v in versions if v.model_version == handle["model_version"]]
         else:
-            matches = [version for version, pinned in self._imported_pins.items() if pinned]
+            flagged = (version for version, pinned in self._imported_pins.items() if pinned)
+            matches = [version for version in flagged if name in (None, version.model_name)]
         if len(matches) != 1:
             raise ModelNotReadyError(
                 f"expected one pinned version, found {len(matches)}; see {self.handle.path}"
@@ -161,10 +176,11 @@ class ModelRegistry:
         rows = self._stored_rows(version, "encoders", schemas.MODEL_ENCODERS)
         if not rows:
             raise ModelNotReadyError(f"{version.model_uri} has no saved encoder")
-        return Encoder.from_records(rows)
+        rows.sort(key=lambda row: row["slot"])
+        return Encoder(tuple(self._slot(version, r["feature"], r["categories"]) for r in rows))
 
     def export(self, version: ModelVersion, tables: ModelTables) -> None:
-        """Replace three tables with one ready version, pinned, for another registry to import."""
+        """Replace the tables with one ready version, pinned, for another registry to import."""
         for part, rows in self._model_rows(self.load(version), version.model_version).items():
             getattr(tables, part).replace(rows)
         registered_at = datetime.fromisoformat(version.registered_at).replace(tzinfo=None)
@@ -177,17 +193,32 @@ class ModelRegistry:
             {VERSION: number, "tree_no": tree_no, "nodes": tree.to_records()}
             for tree_no, tree in enumerate(model.trees)
         )
+        vocabulary = vocabulary_of(self.root.spark, model.encoder)
         return {
+            "vocabularies": vocabulary.select(F.lit(number).cast("bigint").alias(VERSION), "*"),
             "encoders": small_frame(self.root.spark, slots, schemas.MODEL_ENCODERS),
             "trees": small_frame(self.root.spark, trees, schemas.MODEL_TREES),
         }
 
+    def _slot(self, version: ModelVersion, feature: str, listed: list[str] | None) -> Slot:
+        if listed is None:
+            return Slot(feature)
+        table = self._table(version, "vocabularies")
+        if listed or table is None:
+            return Slot(feature, tuple(listed))
+        entries = table.read(schemas.MODEL_VOCABULARIES).where(
+            (F.col(VERSION) == version.model_version) & (F.col("feature") == feature)
+        )
+        return Slot(feature, CategoryTable(entries, feature, entries.count()))
+
     def _stored_rows(self, version: ModelVersion, part: str, schema: str) -> list[dict]:
+        rows = self._table(version, part).read(schema)
+        return collect_small(rows.where(F.col(VERSION) == version.model_version))
+
+    def _table(self, version: ModelVersion, part: str) -> Table | None:
         if version in self._imported_pins:
-            table = getattr(self.imported, part)
-        else:
-            table = FolderTable(self.root / version.model_name / str(version.model_version) / part)
-        return collect_small(table.read(schema).where(F.col(VERSION) == version.model_version))
+            return getattr(self.imported, part)
+        return FolderTable(self.root / version.model_name / str(version.model_version) / part)
 
     @cached_property
     def _imported_pins(self) -> dict[ModelVersion, bool]:

@@ -1,4 +1,4 @@
-"""Declared schemas: of the feeds that are read as streams, and of stored models."""
+"""Declared schemas: of the feeds that are read as streams, of stored models, and of their runs."""
 
 CHANGES = """
     change_id bigint, change_type string, changed_at timestamp_ntz, received_at timestamp_ntz,
@@ -25,11 +25,21 @@ MODEL_VERSIONS = """
     n_estimators int, base_margin double
 """
 
+# A text slot with an empty list has its categories in the vocabularies.
 MODEL_ENCODERS = "model_version bigint, slot int, feature string, categories array<string>"
 
+MODEL_VOCABULARIES = "model_version bigint, feature string, category string, category_index int"
+
 MODEL_TREES = """
     model_version bigint, tree_no int,
     nodes array<struct<
         slot int, threshold double, left_node int, right_node int, weight double, cover bigint
     >>
 """
+
+EXPERIMENT_RUNS = """
+    run_id string, parent_run_id string, trial int, wave int, model_name string,
+    model_version bigint, max_depth int, learning_rate double, n_estimators int, train_rows bigint,
+    val_rows bigint, val_roc_auc double, val_accuracy double, val_f1 double, val_precision double,
+    val_recall double, logged_at string
+"""

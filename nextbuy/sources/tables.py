@@ -1,20 +1,22 @@
-"""Tables, in a catalog or in a Parquet folder, behind one interface."""
+"""Ordinary tables, in a catalog or in a Parquet folder, behind one interface.
 
+A replacement is written in full beside the table and only then takes its place, so a job can
+replace the very table that it reads. If a job stops in the moment between the old table leaving and
+the new one arriving, the next use of the table finishes the swap. Replaced files are not deleted.
+"""
+
+import hashlib
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from urllib.parse import unquote
+from collections.abc import Mapping
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from nextbuy.functions.names import clean_name, column, with_clean_names
-from nextbuy.sources.files import Location
-from nextbuy.sources.scratch import materialize
+from nextbuy.sources.files import Location, ScratchFolder
 
-_DATA = "data"
-_WHOLE = "all"
-_PART = "part"
 _PLAIN_FORMATS = ("parquet", "orc")
 
 
@@ -29,24 +31,50 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of a table's columns and rows, whatever their order and wherever they are stored."""
+    cells = [part for name in rows.columns for part in (column(name), column(name).isNull())]
+    total = rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(38,0)"))).first()
+    return digest(rows.dtypes, *total)
+
+
+def digest(*values: object) -> str:
+    """A short name for some plain values."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+
+def side_folder(table: Location) -> Location:
+    """Where a table's unfinished and replaced files lie: beside it, hidden from Spark's readers."""
+    return table.parent / f"_{table.name}.swap"
+
+
+def set_aside(files: Location, table: Location) -> None:
+    """Move files that a table no longer uses to ``replaced`` in its side folder, to be kept."""
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    files.move_to(side_folder(table) / "replaced" / name)
+
+
 class CatalogTable:
     """A table known to the session's catalog, such as ``main.shop.customers``.
 
-    Replacing it is atomic only in a transactional format. A plain Parquet or ORC table is briefly
-    missing while its new rows are copied in.
+    A transactional format replaces its tables itself. A Parquet or ORC table is written to a new
+    folder in its database under a second name, and takes over the real name when it is complete.
     """
 
     def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet"):
         self.spark = spark
         self.name = name
         self.table_format = table_format
+        self._next = f"{name}__next"
 
     def exists(self) -> bool:
         """Whether the catalog has the table."""
+        self._finish_swap()
         return self.spark.catalog.tableExists(self.name)
 
     def read(self, schema: str | None = None) -> DataFrame:
         """All rows, narrowed to the columns and types of ``schema`` if one is given."""
+        self._finish_swap()
         rows = self.spark.table(self.name)
         return _conformed(rows, schema) if schema else rows
 
@@ -56,55 +84,51 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
         """Replace the rows and the schema, and return the stored rows."""
-        if self.table_format in _PLAIN_FORMATS:
-            # Such a table is dropped before it is written, so compute its successor first.
-            rows = materialize(rows)
         if cluster_by:
             rows = clustered(rows, cluster_by)
-        writer = rows.write.format(self.table_format).option("overwriteSchema", "true")
-        writer.mode("overwrite").saveAsTable(self.name)
+        writer = rows.write.format(self.table_format)
+        if self.table_format not in _PLAIN_FORMATS:
+            writer.saveAsTable(self.name, mode="overwrite", overwriteSchema="true")
+            return self.read()
+
+        self._finish_swap()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._next}")
+        writer.saveAsTable(self._next, path=self._new_folder())
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         return self.read()
 
+    def _new_folder(self) -> str:
+        catalog, (database, _, table) = self.spark.catalog, self.name.rpartition(".")
+        home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
+        return f"{home}/{table}-{uuid.uuid4().hex}"
 
-class FolderTable:
-    """Parquet data at a path. Any Parquet file or folder can be read; writes are all-or-nothing.
+    def _finish_swap(self) -> None:
+        catalog = self.spark.catalog
+        if not catalog.tableExists(self.name) and catalog.tableExists(self._next):
+            within_catalog = ".".join(self.name.split(".")[-2:])
+            self.spark.sql(f"ALTER TABLE {self._next} RENAME TO {within_catalog}")
 
-    Each write goes to a new folder under ``data/`` and takes effect when a numbered manifest in
-    ``_manifests/`` lists it as a part of the table. A job that stops midway therefore leaves the
-    table as it was, and a job can replace the very table it reads. Nothing is ever deleted.
-    """
+
+class FolderTable:
+    """A Parquet file or folder. A new one takes its place by two renames."""
 
     def __init__(self, location: Location):
         self.spark = location.spark
         self.location = location
-        self._manifests = location / "_manifests"
-        self._newest = 0
 
     def exists(self) -> bool:
-        """Whether there is anything to read. Leftovers of a stopped first write do not count."""
-        return self._manifest()["number"] > 0 or any(n != _DATA for n in self.location.names())
+        """Whether there is anything to read."""
+        self._finish_swap()
+        return any(self.location.names())
 
-    def parts(self) -> list[str]:
-        """The names of the parts written so far, including those without rows."""
-        return sorted(self._manifest()["parts"])
-
-    def read(
-        self, schema: StructType | str | None = None, parts: Iterable[str] | None = None
-    ) -> DataFrame:
-        """All rows, or those of the named parts. ``schema`` spares inspecting plain Parquet."""
-        manifest = self._manifest()
-        if not manifest["number"]:
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(self.location.path)
-        names = manifest["parts"] if parts is None else parts
-        folders = filter(None, (manifest["parts"][name] for name in names))
-        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(*((self.location / folder).path for folder in folders))
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """All rows. ``schema`` spares inspecting the files."""
+        self._finish_swap()
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.location.path)
 
     def stream(self, schema: str, options: Mapping[str, str]) -> DataFrame:
         """The Parquet files that arrive at this path, as a stream with the declared schema."""
-        if self._manifest()["number"]:
-            raise ValueError(f"{self.location.path} is replaced in place and cannot be streamed")
         stored = self.read().columns if self.exists() else []
         spelling = {clean_name(name): name for name in stored}
         declared = StructType.fromDDL(schema)
@@ -120,67 +144,28 @@ class FolderTable:
         reader = self.spark.readStream.schema(StructType(fields)).options(**options)
         return with_clean_names(reader.parquet(path)).select(*declared.names)
 
-    def replace(self, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, cluster_by: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Replace the rows and the schema, and return the stored rows."""
-        before = self._manifest()
-        folder = self._write(clustered(rows, cluster_by) if cluster_by else rows)
-        self._commit(before, rows.schema, {_WHOLE: folder})
-        return self.read()
-
-    def create(self, schema: StructType) -> None:
-        """Make the table readable, without rows, unless it already is."""
-        before = self._manifest()
-        if not before["number"]:
-            self._commit(before, schema, {})
-
-    def put_part(self, name: str, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
-        """Write one named part, in place of any part of that name and those in ``instead_of``."""
-        before = self._manifest()
-        kept = {part: folder for part, folder in before["parts"].items() if part not in instead_of}
-        self._commit(before, rows.schema, {**kept, name: self._write(rows)})
-
-    def replace_parts(self, rows: DataFrame, part: Column, names: Iterable[str] = ()) -> None:
-        """Split the rows into parts named by ``part`` and replace those parts in one step.
-
-        Parts listed in ``names`` are replaced even if no row falls into them. Others stay.
-        """
-        before = self._manifest()
-        folder = self._write(rows.withColumn(_PART, part.cast("string")), _PART)
-        written = {
-            unquote(child.partition("=")[2]): f"{folder}/{child}"
-            for child in (self.location / folder).names()
-        }
-        self._commit(before, rows.schema, {**before["parts"], **dict.fromkeys(names), **written})
-
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the table no longer uses: safe to remove while no job is on it."""
-        in_use = {folder.split("/")[1] for folder in self._manifest()["parts"].values() if folder}
-        data = self.location / _DATA
-        return [(data / name).path for name in data.names() if name not in in_use]
-
-    def _manifest(self) -> dict:
-        """The newest manifest. A stream adds one per batch, so they are listed only once."""
-        if not self._newest and not self.location.is_file():
-            numbers = (int(name.removesuffix(".json")) for name in self._manifests.names())
-            self._newest = max(numbers, default=0)
-        if not self._newest:
-            return {"number": 0, "parts": {}}
-        while self._manifest_file(self._newest + 1).exists():
-            self._newest += 1
-        return self._manifest_file(self._newest).read_json()
-
-    def _manifest_file(self, number: int) -> Location:
-        return self._manifests / f"{number:012d}.json"
-
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{_DATA}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet((self.location / folder).path)
-        return folder
-
-    def _commit(self, before: dict, schema: StructType, parts: dict[str, str | None]) -> None:
-        number = before["number"] + 1
-        manifest = {"number": number, "schema": schema.jsonValue(), "parts": parts}
-        self._manifest_file(number).write_json(manifest, replace=False)
+        draft = ScratchFolder(side_folder(self.location))
+        ordered = clustered(rows, cluster_by) if cluster_by else rows
+        ordered.write.parquet(draft.path, "append", partition_by)
+        self._finish_swap()
+        if self._next.exists():
+            set_aside(self._next, self.location)
+        draft.move_to(self._next)
+        if self.location.exists():
+            set_aside(self.location, self.location)
+        return self.read(rows.schema).select(*map(column, rows.columns))
+
+    @property
+    def _next(self) -> Location:
+        return side_folder(self.location) / "next"
+
+    def _finish_swap(self) -> None:
+        if not self.location.exists() and self._next.exists():
+            self._next.move_to(self.location)
 
 
 Table = CatalogTable | FolderTable

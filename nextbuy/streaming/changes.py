@@ -15,11 +15,19 @@ from nextbuy.functions.time import hour_start
 from nextbuy.models.encoder import Encoder
 from nextbuy.operators.changes import CHANGE_ID, CHANGE_ORDER, CHANGE_TYPE, CHANGED_AT, is_upsert
 from nextbuy.operators.features import prepare_features
-from nextbuy.operators.ordering import with_previous
 from nextbuy.operators.scoring import score, with_predicted_label
-from nextbuy.operators.skew import lookup_join
-from nextbuy.streaming.runner import appending_to, in_batches, once_each, read_stream, run_streams
-from nextbuy.streaming.sinks import DELETED, BatchLog, KeyedTable
+from nextbuy.operators.vocabulary import with_indices
+from nextbuy.sources.partitions import PartitionedTable
+from nextbuy.streaming.history import ChangeHistory
+from nextbuy.streaming.runner import (
+    appending_to,
+    bucket_count,
+    in_batches,
+    once_each,
+    read_stream,
+    run_streams,
+)
+from nextbuy.streaming.sinks import DAY, ID_BUCKET, id_bucket
 from nextbuy.workspace import Setup, Workspace
 
 # A change is late if it arrives more than this long after it happened.
@@ -28,7 +36,7 @@ LATE_AFTER = "INTERVAL 1 HOUR"
 _SCORED_CHANGE = (CHANGE_ID, CUSTOMER, CHANGED_AT, SCORE, PREDICTED)
 _FLIPS = f"""
     change_id bigint, customer_id string, changed_at timestamp_ntz, previous_score double,
-    propensity_score double, propensity_label int, {DELETED} boolean
+    propensity_score double, propensity_label int, {DAY} date
 """
 
 
@@ -51,7 +59,7 @@ def stream_prepare_features(spark: SparkSession, setup: Setup) -> DataFrame:
             "quarantined_changes": appending_to(quarantine, anonymous),
         },
     )
-    return log.read(features.schema)
+    return spark.read.schema(features.schema).parquet(log.path)
 
 
 def stream_score_changes(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -61,13 +69,14 @@ def stream_score_changes(spark: SparkSession, setup: Setup) -> DataFrame:
     scores = once_each(changes.where(is_upsert()).select(*_SCORED_CHANGE, VERSION), CHANGE_ID)
     log = work.folder("score_log")
     run_streams(work, {"score_log": appending_to(log, scores)})
-    return log.read(scores.schema)
+    return spark.read.schema(scores.schema).parquet(log.path)
 
 
 def stream_current_predictions(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keep ``live_predictions`` at one score per changed customer, from their latest change.
 
     The stream's state remembers deletes too, so an older upsert arriving later revives nobody.
+    The table is partitioned by ``id_bucket``, and a batch rewrites the buckets that it touches.
     """
     work = Workspace(spark, setup)
     changes, _ = _scored_changes(work)
@@ -78,59 +87,67 @@ def stream_current_predictions(spark: SparkSession, setup: Setup) -> DataFrame:
         .agg(newest.alias("newest"))
         .select(CUSTOMER, "newest.*")
         .select(CUSTOMER, CHANGE_ID, CHANGED_AT, SCORE, PREDICTED, VERSION)
-        .withColumn(DELETED, F.col(SCORE).isNull())
+        .withColumn(ID_BUCKET, id_bucket(bucket_count(work, "live_predictions")))
     )
-    table = KeyedTable(work.folder("live_predictions"), updates.schema, [CUSTOMER])
-    run_streams(work, {"live_predictions": in_batches(updates, table.append)})
-    return table.read()
+    table = PartitionedTable(work.folder("live_predictions"), updates.schema, ID_BUCKET)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        table.upsert(batch, [CUSTOMER], deleted=F.col(SCORE).isNull())
+
+    run_streams(work, {"live_predictions": in_batches(updates, apply)})
+    return table.read().drop(ID_BUCKET)
 
 
 def stream_label_flips(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keep ``label_flips`` current: the changes at which a customer's predicted label turned.
 
-    A late change can fall between any two earlier ones, so all scored changes are kept in
-    ``flip_inputs``. As a table rather than per-customer state, that suits the busiest account too.
+    The table is partitioned by ``day``. A late change can fall between any two earlier ones, so all
+    scored changes are kept in ``flip_inputs``. As tables rather than per-customer state, they suit
+    the busiest account too.
     """
     work = Workspace(spark, setup)
     changes, _ = _scored_changes(work)
     scores = once_each(changes.dropna(subset=CUSTOMER).select(*_SCORED_CHANGE), CHANGE_ID)
-    log = BatchLog(work.folder("flip_inputs"), scores.schema)
-    flips = KeyedTable(work.folder("label_flips"), StructType.fromDDL(_FLIPS), [CHANGE_ID])
+    scores = scores.select(CUSTOMER, F.struct(*CHANGE_ORDER, SCORE, PREDICTED).alias("change"))
+    change, buckets = scores.schema["change"].dataType, bucket_count(work, "label_flips")
+    history = ChangeHistory(work.folder("flip_inputs"), change, buckets)
+    flips = PartitionedTable(work.folder("label_flips"), StructType.fromDDL(_FLIPS), DAY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = log.append(batch, batch_id)
-        flips.append(flip_updates(new, log.before(batch_id)), batch_id)
+        updates = flip_updates(history.add(batch, batch_id))
+        flips.upsert(updates, [CHANGE_ID], deleted=~F.col("is_flip"))
 
     run_streams(work, {"label_flips": in_batches(scores, apply)})
-    return flips.read()
+    return flips.read().drop(DAY)
 
 
 def stream_scoring_monitor(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keep ``scoring_monitor`` current: per hour, the volume, input quality and mean score.
 
-    A change counts in the hour in which it happened, so a late one corrects a past hour.
+    A change counts in the hour in which it happened, so a late one corrects a past hour. The table
+    is partitioned by ``day``.
     """
     work = Workspace(spark, setup)
     changes, encoder = _scored_changes(work)
-    hourly = hourly_health(changes, encoder)
-    table = KeyedTable(work.folder("scoring_monitor"), hourly.schema, ["hour_start"])
-    run_streams(work, {"scoring_monitor": in_batches(hourly, table.append)})
-    return table.read()
+    hourly = hourly_health(changes, encoder).withColumn(DAY, F.col("hour_start").cast("date"))
+    table = PartitionedTable(work.folder("scoring_monitor"), hourly.schema, DAY)
+    writer = in_batches(hourly, lambda batch, _: table.upsert(batch, ["hour_start"]))
+    run_streams(work, {"scoring_monitor": writer})
+    return table.read().drop(DAY)
 
 
-def flip_updates(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The flips that ``new`` scored changes add, alter or withdraw, given the ``earlier`` ones.
+def flip_updates(links: DataFrame) -> DataFrame:
+    """The flips that new links between scored changes add or alter, or withdraw if not ``is_flip``.
 
     A new change may be a flip itself, and it decides anew whether the one right after it is.
     """
-    related = lookup_join(earlier, new.select(CUSTOMER).distinct(), [CUSTOMER], "left_semi")
-    marked = new.withColumn("is_new", F.lit(True)).union(related.withColumn("is_new", F.lit(False)))
-    linked = with_previous(marked, [CUSTOMER], CHANGE_ORDER, [SCORE, PREDICTED, "is_new"])
-    is_flip = F.coalesce(F.col(PREDICTED) != F.col(f"previous.{PREDICTED}"), F.lit(False))
-    matters = F.when(F.col("is_new"), is_flip).otherwise(F.col("previous.is_new"))
-    previous_score = F.col(f"previous.{SCORE}").alias("previous_score")
-    return linked.where(matters).select(
-        CHANGE_ID, CUSTOMER, CHANGED_AT, previous_score, SCORE, PREDICTED, (~is_flip).alias(DELETED)
+    is_flip = F.coalesce(F.col("change")[PREDICTED] != F.col("previous")[PREDICTED], F.lit(False))
+    return links.where(is_flip | ~F.col("is_new")).select(
+        CUSTOMER,
+        "change.*",
+        F.col("previous")[SCORE].alias("previous_score"),
+        F.col("change")[CHANGED_AT].cast("date").alias(DAY),
+        is_flip.alias("is_flip"),
     )
 
 
@@ -142,7 +159,7 @@ def hourly_health(scored_changes: DataFrame, encoder: Encoder) -> DataFrame:
         return F.when(is_upsert(), count).otherwise(0)
 
     schema = scored_changes.schema
-    facts = scored_changes.select(
+    facts = with_indices(scored_changes, encoder).select(
         CHANGE_ID,
         SCORE,
         hour_start(F.col(CHANGED_AT)).alias("hour_start"),
@@ -170,9 +187,9 @@ def _scored_changes(work: Workspace) -> tuple[DataFrame, Encoder]:
     """The change stream with the pinned model's score, null for deletes, and its encoder."""
     version, model = work.registry.load_pinned()
     changes = read_stream(work, "scoring_changes", work.config.change_schema)
-    scored = changes.withColumns(
+    scored = with_indices(changes, model.encoder).withColumns(
         {
-            SCORE: F.when(is_upsert(), score(changes, model)),
+            SCORE: F.when(is_upsert(), score(model)),
             VERSION: F.lit(version.model_version).cast("bigint"),
         }
     )

@@ -1,29 +1,33 @@
 """Jobs that set arriving purchases against predictions."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nextbuy.columns import CUSTOMER, HORIZON_DAYS, PREDICTED, RUN, VERSION
-from nextbuy.functions.time import days, instant, run_instant
+from nextbuy.functions.time import instant, run_instant
 from nextbuy.operators.lift import with_lift
 from nextbuy.operators.outcomes import PURCHASE_ID, PURCHASED_AT, as_spend, bought_within_horizon
 from nextbuy.operators.ranking import DECILES, best_scores, with_tiles
 from nextbuy.operators.skew import lookup_join
 from nextbuy.sources import schemas
+from nextbuy.sources.files import Location
 from nextbuy.sources.scratch import materialize
+from nextbuy.sources.small import collect_small, small_frame
 from nextbuy.sources.tables import FolderTable
 from nextbuy.streaming.runner import in_batches, once_each, read_stream, run_streams
-from nextbuy.streaming.sinks import BatchLog
+from nextbuy.streaming.sinks import DatedLog
 from nextbuy.workspace import Setup, Workspace
 
 _CONVERSIONS = """
     scored_at string, purchase_id bigint, customer_id string, model_version bigint,
     purchased_at timestamp_ntz, amount decimal(12,2)
 """
-_BUYERS = "customer_id string, spend decimal(22,2), bucket int"
+_TALLIES = "bucket int, total bigint, buyers bigint, spend decimal(22,2)"
 
 
 def stream_conversions(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -31,6 +35,7 @@ def stream_conversions(spark: SparkSession, setup: Setup) -> DataFrame:
 
     Either side may arrive first, so both are kept, in ``conversion_inputs``. A stream-stream join
     would hold every purchase in state, and all those of a walk-in account in one partition of it.
+    All three tables are partitioned by ``day`` and ``batch``.
     """
     work = Workspace(spark, setup)
     flagged = (
@@ -40,13 +45,26 @@ def stream_conversions(spark: SparkSession, setup: Setup) -> DataFrame:
     )
     bought = read_stream(work, "purchases", schemas.PURCHASES)
     arrivals = flagged.unionByName(bought, allowMissingColumns=True).dropna(subset=CUSTOMER)
-    log = BatchLog(work.folder("conversion_inputs"), arrivals.schema)
-    conversions = BatchLog(work.folder("conversions"), StructType.fromDDL(_CONVERSIONS))
+    inputs = work.folder("conversion_inputs")
+    predictions = DatedLog(inputs / "predictions", flagged.schema, "run_at")
+    purchases = DatedLog(inputs / "purchases", bought.schema, PURCHASED_AT)
+    schema = StructType.fromDDL(_CONVERSIONS)
+    conversions = DatedLog(work.folder("conversions"), schema, PURCHASED_AT)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        new = log.append(batch, batch_id)
-        found = new_conversions(new, log.before(batch_id), conversions.before(batch_id))
-        conversions.append(found, batch_id)
+        batch = materialize(batch)
+        new_flags, new_buys = batch.dropna(subset="run_at"), batch.dropna(subset=PURCHASED_AT)
+        predictions.append(new_flags, batch_id)
+        purchases.append(new_buys, batch_id)
+
+        # A pair turns up in the batch of whichever side comes last. Only days that can hold the
+        # other side are read.
+        buy_days = _days_of(new_buys, PURCHASED_AT)
+        after_flags = _within_horizon(_days_of(new_flags, "run_at"), 1)
+        waiting = predictions.read(_within_horizon(buy_days, -1), before=batch_id)
+        pairs = matches(new_flags, purchases.read(after_flags)).union(matches(waiting, new_buys))
+        known = conversions.read(buy_days | after_flags, before=batch_id)
+        conversions.append(pairs.distinct().join(known, [RUN, PURCHASE_ID], "left_anti"), batch_id)
 
     run_streams(work, {"conversions": in_batches(arrivals, apply)})
     return conversions.read()
@@ -56,6 +74,7 @@ def stream_observed_lift(spark: SparkSession, setup: Setup) -> DataFrame:
     """Keep ``live_lift`` current: the published run's decile lift by the purchases so far.
 
     Deciles and progress are kept per run, so restarting after a new run counts afresh for it.
+    The stream's state knows which purchases and buyers it has seen, so a batch only adds to sums.
     """
     work = Workspace(spark, setup)
     published, report = work.read("published_scores"), work.table("live_lift")
@@ -66,53 +85,66 @@ def stream_observed_lift(spark: SparkSession, setup: Setup) -> DataFrame:
         ranked = with_tiles(best_scores(published), bucket=DECILES)
         deciles.replace(ranked.select(CUSTOMER, "bucket"))
     buckets = deciles.read()
-    buyers = BatchLog(FolderTable(work.output / name / "buyers"), StructType.fromDDL(_BUYERS))
+    tallies = _Tallies(work.checkpoint(name) / "tallies.json", buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spend = batch.groupBy(CUSTOMER).agg(as_spend(F.sum("amount")))
+        sums = F.count("first_purchase").alias("buyers"), as_spend(F.sum("amount"))
         # Stored first, the batch is read to its end, and the planner sees how small it is.
-        buyers.append(materialize(spend).join(buckets, CUSTOMER), batch_id)
-        report.replace(lift_so_far(buckets, buyers.read()))
+        added = materialize(batch.groupBy(CUSTOMER).agg(*sums)).join(buckets, CUSTOMER)
+        tallies.add(added, batch_id)
+        report.replace(tallies.lift())
 
-    if not buyers.table.parts():
-        report.replace(lift_so_far(buckets, buyers.read()))
+    report.replace(tallies.lift())
     purchases = read_stream(work, "purchases", schemas.PURCHASES)
-    counted = once_each(purchases.where(bought_within_horizon(instant(run_at))), PURCHASE_ID)
-    run_streams(work, {name: in_batches(counted, apply)})
+    counted = purchases.where(bought_within_horizon(instant(run_at))).dropna(subset=CUSTOMER)
+    buyers = once_each(counted.select(CUSTOMER, F.lit(True).alias("first_purchase")), CUSTOMER)
+    events = once_each(counted, PURCHASE_ID).unionByName(buyers, allowMissingColumns=True)
+    run_streams(work, {name: in_batches(events, apply)})
     return report.read()
 
 
-def new_conversions(new: DataFrame, earlier: DataFrame, known: DataFrame) -> DataFrame:
-    """The conversions that ``new`` predictions and purchases add to those already ``known``.
+def matches(predictions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each purchase with each positive prediction of its buyer in the 30 days before it."""
+    flagged = predictions.select(RUN, CUSTOMER, VERSION, "run_at").distinct()
+    bought = purchases.select(PURCHASE_ID, CUSTOMER, PURCHASED_AT, "amount")
+    in_time = bought_within_horizon(F.col("run_at"))
+    return lookup_join(bought, flagged, [CUSTOMER], condition=in_time).drop("run_at")
 
-    Of the ``earlier`` arrivals and known conversions, only the stretch of time that the new rows
-    can match is read.
-    """
-    times = (edge(name) for name in (PURCHASED_AT, "run_at") for edge in (F.min, F.max))
-    first_buy, last_buy, first_run, last_run = map(instant, new.agg(*times).first())
-    horizon, bought_at, run_at = days(HORIZON_DAYS), F.col(PURCHASED_AT), F.col("run_at")
-    follows_new_run = bought_at.between(first_run, last_run + horizon)
-    precedes_new_buy = run_at.between(first_buy - horizon, last_buy)
-
-    def matches(predictions: DataFrame, purchases: DataFrame) -> DataFrame:
-        flagged = predictions.select(RUN, CUSTOMER, VERSION, "run_at").distinct()
-        bought = purchases.select(PURCHASE_ID, CUSTOMER, PURCHASED_AT, "amount")
-        pairs = lookup_join(bought, flagged, [CUSTOMER], condition=bought_within_horizon(run_at))
-        return pairs.select(known.columns)
-
-    # A pair turns up in the batch of whichever side comes last.
-    pairs = matches(new.where(run_at.isNotNull()), new.union(earlier).where(follows_new_run))
-    if not (waiting := earlier.where(precedes_new_buy)).isEmpty():
-        pairs = pairs.union(matches(waiting, new.where(bought_at.isNotNull())))
-    nearby = known.where(follows_new_run | bought_at.between(first_buy, last_buy))
-    return pairs.distinct().join(nearby, [RUN, PURCHASE_ID], "left_anti")
-
-
-def lift_so_far(buckets: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Lift per bucket, from each customer's bucket and a log of buyers' spend with theirs."""
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("total"))
-    bought = buyers.groupBy("bucket").agg(
-        F.count_distinct(CUSTOMER).alias("buyers"), F.sum("spend").alias("spend")
-    )
-    counts = sizes.join(bought, "bucket", "left").fillna(0, "buyers")
-    return with_lift(counts.withColumn("spend", as_spend("spend")), "buyers").drop("baseline")
+
+class _Tallies:
+    """Each decile's customers, buyers and spend, saved with the last batch that they include."""
+
+    def __init__(self, saved: Location, buckets: DataFrame):
+        self._saved = saved
+        if not saved.exists():
+            sizes = collect_small(buckets.groupBy("bucket").agg(F.count("*").alias("total")))
+            deciles = {size["bucket"]: size | {"buyers": 0, "spend": "0"} for size in sizes}
+            saved.write_json({"batch": -1, "deciles": deciles})
+
+    def add(self, customers: DataFrame, batch_id: int) -> None:
+        """Add a batch's new ``buyers`` and ``spend`` to their buckets, unless that was done."""
+        state = self._saved.read_json()
+        if batch_id > state["batch"]:
+            sums = (F.sum(name).alias(name) for name in ("buyers", "spend"))
+            for added in collect_small(customers.groupBy("bucket").agg(*sums)):
+                decile = state["deciles"][str(added["bucket"])]
+                decile["buyers"] += added["buyers"]
+                decile["spend"] = str(Decimal(decile["spend"]) + added["spend"])
+            self._saved.write_json(state | {"batch": batch_id})
+
+    def lift(self) -> DataFrame:
+        """The lift of each decile so far."""
+        deciles = self._saved.read_json()["deciles"].values()
+        records = (decile | {"spend": Decimal(decile["spend"])} for decile in deciles)
+        counts = small_frame(self._saved.spark, records, _TALLIES)
+        return with_lift(counts, "buyers").drop("baseline")
+
+
+def _days_of(rows: DataFrame, time_column: str) -> set[date]:
+    days = rows.select(F.col(time_column).cast("date").alias("day")).distinct()
+    return {row["day"] for row in collect_small(days)}
+
+
+def _within_horizon(days: Iterable[date], direction: int) -> set[date]:
+    """The given days, and those up to 30 days after (1) or before (-1) any of them."""
+    return {day + timedelta(direction * n) for day in days for n in range(HORIZON_DAYS + 1)}

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from nextbuy.sources.files import Location
 from nextbuy.sources.scratch import scratch_scope
-from nextbuy.sources.tables import FolderTable
 from nextbuy.tasks import ship_package
 from nextbuy.workspace import Workspace
 
@@ -30,7 +30,7 @@ def read_stream(work: Workspace, name: str, schema: str) -> DataFrame:
 
 
 def once_each(stream: DataFrame, id_column: str) -> DataFrame:
-    """Drop every further copy of a row, known by its numeric id, however much later it arrives."""
+    """Drop every further copy of a row, known by its non-null id, however much later it arrives."""
     # Streaming deduplication shuffles all copies of an id to one task. Thinning them out at the
     # source first keeps a flood of redeliveries from landing there.
     ship_package(stream.sparkSession)
@@ -38,9 +38,9 @@ def once_each(stream: DataFrame, id_column: str) -> DataFrame:
     return thinned.dropDuplicates([id_column])
 
 
-def appending_to(table: FolderTable, rows: DataFrame) -> DataStreamWriter:
+def appending_to(folder: Location, rows: DataFrame) -> DataStreamWriter:
     """A writer that appends each row exactly once, through Spark's file sink."""
-    return rows.writeStream.format("parquet").option("path", table.location.path)
+    return rows.writeStream.format("parquet").option("path", folder.path)
 
 
 def in_batches(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -56,6 +56,14 @@ def in_batches(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> Data
     return rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
 
 
+def bucket_count(work: Workspace, name: str) -> int:
+    """Into how many buckets a stream deals its customers: as configured when it first ran."""
+    saved = work.checkpoint(name) / "buckets.json"
+    if not saved.exists():
+        saved.write_json(work.config.stream_buckets)
+    return saved.read_json()
+
+
 def run_streams(work: Workspace, writers: Mapping[str, DataStreamWriter]) -> None:
     """Start the named streams from their checkpoints and wait until they end or one fails."""
     interval = work.config.stream_interval

@@ -1,75 +1,53 @@
-"""Tables that streams maintain batch by batch. Applying a batch twice changes nothing."""
+"""What streams remember between batches, as plain Parquet. Applying a batch twice is harmless."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nextbuy.operators.changes import latest
-from nextbuy.sources.tables import FolderTable
+from nextbuy.columns import CUSTOMER
+from nextbuy.sources.files import Location
+from nextbuy.sources.partitions import PartitionedTable
 
-BATCH = "_batch"
-DELETED = "_deleted"
-# When this many parts have piled up they are rewritten as one.
-MAX_PARTS = 64
+DAY = "day"
+BATCH = "batch"
+ID_BUCKET = "id_bucket"
 
-# Sorts before the name of every batch.
-_ARCHIVE = "archive"
 
+def id_bucket(buckets: int) -> Column:
+    """A number below ``buckets`` that depends on nothing but the customer id."""
+    return F.pmod(F.hash(CUSTOMER), F.lit(buckets)).alias(ID_BUCKET)
 
-class BatchLog:
-    """All rows that a stream has produced, each batch in a part of its own."""
 
-    def __init__(self, table: FolderTable, schema: StructType):
-        self.table = table
-        table.create(StructType([*schema]).add(BATCH, "long"))
+class DatedLog:
+    """Rows that a stream appends, partitioned by the day of their own time and then by batch.
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, in place of any earlier attempt at it, and return it as stored."""
-        name, earlier = _part_name(batch_id), self._parts_before(batch_id)
-        if any(part > name for part in self.table.parts()):
-            raise RuntimeError(f"{self.table.location.path} is ahead of its stream's checkpoint")
-        if len(earlier) >= MAX_PARTS:
-            self.table.put_part(_ARCHIVE, self._compacted(self.table.read(parts=earlier)), earlier)
-        self.table.put_part(name, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
-        return self.table.read(parts=[name]).drop(BATCH)
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self.table.read(parts=self._parts_before(batch_id)).drop(BATCH)
-
-    def read(self) -> DataFrame:
-        """The table's contents."""
-        return self._compacted(self.table.read()).drop(BATCH, DELETED)
-
-    def _parts_before(self, batch_id: int) -> list[str]:
-        return [part for part in self.table.parts() if part < _part_name(batch_id)]
-
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-
-class KeyedTable(BatchLog):
-    """One current row per key. A batch writes only the keys that it changes, once each.
-
-    A row replaces earlier ones of its key, or removes them if ``DELETED`` is true. Reading resolves
-    this, so a batch costs its own size and not the table's.
+    Nothing is ever rewritten, and a batch reads only the days that it asks for.
     """
 
-    def __init__(self, table: FolderTable, schema: StructType, keys: Sequence[str]):
-        super().__init__(table, schema)
-        self.keys = keys
-
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return current_rows(rows, self.keys)
-
-
-def current_rows(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Resolve the stored rows of a keyed table, for instance while its stream is running."""
-    current = latest(stored, keys, [BATCH])
-    return current.where(~F.col(DELETED)) if DELETED in stored.columns else current
-
-
-def _part_name(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+    def __init__(self, location: Location, schema: StructType, time_column: str):
+        stored = StructType([*schema]).add(DAY, "date").add(BATCH, "long")
+        self._table = PartitionedTable(location, stored, DAY, BATCH)
+        self._time_column = time_column
+        self._last_batch = location / "_last_batch.json"
+
+    def append(self, rows: DataFrame, batch_id: int, *sort_by: str) -> None:
+        """Store a batch in place of any unfinished attempt at it, unless one was finished."""
+        last = self._last_batch.read_json(default=-1)
+        if last > batch_id:
+            raise RuntimeError(f"{self._table.location.path} is ahead of its stream's checkpoint")
+        if last < batch_id:
+            place = {DAY: F.col(self._time_column).cast("date"), BATCH: F.lit(batch_id)}
+            self._table.overwrite(rows.withColumns(place).sortWithinPartitions(*place, *sort_by))
+            self._last_batch.write_json(batch_id)
+
+    def days(self) -> list[date]:
+        """The days that have rows."""
+        return list(map(date.fromisoformat, self._table.partitions()))
+
+    def read(self, days: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
+        """All rows, or only those of some days, or of the batches before one."""
+        rows = self._table.read(None if days is None else map(str, days))
+        return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(DAY, BATCH)

@@ -3,18 +3,21 @@
 import logging
 import os
 import uuid
+from collections.abc import Mapping
 from dataclasses import asdict, replace
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nextbuy.columns import PREDICTION_COLUMNS
 from nextbuy.config import INPUT_TABLES, MODEL_TABLES, Config
 from nextbuy.functions.names import clean_name, with_clean_names
-from nextbuy.models.model import Settings
+from nextbuy.models.model import Model, Settings
 from nextbuy.operators.features import FeatureRules, labelled
 from nextbuy.sources.files import Location
-from nextbuy.sources.registry import ModelRegistry, ModelTables
+from nextbuy.sources.registry import ModelRegistry, ModelTables, ModelVersion
+from nextbuy.sources.run_log import RunLog
 from nextbuy.sources.scratch import shared_folder
 from nextbuy.sources.tables import FolderTable, Table, open_table
 
@@ -50,12 +53,17 @@ class Workspace:
             raise ValueError(f"set data_dir, or the location of {name} under tables")
         return FolderTable(Location(self.spark, self.config.data_dir) / f"{name}.parquet")
 
-    def folder(self, name: str) -> FolderTable:
-        """A table that is maintained part by part, which takes a path and not a catalog name."""
+    def has(self, name: str) -> bool:
+        """Whether an input table has a location, and exists there."""
+        is_located = bool(self.config.data_dir) or name in self.config.tables
+        return is_located and self.table(name).exists()
+
+    def folder(self, name: str) -> Location:
+        """Where a partitioned or streamed table is. It takes a path and not a catalog name."""
         table = self.table(name)
         if not isinstance(table, FolderTable):
             raise ValueError(f"the location of {name} must be a path")
-        return table
+        return table.location
 
     def read(self, name: str) -> DataFrame:
         """A table's rows under clean column names."""
@@ -80,13 +88,26 @@ class Workspace:
         handle = self.config.model_handle
         imported = None
         if self.config.data_dir or set(MODEL_TABLES) & set(self.config.tables):
-            imported = ModelTables(*map(self.table, MODEL_TABLES))
+            *required, optional = MODEL_TABLES
+            vocabularies = self.table(optional) if self.has(optional) else None
+            imported = ModelTables(*map(self.table, required), vocabularies)
         return ModelRegistry(
             self.output / "models",
             Location(self.spark, handle) if handle else self.output / "model_handle.json",
             imported,
         )
 
+    @cached_property
+    def run_log(self) -> RunLog:
+        """The record of all tuning trials and training runs."""
+        return RunLog(self.folder("experiment_runs"))
+
+    def register(self, model: Model, name: str, metrics: Mapping[str, Any]) -> ModelVersion:
+        """Save a model as the next version of ``name``, and log the run that made it."""
+        version = self.registry.register(model, name, metrics)
+        self.run_log.add({**metrics, **asdict(version)})
+        return version
+
     def best_settings(self) -> Settings:
         """The winner of the last search, or the configured settings if there was none."""
         saved = self._best_settings.read_json()

@@ -17,6 +17,7 @@ _ODD_TEXTS = ["", " ", "UNKNOWN", 'a"b\\c', "é", "é", "～", "\U0001f600"]
 _NEVER_NULL = {
     *("change_id", "change_type", "changed_at", "received_at", "purchase_id", "purchased_at"),
     *("model_name", "model_version", "propensity_label", "propensity_score", "scored_at"),
+    *("contact_id", "contacted_at"),
 }
 
 
@@ -27,6 +28,8 @@ def write_awkward_tables(source: Path, target: Path) -> Path:
     runs = sorted({datetime.fromisoformat(r["scored_at"]).replace(tzinfo=None) for r in scores})
     for name in INPUT_TABLES:
         file = f"{name}.parquet"
+        if name == "model_vocabularies":
+            continue
         if name in MODEL_TABLES:
             shutil.copyfile(source / file, target / file)
             continue
@@ -60,4 +63,5 @@ def _damaged(row: dict, draws: random.Random, runs: list[datetime]) -> dict:
         sometimes("received_at", 0.1, [row["changed_at"] + timedelta(hours=1)])
     edge = draws.choice(runs) + timedelta(days=draws.choice([0, 30]))
     sometimes("purchased_at", 0.1, [edge, edge - timedelta(microseconds=1)])
+    sometimes("contacted_at", 0.1, [edge, edge - timedelta(days=30)])
     return row

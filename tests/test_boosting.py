@@ -2,17 +2,19 @@
 
 import random
 from statistics import fmean
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from nextbuy.columns import LABEL
 from nextbuy.models.model import Settings
-from nextbuy.operators import blocks
-from nextbuy.operators.boosting import extend, extend_all, fit, refit_leaves
+from nextbuy.operators import blocks, boosting
+from nextbuy.operators.boosting import TrainerOptions, extend, extend_all, fit, refit_leaves
 from nextbuy.operators.features import FeatureRules
-from nextbuy.operators.gradients import GrowthMeasure
+from nextbuy.operators.growth import Growth, grow
 from nextbuy.operators.holdout import learn_training_set
+from nextbuy.operators.quantiles import bin_edges
 from nextbuy.operators.scoring import with_scores
 from tests.support import (
     INF,
@@ -60,7 +62,7 @@ def split_gain(members, goes_left, chances):
     (g, h), (g_left, h_left), (g_right, h_right) = (
         newton_sums(group, chances) for group in (members, *sides)
     )
-    allowed = min(h_left, h_right) >= 2
+    allowed = all(h >= 2 or len(side) >= 20 for h, side in zip((h_left, h_right), sides))
     return g_left**2 / h_left + g_right**2 / h_right - g**2 / h if allowed else 0
 
 
@@ -80,8 +82,8 @@ def assert_newton_leaves(model, rows, first_tree=0):
     return counts
 
 
-def test_without_overlap_every_split_is_the_best_one(data):
-    model = fit(data, Settings(max_depth=3, learning_rate=0.3, n_estimators=3), overlap=False)
+def test_every_split_is_the_best_one(data):
+    model = fit(data, Settings(max_depth=3, learning_rate=0.3, n_estimators=3))
     vectors = [plain_vector(model, row) for row in ROWS]
     assert plain_sigmoid(model.base_margin) == pytest.approx(fmean(LABELS))
 
@@ -105,19 +107,60 @@ def test_without_overlap_every_split_is_the_best_one(data):
         check(tree.to_records(), chances, 0, range(len(ROWS)), 0)
 
 
-def test_overlapping_trees_have_exact_leaves_and_predict_as_well(spark, data):
-    settings = Settings(max_depth=3, learning_rate=0.1, n_estimators=12)
-    overlapping, one_by_one = fit(data, settings), fit(data, settings, overlap=False)
-    covers = [tree.nodes["cover"][tree.leaves].tolist() for tree in overlapping.trees]
+def test_trees_have_exact_leaves_and_predict_well(spark, data):
+    model = fit(data, Settings(max_depth=3, learning_rate=0.1, n_estimators=12))
+    covers = [tree.nodes["cover"][tree.leaves].tolist() for tree in model.trees]
     assert len(covers) == 12
-    assert assert_newton_leaves(overlapping, ROWS) == covers
+    assert assert_newton_leaves(model, ROWS) == covers
 
-    unseen = spark.createDataFrame(customers(1_000, seed=2), SCHEMA)
-    quick, slow = (
-        pairwise_auc(with_scores(unseen, model).select("propensity_score", LABEL).collect())
-        for model in (overlapping, one_by_one)
+    unseen = with_scores(spark.createDataFrame(customers(1_000, seed=2), SCHEMA), model)
+    assert pairwise_auc(unseen.select("propensity_score", LABEL).collect()) > 0.75
+
+
+def test_a_flag_on_one_row_in_a_hundred_is_learned(spark):
+    rows = spark.range(3_000).selectExpr("int(id % 100 = 0) AS flag", f"flag AS {LABEL}")
+    model = fit(learn_training_set(rows, FeatureRules()), Settings(2, 0.3, 3))
+    scored = with_scores(rows, model).select("propensity_score", LABEL).distinct().collect()
+    assert pairwise_auc(scored) == 1
+
+
+def test_bins_keep_rare_values_apart_and_are_not_wasted_on_ties(spark):
+    rows = spark.range(10_000).selectExpr(
+        "double(if(id < 16, id, 0)) AS few", "double(if(id < 200, id - 1, 0)) AS many"
     )
-    assert quick > max(0.75, slow - 0.02)
+    few, many = bin_edges(rows, ["few", "many"], bins=16)
+    assert few == list(range(1, 16))
+    assert many[:2] == [0, 1] and 13 <= len(many) <= 15
+
+
+def test_leaf_weights_are_limited_only_on_request(spark):
+    rows, settings = spark.createDataFrame(ROWS, SCHEMA), Settings(3, 2.0, 1)
+    free, limited = (
+        fit(learn_training_set(rows, FeatureRules(), options), settings).trees[0].nodes["weight"]
+        for options in (TrainerOptions(), TrainerOptions(max_leaf_weight=1.5))
+    )
+    assert abs(free).max() > abs(limited).max() == 1.5
+
+
+def test_deep_candidates_on_a_wide_table_split_their_passes():
+    draws, sizes = np.random.default_rng(0), np.full(100, 256)
+    bins = draws.integers(0, 256, (100, 4_000), dtype=np.uint8)
+    block = blocks.Block(bins, draws.integers(0, 2, 4_000), np.zeros(4_000))
+
+    def grown(max_sums):
+        asked = []
+
+        def totals(measures):
+            asked.append(sum(measure.size for measure in measures.values()))
+            return {model: measure.of(block) for model, measure in measures.items()}
+
+        growths = [Growth(Settings(8, 0.1, 1), 1, sizes, None) for _ in range(8)]
+        rows = SimpleNamespace(totals=totals, add=lambda model, tree: None)
+        return {model: tree.to_records() for model, tree in grow(growths, max_sums, rows)}, asked
+
+    (whole, few_passes), (split, many_passes) = grown(blocks.MAX_SUMS), grown(4 * 3 * sizes.sum())
+    assert whole == split and len(whole) == 8
+    assert max(many_passes) <= 4 * 3 * sizes.sum() < max(few_passes)
 
 
 def test_task_layout_and_checkpoints_change_nothing(data, monkeypatch):
@@ -126,6 +169,7 @@ def test_task_layout_and_checkpoints_change_nothing(data, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 100)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_TASKS", 2)
     monkeypatch.setattr(blocks, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "MAX_SUMS", 1)
     spread = fit(data, settings)
     assert [t.to_records() for t in spread.trees] == [t.to_records() for t in single.trees]
 
@@ -143,6 +187,7 @@ def test_row_order_changes_nothing(spark):
 def test_losing_the_cache_midway_changes_nothing(spark, data, monkeypatch):
     settings = Settings(max_depth=2, learning_rate=0.3, n_estimators=4)
     undisturbed = fit(data, settings)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
     add = blocks.RowBlocks.add
 
     def add_and_lose_cache(*arguments):
@@ -165,25 +210,13 @@ def test_models_fitted_together_equal_those_fitted_alone(data, monkeypatch, bloc
         assert [t.to_records() for t in model.trees] == [t.to_records() for t in alone.trees]
 
 
-def test_measuring_small_trees_together_changes_nothing(data):
-    trees = [fit(data, Settings(depth, 0.3, 1)).trees[0] for depth in (1, 2, 3)]
-    on_bins = [data.binning.tree_on_bins(tree) for tree in trees]
-    draws, sizes = np.random.default_rng(0), data.binning.sizes
-    bins = draws.integers(0, sizes[:, None], (len(sizes), 500), dtype=np.uint8)
-    block = blocks.Block(bins, draws.integers(0, 2, 500), draws.normal(size=500))
-
-    def histograms(growing):
-        measure = GrowthMeasure(growing, on_bins[0], sizes)
-        return [histogram.tolist() for histogram in measure.unpack(measure.of(block))[0]]
-
-    assert histograms(on_bins) == [histograms([tree])[0] for tree in on_bins]
-
-
 def test_further_trees_build_on_the_existing_ones(data):
     start = fit(data, Settings(max_depth=2, learning_rate=0.3, n_estimators=2))
     longer = extend(data, start, 2)
     assert longer.trees[:2] == start.trees
     assert len(assert_newton_leaves(longer, ROWS, first_tree=2)) == 2
+    unbroken = fit(data, Settings(max_depth=2, learning_rate=0.3, n_estimators=4))
+    assert [t.to_records() for t in longer.trees] == [t.to_records() for t in unbroken.trees]
 
 
 @pytest.mark.parametrize("count", [0, 8, 200])

@@ -72,6 +72,7 @@ def isotonic_value(pairs, score):
 
 def test_isotonic_fit_and_lookup_equal_the_definition(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(calibration, "POOLING_FAN_IN", 2)
+    monkeypatch.setattr(calibration, "SCORES_PER_SLICE", 7)
     versions = {
         1: noisy_pairs(150, lambda chance: (1 + int(chance * 30)) / 32),
         2: noisy_pairs(40, lambda chance: 0.25 + chance / 1e6),

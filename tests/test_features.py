@@ -7,6 +7,7 @@ import pytest
 
 from nextbuy.functions.names import clean_name
 from nextbuy.models.encoder import Encoder, Slot
+from nextbuy.operators import vocabulary
 from nextbuy.operators.features import (
     FeatureRules,
     complete_number_rows,
@@ -15,7 +16,7 @@ from nextbuy.operators.features import (
     prepare_features,
 )
 from nextbuy.operators.split import fold, side
-from nextbuy.operators.vocabulary import fit_encoder, fit_vocabulary, index_categories
+from nextbuy.operators.vocabulary import encode, fit_encoder
 from tests.support import INF, NAN, assert_same_rows
 
 RULES = FeatureRules()
@@ -107,17 +108,16 @@ def letters(spark):
 
 
 @pytest.mark.parametrize("max_listed", [1000, 2], ids=["listed", "joined"])
-def test_indices_go_by_frequency_then_text(spark, as_if_large, letters, max_listed):
-    vocabulary = fit_vocabulary(letters, ["a.b"])
+def test_indices_go_by_frequency_then_text(spark, as_if_large, letters, max_listed, monkeypatch):
+    monkeypatch.setattr(vocabulary, "MAX_LISTED_CATEGORIES", max_listed)
     indices = {"z": 0, "a": 1, "b": 2, None: 3, "UNKNOWN": 3, "c": 4, "Z": 5, "": 5}
     rows = spark.createDataFrame([(t, t) for t in [*indices] * 6], "text string, `a.b` string")
-    indexed = index_categories(rows, vocabulary, ["a.b"], max_listed)
+    indexed = encode(rows, fit_encoder(letters, RULES), "text")
     assert Counter(map(tuple, indexed.collect())) == dict.fromkeys(indices.items(), 6)
 
 
-def test_encoder_lists_the_most_frequent_categories(letters):
+def test_a_short_vocabulary_is_listed(letters):
     assert fit_encoder(letters, RULES).slots == (Slot("a.b", ("z", "a", "b", "UNKNOWN", "c")),)
-    assert fit_encoder(letters, RULES, max_listed=2).slots == (Slot("a.b", ("z", "a")),)
 
 
 def test_encoder_needs_no_text_feature(spark):

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from nextbuy.operators.changes import latest_changes
+from nextbuy.operators.lift import lift_report
 from nextbuy.operators.outcomes import run_outcomes
 from nextbuy.operators.scoring import compare_versions, with_scores
 from nextbuy.operators.segments import campaign_lists
@@ -61,3 +63,16 @@ def test_groups_are_trimmed_before_their_shuffle(work):
     top = campaign_lists(customers, scores, "region", 100)
     for rows in (top, latest_changes(work.read("scoring_changes"))):
         assert re.search(r"WindowGroupLimit .* Partial", physical_plan(rows))
+
+
+def test_the_lift_report_reads_each_input_once(spark, work):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    inputs = work.read("scoring_customers"), work.read("published_scores")
+    lift_report(*(rows.mapInArrow(count, rows.schema) for rows in inputs), F.lit(True)).collect()
+    assert rows_read.value == sum(rows.count() for rows in inputs)

@@ -7,17 +7,30 @@ from pathlib import Path
 import pytest
 
 from nextbuy.plans import (
+    calibration,
+    campaigns,
+    evaluation,
+    evaluation_sql,
     incremental,
     incremental_sql,
     lifecycle,
+    lifecycle_sql,
+    monitoring,
+    monitoring_sql,
     outcomes,
     outcomes_sql,
+    preparation,
+    publishing,
     quality,
     scoring,
     scoring_sql,
+    targeting,
+    targeting_sql,
+    training,
 )
+from nextbuy.sources.partitions import PartitionedTable
 from nextbuy.sources.registry import ModelNotReadyError
-from nextbuy.sources.tables import FolderTable
+from nextbuy.sources.scratch import materialize
 from nextbuy.streaming import changes
 from nextbuy.workspace import Workspace
 from tests.support import (
@@ -81,9 +94,10 @@ def test_validation_splits_the_input_and_accepts_its_own_output(spark, config):
     accepted, quarantined = work.read("accepted_customers"), work.read("quarantined_customers")
     assert_same_rows(accepted.union(quarantined.drop("verdict")), work.read("scoring_customers"))
 
-    tables = {"scoring_customers": work.folder("accepted_customers").location.path}
+    tables = {"scoring_customers": work.folder("accepted_customers").path}
+    expected = [(row.customer_id, "ok") for row in accepted.collect()]
     again = quality.validate_scoring_input(spark, replace(config, tables=tables))
-    assert_same_rows(again, [(row.customer_id, "ok") for row in accepted.collect()])
+    assert_same_rows(again, expected)
 
 
 def test_merging_the_feed_twice_changes_nothing(spark, config):
@@ -93,19 +107,18 @@ def test_merging_the_feed_twice_changes_nothing(spark, config):
 
 
 def test_rescoring_twice_changes_only_the_run_time(spark, config):
-    first = incremental.rescore_changed_customers(spark, config)
+    first = materialize(incremental.rescore_changed_customers(spark, config))
     again = incremental.rescore_changed_customers(spark, config)
     assert_same_rows(again.drop("scored_at"), first.drop("scored_at"))
     assert_same_rows(again.where("NOT rescored"), first.where("NOT rescored"))
 
 
 def test_backfill_keeps_finished_dates_and_redoes_single_ones(spark, config, monkeypatch):
-    table = Workspace(spark, config).folder("daily_predictions")
-
     def files():
-        return {part: set(table.read(parts=[part]).inputFiles()) for part in table.parts()}
+        folders = Path(config.output_dir, "daily_predictions").glob("score_date=*")
+        return {folder.name.partition("=")[2]: set(folder.iterdir()) for folder in folders}
 
-    monkeypatch.setattr(FolderTable, "replace_parts", stopping_at(2, FolderTable.replace_parts))
+    monkeypatch.setattr(PartitionedTable, "overwrite", stopping_at(2, PartitionedTable.overwrite))
     with pytest.raises(SimulatedStop):
         incremental.backfill_daily_scores(spark, config)
     stopped = files()
@@ -133,3 +146,77 @@ def test_late_purchases_correct_stored_outcomes(spark, config, tmp_path):
     outcomes.observed_outcomes(spark, early)
     corrected = outcomes.observed_outcomes(spark, config)
     assert_matches_sql(corrected, outcomes_sql.OBSERVED_OUTCOMES, config.data_dir)
+
+
+def test_late_changes_redo_the_backfill_from_their_date(spark, config, tmp_path):
+    sql = "FROM scoring_changes WHERE changed_at::DATE <> '2025-07-07' OR change_id % 2 = 0"
+    incremental.backfill_daily_scores(spark, with_table(config, "scoring_changes", sql, tmp_path))
+    summary = incremental.backfill_daily_scores(spark, config)
+    assert_matches_sql(summary, incremental_sql.DAILY_SCORE_SUMMARY, config.data_dir)
+    stored = spark.read.parquet(f"{config.output_dir}/daily_predictions")
+    first_dates = stored.groupBy("scored_at").agg({"score_date": "min"}).drop("scored_at")
+    assert_same_rows(first_dates, [(date(2025, 7, 1),), (date(2025, 7, 7),)])
+
+
+def test_calibration_follows_new_holdout_scores(spark, config, tmp_path):
+    fresh = replace(config, output_dir=str(tmp_path / "fresh"))
+    sql = "FROM holdout_scores ANTI JOIN published_scores USING (model_version)"
+    calibration.sigmoid_calibration(spark, with_table(config, "holdout_scores", sql, tmp_path))
+    assert_same_rows(*(calibration.sigmoid_calibrated_scores(spark, c) for c in (config, fresh)))
+
+
+def test_training_features_follow_their_source_and_rules(spark, config, tmp_path):
+    def stored(setup):
+        return preparation.stored_training_features(Workspace(spark, setup))
+
+    assert sorted(stored(config).inputFiles()) == sorted(stored(config).inputFiles())
+    fewer = with_table(config, "training_customers", "FROM training_customers LIMIT 25", tmp_path)
+    assert stored(fewer).count() == 25
+    assert "age" not in stored(replace(fewer, dropped_columns=["age"])).columns
+    assert stored(replace(config, data_dir=None)).count() == 25
+
+
+def test_a_new_model_does_not_disturb_reports_on_the_imported_one(spark, config):
+    assert training.train_and_register_model(spark, config).first().model_version == 1
+    own = scoring.score_with_ready_versions(spark, config, model=config.model_name)
+    assert_same_rows(own.select("model_version").distinct(), [(1,)])
+    for job, sql in (
+        (monitoring.score_run_audit, monitoring_sql.SCORE_RUN_AUDIT),
+        (evaluation.paired_auc_comparison, evaluation_sql.PAIRED_AUC_COMPARISON),
+        (scoring.score_with_ready_versions, scoring_sql.READY_VERSION_SCORES),
+        (lifecycle.promote_best_version, lifecycle_sql.BEST_VERSION),
+    ):
+        assert_matches_sql(job(spark, config), sql, config.data_dir)
+    with pytest.raises(ModelNotReadyError, match="found 0"):
+        evaluation.paired_auc_comparison(spark, config, model=config.model_name)
+
+
+def test_a_second_export_replaces_the_first(spark, config):
+    targeting.top_customers_per_region(spark, config, length=1)
+    targeting.top_customers_per_region(spark, config)
+    exported = spark.read.parquet(f"{config.output_dir}/campaign_lists", recursiveFileLookup=True)
+    assert_matches_sql(exported, targeting_sql.TOP_CUSTOMERS_PER_REGION, config.data_dir)
+
+
+def test_a_campaign_replaces_only_its_own_lists(spark, config):
+    other = campaigns.select_campaign_audience(spark, config, "other", rest_days=0)
+    campaigns.select_campaign_audience(spark, config, rest_days=0)
+    held_back = campaigns.select_campaign_audience(spark, config, rest_days=0, control_percent=100)
+    sent = spark.read.parquet(f"{config.output_dir}/campaign_send_lists").drop("campaign")
+    assert_same_rows(sent, other.where("decision = 'contact'").drop("decision"))
+    assert not sent.isEmpty()
+    groups = spark.read.parquet(f"{config.output_dir}/campaign_groups/campaign=next_offer")
+    assert_same_rows(groups, held_back.where("decision = 'control'"))
+
+
+def test_published_tables_are_ordinary_and_alike_after_a_second_run(spark, config):
+    first = publishing.publish_catalog_tables(spark, config, "published").collect()
+    assert_same_rows(publishing.publish_catalog_tables(spark, config, "published"), first)
+    stored = spark.table("published.predictions")
+    assert_matches_sql(stored.drop("scored_at"), scoring_sql.CUSTOMER_SCORES, config.data_dir)
+    assert_same_rows(spark.read.parquet(stored.inputFiles()[0].rpartition("/")[0]), stored)
+
+    ids = [row.customer_id for row in stored.collect()]
+    counts = len(ids), ids.count(None), len(set(ids) - {None})
+    assert ("predictions", "customer_id", 1, "string", *counts) in first
+    assert len(first) == 20 + 20 + 6

@@ -5,6 +5,8 @@ import pytest
 from nextbuy.plans import (
     calibration,
     calibration_sql,
+    campaigns,
+    campaigns_sql,
     evaluation,
     evaluation_sql,
     explanation,
@@ -46,6 +48,9 @@ STATED_RESULTS = [
     (targeting.cumulative_gains, targeting_sql.CUMULATIVE_GAINS),
     (targeting.customer_score_deciles, targeting_sql.CUSTOMER_SCORE_DECILES),
     (targeting.top_customers_per_region, targeting_sql.TOP_CUSTOMERS_PER_REGION),
+    (campaigns.select_campaign_audience, campaigns_sql.AUDIENCE_DECISIONS),
+    (campaigns.campaign_uplift_by_decile, campaigns_sql.UPLIFT_BY_DECILE),
+    (lifecycle.registered_vocabulary_changes, lifecycle_sql.VOCABULARY_CHANGES),
     (lifecycle.promote_best_version, lifecycle_sql.BEST_VERSION),
     (incremental.merge_feature_changes, incremental_sql.MERGED_FEATURES),
     (incremental.backfill_daily_scores, incremental_sql.DAILY_SCORE_SUMMARY),

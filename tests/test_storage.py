@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from nextbuy.sources import registry as registry_module
 from nextbuy.sources.files import Location
+from nextbuy.sources.partitions import PartitionedTable
 from nextbuy.sources.registry import ModelNotReadyError
 from nextbuy.sources.scratch import materialize, scratch_scope, shared_folder
 from nextbuy.sources.small import collect_small
-from nextbuy.sources.tables import open_table
+from nextbuy.sources.tables import FolderTable, fingerprint, open_table
 from nextbuy.workspace import Workspace
-from tests.support import SimulatedStop, assert_same_rows, stop
+from tests.support import SimulatedStop, assert_same_rows, stop, stopping_at
 
 
 @pytest.fixture
@@ -27,6 +28,13 @@ def any_table(request, spark, folder_table, tmp_path):
     return folder_table if request.param == "folder" else in_catalog
 
 
+def read_plainly(table):
+    """The table as a reader without this library finds it."""
+    if isinstance(table, FolderTable):
+        return table.spark.read.parquet(table.location.path, recursiveFileLookup=True)
+    return table.spark.table(table.name)
+
+
 def failing_rows(spark):
     return spark.range(8).where(F.assert_true(F.col("id") < 7).isNull())
 
@@ -35,8 +43,8 @@ def test_replace_changes_rows_and_schema_and_may_read_itself(spark, any_table):
     assert not any_table.exists()
     any_table.replace(spark.range(3))
     any_table.replace(any_table.read().select(F.col("id").cast("string").alias("text")))
-    assert any_table.read().columns == ["text"]
-    assert_same_rows(any_table.read(), [("0",), ("1",), ("2",)])
+    assert read_plainly(any_table).columns == ["text"]
+    assert_same_rows(read_plainly(any_table), [("0",), ("1",), ("2",)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, any_table):
@@ -46,7 +54,28 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, any_table):
     any_table.replace(spark.range(2))
     with pytest.raises(Exception, match="is not true"):
         any_table.replace(failing_rows(spark))
-    assert_same_rows(any_table.read(), [(0,), (1,)])
+    assert_same_rows(read_plainly(any_table), [(0,), (1,)])
+
+
+def test_a_table_that_spark_wrote_is_replaced_for_every_reader(spark, any_table):
+    if isinstance(any_table, FolderTable):
+        spark.range(5).write.parquet(any_table.location.path)
+    else:
+        spark.range(5).write.saveAsTable(any_table.name)
+    any_table.replace(spark.range(1))
+    assert_same_rows(read_plainly(any_table), [(0,)])
+
+
+@pytest.mark.parametrize("step", [1, 2, 3])
+def test_a_stopped_swap_leaves_the_old_or_the_new_table(spark, any_table, monkeypatch, step):
+    any_table.replace(spark.range(1))
+    owner, name = (Location, "move_to") if isinstance(any_table, FolderTable) else (spark, "sql")
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(owner, name, stopping_at(step, getattr(owner, name)))
+        any_table.replace(spark.range(1, 2))
+    assert_same_rows(any_table.read(), [(1 if step == 3 else 0,)])
+    any_table.replace(spark.range(2, 3))
+    assert_same_rows(read_plainly(any_table), [(2,)])
 
 
 def test_clustered_files_hold_separate_ranges_and_share_a_hot_key(spark, any_table):
@@ -58,24 +87,61 @@ def test_clustered_files_hold_separate_ranges_and_share_a_hot_key(spark, any_tab
     assert max(rows for _, _, rows in files) < 1_000
 
 
-def test_only_the_named_parts_are_replaced(spark, folder_table):
-    def write(rows, names=()):
-        frame = spark.createDataFrame(rows, "run string, value int")
-        folder_table.replace_parts(frame, F.col("run"), names)
+@pytest.fixture
+def runs(spark, tmp_path):
+    def frame(*rows):
+        return spark.createDataFrame(rows, "run string, key int, value int")
+
+    return PartitionedTable(Location(spark, str(tmp_path / "runs")), frame().schema, "run"), frame
+
 
+def test_only_the_named_partitions_are_replaced(spark, runs):
+    table, frame = runs
     run = "2025-02-10T02:11:07+00:00"
-    write([(run, 1), ("a/b", 2), ("emptied", 3)])
-    write([(run, 4)], names=["emptied"])
-    assert folder_table.parts() == [run, "a/b", "emptied"]
-    assert_same_rows(folder_table.read(), [(run, 4), ("a/b", 2)])
-    assert_same_rows(folder_table.read(parts=["emptied"]), [])
+    table.overwrite(frame((run, 1, 1), ("a/b", 2, 2), ("emptied", 3, 3)))
+    table.overwrite(frame((run, 4, 4)), ["emptied"])
+    assert table.partitions() == [run, "a/b"]
+    assert_same_rows(spark.read.parquet(table.location.path), [(4, 4, run), (2, 2, "a/b")])
+    assert_same_rows(table.read(["a/b", "emptied"]), [("a/b", 2, 2)])
 
 
-def test_superseded_folders_are_listed_but_kept(spark, folder_table):
-    old_files = folder_table.replace(spark.range(1)).inputFiles()
+def test_a_stopped_upsert_is_finished_by_the_next(spark, runs, monkeypatch):
+    table, frame = runs
+    table.upsert(frame(("a", 1, 1), ("a", 2, 1), ("b", 3, 1), ("c", 4, 1)), ["key"])
+    untouched = table.read(["c"]).inputFiles()
+
+    def lose_a_partition_and_stop(*_):
+        (table.location / "run=a").move_to(table.location.parent / "lost")
+        stop()
+
+    changes = frame(("a", 1, 2), ("b", 3, None))
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(PartitionedTable, "overwrite", lose_a_partition_and_stop)
+        table.upsert(changes, ["key"], F.col("value").isNull())
+    table.upsert(changes, ["key"], F.col("value").isNull())
+    expected = [(1, 2, "a"), (2, 1, "a"), (4, 1, "c")]
+    assert_same_rows(spark.read.parquet(table.location.path), expected)
+    assert table.read(["c"]).inputFiles() == untouched
+
+
+def test_a_folder_of_another_layout_is_not_written_into(spark, runs):
+    table, frame = runs
+    spark.range(1).write.parquet(table.location.path)
+    with pytest.raises(ValueError, match="not partitioned by run"):
+        table.overwrite(frame(("a", 1, 1)))
+
+
+def test_replaced_files_are_kept_beside_the_table(spark, folder_table, tmp_path):
+    folder_table.replace(spark.range(1))
     folder_table.replace(spark.range(2))
-    [folder] = folder_table.superseded_folders()
-    assert all(folder in file and Location(spark, file).exists() for file in old_files)
+    [replaced] = (tmp_path / "_table.swap" / "replaced").iterdir()
+    assert_same_rows(spark.read.parquet(str(replaced)), [(0,)])
+
+
+def test_a_fingerprint_ignores_order_and_nothing_else(spark):
+    tables = [[(1, None), (2, 2)], [(2, 2), (1, None)], [(None, 1), (2, 2)], [(2, 2)] * 2]
+    prints = [fingerprint(spark.createDataFrame(rows, "a int, b int")) for rows in tables]
+    assert prints[0] == prints[1] and len(set(prints)) == 3
 
 
 def test_documents_are_replaced_only_on_request(spark, tmp_path):

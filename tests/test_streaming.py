@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,12 +11,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nextbuy.sources import schemas
+from nextbuy.sources.files import Location
+from nextbuy.sources.partitions import PartitionedTable
 from nextbuy.sources.tables import open_table
-from nextbuy.streaming import changes, changes_sql, purchases, purchases_sql, sinks
+from nextbuy.streaming import changes, changes_sql, purchases, purchases_sql
+from nextbuy.streaming.history import ChangeHistory
+from nextbuy.streaming.sinks import DatedLog
 from tests.support import assert_matches_sql, assert_same_rows, stopping_at, with_table
 
 FEEDS = ("scoring_changes", "purchases", "score_history")
 PORTIONS = 3
+TABLES = (
+    *("feature_log", "score_log", "live_predictions", "label_flips", "scoring_monitor"),
+    *("conversions", "live_lift"),
+)
 STREAMS = [
     (changes.stream_prepare_features, changes_sql.FEATURE_LOG),
     (changes.stream_score_changes, changes_sql.SCORE_LOG),
@@ -28,9 +37,8 @@ STREAMS = [
 
 
 @pytest.fixture
-def live(config, tmp_path, monkeypatch):
+def live(config, tmp_path):
     """A configuration whose feeds are empty folders, read one file per batch."""
-    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
     for feed in FEEDS:
         (tmp_path / feed).mkdir()
     tables = {feed: str(tmp_path / feed) for feed in FEEDS}
@@ -57,8 +65,9 @@ def forget_last_commits(config):
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(("job", "sql"), STREAMS, ids=[job.__name__ for job, _ in STREAMS])
-def test_late_rows_restarts_and_repeated_batches(spark, live, job, sql):
+@pytest.mark.parametrize("table", TABLES)
+def test_late_rows_restarts_and_repeated_batches(spark, live, table):
+    job, sql = STREAMS[TABLES.index(table)]
     nothing_yet = job(spark, live).collect()
     assert all(row.asDict().get("buyers") == 0 for row in nothing_yet)
     deliver(live, 0)
@@ -66,7 +75,10 @@ def test_late_rows_restarts_and_repeated_batches(spark, live, job, sql):
     job(spark, live)
     forget_last_commits(live)
     deliver(live, 2)
-    assert_matches_sql(job(spark, live), sql, live.data_dir)
+    result = job(spark, live)
+    assert_matches_sql(result, sql, live.data_dir)
+    stored = spark.read.parquet(f"{live.output_dir}/{table}")
+    assert_same_rows(stored.select(result.columns), result)
 
 
 def test_a_stop_between_two_writes_of_a_batch_loses_nothing(spark, live, monkeypatch):
@@ -93,28 +105,44 @@ def test_a_feed_without_a_declared_column_is_refused(spark, small_tables):
         open_table(spark, f"{small_tables}/purchases.parquet").stream(schemas.CHANGES, {})
 
 
-def test_a_keyed_table_resolves_updates_across_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_PARTS", 2)
-    batches = [
-        [("a", 1, False), ("b", 1, False), ("c", 1, False)],
-        [("a", 2, False), ("b", None, True)],
-        [("c", None, True)],
-        [("b", 4, False)],
-    ]
-    schema = f"k string, v int, {sinks.DELETED} boolean"
-    frames = [spark.createDataFrame(batch, schema) for batch in batches]
-    table = sinks.KeyedTable(open_table(spark, str(tmp_path)), frames[0].schema, ["k"])
-    for batch_id in (0, 1, 2, 2, 3):
-        table.append(frames[batch_id], batch_id)
-    assert_same_rows(table.read(), [("a", 2), ("b", 4)])
-    assert len(table.table.parts()) == 2
+def test_a_log_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
+    rows = spark.createDataFrame([(datetime(2025, 7, 1),)], "at timestamp_ntz")
+    log = DatedLog(Location(spark, str(tmp_path / "log")), rows.schema, "at")
+    for batch_id in (0, 1, 1):
+        log.append(rows, batch_id)
+    assert log.read().count() == 2
     with pytest.raises(RuntimeError, match="ahead of its stream"):
-        table.append(frames[0], 0)
+        log.append(rows, 0)
+
+
+def test_a_batch_of_changes_reads_only_the_days_since_its_earliest(spark, tmp_path, monkeypatch):
+    def batch(day: int, hour: int):
+        at = datetime(2025, 7, 1) + timedelta(days=day, hours=hour)
+        rows = [(f"c{n}", (at, 10_000 * day + 100 * hour + n)) for n in range(10)]
+        schema = "customer_id string, change struct<changed_at timestamp_ntz, change_id bigint>"
+        return spark.createDataFrame(rows, schema)
+
+    rows_read, read = [], PartitionedTable.read
+
+    def counting(table, partitions=None):
+        rows = read(table, partitions)
+        rows_read[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(PartitionedTable, "read", counting)
+    history = ChangeHistory(Location(spark, str(tmp_path)), batch(0, 0).schema[1].dataType, 2)
+    for day in range(4):
+        rows_read.append(0)
+        history.add(batch(2 * day, 0), day)
+    assert rows_read[1] == rows_read[2] == rows_read[3]
+
+    late = history.add(batch(3, 1), 4).where("customer_id = 'c0'")
+    expected = [(20_000, 30_100), (30_100, 40_000)]
+    assert_same_rows(late.select("previous.change_id", "change.change_id"), expected)
 
 
 def test_a_stream_with_an_interval_keeps_its_table_current(spark, live):
     live = replace(live, stream_interval="200 milliseconds")
-    table = open_table(spark, f"{live.output_dir}/live_predictions")
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(changes.stream_current_predictions, spark, live)
         while not (spark.streams.active or job.done()):
@@ -126,7 +154,7 @@ def test_a_stream_with_an_interval_keeps_its_table_current(spark, live):
             # The first wait may end with a look at the folder that began before the last delivery.
             query.processAllAvailable()
             query.processAllAvailable()
-            meanwhile = sinks.current_rows(table.read(), ["customer_id"]).count()
+            meanwhile = spark.read.parquet(f"{live.output_dir}/live_predictions").count()
         finally:
             query.stop()
     assert job.result().count() == meanwhile

@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 from dataclasses import asdict, replace
+from datetime import date
+from itertools import combinations
 from statistics import fmean
 
 import pytest
@@ -13,6 +15,7 @@ from nextbuy.models.model import Settings
 from nextbuy.operators import search
 from nextbuy.plans import experiments, lifecycle, preparation, training, tuning
 from nextbuy.plans.shared_sql import DRAW
+from nextbuy.sources.run_log import RunLog
 from nextbuy.workspace import Workspace
 from tests.support import (
     SimulatedStop,
@@ -137,6 +140,67 @@ def test_searches_repeat_their_draws_and_hand_over_the_best(spark, config):
     assert_same_rows(first_wave, [tuple(trial)[:-1] for trial in trials])
 
 
+def test_a_stopped_search_resumes_and_logs_no_trial_twice(spark, config, tmp_path, monkeypatch):
+    unbroken = tuning.adaptive_hyperparameter_search(
+        spark, replace(config, output_dir=str(tmp_path / "unbroken"))
+    )
+    assert_same_rows(unbroken.groupBy("wave").count(), [(1, 8), (2, 8), (3, 8)])
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(RunLog, "add", stopping_at(11, RunLog.add))
+        tuning.adaptive_hyperparameter_search(spark, config)
+    log = Workspace(spark, config).run_log
+    kept = log.read().collect()
+    assert 10 <= len(kept) < 16
+    assert_same_rows(tuning.adaptive_hyperparameter_search(spark, config), unbroken)
+    assert log.read().count() == 24 and set(kept) < set(log.read().collect())
+
+
+def test_the_run_log_traces_a_version_to_its_search(spark, config):
+    runs = sorted(lifecycle.experiment_run_log(spark, config).collect())
+    trials = list(range(1, 9))
+    assert [(run.job_no, run.trial) for run in runs] == [
+        *((1, trial) for trial in trials),
+        (2, 0),
+        *((3, trial) for trial in trials),
+    ]
+    assert len({run.run_id for run in runs}) == 17
+    assert len({(run.job_no, run.parent_run_id) for run in runs}) == 3
+    assert len({run.parent_run_id for run in runs}) == 3
+
+    best, trained = max(runs[:8], key=lambda run: run.val_roc_auc), runs[8]
+    assert (trained.parent_run_id, trained.model_version) == (None, 1)
+    assert tuple(trained)[4:10] == tuple(best)[4:10]
+    assert Workspace(spark, config).registry.handle.read_json()["run_id"] == trained.run_id
+    assert runs[-1].train_rows == len(labelled_rows(config, "scoring_customers", f"{DRAW} < 80"))
+
+
+def test_halving_four_tree_counts_takes_fifteen_fits(spark, config):
+    config = replace(config, search_space=replace(config.search_space, tree_counts=(1, 2, 3, 4)))
+    stages = tuning.successive_halving_search(spark, config)
+    assert_same_rows(stages.groupBy("stage").count(), [(1, 8), (2, 4), (3, 2), (4, 1)])
+    retrained = training.train_and_register_model(spark, config).first()
+    assert retrained.val_roc_auc == stages.where("stage = 4").first().val_roc_auc
+
+
+def test_the_backtest_sets_each_quarter_against_the_later_ones(spark, config, medium_tables):
+    config = replace(config, data_dir=str(medium_tables))
+    results = sorted(experiments.out_of_time_backtest(spark, config).collect())
+    days = [date(year, month, 1) for year in (2024, 2025) for month in (1, 4, 7, 10)][1:-1]
+    assert [(row.train_day, row.test_day) for row in results] == list(combinations(days, 2))
+    assert all(0.6 < row.roc_auc < 0.9 for row in results)
+
+    sql = """
+        SELECT count(*) FILTER (known AND purchased_at >= '2024-07-01'),
+            bool_or(purchased_at >= '2025-07-01' AND purchased_at < '2025-07-31')::INT
+        FROM (SELECT DISTINCT *, greatest(purchased_at, received_at) < '2025-07-01' AS known
+              FROM purchases WHERE customer_id IS NOT NULL)
+        GROUP BY customer_id HAVING bool_or(known)
+    """
+    pairs, last = database(medium_tables).sql(sql).fetchall(), results[-1]
+    assert (last.test_rows, last.test_buyers) == (len(pairs), sum(label for _, label in pairs))
+    assert last.count_roc_auc == pytest.approx(pairwise_auc(pairs))
+
+
 def test_proposals_stay_in_the_space_and_move_towards_good_trials():
     space, draws = search.SearchSpace(), random.Random(0)
 
@@ -267,7 +331,7 @@ def test_a_folds_targets_do_not_affect_its_own_scores(spark, config, tmp_path):
 
 def test_elimination_narrows_to_useful_features(spark, config, medium_tables):
     config = replace(config, data_dir=str(medium_tables))
-    result = experiments.backward_feature_elimination(spark, config, step=5, trees=4).collect()
+    result = experiments.backward_feature_elimination(spark, config, step=5).collect()
     lists = {row.feature_count: set(row.features.split(",")) for row in result}
     assert {count: len(names) for count, names in lists.items()} == {14: 14, 9: 9, 4: 4}
     assert {"order_count_365d"} < lists[4] < lists[9] < lists[14]
