@@ -27,8 +27,8 @@ class TreeSettings:
     depth: int = 3
     bins: int = 64
     learning_rate: float = 0.15
-    min_gain: float = 2.0
-    folds: int = 4
+    min_gain: float = 1.0
+    folds: int = 5
 
 
 @dataclass(frozen=True)

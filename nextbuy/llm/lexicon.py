@@ -5,7 +5,7 @@ one, so ``" fool "`` is a word and ``" fool"`` is any word that begins so.
 """
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import ahocorasick
 import numpy as np
@@ -21,7 +21,7 @@ STEM_LETTERS = range(3, 11)
 _MIN_EVIDENCE = 12.0
 _MIN_DOCUMENTS = 2
 # What a document still counts for, each time that a chosen entry explains its label.
-_EXPLAINED_WEIGHT = 0.25
+_EXPLAINED_WEIGHT = 0.4
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
@@ -74,8 +74,7 @@ def learn_entries(sample: DataFrame, known: Iterable[str] = ()) -> list[str]:
 
     column = map_batches(hits, "struct<words: long, entries: array<int>>", F.col("text"))
     rows = sample.select("doc_id", "label", column.alias("hits")).toArrow().sort_by("doc_id")
-    chosen = _pick(rows.flatten(), len(known), len(lexicon.entries))
-    return [lexicon.entries[number] for number in chosen]
+    return _pick(rows.flatten(), lexicon.entries, len(known))
 
 
 def _candidates(sample: DataFrame) -> list[str]:
@@ -103,28 +102,30 @@ def _candidates(sample: DataFrame) -> list[str]:
     return [row.entry for row in best.collect()]
 
 
-def _pick(rows: pa.Table, known: int, entries: int) -> list[int]:
-    """The numbers of the entries to add to the first ``known`` ones."""
+def _pick(rows: pa.Table, entries: Sequence[str], known: int) -> list[str]:
+    """The entries to add to the first ``known`` ones. None of them is the start of another."""
     is_one, words = rows["label"].to_numpy() == 1, rows["hits.words"].to_numpy()
-    hits = rows["hits.entries"].combine_chunks()
+    hits, count = rows["hits.entries"].combine_chunks(), len(entries)
     entry, row = hits.flatten().to_numpy(), hits.value_parent_indices().to_numpy()
-    in_zeros = np.bincount(entry[~is_one[row]], minlength=entries)
+    in_zeros = np.bincount(entry[~is_one[row]], minlength=count)
     entry, row = entry[is_one[row]], row[is_one[row]]
-    documents = np.bincount(np.unique(row * entries + entry) % max(1, entries), minlength=entries)
-    is_open = (documents >= _MIN_DOCUMENTS) & (np.arange(entries) >= known)
+    documents = np.bincount(np.unique(row * count + entry) % max(1, count), minlength=count)
+    is_open, weights = documents >= _MIN_DOCUMENTS, is_one.astype(float)
 
-    weights, chosen = is_one.astype(float), []
-    for number in range(known):
+    def take(number: int) -> str:
+        taken = entries[number]
+        is_open[[other.startswith(taken) or taken.startswith(other) for other in entries]] = False
         weights[row[entry == number]] *= _EXPLAINED_WEIGHT
+        return taken
+
+    chosen = [take(number) for number in range(known)]
     while is_open.any():
-        in_ones = np.bincount(entry, weights[row], entries)
+        in_ones = np.bincount(entry, weights[row], count)
         evidence = is_open * _evidence(in_ones, in_zeros, weights @ words, words[~is_one].sum())
         if evidence.max() < _MIN_EVIDENCE:
             break
-        chosen.append(int(evidence.argmax()))
-        is_open[chosen[-1]] = False
-        weights[row[entry == chosen[-1]]] *= _EXPLAINED_WEIGHT
-    return chosen
+        chosen.append(take(evidence.argmax()))
+    return chosen[known:]
 
 
 def _evidence(ones: np.ndarray, zeros: np.ndarray, all_ones: float, all_zeros: float) -> np.ndarray:
