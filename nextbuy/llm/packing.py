@@ -70,7 +70,7 @@ def padded_length(tokens: Column, window: int = WINDOW) -> Column:
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """For each ``sequence_id`` its padded ``ids``, and the ``lengths`` of its pieces for masking."""
+    """For each ``sequence_id`` its padded ``ids``, and its pieces' ``lengths`` for masking."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     sequences = packed.groupBy("sequence_id").agg(pieces, F.sum("length").alias("tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))

@@ -59,7 +59,7 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back by byte range, and report what each record holds."""
+    """Archive all pages, read the archives back by byte range, and describe each record."""
     folder = ScratchFolder(shared_folder(spark))
     write_warc(read_table(spark, sf_dir, "pages"), folder.path)
     facts = {

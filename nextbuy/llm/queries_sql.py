@@ -26,7 +26,7 @@ SELECT page_id,
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[CAST('0b' || substr(bits, place, 5) AS INTEGER) + 1]
            FOR place IN range(1, 160, 5)
        ], '') AS payload_digest,
-       CASE WHEN page_id IS DISTINCT FROM original THEN 'revisit' ELSE 'response' END AS record_type,
+       if(page_id IS DISTINCT FROM original, 'revisit', 'response') AS record_type,
        CASE WHEN page_id IS DISTINCT FROM original THEN original END AS refers_to
 FROM payloads
 """

@@ -61,7 +61,7 @@ class TextStats:
 
     @cached_property
     def n_repeat_words(self) -> int:
-        """The words in windows of ``REPEAT_WINDOW`` that occur twice or more, the first included."""
+        """The words in windows of ``REPEAT_WINDOW`` that recur, the first of them included."""
         shifted = (islice(self.words, shift, None) for shift in range(REPEAT_WINDOW))
         windows = list(zip(*shifted, strict=False))
         counts = Counter(windows)

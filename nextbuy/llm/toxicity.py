@@ -111,7 +111,9 @@ def fit_toxicity(
     return ToxicityModel(features, fit_calibrated_trees(values, targets, settings))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Every row with ``score``, the calibrated chance that its text is toxic, and ``predicted``.
 
     Rows are scored alone and without a shuffle, so ids and repeated rows play no part. A null text

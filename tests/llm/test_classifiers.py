@@ -73,7 +73,8 @@ def test_quality_drops_held_out_junk_and_nothing_else(spark):
     rows = [(n, spoilers[n % 3](text) if n % 5 == 0 else text) for n, text in enumerate(texts)]
     labels = spark.createDataFrame([(n, int(n % 5 > 0)) for n in range(250)], LABELS)
     docs = documents(spark, rows)
-    assert bag(drop_low_quality(docs, fit_quality(docs, labels))) == bag(r for r in rows if r[0] % 5)
+    kept = drop_low_quality(docs, fit_quality(docs, labels))
+    assert bag(kept) == bag(row for row in rows if row[0] % 5)
 
 
 def test_the_sample_is_bounded_and_leaves_out_unusable_labels(spark, odd_docs):

@@ -29,7 +29,8 @@ def test_a_common_line_stays_only_in_its_last_document(spark, as_if_large):
 
 
 def test_short_lines_and_lines_of_few_documents_stay(spark):
-    rows = [(n, f"{COMMON}\n{COMMON}") for n in (1, 2, 3, 4, 4)] + [(n, SHORT) for n in range(9, 19)]
+    rows = [(n, f"{COMMON}\n{COMMON}") for n in (1, 2, 3, 4, 4)]
+    rows += [(n, SHORT) for n in range(9, 19)]
     assert bag(drop_common_lines(documents(spark, rows)), "doc_id", "text") == bag(rows)
 
 

@@ -58,15 +58,16 @@ def test_odd_rows_can_be_read_back_from_their_sequences(odd_docs):
         ids += np.array(1, ID_TYPE).tobytes()
         starts = range(0, len(ids) // size, 200)
         expected += [(doc_id, n, len(ids) // size, ids[n * size :][: 200 * size]) for n in starts]
-    assert bag(expected) == bag(
-        (p.doc_id, p.start, p.doc_tokens, sequences[p.sequence_id][p.offset * size :][: p.length * size])
-        for p in packed.drop("ids").collect()
-    )
+    placed = []
+    for piece in packed.drop("ids").collect():
+        ids = sequences[piece.sequence_id][piece.offset * size :][: piece.length * size]
+        placed.append((piece.doc_id, piece.start, piece.doc_tokens, ids))
+    assert bag(placed) == bag(expected)
 
 
 def test_places_do_not_depend_on_partitioning(spark):
-    pieces = spark.range(300).selectExpr("id AS doc_id", "0 AS start", "id % 7 * 9 + 1 AS length")
-    pieces = pieces.join(with_clashing_columns(pieces.select("doc_id")).drop("start", "length"), "doc_id")
+    pieces = with_clashing_columns(spark.range(300).toDF("doc_id"))
+    pieces = pieces.withColumns({"start": F.lit(0), "length": F.col("doc_id") % 7 * 9 + 1})
     assert bag(pack(pieces.coalesce(1), 64)) == bag(pack(pieces.repartition(5), 64))
     with pytest.raises(ValueError, match="lengths"):
         pack(pieces, 50)

@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-@given(st.lists(st.sampled_from(["a ", "a ", "a a a a ", "é#", "\n", "\r", "\x1c", "\xa0", "😀"])))
+@given(st.lists(st.sampled_from(["a ", "a a a a ", "é#", "\n", "\r", "\x1c", "\xa0", "😀"])))
 def test_counts_follow_their_definitions(parts):
     stats = TextStats("".join(parts).encode())
     assert tuple(getattr(stats, name) for name in COUNTS) == brute_force.base_counts("".join(parts))

@@ -33,7 +33,7 @@ def patchwork(seed: int) -> list[tuple[int, str]]:
     return [(doc_id, "".join(scrap() for _ in range(chance.randrange(8)))) for doc_id in ids]
 
 
-@given(st.binary(min_size=50, max_size=50) | st.text("ab", min_size=50, max_size=50).map(str.encode))
+@given(st.binary(min_size=50) | st.text("ab", min_size=50).map(str.encode))
 def test_every_string_of_the_sought_length_holds_a_trigger(text):
     for length in (8, 9, 21, 50):
         data = np.frombuffer(text[:length], np.uint8)

@@ -46,7 +46,7 @@ def test_damage_is_never_passed_over(damaged, step):
 
 
 def test_odd_pages_survive_a_round_trip(spark, tmp_path, as_if_large):
-    rows = [(page_id, page_id and f"http://example.org/{page_id}", html) for page_id, html in ODD_ROWS]
+    rows = [(n, n and f"http://example.org/{n}", html) for n, html in ODD_ROWS]
     rows += [(100 + n, None, "a much copied page") for n in range(30)]
     folder = str(tmp_path / "with space")
     write_warc(with_clashing_columns(spark.createDataFrame(rows, PAGES)), folder)
@@ -60,7 +60,8 @@ def test_odd_pages_survive_a_round_trip(spark, tmp_path, as_if_large):
 
 
 def test_the_largest_id_is_the_response_if_the_payload_is_large_enough(spark, tmp_path):
-    rows = [(1, "a\r\nb: c", "long"), (3, "c", "long"), (None, "n", "long"), (4, "d", "x"), (5, "e", "x")]
+    rows = [(1, "a\r\nb: c", "long"), (3, "c", "long"), (None, "n", "long")]
+    rows += [(4, "d", "x"), (5, "e", "x")]
     write_warc(spark.createDataFrame(rows, PAGES), str(tmp_path), min_revisit_bytes=2)
     records = resolve_revisits(read_warc(spark, str(tmp_path)), ["url"])
     assert bag(records, "url", "original.url") == bag(
