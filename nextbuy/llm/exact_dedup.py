@@ -21,9 +21,8 @@ from nextbuy.sources.scratch import materialize
 
 BLOCK_BYTES = 1024
 PROBE_FRACTION = 0.01
-# Bounds the broadcast to so many blocks. Any other content holds under 1/4096 of the probed rows.
-_MAX_FREQUENT = 4096
-_FREQUENT_HITS = 3
+# Content is frequent from one in so many probed rows, so at most so many blocks are broadcast.
+_FREQUENT_ONE_IN = 4096
 # Runs of white space other than a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -125,14 +124,10 @@ def _named(items: DataFrame, probe: DataFrame) -> DataFrame:
     Content that is frequent in ``probe`` would crowd one task. It gets a negative name from a small
     table instead, and its rows are spread evenly. The probe decides the route, never the grouping.
     """
-    frequent = (
-        probe.groupBy("content")
-        .count()
-        .where(F.col("count") >= _FREQUENT_HITS)
-        .orderBy(F.desc("count"), "content")
-        .limit(_MAX_FREQUENT)
-        .select("content", (-1 - F.monotonically_increasing_id()).alias("name"))
-    )
+    counts = probe.groupBy("content").count()
+    counts = materialize(counts.withColumn("name", -1 - F.monotonically_increasing_id()))
+    probed = counts.agg(F.sum("count")).scalar()
+    frequent = counts.where(F.col("count") * _FREQUENT_ONE_IN >= probed).drop("count")
     is_rare = F.col("name").isNull()
     routes = {
         "content": F.when(is_rare, F.col("content")),
