@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nextbuy.operators.profiling import column_inventory
 from nextbuy.plans.preparation import prepare_training_features
 from nextbuy.plans.scoring import score_customers
-from nextbuy.sources.tables import CatalogTable, digest
+from nextbuy.sources.tables import CatalogTable, digest, sql_text
 from nextbuy.workspace import Setup, Workspace
 
 _PUBLISHED = ("training_features", "scoring_features", "predictions")
@@ -29,8 +29,8 @@ def publish_catalog_tables(
     tables = dict(work.config.tables)
     if unnamed := [name for name in _PUBLISHED if not isinstance(work.table(name), CatalogTable)]:
         database = database or f"nextbuy_{digest(work.output.uri)}"
-        home = (work.output / "catalog").path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
+        home = sql_text((work.output / "catalog").absolute)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
         tables |= {name: f"{database}.{name}" for name in unnamed}
 
     work = Workspace(spark, replace(work.config, tables=tables))

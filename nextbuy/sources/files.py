@@ -25,15 +25,19 @@ class Location:
         """The last part of the path."""
         return self._hadoop_path.getName()
 
+    @property
+    def absolute(self) -> str:
+        """The path from the root of its file system, which is named first."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def parent(self) -> "Location":
         """The folder that this path is in."""
-        qualified = self._file_system.makeQualified(self._hadoop_path)
-        return Location(self.spark, qualified.getParent().toString())
+        return Location(self.spark, self._hadoop("Path")(self.absolute).getParent().toString())
 
     @property
     def uri(self) -> str:
-        """The path with its file system spelt out."""
+        """The absolute path, percent-encoded."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
     def exists(self) -> bool:

@@ -2,13 +2,16 @@
 
 A replacement is written in full beside the table and only then takes its place, so a job can
 replace the very table that it reads. If a job stops in the moment between the old table leaving and
-the new one arriving, the next use of the table finishes the swap. Replaced files are not deleted.
+the new one arriving, the next use of the table finishes the swap. Replaced files are kept, except
+that the catalog disposes of a managed table's as it does on any overwrite.
 """
 
 import hashlib
+import json
 import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +36,10 @@ def clustered(rows: DataFrame, key: str) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> str:
     """A digest of a table's columns and rows, whatever their order and wherever they are stored."""
-    cells = [part for name in rows.columns for part in (column(name), column(name).isNull())]
-    total = rows.agg(F.count("*"), F.sum(F.xxhash64(*cells).cast("decimal(38,0)"))).first()
-    return digest(rows.dtypes, *total)
+    # Spark does not hash maps, and its hashes pass over nulls.
+    values = [F.to_json(column(n)) if "map<" in kind else column(n) for n, kind in rows.dtypes]
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(38,0)")
+    return digest(rows.dtypes, *rows.agg(F.count("*"), F.sum(row_hash)).first())
 
 
 def digest(*values: object) -> str:
@@ -43,6 +47,11 @@ def digest(*values: object) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
+def sql_text(text: str) -> str:
+    """A text as a SQL literal, for the clauses that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def side_folder(table: Location) -> Location:
     """Where a table's unfinished and replaced files lie: beside it, hidden from Spark's readers."""
     return table.parent / f"_{table.name}.swap"
@@ -58,7 +67,8 @@ class CatalogTable:
     """A table known to the session's catalog, such as ``main.shop.customers``.
 
     A transactional format replaces its tables itself. A Parquet or ORC table is written to a new
-    folder in its database under a second name, and takes over the real name when it is complete.
+    folder in its database. If its columns stay as they were, the table is then pointed there in one
+    step. Otherwise the folder is a table under a second name, which takes over the real one.
     """
 
     def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet"):
@@ -91,16 +101,29 @@ class CatalogTable:
             writer.saveAsTable(self.name, mode="overwrite", overwriteSchema="true")
             return self.read()
 
-        self._finish_swap()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._next}")
-        writer.saveAsTable(self._next, path=self._new_folder())
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        folder = self._new_folder()
+        if self.exists() and self.read().dtypes == rows.dtypes and self._is_one_folder():
+            writer.save(folder)
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._next}")
+            writer.saveAsTable(self._next, path=folder)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         return self.read()
 
+    def _is_one_folder(self) -> bool:
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
+        details = json.loads(described)
+        return (
+            details["type"] == "EXTERNAL"
+            and details.get("provider", "").lower() == self.table_format
+            and not details.keys() & {"partition_columns", "num_buckets"}
+        )
+
     def _new_folder(self) -> str:
         catalog, (database, _, table) = self.spark.catalog, self.name.rpartition(".")
         home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
-        return f"{home}/{table}-{uuid.uuid4().hex}"
+        return f"{unquote(home)}/{table}-{uuid.uuid4().hex}"
 
     def _finish_swap(self) -> None:
         catalog = self.spark.catalog
@@ -165,7 +188,12 @@ class FolderTable:
 
     def _finish_swap(self) -> None:
         if not self.location.exists() and self._next.exists():
-            self._next.move_to(self.location)
+            try:
+                self._next.move_to(self.location)
+            except OSError:
+                # A reader and the writer may both try; it is enough that one of them succeeds.
+                if not self.location.exists():
+                    raise
 
 
 Table = CatalogTable | FolderTable

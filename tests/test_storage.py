@@ -72,12 +72,23 @@ def test_a_stopped_swap_leaves_the_old_or_the_new_table(spark, any_table, monkey
     owner, name = (Location, "move_to") if isinstance(any_table, FolderTable) else (spark, "sql")
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
         patch.setattr(owner, name, stopping_at(step, getattr(owner, name)))
-        any_table.replace(spark.range(1, 2))
+        any_table.replace(spark.range(1, 2).toDF("other"))
     assert_same_rows(any_table.read(), [(1 if step == 3 else 0,)])
     any_table.replace(spark.range(2, 3))
     assert_same_rows(read_plainly(any_table), [(2,)])
 
 
+def test_a_catalog_table_with_unchanged_columns_is_never_missing(spark, tmp_path, monkeypatch):
+    spark.sql(f"CREATE DATABASE switched LOCATION '{tmp_path}/with space'")
+    table, statements, run = open_table(spark, "switched.numbers"), [], spark.sql
+    table.replace(spark.range(1)).collect()
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    table.replace(spark.range(1, 2))
+    assert not any("DROP" in statement for statement in statements)
+    assert_same_rows(read_plainly(table), [(1,)])
+    assert len(list((tmp_path / "with space").iterdir())) == 2
+
+
 def test_clustered_files_hold_separate_ranges_and_share_a_hot_key(spark, any_table):
     key = F.when(F.col("id") % 2 == 0, 2_000).otherwise(F.col("id")).alias("key")
     stored = any_table.replace(spark.range(0, 4_000, 1, 16).select(key), cluster_by="key")
