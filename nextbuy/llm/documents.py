@@ -30,8 +30,9 @@ def document_key() -> Column:
 
     It is never null and orders by id. The hash only has to separate texts that share an id.
     """
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("id"), F.xxhash64(whole_text()).alias("variant")).alias("doc")
+    # With the very type that it has when read from Parquet, joins on it can reuse a partitioning.
+    key = F.struct("doc_id", F.xxhash64(whole_text()))
+    return key.cast("struct<id: long, variant: long>").alias("doc")
 
 
 def earliest(*columns: str) -> Column:

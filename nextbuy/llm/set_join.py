@@ -78,10 +78,12 @@ def prefix_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
             F.min("size").alias("least_size"), F.max("room").alias("most_room")
         )
     )
-    best_offers = offers.groupBy("shingle").agg(
-        F.max("target").alias("target"),
-        F.min("least_size").alias("least_size"),
-        F.max("most_room").alias("most_room"),
+    best_offers = materialize(
+        offers.groupBy("shingle").agg(
+            F.max("target").alias("target"),
+            F.min("least_size").alias("least_size"),
+            F.max("most_room").alias("most_room"),
+        )
     )
     fits = (
         (F.col("standing") < F.col("target"))
