@@ -27,16 +27,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     ``labels`` has ``doc_id`` and ``label``. Null ids, labels other than 0 and 1, and ids with both
     labels are left out. An id counts once, with the least of its texts.
     """
-    chosen = (
+    usable = materialize(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("largest"))
         .where(F.col("label") == F.col("largest"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-        .select("doc_id", "label")
+        .select("doc_id", "label", (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("draw"))
     )
+    # Only draws that can be among the lowest are sent to the task that picks those.
+    likely = usable.where(F.col("draw") * usable.count() <= 2 * max_rows + 100)
+    chosen = likely.orderBy("draw", "doc_id").limit(max_rows).drop("draw")
     if max_rows <= _MAX_BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
