@@ -34,6 +34,7 @@ SHARD_PHRASES = 40_000
 # The suffixes of a trigger that is more frequent than this are dealt to the shards one by one.
 HOT_TRIGGER_COUNT = 10_000
 
+_HOT_ROW_COUNT = 100
 _NO_ID = np.iinfo(np.int64).max
 _MESSAGE = pa.schema({"block": pa.int64(), "shard": pa.int64(), "content": pa.binary()})
 _MESSAGE_DDL = "block long, shard long, content binary"
@@ -81,8 +82,12 @@ def _text() -> Column:
 def _covered_spans(docs: DataFrame, parsing: Parsing) -> DataFrame:
     """For each document with repeats, ``spans`` that cover them, in no order and not yet merged."""
     pieces = _pieces(docs, parsing.length)
-    layout = materialize(pieces.select("doc", "start", F.length("bytes").alias("size")).distinct())
-    total_bytes = layout.agg(F.sum("size")).first()[0] or 0
+    sizes = pieces.groupBy("doc", "start", F.length("bytes").alias("size"))
+    layout = materialize(sizes.agg(F.count("*").alias("rows")))
+    total_bytes, most_rows = layout.agg(F.sum("size"), F.max("rows")).fillna(0).first()
+    if most_rows > _HOT_ROW_COUNT:
+        # All repeats of a row would land in one block, so thin them out where they are read.
+        pieces = pieces.dropDuplicates(["doc", "start"])
     block = block_number(docs.sparkSession, total_bytes, "doc", "start")
 
     def blocks() -> DataFrame:

@@ -51,7 +51,7 @@ def test_pieces_shards_and_hot_triggers_do_not_change_the_result(spark, monkeypa
     monkeypatch.setattr(suffix_dedup, "SHARD_PHRASES", 50)
     monkeypatch.setattr(suffix_dedup, "HOT_TRIGGER_COUNT", 6)
     monkeypatch.setattr(census, "BLOCK_BYTES", 1000)
-    rows = patchwork(3)
+    rows = patchwork(3) + [(500, prose(30, 3))] * 150
     assert found(documents(spark, rows)) == bag(brute_force.repeats(rows))
 
 
