@@ -33,13 +33,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+def all_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+def small_tables(all_tables) -> Path:
+    return all_tables / "sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(all_tables) -> Path:
+    return all_tables / "sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -331,10 +331,10 @@ def test_a_folds_targets_do_not_affect_its_own_scores(spark, config, tmp_path):
 
 def test_elimination_narrows_to_useful_features(spark, config, medium_tables):
     config = replace(config, data_dir=str(medium_tables))
-    result = experiments.backward_feature_elimination(spark, config, step=5).collect()
+    result = experiments.backward_feature_elimination(spark, config).collect()
     lists = {row.feature_count: set(row.features.split(",")) for row in result}
-    assert {count: len(names) for count, names in lists.items()} == {14: 14, 9: 9, 4: 4}
-    assert {"order_count_365d"} < lists[4] < lists[9] < lists[14]
+    assert [len(lists[count]) for count in sorted(lists)] == sorted(lists) == [4, 6, 8, 10, 12, 14]
+    assert {"order_count_365d"} < lists[4] < lists[6] < lists[8] < lists[10] < lists[12] < lists[14]
     assert all(row.val_roc_auc > 0.7 for row in result)
 
 
