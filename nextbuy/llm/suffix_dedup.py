@@ -163,6 +163,10 @@ class _Sorter:
     def _record(self) -> np.dtype:
         return np.dtype([("context", self.parsing.context), ("owner", "i8"), ("position", "u4")])
 
+    @property
+    def _text_bytes(self) -> int:
+        return self.parsing.length + self.parsing.reach
+
     def send_phrases(self, pieces: pa.Table, answers: pa.Table) -> pa.Table:
         """A block's messages: phrases for each shard, and under a negative number, finished spans.
 
@@ -200,7 +204,7 @@ class _Sorter:
         """Answer each message with the spans of its block that an earlier document holds."""
         if messages["shard"][0].as_py() < 0:
             return messages
-        contents = [zstandard.decompress(content) for content in messages["content"].to_pylist()]
+        contents = list(map(self._unpacked, messages["content"].to_pylist()))
         records = np.frombuffer(b"".join(contents), self._record)
         instance, number, owners = _distinct_contexts(records)
         least = self.parsing.least_owners(records["context"][instance], owners)
@@ -212,11 +216,26 @@ class _Sorter:
         return pa.table([messages["block"], messages["shard"], replies], _MESSAGE)
 
     def _by_shard(self, records: np.ndarray, routes: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        order = np.argsort(routes)
-        records, shards = records[order], (routes[order] >> 32) * np.uint64(self.shards) >> 32
-        compress = zstandard.ZstdCompressor(level=1).compress
+        shards = (routes >> 32) * np.uint64(self.shards) >> 32
+        order = np.argsort(shards, kind="stable")
+        records, shards = records[order], shards[order]
+        compressor = zstandard.ZstdCompressor(level=1)
         for start, end in pairwise([*np.flatnonzero(run_starts(shards)), len(shards)]):
-            yield int(shards[start]), compress(records[start:end].tobytes())
+            yield int(shards[start]), self._packed(records[start:end], compressor)
+
+    def _packed(self, records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+        """The records' text, then their numbers byte by byte. Apart, each compresses better."""
+        matrix = records.view(np.uint8).reshape(len(records), -1)
+        text, numbers = np.split(matrix, [self._text_bytes], axis=1)
+        frame = compressor.compressobj(records.nbytes)
+        head = frame.compress(text.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        return head + frame.compress(numbers.T.tobytes()) + frame.flush()
+
+    def _unpacked(self, content: bytes) -> bytes:
+        data = np.frombuffer(zstandard.decompress(content), np.uint8)
+        count = len(data) // self._record.itemsize
+        text, numbers = np.split(data, [count * self._text_bytes])
+        return np.hstack([text.reshape(count, -1), numbers.reshape(-1, count).T]).tobytes()
 
     def _spans(self, records: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What the repeated suffixes of each record cover, and which records have any.
