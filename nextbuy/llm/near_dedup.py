@@ -71,7 +71,7 @@ def mark_near_copies(
 def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), banding: Banding = Banding()
 ) -> DataFrame:
-    """The rows that ``mark_near_copies`` keeps, with all their columns."""
+    """One row of each document that ``mark_near_copies`` keeps, with all its columns."""
     return keep_documents(docs, _decisions(docs, similarity, banding).where("kept"))
 
 
@@ -93,8 +93,7 @@ def _decisions(docs: DataFrame, similarity: Similarity, banding: Banding) -> Dat
     rows = materialize(rows.withColumn("node", F.coalesce("node", "row")).drop("digest"))
     nodes = rows.where(F.col("row") == F.col("node"))
 
-    groups = materialize(_groups(docs, nodes, similarity))
-    rows = lookup_join(rows.drop("halves"), groups, ["node"], "left")
+    rows = lookup_join(rows.drop("halves"), _groups(docs, nodes, similarity), ["node"], "left")
     rows = materialize(rows.withColumn("group", F.coalesce("group", "node")))
     keepers = materialize(rows.groupBy("group").agg(earliest("row").alias("keeper")))
     return lookup_join(rows, keepers, ["group"]).select(
@@ -107,8 +106,8 @@ def _decisions(docs: DataFrame, similarity: Similarity, banding: Banding) -> Dat
 
 def _groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` that shares a bucket, with a ``group`` that names its component."""
-    followers = materialize(_bucket_followers(nodes))
-    pairs = materialize(followers.select("node", F.col("leader").alias("group")).distinct())
+    followers = materialize(_followers(nodes))
+    pairs = followers.select("node", F.col("leader").alias("group"))
     involved = pairs.select(F.explode(F.array("node", "group")).alias("node")).distinct()
     involved = materialize(nodes.join(involved, "node").select("node", "doc", "size"))
     texts = distinct_documents(docs.select("doc_id", "text")).join(involved, "doc")
@@ -117,13 +116,17 @@ def _groups(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFr
     alone = involved.select("node", "size", F.col("node").alias("group"))
     grouped = materialize(_merged(alone, confirmed_links(pairs, alone, texts, similarity)))
     unsettled = materialize(grouped.join(_unsettled_nodes(followers, grouped), "node"))
-    texts = materialize(texts.join(unsettled.drop("size"), "node"))
-    probes = materialize(prefix_candidates(texts, similarity))
-    return _merged(grouped, confirmed_links(probes, unsettled, texts, similarity)).drop("size")
+    probes = materialize(prefix_candidates(texts.join(unsettled.drop("size"), "node"), similarity))
+    if not probes.isEmpty():
+        links = confirmed_links(probes, unsettled, texts, similarity)
+        grouped = materialize(_merged(grouped, links))
+    return grouped.drop("size")
 
 
-def _bucket_followers(nodes: DataFrame) -> DataFrame:
-    """Every ``bucket`` of every table: each ``node`` in it but its ``leader``, the most central.
+def _followers(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``leader``, the most central node, of its buckets in all tables.
+
+    ``has_company`` tells whether any bucket that the two share holds a third node.
 
     A node is the more central the more often its half keys occur. The original of many edited
     copies thus leads all its buckets, and one comparison for each copy joins them up.
@@ -152,17 +155,19 @@ def _bucket_followers(nodes: DataFrame) -> DataFrame:
         .where(F.col("nodes") > 1)
     )
     follows = F.col("node") != F.col("leader")
-    return lookup_join(entries.drop("centrality"), buckets, ["bucket"], "inner", follows)
+    return (
+        lookup_join(entries.drop("centrality"), buckets, ["bucket"], "inner", follows)
+        .groupBy("node", "leader")
+        .agg((F.max("nodes") > 2).alias("has_company"))
+    )
 
 
 def _unsettled_nodes(followers: DataFrame, grouped: DataFrame) -> DataFrame:
-    """The followers that share a bucket with a follower in another group."""
-    placed = materialize(
-        followers.where(F.col("nodes") > 2).join(grouped, "node").select("bucket", "node", "group")
-    )
-    mixed = placed.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("is_mixed"))
+    """The nodes that may share a bucket with another follower, and are not yet in its group."""
+    placed = materialize(followers.where("has_company").join(grouped, "node"))
+    mixed = placed.groupBy("leader").agg((F.min("group") != F.max("group")).alias("is_mixed"))
     mixed = materialize(mixed.where("is_mixed"))
-    return lookup_join(placed, mixed, ["bucket"], "left_semi").select("node").distinct()
+    return lookup_join(placed, mixed, ["leader"], "left_semi").select("node").distinct()
 
 
 def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -24,6 +24,9 @@ from nextbuy.tasks import settle_worker
 TILE_PROBES = 256
 TILE_SHINGLES = 200_000
 _BYTES_PER_SHINGLE = 8
+_POSTING = """
+    node long, standing struct<members: long, group: long>, size long, shingle long, room long
+"""
 _LINK = pa.schema({"node": pa.int64(), "group": pa.int64()})
 
 
@@ -68,11 +71,9 @@ def prefix_candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     so makes no candidates, and a group answers as one however many of its texts hold a shingle.
     """
     groups = materialize(texts.groupBy("group").agg(F.count("*").alias("members")))
-    postings = materialize(
-        lookup_join(materialize(_prefixes(texts, similarity)), groups, ["group"]).select(
-            "shingle", "node", "size", "room", F.struct("members", "group").alias("standing")
-        )
-    )
+    standing = F.struct("members", "group").alias("standing")
+    texts = materialize(lookup_join(texts, groups, ["group"]).select("*", standing))
+    postings = materialize(_prefixes(texts, similarity))
     offers = materialize(
         postings.groupBy("shingle", F.col("standing").alias("target")).agg(
             F.min("size").alias("least_size"), F.max("room").alias("most_room")
@@ -99,7 +100,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text's rarest shingles that another text has too, and the ``room`` for a partner."""
     total = texts.agg(F.sum("size")).first()[0] or 0
     block = block_number(texts.sparkSession, total * _BYTES_PER_SHINGLE, "node")
-    blocks = texts.select(block.alias("block"), "node", "group", F.col("text").cast("binary"))
+    blocks = texts.select(block.alias("block"), "node", "standing", F.col("text").cast("binary"))
     census = Census(total)
 
     def sets_of(rows: pa.Table) -> list[np.ndarray]:
@@ -117,7 +118,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
             found.append((shingles[rarest[ranks]], similarity.largest_partner(size - ranks, size)))
         row = np.repeat(np.arange(len(sets)), [len(rooms) for _, rooms in found])
         shingles, rooms = map(np.concatenate, zip(*found, strict=True))
-        columns = {name: rows[name].take(row) for name in ("node", "group")}
+        columns = {name: rows[name].take(row) for name in ("node", "standing")}
         return pa.table(
             columns | {"size": sizes[row], "shingle": shingles.view(np.int64), "room": rooms}
         )
@@ -126,7 +127,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(prefixes, "node long, group long, size long, shingle long, room long")
+        .applyInArrow(prefixes, _POSTING)
     )
 
 
