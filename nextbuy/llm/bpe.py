@@ -9,6 +9,7 @@ from the end of the word gives its encoding, without ever applying a merge.
 
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -145,10 +146,10 @@ class PrefixEncoder:
     def _finish_word(self, symbols: list[int], last: np.ndarray, done: int, state: int) -> None:
         """The same recurrence for one word, of which ``done`` symbols have been read."""
         for position in range(done, len(symbols)):
-            state = self._step.function(state, symbols[position])
+            state = self._step.of_one(state, symbols[position])
             token = self._matcher.longest.item(state)
             while (before := position - self._length.item(token)) >= 0:
-                if self._compatible.function(last.item(before), token):
+                if self._compatible.of_one(last.item(before), token):
                     break
                 token = self._matcher.shorter.item(token)
             last[position] = token
@@ -160,7 +161,8 @@ class _PairCache:
     _BITS = 20
 
     def __init__(self, function: Callable[[int, int], int]):
-        self.function = function
+        self.of_one = lru_cache(2**16)(function)
+        self._function = function
         self._keys = np.full(2**self._BITS, np.iinfo(np.int64).min)
         self._values = np.zeros(2**self._BITS, np.int32)
 
@@ -171,7 +173,7 @@ class _PairCache:
         missed = np.flatnonzero(self._keys[slots] != keys)
         if len(missed):
             new, inverse = np.unique(keys[missed], return_inverse=True)
-            results = map(self.function, (new >> 32).tolist(), (new & 0xFFFFFFFF).tolist())
+            results = map(self._function, (new >> 32).tolist(), (new & 0xFFFFFFFF).tolist())
             results = np.fromiter(results, np.int32, len(new))
             values[missed] = results[inverse]
             slots, winners = np.unique(self._slots(new), return_index=True)
