@@ -26,6 +26,7 @@ from nextbuy.llm.census import Census, block_number, unpack
 from nextbuy.llm.documents import document_key, unwrapped, whole_text, wrapped
 from nextbuy.llm.prefix_free import Parsing, distinct_rows, hash_rows, windows
 from nextbuy.llm.staging import staged
+from nextbuy.session import shuffle_partitions
 from nextbuy.sources.scratch import materialize
 
 MIN_BYTES = 50
@@ -36,8 +37,8 @@ HOT_TRIGGER_COUNT = 10_000
 
 _HOT_ROW_COUNT = 100
 _NO_ID = np.iinfo(np.int64).max
-_MESSAGE = pa.schema({"block": pa.int64(), "shard": pa.int64(), "content": pa.binary()})
-_MESSAGE_DDL = "block long, shard long, content binary"
+_MESSAGE = pa.schema({"block": pa.int64(), "shard": pa.int32(), "content": pa.binary()})
+_MESSAGE_DDL = "block long, shard int, content binary"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -103,6 +104,8 @@ def _covered_spans(docs: DataFrame, parsing: Parsing) -> DataFrame:
         .groupBy("block")
         .cogroup(answers.groupBy("block"))
         .applyInArrow(lambda rows, counts: sorter.send_phrases(rows, counts), _MESSAGE_DDL)
+        # Shards are alike in size, so dealing them in turn loads tasks more evenly than hashing.
+        .repartitionById(min(sorter.shards, shuffle_partitions(docs.sparkSession)), "shard")
         .groupBy("shard")
         .applyInArrow(lambda messages: sorter.find_repeats(messages), _MESSAGE_DDL)
     )
