@@ -12,16 +12,18 @@ Hashes only route phrases. Every repeat is found by comparing bytes, and none is
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import map_batches, offsets_of, run_starts
+from nextbuy.llm.batches import map_batches, offsets_of, run_starts, slices
 from nextbuy.llm.census import Census, block_number, unpack
 from nextbuy.llm.documents import document_key, unwrapped, whole_text, wrapped
 from nextbuy.llm.prefix_free import Parsing, distinct_rows, hash_rows, windows
@@ -37,11 +39,26 @@ HOT_TRIGGER_COUNT = 10_000
 
 _HOT_ROW_COUNT = 100
 _NO_ID = np.iinfo(np.int64).max
-_MESSAGE = pa.schema({"block": pa.int64(), "shard": pa.int32(), "content": pa.binary()})
-_MESSAGE_DDL = "block long, shard int, content binary"
+# Periodic text has a trigger at every byte. Taking so many at a time bounds memory even then.
+_PHRASES_AT_ONCE = 2**19
+_MESSAGE = pa.schema(
+    {"block": pa.int64(), "kind": pa.int8(), "shard": pa.int32(), "content": pa.binary()}
+)
+_MESSAGE_DDL = "block long, kind byte, shard int, content binary"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
+class _Kind(IntEnum):
+    """What a message holds. Only phrases are sorted; a block's other messages just return to it."""
+
+    PHRASES = 0
+    # Covered bytes: a start and an end.
+    SPANS = 1
+    # Phrases that a document repeats itself, and that share the fate of the instance that was sent:
+    # where that one's suffixes start and end, and how far away the echo is.
+    ECHOES = 2
+
+
 def mark_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Every row with ``removed``, its maximal removed byte spans, and ``remaining``, the rest.
 
@@ -145,7 +162,9 @@ class _Block:
         self.number = pieces["block"][0].as_py()
         self.data, self.offsets = unpack(pieces["bytes"], np.uint8)
         self.triggers = parsing.triggers(self.data, self.offsets)
-        self.fingerprints = hash_rows(windows(self.data, self.triggers, parsing.window))
+        parts = np.array_split(self.triggers, len(self.triggers) // _PHRASES_AT_ONCE + 1)
+        hashes = [hash_rows(windows(self.data, part, parsing.window)) for part in parts]
+        self.fingerprints = np.concatenate(hashes)
         self._ids = pieces["doc.id"].fill_null(_NO_ID).to_numpy()
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
@@ -171,41 +190,21 @@ class _Sorter:
         return self.parsing.length + self.parsing.reach
 
     def send_phrases(self, pieces: pa.Table, answers: pa.Table) -> pa.Table:
-        """A block's messages: phrases for each shard, and under a negative number, finished spans.
-
-        Those are the phrases that an earlier document of this very block has, with the same sequel.
-        """
+        """The messages about all phrases of a block whose trigger occurs more than once."""
         block = _Block(self.parsing, pieces)
         counts = self.census.counts(answers, block.fingerprints)
         chosen = np.flatnonzero(counts > 1)
-        records = np.empty(len(chosen), self._record)
-        records["context"] = self.parsing.contexts(
-            block.data, block.offsets, block.triggers, chosen
-        )
-        records["position"] = block.triggers[chosen]
-        records["owner"] = block.owners(records["position"])
-
-        is_first = _in_first_document(records)
         is_hot = counts[chosen] > self.hot_count
-        hot = records[is_first & is_hot]
-        contexts, source = self.parsing.single_suffixes(hot["context"])
-        singles = hot[source]
-        singles["context"] = contexts
-        is_first_single = _in_first_document(singles)
-
-        finished = np.concatenate([records[~is_first], singles[~is_first_single]])
-        spans, _ = self._spans(finished, self.parsing.suffixes(finished["context"]))
-        sent = np.concatenate([records[is_first & ~is_hot], singles[is_first_single]])
-        routes = np.concatenate(
-            [block.fingerprints[chosen[is_first & ~is_hot]], hash_rows(contexts[is_first_single])]
-        )
-        messages = [(-1 - block.number, _merged(spans).tobytes()), *self._by_shard(sent, routes)]
-        shards, contents = zip(*messages, strict=True)
-        return pa.table([[block.number] * len(shards), shards, contents], _MESSAGE)
+        messages = [
+            dict(zip(_MESSAGE.names, (block.number, *message), strict=True))
+            for part in slices(np.where(is_hot, self.parsing.reach // 2, 1), _PHRASES_AT_ONCE)
+            for message in self._messages(block, chosen[part], is_hot[part])
+        ]
+        return pa.Table.from_pylist(messages, _MESSAGE)
 
     def find_repeats(self, messages: pa.Table) -> pa.Table:
         """Answer each message with the spans of its block that an earlier document holds."""
-        if messages["shard"][0].as_py() < 0:
+        if messages["kind"][0].as_py() != _Kind.PHRASES:
             return messages
         contents = list(map(self._unpacked, messages["content"].to_pylist()))
         records = np.frombuffer(b"".join(contents), self._record)
@@ -216,7 +215,43 @@ class _Sorter:
 
         offsets = np.searchsorted(sources, offsets_of(list(map(len, contents))) // records.itemsize)
         replies = [spans[start:end].tobytes() for start, end in pairwise(offsets)]
-        return pa.table([messages["block"], messages["shard"], replies], _MESSAGE)
+        kinds = [_Kind.SPANS] * len(replies)
+        return pa.table([messages["block"], kinds, messages["shard"], replies], _MESSAGE)
+
+    def _messages(self, block: _Block, chosen: np.ndarray, is_hot: np.ndarray) -> Iterator[tuple]:
+        """Send one instance of each context, from the first document that has it.
+
+        Instances in later documents are repeats for certain, and need no answer.
+        """
+        whole = np.empty(len(chosen), self._record)
+        whole["context"] = self.parsing.contexts(block.data, block.offsets, block.triggers, chosen)
+        whole["position"] = block.triggers[chosen]
+        whole["owner"] = block.owners(whole["position"])
+
+        hot = whole[is_hot]
+        is_first_hot = hot["owner"] == hot["owner"][_first_instances(hot)]
+        contexts, source = self.parsing.single_suffixes(hot["context"][is_first_hot])
+        singles = hot[is_first_hot][source]
+        singles["context"] = contexts
+        records = np.concatenate([whole[~is_hot], singles])
+        routes = np.concatenate([block.fingerprints[chosen[~is_hot]], hash_rows(contexts)])
+
+        first = _first_instances(records)
+        is_sent = first == np.arange(len(records))
+        is_later = records["owner"] != records["owner"][first]
+        for shard, content in self._by_shard(records[is_sent], routes[is_sent]):
+            yield _Kind.PHRASES, shard, content
+
+        own_shard = -1 - block.number
+        later = np.concatenate([hot[~is_first_hot], records[is_later]])
+        spans, _ = self._spans(later, self.parsing.suffixes(later["context"]))
+        yield _Kind.SPANS, own_shard, _merged(spans).tobytes()
+
+        is_echo, positions = ~is_sent & ~is_later, records["position"].astype(np.int32)
+        sent_at = positions[first[is_echo]]
+        starts = sent_at - records["context"]["before"][is_echo]
+        echoes = np.column_stack([starts, sent_at + 1, positions[is_echo] - sent_at])
+        yield _Kind.ECHOES, own_shard, echoes.tobytes()
 
     def _by_shard(self, records: np.ndarray, routes: np.ndarray) -> Iterator[tuple[int, bytes]]:
         shards = (routes >> 32) * np.uint64(self.shards) >> 32
@@ -249,7 +284,7 @@ class _Sorter:
         triggers, repeated = records["position"][sources], repeated[sources]
         starts = triggers - (self.parsing.reach - repeated[:, ::-1].argmax(axis=1))
         ends = triggers - repeated.argmax(axis=1) + self.parsing.length
-        return np.column_stack([starts, ends]).astype(np.uint32), sources
+        return np.column_stack([starts, ends]).astype(np.int32), sources
 
 
 def _distinct_contexts(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -260,17 +295,29 @@ def _distinct_contexts(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
     return instance, number, owners
 
 
-def _in_first_document(records: np.ndarray) -> np.ndarray:
-    _, number, owners = _distinct_contexts(records)
-    return records["owner"] == owners[number]
+def _first_instances(records: np.ndarray) -> np.ndarray:
+    """For each record, the index of the instance of its context that has the least owner."""
+    instance, number, owners = _distinct_contexts(records)
+    candidates = np.flatnonzero(records["owner"] == owners[number])
+    instance[number[candidates]] = candidates
+    return instance[number]
 
 
 def _locate_spans(layout: pa.Table, replies: pa.Table) -> pa.Table:
-    """Turn spans of a block into spans of its documents."""
+    """Turn the spans of a block, and their echoes, into spans of its documents."""
+
+    def received(kind: _Kind, width: int) -> np.ndarray:
+        contents = replies.filter(pc.field("kind") == kind.value)["content"]
+        return unpack(contents, np.int32)[0].reshape(-1, width)
+
+    spans, (starts, ends, distances) = received(_Kind.SPANS, 2), received(_Kind.ECHOES, 3).T
+    spans = spans[np.argsort(spans[:, 0])]
+    found, beyond = np.searchsorted(spans[:, 0], [starts, ends])
+    echoed = spans[found[found < beyond]] + distances[found < beyond, None]
+    spans = _merged(np.concatenate([spans, echoed])).astype(np.int64)
+
     layout = _in_block_order(layout)
     offsets = offsets_of(layout["size"].to_numpy())
-    spans = unpack(replies["content"], np.uint32)[0].reshape(-1, 2)
-    spans = _merged(spans).astype(np.int64)
     piece = np.searchsorted(offsets, spans[:, 0], "right") - 1
     spans += (layout["start"].to_numpy() - offsets[:-1])[piece, None]
     return pa.table({"doc": layout["doc"].take(piece), "start": spans[:, 0], "end": spans[:, 1]})

@@ -55,6 +55,12 @@ def test_pieces_shards_and_hot_triggers_do_not_change_the_result(spark, monkeypa
     assert found(documents(spark, rows)) == bag(brute_force.repeats(rows))
 
 
+def test_long_periodic_texts(spark):
+    rows = [(1, "ab" * 1_500_000), (2, "a" * 1_000_000), (3, "x" + "ba" * 999_999 + "a" * 60 + "y")]
+    removed = mark_repeats(documents(spark, rows)).selectExpr("doc_id", "inline(removed)")
+    assert bag(removed) == bag([(3, 1, 2_000_059)])
+
+
 def test_odd_rows(odd_docs):
     assert found(odd_docs) == bag(brute_force.repeats(ODD_ROWS))
 
