@@ -10,10 +10,10 @@
 Hashes only route phrases. Every repeat is found by comparing bytes, and none is missed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import map_batches, offsets_of, run_starts, slices
+from nextbuy.llm.batches import binary_array, map_batches, offsets_of, run_starts, slices
 from nextbuy.llm.census import Census, block_number, unpack
 from nextbuy.llm.documents import document_key, unwrapped, whole_text, wrapped
 from nextbuy.llm.prefix_free import Parsing, distinct_rows, hash_rows, windows
@@ -41,10 +41,9 @@ _HOT_ROW_COUNT = 100
 _NO_ID = np.iinfo(np.int64).max
 # Periodic text has a trigger at every byte. Taking so many at a time bounds memory even then.
 _PHRASES_AT_ONCE = 2**19
-_MESSAGE = pa.schema(
-    {"block": pa.int64(), "kind": pa.int8(), "shard": pa.int32(), "content": pa.binary()}
-)
-_MESSAGE_DDL = "block long, kind byte, shard int, content binary"
+# The larger the corpus, the more shards and the shorter the messages. Short ones go as they are.
+_MIN_COMPRESSED_PHRASES = 16
+_MESSAGE = "block long, kind byte, shard int, content binary"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -52,11 +51,12 @@ class _Kind(IntEnum):
     """What a message holds. Only phrases are sorted; a block's other messages just return to it."""
 
     PHRASES = 0
+    COMPRESSED_PHRASES = 1
     # Covered bytes: a start and an end.
-    SPANS = 1
+    SPANS = 2
     # Phrases that a document repeats itself, and that share the fate of the instance that was sent:
     # where that one's suffixes start and end, and how far away the echo is.
-    ECHOES = 2
+    ECHOES = 3
 
 
 def mark_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -120,11 +120,11 @@ def _covered_spans(docs: DataFrame, parsing: Parsing) -> DataFrame:
         blocks()
         .groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda rows, counts: sorter.send_phrases(rows, counts), _MESSAGE_DDL)
+        .applyInArrow(lambda rows, counts: sorter.send_phrases(rows, counts), _MESSAGE)
         # Shards are alike in size, so dealing them in turn loads tasks more evenly than hashing.
         .repartitionById(min(sorter.shards, shuffle_partitions(docs.sparkSession)), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda messages: sorter.find_repeats(messages), _MESSAGE_DDL)
+        .applyInArrow(lambda messages: sorter.find_repeats(messages), _MESSAGE)
     )
     located = f"doc {layout.schema['doc'].dataType.simpleString()}, start long, end long"
     return (
@@ -181,7 +181,7 @@ class _Sorter:
     shards: int
     hot_count: int
 
-    @property
+    @cached_property
     def _record(self) -> np.dtype:
         return np.dtype([("context", self.parsing.context), ("owner", "i8"), ("position", "u4")])
 
@@ -195,30 +195,35 @@ class _Sorter:
         counts = self.census.counts(answers, block.fingerprints)
         chosen = np.flatnonzero(counts > 1)
         is_hot = counts[chosen] > self.hot_count
-        messages = [
-            dict(zip(_MESSAGE.names, (block.number, *message), strict=True))
-            for part in slices(np.where(is_hot, self.parsing.reach // 2, 1), _PHRASES_AT_ONCE)
-            for message in self._messages(block, chosen[part], is_hot[part])
-        ]
-        return pa.Table.from_pylist(messages, _MESSAGE)
+        parts = slices(np.where(is_hot, self.parsing.reach // 2, 1), _PHRASES_AT_ONCE)
+        return pa.concat_tables(
+            messages
+            for part in [*parts] or [slice(0)]
+            for messages in self._messages(block, chosen[part], is_hot[part])
+        )
 
     def find_repeats(self, messages: pa.Table) -> pa.Table:
         """Answer each message with the spans of its block that an earlier document holds."""
-        if messages["kind"][0].as_py() != _Kind.PHRASES:
+        shard = messages["shard"][0].as_py()
+        if shard < 0:
             return messages
-        contents = list(map(self._unpacked, messages["content"].to_pylist()))
-        records = np.frombuffer(b"".join(contents), self._record)
+        is_compressed = messages["kind"].to_numpy() == _Kind.COMPRESSED_PHRASES
+        contents = _converted(messages["content"].combine_chunks(), is_compressed, self._expanded)
+        records, offsets = unpack(pa.chunked_array([contents]), self._record)
+
         instance, number, owners = _distinct_contexts(records)
         least = self.parsing.least_owners(records["context"][instance], owners)
         repeated = least[number] < records["owner"][:, None]
         spans, sources = self._spans(records, repeated & self.parsing.suffixes(records["context"]))
 
-        offsets = np.searchsorted(sources, offsets_of(list(map(len, contents))) // records.itemsize)
-        replies = [spans[start:end].tobytes() for start, end in pairwise(offsets)]
-        kinds = [_Kind.SPANS] * len(replies)
-        return pa.table([messages["block"], kinds, messages["shard"], replies], _MESSAGE)
+        offsets = np.searchsorted(sources, offsets)
+        contents = binary_array(spans.ravel(), 2 * offsets)
+        replies = _message_table(messages["block"].to_numpy(), _Kind.SPANS, shard, contents)
+        return replies.filter(np.diff(offsets) > 0)
 
-    def _messages(self, block: _Block, chosen: np.ndarray, is_hot: np.ndarray) -> Iterator[tuple]:
+    def _messages(
+        self, block: _Block, chosen: np.ndarray, is_hot: np.ndarray
+    ) -> Iterator[pa.Table]:
         """Send one instance of each context, from the first document that has it.
 
         Instances in later documents are repeats for certain, and need no answer.
@@ -239,37 +244,40 @@ class _Sorter:
         first = _first_instances(records)
         is_sent = first == np.arange(len(records))
         is_later = records["owner"] != records["owner"][first]
-        for shard, content in self._by_shard(records[is_sent], routes[is_sent]):
-            yield _Kind.PHRASES, shard, content
+        yield self._by_shard(block.number, records[is_sent], routes[is_sent])
 
         own_shard = -1 - block.number
         later = np.concatenate([hot[~is_first_hot], records[is_later]])
         spans, _ = self._spans(later, self.parsing.suffixes(later["context"]))
-        yield _Kind.SPANS, own_shard, _merged(spans).tobytes()
+        yield _message_table(block.number, _Kind.SPANS, own_shard, [_merged(spans).tobytes()])
 
         is_echo, positions = ~is_sent & ~is_later, records["position"].astype(np.int32)
         sent_at = positions[first[is_echo]]
         starts = sent_at - records["context"]["before"][is_echo]
         echoes = np.column_stack([starts, sent_at + 1, positions[is_echo] - sent_at])
-        yield _Kind.ECHOES, own_shard, echoes.tobytes()
+        yield _message_table(block.number, _Kind.ECHOES, own_shard, [echoes.tobytes()])
 
-    def _by_shard(self, records: np.ndarray, routes: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    def _by_shard(self, block: int, records: np.ndarray, routes: np.ndarray) -> pa.Table:
         shards = (routes >> 32) * np.uint64(self.shards) >> 32
         order = np.argsort(shards, kind="stable")
-        records, shards = records[order], shards[order]
-        compressor = zstandard.ZstdCompressor(level=1)
-        for start, end in pairwise([*np.flatnonzero(run_starts(shards)), len(shards)]):
-            yield int(shards[start]), self._packed(records[start:end], compressor)
-
-    def _packed(self, records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+        starts = np.flatnonzero(run_starts(shards[order]))
+        offsets = np.append(starts, len(order))
+        is_long = np.diff(offsets) >= _MIN_COMPRESSED_PHRASES
+        compress = partial(self._compressed, zstandard.ZstdCompressor(level=1))
+        contents = binary_array(records[order].view(np.uint8), offsets * records.itemsize)
+        contents = _converted(contents, is_long, compress)
+        kinds = np.where(is_long, _Kind.COMPRESSED_PHRASES, _Kind.PHRASES)
+        return _message_table(block, kinds, shards[order[starts]], contents)
+
+    def _compressed(self, compressor: zstandard.ZstdCompressor, records: bytes) -> bytes:
         """The records' text, then their numbers byte by byte. Apart, each compresses better."""
-        matrix = records.view(np.uint8).reshape(len(records), -1)
+        matrix = np.frombuffer(records, np.uint8).reshape(-1, self._record.itemsize)
         text, numbers = np.split(matrix, [self._text_bytes], axis=1)
-        frame = compressor.compressobj(records.nbytes)
+        frame = compressor.compressobj(len(records))
         head = frame.compress(text.tobytes()) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         return head + frame.compress(numbers.T.tobytes()) + frame.flush()
 
-    def _unpacked(self, content: bytes) -> bytes:
+    def _expanded(self, content: bytes) -> bytes:
         data = np.frombuffer(zstandard.decompress(content), np.uint8)
         count = len(data) // self._record.itemsize
         text, numbers = np.split(data, [count * self._text_bytes])
@@ -287,6 +295,19 @@ class _Sorter:
         return np.column_stack([starts, ends]).astype(np.int32), sources
 
 
+def _message_table(blocks, kinds, shards, contents: pa.Array | list[bytes]) -> pa.Table:
+    """Messages with these contents. The other fields are arrays, or one value for them all."""
+    fields = {"block": (blocks, np.int64), "kind": (kinds, np.int8), "shard": (shards, np.int32)}
+    columns = {name: np.full(len(contents), *field) for name, field in fields.items()}
+    return pa.table(columns | {"content": pa.array(contents).cast(pa.binary())})
+
+
+def _converted(contents: pa.Array, chosen: np.ndarray, convert: Callable) -> pa.Array:
+    """The contents with the ``chosen`` ones converted."""
+    converted = pa.array(map(convert, contents.filter(chosen).to_pylist()), contents.type)
+    return pc.replace_with_mask(contents, pa.array(chosen), converted)
+
+
 def _distinct_contexts(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``distinct_rows`` of the contexts, and the least owner of each distinct one."""
     instance, number = distinct_rows(records["context"])
