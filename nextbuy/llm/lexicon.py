@@ -20,7 +20,7 @@ STEM_LETTERS = range(3, 11)
 # The log-likelihood ratio that chance gives the best of a few hundred thousand stems.
 _MIN_EVIDENCE = 12.0
 _MIN_DOCUMENTS = 2
-# What a document still counts for, each time that a chosen entry explains its label.
+# What a document still counts for, for each of its words that a chosen entry matches.
 _EXPLAINED_WEIGHT = 0.4
 _SEPARATORS = (string.punctuation + string.whitespace).encode()
 _TO_SPACES = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
@@ -115,7 +115,7 @@ def _pick(rows: pa.Table, entries: Sequence[str], known: int) -> list[str]:
     def take(number: int) -> str:
         taken = entries[number]
         is_open[[other.startswith(taken) or taken.startswith(other) for other in entries]] = False
-        weights[row[entry == number]] *= _EXPLAINED_WEIGHT
+        np.multiply.at(weights, row[entry == number], _EXPLAINED_WEIGHT)
         return taken
 
     chosen = [take(number) for number in range(known)]

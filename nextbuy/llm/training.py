@@ -17,6 +17,8 @@ MAX_TRAINING_ROWS = 50_000
 L2_PENALTY = 1.0
 # A sample's ids and labels are broadcast up to this many, which is about 32 MB.
 _MAX_BROADCAST_ROWS = 1_000_000
+# A gap between a feature's values is wide if it is so many times the usual one.
+_WIDE_GAP = 2.5
 
 Features = Callable[[bytes], Sequence[float]]
 
@@ -78,7 +80,7 @@ class Bins:
 
     @classmethod
     def fit(cls, values: np.ndarray, count: int) -> "Bins":
-        """Give half the cuts to quantiles of the distinct values and half to the widest gaps.
+        """Give up to half the cuts to wide gaps, and the rest to quantiles of the distinct values.
 
         Rare values thus stay apart from frequent ones, and clusters from each other.
         """
@@ -86,9 +88,11 @@ class Bins:
         for distinct in map(np.unique, values.T):
             cuts = np.arange(len(distinct) - 1)
             if len(cuts) >= count:
-                even = np.linspace(0, len(cuts) - 1, count // 2 + 2)[1:-1].astype(int)
-                widest = np.argsort(-np.diff(distinct), kind="stable")[: (count - 1) // 2]
-                cuts = np.union1d(even, widest)
+                gaps = np.diff(distinct)
+                widest = np.argsort(-gaps, kind="stable")[: (count - 1) // 2]
+                wide = widest[gaps[widest] > _WIDE_GAP * np.median(gaps)]
+                even = np.linspace(0, len(cuts) - 1, count + 1 - len(wide))[1:-1]
+                cuts = np.union1d(np.rint(even).astype(int), wide)
             edges.append((distinct[cuts] + distinct[cuts + 1]) / 2)
         return cls(tuple(edges), count)
 
