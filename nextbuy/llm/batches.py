@@ -35,6 +35,8 @@ def map_batches(function: Callable, result_type: str, *arguments: Column) -> Col
                 result = function(*(array[part] for array in arrays))
                 is_arrow = isinstance(result, pa.Array)
                 yield result.cast(arrow_type) if is_arrow else pa.array(result, arrow_type)
+                # Arrow's allocator would hold on to freed memory that NumPy cannot use.
+                pa.default_memory_pool().release_unused()
 
     inputs = [arguments[0].cast("binary"), *arguments[1:]]
     # The flag keeps the optimizer from running the function again for each use of its result.
