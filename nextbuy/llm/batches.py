@@ -1,6 +1,6 @@
 """Running NumPy code over texts inside Spark tasks, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +15,23 @@ from nextbuy.tasks import settle_worker, ship_package
 
 SLICE_BYTES = 4 * 2**20
 
+_resident: dict[Hashable, object] = {}
+
+
+def resident[Value](key: Hashable, build: Callable[[], Value]) -> Value:
+    """The one large object, such as a tokenizer, that a worker keeps from task to task."""
+    if (value := _resident.get(key)) is None:
+        _resident.clear()
+        value = _resident[key] = build()
+    return value
+
+
+def make_room() -> None:
+    """Free what earlier work has left in this worker, before a step that needs much memory."""
+    settle_worker()
+    _resident.clear()
+    pa.default_memory_pool().release_unused()
+
 
 def map_batches(function: Callable, result_type: str, *arguments: Column) -> Column:
     """A column computed by ``function`` from Arrow arrays of the ``arguments``.

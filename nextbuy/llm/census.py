@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import binary_array, flat_bytes, run_starts
-from nextbuy.tasks import settle_worker, ship_package
+from nextbuy.llm.batches import binary_array, flat_bytes, make_room, run_starts
+from nextbuy.tasks import ship_package
 
 BLOCK_BYTES = 4 * 2**20
 SHARD_FINGERPRINTS = 2**20
@@ -73,7 +73,7 @@ class Census:
         return ((fingerprints >> 32) * shards >> 32 << 32) | (fingerprints & 0xFFFFFFFF)
 
     def _report(self, block: pa.Table, fingerprints: np.ndarray) -> pa.Table:
-        settle_worker()
+        make_room()
         keys, counts = np.unique(self._keys(fingerprints), return_counts=True)
         shards = (keys >> 32).astype(np.int64)
         starts = np.flatnonzero(run_starts(shards))
@@ -89,6 +89,7 @@ class Census:
 
 
 def _answer(messages: pa.Table) -> pa.Table:
+    make_room()
     keys, offsets = unpack(messages["keys"], np.uint32)
     counts, _ = unpack(messages["counts"], np.uint32)
     _, distinct = np.unique(keys, return_inverse=True)

@@ -13,12 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import offsets_of
+from nextbuy.llm.batches import make_room, offsets_of
 from nextbuy.llm.census import Census, block_number
 from nextbuy.llm.shingles import SetIndex, Similarity
 from nextbuy.operators.skew import lookup_join
 from nextbuy.sources.scratch import materialize
-from nextbuy.tasks import settle_worker
 
 # A task compares about so many probes with members that hold about so many shingles, at a time.
 TILE_PROBES = 256
@@ -107,6 +106,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return list(map(similarity.shingles, rows["text"].to_pylist()))
 
     def prefixes(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        make_room()
         sets, found = sets_of(rows), []
         sizes = np.array(list(map(len, sets)))
         all_counts = census.counts(answers, np.concatenate(sets))
@@ -134,7 +134,7 @@ def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _compare_tiles(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    settle_worker()
+    make_room()
     rows = (
         [value.as_py() for value in row]
         for batch in batches

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import binary_array, map_batches, offsets_of, run_starts, slices
+from nextbuy.llm.batches import binary_array, make_room, map_batches, offsets_of, run_starts, slices
 from nextbuy.llm.census import Census, block_number, unpack
 from nextbuy.llm.documents import document_key, unwrapped, whole_text, wrapped
 from nextbuy.llm.prefix_free import Parsing, distinct_rows, hash_rows, windows
@@ -191,6 +191,7 @@ class _Sorter:
 
     def send_phrases(self, pieces: pa.Table, answers: pa.Table) -> pa.Table:
         """The messages about all phrases of a block whose trigger occurs more than once."""
+        make_room()
         block = _Block(self.parsing, pieces)
         counts = self.census.counts(answers, block.fingerprints)
         chosen = np.flatnonzero(counts > 1)
@@ -207,6 +208,7 @@ class _Sorter:
         shard = messages["shard"][0].as_py()
         if shard < 0:
             return messages
+        make_room()
         is_compressed = messages["kind"].to_numpy() == _Kind.COMPRESSED_PHRASES
         contents = _converted(messages["content"].combine_chunks(), is_compressed, self._expanded)
         records, offsets = unpack(pa.chunked_array([contents]), self._record)

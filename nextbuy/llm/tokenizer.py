@@ -45,7 +45,7 @@ def _byte_letters() -> str:
 class Tokenizer:
     """Encodes and decodes arrays of UTF-8 texts. Ids are packed as ``ID_TYPE`` in binary values."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str | bytes):
         spec = json.loads(definition)
         _check_supported(spec)
         self._model = spec["model"]

@@ -6,7 +6,6 @@ loaders read, and Spark can measure, cut and digest it without unpacking.
 
 import os
 import zlib
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import map_batches
+from nextbuy.llm.batches import map_batches, resident
 from nextbuy.llm.tokenizer import ID_TYPE, Tokenizer
 
 
@@ -28,15 +27,15 @@ class Codec:
 
     def __init__(self, path: str | os.PathLike):
         """A relative ``path`` is taken from the folder in ``TOKENIZER_DIR``, if that is set."""
-        file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
-        self._definition = zlib.compress(file.read_bytes(), 1)
+        definition = Path(os.environ.get("TOKENIZER_DIR", ""), path).read_bytes()
         # Refuses an unsupported file here rather than in every task.
-        _load(self._definition)
+        Tokenizer(definition)
+        self._definition = zlib.compress(definition, 1)
 
     @property
     def tokenizer(self) -> Tokenizer:
         """The tokenizer for batches, built once in each process."""
-        return _load(self._definition)
+        return resident(self._definition, lambda: Tokenizer(zlib.decompress(self._definition)))
 
     def encode(self, text: Column) -> Column:
         """The packed ids of a text."""
@@ -74,8 +73,3 @@ def token_count(ids: Column) -> Column:
 
 def _utf8(text: Column) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
-
-
-@lru_cache(maxsize=1)
-def _load(definition: bytes) -> Tokenizer:
-    return Tokenizer(zlib.decompress(definition).decode())
