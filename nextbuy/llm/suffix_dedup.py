@@ -55,7 +55,7 @@ class _Kind(IntEnum):
     # Covered bytes: a start and an end.
     SPANS = 2
     # Phrases that a document repeats itself, and that share the fate of the instance that was sent:
-    # where that one's suffixes start and end, and how far away the echo is.
+    # the range in which that one's suffixes start, and how far away the echo is.
     ECHOES = 3
 
 
@@ -254,9 +254,9 @@ class _Sorter:
         yield _message_table(block.number, _Kind.SPANS, own_shard, [_merged(spans).tobytes()])
 
         is_echo, positions = ~is_sent & ~is_later, records["position"].astype(np.int32)
-        sent_at = positions[first[is_echo]]
-        starts = sent_at - records["context"]["before"][is_echo]
-        echoes = np.column_stack([starts, sent_at + 1, positions[is_echo] - sent_at])
+        sent_at, echoed = positions[first[is_echo]], records["context"][is_echo]
+        starts, ends = sent_at - echoed["before"], sent_at - self.parsing.reach + echoed["after"]
+        echoes = np.column_stack([starts, ends + 1, positions[is_echo] - sent_at])
         yield _message_table(block.number, _Kind.ECHOES, own_shard, [echoes.tobytes()])
 
     def _by_shard(self, block: int, records: np.ndarray, routes: np.ndarray) -> pa.Table:

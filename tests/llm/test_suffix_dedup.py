@@ -55,6 +55,13 @@ def test_pieces_shards_and_hot_triggers_do_not_change_the_result(spark, monkeypa
     assert found(documents(spark, rows)) == bag(brute_force.repeats(rows))
 
 
+def test_a_repeat_within_a_document_does_not_take_its_neighbours_answer(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "HOT_TRIGGER_COUNT", 1)
+    middle = "the forty-nine bytes that every instance has too."
+    rows = [(1, f"q{middle}A"), (2, f"p{middle}A p{middle}B p{middle}A")]
+    assert found(documents(spark, rows)) == bag(brute_force.repeats(rows))
+
+
 def test_long_periodic_texts(spark):
     rows = [(1, "ab" * 1_500_000), (2, "a" * 1_000_000), (3, "x" + "ba" * 999_999 + "a" * 60 + "y")]
     removed = mark_repeats(documents(spark, rows)).selectExpr("doc_id", "inline(removed)")
