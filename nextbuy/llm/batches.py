@@ -15,6 +15,8 @@ from nextbuy.tasks import settle_worker, ship_package
 
 SLICE_BYTES = 4 * 2**20
 
+Batches = Iterator[pa.RecordBatch]
+
 _resident: dict[Hashable, object] = {}
 
 
@@ -68,6 +70,19 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
 
 
+def portions(batches: Batches, budget: int) -> Iterator[tuple[pa.Table, bool]]:
+    """The batches as tables of about ``budget`` bytes, each with whether it is the last."""
+    held, size = [], 0
+    for batch in batches:
+        if size >= budget:
+            yield pa.Table.from_batches(held), False
+            held, size = [], 0
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held), True
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a binary array end to end, and the offsets of its values and of its end."""
     values = values.cast(pa.large_binary())
@@ -95,6 +110,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    return np.append(np.flatnonzero(run_starts(values)), len(values))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one. The constants are those of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -3,6 +3,9 @@
 The corpus is dealt into *blocks* and the fingerprints into *shards*. A block counts its own
 fingerprints first and sends each shard one packed message, so even a fingerprint that occurs
 everywhere reaches its shard once per block. Shards answer with those that occur more than once.
+
+Counting stops at a ceiling. A fingerprint that has reached it is answered as its messages stream
+past, so a shard's memory does not grow with the number of blocks.
 """
 
 from collections.abc import Callable
@@ -13,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import binary_array, flat_bytes, make_room, run_starts
+from nextbuy.llm.batches import Batches, binary_array, flat_bytes, make_room, portions, run_offsets
 from nextbuy.tasks import ship_package
 
 BLOCK_BYTES = 4 * 2**20
 SHARD_FINGERPRINTS = 2**20
+# A shard takes in so many bytes of messages at a time. One without hot keys has fewer in all.
+PORTION_BYTES = 16 * 2**20
+MAX_COUNT = 2**16 - 1
 
 
 def block_number(spark: SparkSession, total_bytes: int, *keys: str) -> Column:
@@ -34,13 +40,15 @@ def unpack(messages: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Census:
-    """Counts of 64-bit fingerprints that are never too low, and the same in every block.
+    """Counts of 64-bit fingerprints up to ``ceiling``: never too low, and the same in every block.
 
     A shard keeps 32 bits of a fingerprint, so about one in 4,000 shares its count with another.
     A count of 1 still proves that a fingerprint is unique.
     """
 
     expected: int
+    ceiling: int = MAX_COUNT
+    portion_bytes: int = PORTION_BYTES
 
     def repeats(self, rows: DataFrame, fingerprints: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """The answers to each ``block`` of rows, given the function that fingerprints a block.
@@ -50,19 +58,43 @@ class Census:
         ship_package(rows.sparkSession)
         message = "block long, shard long, keys binary, counts binary"
         answer = "block long, keys binary, counts binary, repeated long"
+
+        def answers(shard: tuple[pa.Scalar, ...], messages: Batches) -> Batches:
+            return self.answers(shard[0].as_py(), messages)
+
         return (
             rows.groupBy("block")
             .applyInArrow(lambda block: self._report(block, fingerprints(block)), message)
             .groupBy("shard")
-            .applyInArrow(_answer, answer)
+            .applyInArrow(answers, answer)
         )
 
+    def answers(self, shard: int, messages: Batches) -> Batches:
+        """A shard's answers. Only fingerprints below the ceiling wait for its last message."""
+        make_room()
+        waiting, at_ceiling = None, np.empty(0, np.uint32)
+        for portion, is_last in portions(messages, self.portion_bytes):
+            entries = _entries(portion)
+            if waiting:
+                entries = list(map(np.concatenate, zip(waiting, entries, strict=True)))
+            blocks, keys, counts = entries
+            distinct, number = np.unique(keys, return_inverse=True)
+            totals = np.minimum(np.bincount(number, counts), self.ceiling).astype(np.uint16)
+            totals[np.isin(distinct, at_ceiling)] = self.ceiling
+            at_ceiling = np.union1d(at_ceiling, distinct[totals == self.ceiling])
+
+            totals = totals[number]
+            is_due = totals > 1 if is_last else totals == self.ceiling
+            yield _answer(shard, blocks[is_due], keys[is_due], totals[is_due])
+            if not is_last:
+                waiting = [values[~is_due] for values in entries]
+
     def counts(self, answers: pa.Table, fingerprints: np.ndarray) -> np.ndarray:
         """How often each of a block's fingerprints occurs in the corpus, from its answers."""
         keys, _ = unpack(answers["keys"], np.uint64)
-        counts, _ = unpack(answers["counts"], np.uint32)
+        counts, _ = unpack(answers["counts"], np.uint16)
         if not len(keys):
-            return np.ones(len(fingerprints), np.uint32)
+            return np.ones(len(fingerprints), np.uint16)
         order, wanted = np.argsort(keys), self._keys(fingerprints)
         found = order[np.minimum(np.searchsorted(keys[order], wanted), len(keys) - 1)]
         return np.where(keys[found] == wanted, counts[found], 1)
@@ -75,32 +107,33 @@ class Census:
     def _report(self, block: pa.Table, fingerprints: np.ndarray) -> pa.Table:
         make_room()
         keys, counts = np.unique(self._keys(fingerprints), return_counts=True)
+        counts = np.minimum(counts, self.ceiling).astype(np.uint16)
         shards = (keys >> 32).astype(np.int64)
-        starts = np.flatnonzero(run_starts(shards))
-        offsets = np.append(starts, len(keys))
+        offsets = run_offsets(shards)
         return pa.table(
             {
-                "block": pa.repeat(block["block"][0], len(starts)),
-                "shard": shards[starts],
+                "block": pa.repeat(block["block"][0], len(offsets) - 1),
+                "shard": shards[offsets[:-1]],
                 "keys": binary_array(keys.astype(np.uint32), offsets).cast(pa.binary()),
-                "counts": binary_array(counts.astype(np.uint32), offsets).cast(pa.binary()),
+                "counts": binary_array(counts, offsets).cast(pa.binary()),
             }
         )
 
 
-def _answer(messages: pa.Table) -> pa.Table:
-    make_room()
+def _entries(messages: pa.Table) -> list[np.ndarray]:
+    """The block, the key and the count of every fingerprint in some messages."""
     keys, offsets = unpack(messages["keys"], np.uint32)
-    counts, _ = unpack(messages["counts"], np.uint32)
-    _, distinct = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(distinct, counts), 2**32 - 1).astype(np.uint32)[distinct]
-    repeated = np.flatnonzero(totals > 1)
-    offsets = np.searchsorted(repeated, offsets)
-    keys = keys[repeated] | np.uint64(messages["shard"][0].as_py() << 32)
-    answers = {
-        "block": messages["block"],
-        "keys": binary_array(keys, offsets).cast(pa.binary()),
-        "counts": binary_array(totals[repeated], offsets).cast(pa.binary()),
-        "repeated": np.diff(offsets),
-    }
-    return pa.table(answers).filter(answers["repeated"] > 0)
+    counts, _ = unpack(messages["counts"], np.uint16)
+    return [np.repeat(messages["block"].to_numpy(), np.diff(offsets)), keys, counts]
+
+
+def _answer(shard: int, blocks: np.ndarray, keys: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+    offsets = run_offsets(blocks)
+    return pa.record_batch(
+        {
+            "block": blocks[offsets[:-1]],
+            "keys": binary_array(keys | np.uint64(shard << 32), offsets).cast(pa.binary()),
+            "counts": binary_array(totals, offsets).cast(pa.binary()),
+            "repeated": np.diff(offsets),
+        }
+    )

@@ -23,7 +23,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextbuy.llm.batches import binary_array, make_room, map_batches, offsets_of, run_starts, slices
+from nextbuy.llm.batches import (
+    Batches,
+    binary_array,
+    make_room,
+    map_batches,
+    offsets_of,
+    portions,
+    run_offsets,
+    slices,
+)
 from nextbuy.llm.census import Census, block_number, unpack
 from nextbuy.llm.documents import document_key, unwrapped, whole_text, wrapped
 from nextbuy.llm.prefix_free import Parsing, distinct_rows, hash_rows, windows
@@ -35,6 +44,7 @@ MIN_BYTES = 50
 PIECE_BYTES = 2**18
 SHARD_PHRASES = 40_000
 # The suffixes of a trigger that is more frequent than this are dealt to the shards one by one.
+# It must lie below the ceiling of the census.
 HOT_TRIGGER_COUNT = 10_000
 
 _HOT_ROW_COUNT = 100
@@ -116,6 +126,10 @@ def _covered_spans(docs: DataFrame, parsing: Parsing) -> DataFrame:
     answers = materialize(census.repeats(blocks(), lambda rows: _Block(parsing, rows).fingerprints))
     phrases = answers.agg(F.sum("repeated")).first()[0] or 0
     sorter = _Sorter(parsing, census, phrases // SHARD_PHRASES + 1, HOT_TRIGGER_COUNT)
+
+    def find_repeats(shard: tuple[pa.Scalar, ...], messages: Batches) -> Batches:
+        return sorter.find_repeats(shard[0].as_py(), messages)
+
     covered = (
         blocks()
         .groupBy("block")
@@ -124,7 +138,7 @@ def _covered_spans(docs: DataFrame, parsing: Parsing) -> DataFrame:
         # Shards are alike in size, so dealing them in turn loads tasks more evenly than hashing.
         .repartitionById(min(sorter.shards, shuffle_partitions(docs.sparkSession)), "shard")
         .groupBy("shard")
-        .applyInArrow(lambda messages: sorter.find_repeats(messages), _MESSAGE)
+        .applyInArrow(find_repeats, _MESSAGE)
     )
     located = f"doc {layout.schema['doc'].dataType.simpleString()}, start long, end long"
     return (
@@ -203,25 +217,45 @@ class _Sorter:
             for messages in self._messages(block, chosen[part], is_hot[part])
         )
 
-    def find_repeats(self, messages: pa.Table) -> pa.Table:
-        """Answer each message with the spans of its block that an earlier document holds."""
-        shard = messages["shard"][0].as_py()
+    def find_repeats(self, shard: int, messages: Batches) -> Batches:
+        """Answer each message with the spans of its block that an earlier document holds.
+
+        A context may come from every block. Only its instances with the least owner so far wait
+        to be sorted; the others are repeats for certain, and are answered as they stream past.
+        """
         if shard < 0:
-            return messages
+            yield from messages
+            return
         make_room()
+        waiting = None
+        for portion, is_last in portions(messages, self.census.portion_bytes):
+            received = self._received(portion)
+            if waiting:
+                received = list(map(np.concatenate, zip(waiting, received, strict=True)))
+            blocks, records = received
+            instance, number, owners = _distinct_contexts(records)
+            if is_last:
+                least = self.parsing.least_owners(records["context"][instance], owners)
+            else:
+                least = owners[:, None]
+                waiting = [values[owners[number] == records["owner"]] for values in received]
+            yield from self._replies(shard, blocks, records, least[number]).to_batches()
+
+    def _received(self, messages: pa.Table) -> list[np.ndarray]:
+        """The block and the record of every phrase in some messages."""
         is_compressed = messages["kind"].to_numpy() == _Kind.COMPRESSED_PHRASES
         contents = _converted(messages["content"].combine_chunks(), is_compressed, self._expanded)
         records, offsets = unpack(pa.chunked_array([contents]), self._record)
+        return [np.repeat(messages["block"].to_numpy(), np.diff(offsets)), records]
 
-        instance, number, owners = _distinct_contexts(records)
-        least = self.parsing.least_owners(records["context"][instance], owners)
-        repeated = least[number] < records["owner"][:, None]
+    def _replies(
+        self, shard: int, blocks: np.ndarray, records: np.ndarray, least_owners: np.ndarray
+    ) -> pa.Table:
+        repeated = least_owners < records["owner"][:, None]
         spans, sources = self._spans(records, repeated & self.parsing.suffixes(records["context"]))
-
-        offsets = np.searchsorted(sources, offsets)
+        offsets = run_offsets(blocks[sources])
         contents = binary_array(spans.ravel(), 2 * offsets)
-        replies = _message_table(messages["block"].to_numpy(), _Kind.SPANS, shard, contents)
-        return replies.filter(np.diff(offsets) > 0)
+        return _message_table(blocks[sources[offsets[:-1]]], _Kind.SPANS, shard, contents)
 
     def _messages(
         self, block: _Block, chosen: np.ndarray, is_hot: np.ndarray
@@ -262,14 +296,13 @@ class _Sorter:
     def _by_shard(self, block: int, records: np.ndarray, routes: np.ndarray) -> pa.Table:
         shards = (routes >> 32) * np.uint64(self.shards) >> 32
         order = np.argsort(shards, kind="stable")
-        starts = np.flatnonzero(run_starts(shards[order]))
-        offsets = np.append(starts, len(order))
+        offsets = run_offsets(shards[order])
         is_long = np.diff(offsets) >= _MIN_COMPRESSED_PHRASES
         compress = partial(self._compressed, zstandard.ZstdCompressor(level=1))
         contents = binary_array(records[order].view(np.uint8), offsets * records.itemsize)
         contents = _converted(contents, is_long, compress)
         kinds = np.where(is_long, _Kind.COMPRESSED_PHRASES, _Kind.PHRASES)
-        return _message_table(block, kinds, shards[order[starts]], contents)
+        return _message_table(block, kinds, shards[order[offsets[:-1]]], contents)
 
     def _compressed(self, compressor: zstandard.ZstdCompressor, records: bytes) -> bytes:
         """The records' text, then their numbers byte by byte. Apart, each compresses better."""

@@ -1,8 +1,11 @@
 """Near-duplicate detection against comparing all pairs."""
 
 import random
+from functools import partial
+from itertools import combinations
 
 from nextbuy.llm import set_join
+from nextbuy.llm.census import Census
 from nextbuy.llm.components import connected_components
 from nextbuy.llm.near_dedup import Banding, mark_near_copies
 from nextbuy.llm.shingles import Similarity
@@ -36,6 +39,17 @@ def test_shared_boilerplate_makes_no_candidates(spark):
     assert set_join.prefix_candidates(texts, Similarity()).collect() == []
 
 
+def test_no_link_is_lost_when_counts_of_shingles_reach_their_ceiling(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "Census", partial(Census, ceiling=3))
+    texts = [" ".join(edited(words(200, 0), 1 + n % 8, n)) for n in range(60)]
+    sets = [set(Similarity().shingles(text.encode()).tolist()) for text in texts]
+    rows = [(n, n, len(sets[n]), text) for n, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "node long, group long, size long, text string")
+    pairs = combinations(range(len(sets)), 2)
+    links = {(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert links and links <= set(bag(set_join.prefix_candidates(table, Similarity())))
+
+
 def test_default_tables_all_but_never_miss_a_link():
     assert Banding().miss_rate(0.75) < 1e-5
 

@@ -1,6 +1,7 @@
 """Removal of repeated passages against looking up every string."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from nextbuy.llm.prefix_free import Parsing
 from nextbuy.llm.suffix_dedup import mark_repeats, remove_repeats
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.support import session_options
 
 
 def found(docs, length=50):
@@ -55,6 +57,18 @@ def test_pieces_shards_and_hot_triggers_do_not_change_the_result(spark, monkeypa
     assert found(documents(spark, rows)) == bag(brute_force.repeats(rows))
 
 
+@pytest.mark.parametrize("hot_count", [3, 1000])
+def test_shards_that_take_their_messages_in_portions_agree(spark, monkeypatch, hot_count):
+    in_portions = partial(census.Census, ceiling=hot_count + 1, portion_bytes=1)
+    monkeypatch.setattr(suffix_dedup, "Census", in_portions)
+    monkeypatch.setattr(suffix_dedup, "HOT_TRIGGER_COUNT", hot_count)
+    monkeypatch.setattr(census, "BLOCK_BYTES", 2000)
+    footer = prose(12, 5)
+    rows = [(doc_id, f"{footer}{text}{footer}") for doc_id, text in patchwork(5)] + [(None, footer)]
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert found(documents(spark, rows)) == bag(brute_force.repeats(rows))
+
+
 def test_a_repeat_within_a_document_does_not_take_its_neighbours_answer(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "HOT_TRIGGER_COUNT", 1)
     middle = "the forty-nine bytes that every instance has too."
