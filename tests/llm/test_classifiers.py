@@ -8,6 +8,7 @@ import pytest
 from nextbuy.llm.additive import AdditiveSettings, fit_additive
 from nextbuy.llm.boosted_trees import fit_calibrated_trees, fit_isotonic
 from nextbuy.llm.quality_classifier import drop_low_quality, fit_quality, score_quality
+from nextbuy.llm.saved_models import load_classifier, save_classifier
 from nextbuy.llm.toxicity import ToxicityFeatures, fit_toxicity, score_toxicity
 from nextbuy.llm.training import labelled_sample
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
@@ -94,6 +95,24 @@ def test_odd_rows(spark, odd_docs, fit, score):
     assert len({row.score for row in scored if not row.text}) == 1
 
 
+@pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
+def test_a_saved_model_scores_exactly_alike(spark, tmp_path, fit, score):
+    rows = [(n, prose(40, n) + " GRUMFEL grumfing grumfs!!" * (n % 3)) for n in range(90)]
+    docs, saved = documents(spark, rows), tmp_path / "model.json"
+    model = fit(docs, spark.createDataFrame([(n, int(n % 3 > 0)) for n in range(60)], LABELS))
+    save_classifier(spark, model, str(saved))
+    scores = bag(score(docs, load_classifier(spark, str(saved))), "doc_id", "score")
+    assert scores == bag(score(docs, model), "doc_id", "score")
+    assert len({value for _, value in scores}) > 1
+
+    with pytest.raises(FileExistsError):
+        save_classifier(spark, model, str(saved))
+    outdated = tmp_path / "outdated.json"
+    outdated.write_text(saved.read_text().replace("capital_share", "another_share"))
+    with pytest.raises(ValueError, match="other features"):
+        load_classifier(spark, str(outdated))
+
+
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
 def test_empty_tables(spark, no_docs, fit, score):
     model = fit(no_docs, spark.createDataFrame([], LABELS))
