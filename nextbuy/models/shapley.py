@@ -13,6 +13,9 @@ import numpy as np
 from nextbuy.models.model import Model
 from nextbuy.models.tree import LEAF
 
+# A worker keeps so many bytes of leaf tables, for the model that it explained last.
+MAX_KEPT_BYTES = 128 * 2**20
+
 _quadrature = lru_cache(np.polynomial.legendre.leggauss)
 
 
@@ -24,6 +27,7 @@ def expected_margin(model: Model) -> float:
 def shapley_values(model: Model, batch: np.ndarray) -> np.ndarray:
     """Each slot's contribution to each row's margin, in the shape of the batch."""
     values = np.zeros(batch.shape)
+    tables = _kept_tables(b"".join(tree.nodes.tobytes() for tree in model.trees))
     for tree in model.trees:
         nodes = tree.nodes.tolist()
         # Per open node: the share of cover that each slot tested above lets through, and for each
@@ -33,7 +37,7 @@ def shapley_values(model: Model, batch: np.ndarray) -> np.ndarray:
             node, shares, strays = pending.pop()
             slot, threshold, left, right, weight, cover = nodes[node]
             if slot == LEAF:
-                table = weight * _leaf_table(tuple(shares.values()))
+                table = weight * tables[tuple(shares.values())]
                 patterns = strays.astype(np.intp)
                 for tested, payouts in zip(shares, table):
                     values[tested] += payouts.take(patterns, mode="wrap")
@@ -47,7 +51,28 @@ def shapley_values(model: Model, batch: np.ndarray) -> np.ndarray:
     return values
 
 
-@lru_cache(maxsize=8_192)
+class _LeafTables(dict):
+    """Leaf tables by their cover shares, made on demand and kept until the budget is spent.
+
+    Every batch visits the leaves in the same order, so making room for a new table would only
+    drop one that is needed sooner.
+    """
+
+    kept_bytes = 0
+
+    def __missing__(self, cover_shares: tuple[float, ...]) -> np.ndarray:
+        table = _leaf_table(cover_shares)
+        if self.kept_bytes + table.nbytes <= MAX_KEPT_BYTES:
+            self[cover_shares] = table
+            self.kept_bytes += table.nbytes
+        return table
+
+
+@lru_cache(maxsize=1)
+def _kept_tables(model_nodes: bytes) -> _LeafTables:
+    return _LeafTables()
+
+
 def _leaf_table(cover_shares: tuple[float, ...]) -> np.ndarray:
     """Shapley values of a leaf of weight 1: a row per tested slot, a column per stray pattern.
 
