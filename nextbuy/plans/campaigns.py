@@ -31,7 +31,7 @@ def select_campaign_audience(
         "campaign_send_lists": named.where(F.col("decision") == "contact").drop("decision"),
     }
     for name, rows in outputs.items():
-        PartitionedTable(work.folder(name), rows.schema, CAMPAIGN).overwrite(rows, [campaign])
+        PartitionedTable(work.table(name), rows.schema, CAMPAIGN).overwrite(rows, [campaign])
     return decisions
 
 

@@ -83,12 +83,12 @@ def backfill_daily_scores(
     work = Workspace(spark, setup)
     version, model = work.registry.load_pinned()
     customers, changes = work.read("scoring_customers"), work.read("scoring_changes")
-    folder = work.folder("daily_predictions")
-    table = PartitionedTable(folder, StructType.fromDDL(_DAILY_PREDICTIONS), "score_date")
+    schema = StructType.fromDDL(_DAILY_PREDICTIONS)
+    table = PartitionedTable(work.table("daily_predictions"), schema, "score_date")
     identity = version.model_name, version.model_version, version.run_id
     dates = _inputs_by_date(changes, digest(identity, fingerprint(customers)))
 
-    record = folder / "_made_from.json"
+    record = table.location / "_made_from.json"
     made_from = record.read_json(default={})
     missing = [day for day in dates if day in redo or made_from.get(str(day)) != dates[day]]
     if missing:
@@ -114,16 +114,17 @@ def archive_published_scores(spark: SparkSession, setup: Setup) -> DataFrame:
     partitioned by ``period_end``, so periods closed before the published run are not rewritten.
     """
     work = Workspace(spark, setup)
-    folder, published = work.folder("score_timeline"), work.read("published_scores")
+    published = work.read("published_scores")
 
     def timeline(scores: DataFrame, periods: DataFrame | None = None) -> DataFrame:
         end = F.coalesce(_sortable(F.col("valid_to")), F.lit(_STILL_OPEN))
         return score_timeline(scores, periods).withColumn(_PERIOD_END, end)
 
-    table = PartitionedTable(folder, timeline(published).schema, _PERIOD_END)
+    table = PartitionedTable(work.table("score_timeline"), timeline(published).schema, _PERIOD_END)
     table.recover()
     if not table.partitions():
-        FolderTable(folder).replace(timeline(work.read("score_history")), partition_by=_PERIOD_END)
+        history = timeline(work.read("score_history"))
+        FolderTable(table.location).replace(history, partition_by=_PERIOD_END)
     since = published.agg(_sortable(F.min(run_instant()))).first()[0] or _STILL_OPEN
     affected = [name for name in table.partitions() if name >= since]
     table.update(timeline(published, table.read(affected)), affected)

@@ -21,7 +21,7 @@ def observed_outcomes(spark: SparkSession, setup: Setup) -> DataFrame:
     """
     work = Workspace(spark, setup)
     outcomes = run_outcomes(work.read("score_history"), work.read("purchases"))
-    table = PartitionedTable(work.folder("observed_outcomes"), outcomes.schema, RUN)
+    table = PartitionedTable(work.table("observed_outcomes"), outcomes.schema, RUN)
     table.overwrite(outcomes)
     return table.read()
 

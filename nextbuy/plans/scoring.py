@@ -11,7 +11,6 @@ from nextbuy.operators.outcomes import with_current_recency
 from nextbuy.operators.scoring import compare_versions, predictions
 from nextbuy.plans.preparation import prepare_scoring_features
 from nextbuy.sources.registry import ModelVersion
-from nextbuy.sources.tables import FolderTable
 from nextbuy.workspace import Setup, Workspace
 
 _RECENCY = ("as_of_date", "last_purchase_date", "days_since_last_purchase")
@@ -46,7 +45,7 @@ def score_with_ready_versions(
     pinned.require_ready()
     models = work.registry.load_all(work.registry.ready_versions(pinned.model_name))
     scores = compare_versions(work.read("scoring_customers"), models, pinned.model_version)
-    return FolderTable(work.folder("version_scores")).replace(scores, partition_by=VERSION)
+    return work.table("version_scores").replace(scores, partition_by=VERSION)
 
 
 def refresh_recency_and_score(spark: SparkSession, setup: Setup) -> DataFrame:

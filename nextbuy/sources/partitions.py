@@ -1,4 +1,4 @@
-"""Partitioned Parquet folders that are kept up to date a few partitions at a time."""
+"""Partitioned Parquet tables that are kept up to date a few partitions at a time."""
 
 from collections.abc import Collection, Iterable, Sequence
 from urllib.parse import unquote
@@ -10,20 +10,22 @@ from pyspark.sql.types import StructType
 from nextbuy.sources.files import Location, NewFolder
 from nextbuy.sources.scratch import materialize
 from nextbuy.sources.small import collect_small
-from nextbuy.sources.tables import set_aside, side_folder
+from nextbuy.sources.tables import FolderTable, Table, set_aside, side_folder
 
 
 class PartitionedTable:
     """An ordinary folder of ``column=value`` partitions, written by dynamic partition overwrite.
 
-    Partitions are named by the text of their value in the first partition column.
+    Partitions are named by the text of their value in the first partition column. If the table has
+    a catalog name, every write also brings the catalog's list of partitions up to date.
     """
 
-    def __init__(self, location: Location, schema: StructType, *partition_by: str):
-        self.location = location
+    def __init__(self, where: Table | Location, schema: StructType, *partition_by: str):
+        self._table = FolderTable(where) if isinstance(where, Location) else where
+        self.location = self._table.location
         self.schema = schema
         self.partition_by = partition_by
-        self._pending = side_folder(location) / "pending.json"
+        self._pending = side_folder(self.location) / "pending.json"
 
     def partitions(self) -> list[str]:
         """The partitions that are stored."""
@@ -54,6 +56,7 @@ class PartitionedTable:
         if named := stored.keys() & set(partitions):
             for name in named - set(self.partitions_of(rows)):
                 set_aside(stored[name], self.location)
+        self._table.announce(self.schema, self.partition_by)
 
     def update(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Like ``overwrite``, for rows that derive from the very partitions that they replace.

@@ -1,4 +1,4 @@
-"""The lasting record of tuning trials and training runs: a Parquet folder that only grows."""
+"""The lasting record of tuning trials and training runs: a Parquet table that only grows."""
 
 import threading
 from collections.abc import Mapping
@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from nextbuy.functions.time import utc_now
 from nextbuy.sources import schemas
-from nextbuy.sources.files import Location
 from nextbuy.sources.small import collect_small, small_frame
+from nextbuy.sources.tables import Table
 
 
 class RunLog:
     """One row per finished run. A trial names its search as ``parent_run_id``."""
 
-    def __init__(self, location: Location):
-        self.location = location
+    def __init__(self, table: Table):
+        self._table = table
+        self.location = table.location
         # Spark's appends to one folder share a staging folder, so they must not overlap.
         self._appending = threading.Lock()
 
@@ -34,6 +35,7 @@ class RunLog:
         row = small_frame(self.location.spark, [record], schemas.EXPERIMENT_RUNS)
         with self._appending:
             row.coalesce(1).write.parquet(self.location.path, "append")
+            self._table.announce(row.schema)
 
     def trials(self, search_id: str) -> list[dict[str, Any]]:
         """The finished trials of one search."""

@@ -4,12 +4,14 @@ A replacement is written in full beside the table and only then takes its place,
 replace the very table that it reads. If a job stops in the moment between the old table leaving and
 the new one arriving, the next use of the table finishes the swap. Replaced files are kept, except
 that the catalog disposes of a managed table's as it does on any overwrite.
+
+A table that is updated in place is written at its ``location``, and the change is then announced.
 """
 
 import hashlib
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
@@ -77,12 +79,21 @@ class CatalogTable:
         self.table_format = table_format
         self._next = f"{name}__next"
 
+    @property
+    def location(self) -> Location:
+        """The folder of a plain Parquet table. That of a new one is in its database."""
+        new = {"provider": self.table_format}
+        details = self._details() if self.exists() else new
+        if details.get("provider", "").lower() != "parquet" or "num_buckets" in details:
+            raise ValueError(f"{self.name} is updated in place, so it must be plain Parquet")
+        return Location(self.spark, details.get("location") or self._default_folder())
+
     def exists(self) -> bool:
         """Whether the catalog has the table."""
         self._finish_swap()
         return self.spark.catalog.tableExists(self.name)
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All rows, narrowed to the columns and types of ``schema`` if one is given."""
         self._finish_swap()
         rows = self.spark.table(self.name)
@@ -92,38 +103,62 @@ class CatalogTable:
         """The table as a stream of appended rows with the declared schema."""
         return _conformed(self.spark.readStream.options(**options).table(self.name), schema)
 
-    def replace(self, rows: DataFrame, cluster_by: str | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, cluster_by: str | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Replace the rows and the schema, and return the stored rows."""
+        self._finish_swap()
         if cluster_by:
             rows = clustered(rows, cluster_by)
         writer = rows.write.format(self.table_format)
+        if partition_by:
+            writer.partitionBy(partition_by)
+
         if self.table_format not in _PLAIN_FORMATS:
             writer.saveAsTable(self.name, mode="overwrite", overwriteSchema="true")
-            return self.read()
-
-        folder = self._new_folder()
-        if self.exists() and self.read().dtypes == rows.dtypes and self._is_one_folder():
+        elif not partition_by and self._is_one_folder_like(rows):
+            folder = self._new_folder()
             writer.save(folder)
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(folder)}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._next}")
-            writer.saveAsTable(self._next, path=folder)
+            writer.saveAsTable(self._next, path=self._new_folder())
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        return self.read()
-
-    def _is_one_folder(self) -> bool:
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0]
-        details = json.loads(described)
+        return self.read().select(*map(column, rows.columns))
+
+    def announce(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Let the catalog's readers see what lies at ``location``, as a new table if need be."""
+        location = self.location
+        if not self.exists():
+            layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet {layout} "
+                f"LOCATION {sql_text(location.path)}"
+            )
+        if partition_by and location.exists():
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(self.name)
+
+    def _details(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
+
+    def _is_one_folder_like(self, rows: DataFrame) -> bool:
+        if not self.exists() or self.read().dtypes != rows.dtypes:
+            return False
+        details = self._details()
         return (
             details["type"] == "EXTERNAL"
             and details.get("provider", "").lower() == self.table_format
             and not details.keys() & {"partition_columns", "num_buckets"}
         )
 
-    def _new_folder(self) -> str:
+    def _default_folder(self) -> str:
         catalog, (database, _, table) = self.spark.catalog, self.name.rpartition(".")
         home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
-        return f"{unquote(home)}/{table}-{uuid.uuid4().hex}"
+        return f"{unquote(home)}/{table}"
+
+    def _new_folder(self) -> str:
+        return f"{self._default_folder()}-{uuid.uuid4().hex}"
 
     def _finish_swap(self) -> None:
         catalog = self.spark.catalog
@@ -182,6 +217,9 @@ class FolderTable:
             set_aside(self.location, self.location)
         return self.read(rows.schema).select(*map(column, rows.columns))
 
+    def announce(self, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Nothing to do: the readers of a folder find its files themselves."""
+
     @property
     def _next(self) -> Location:
         return side_folder(self.location) / "next"
@@ -206,6 +244,6 @@ def open_table(spark: SparkSession, where: str, table_format: str = "parquet") -
     return CatalogTable(spark, where, table_format)
 
 
-def _conformed(rows: DataFrame, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema)
+def _conformed(rows: DataFrame, schema: StructType | str) -> DataFrame:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return with_clean_names(rows).select(*(column(f.name).cast(f.dataType) for f in fields))

@@ -20,7 +20,7 @@ from nextbuy.operators.vocabulary import with_indices
 from nextbuy.sources.partitions import PartitionedTable
 from nextbuy.streaming.history import ChangeHistory
 from nextbuy.streaming.runner import (
-    appending_to,
+    append_streams,
     bucket_count,
     in_batches,
     once_each,
@@ -51,15 +51,8 @@ def stream_prepare_features(spark: SparkSession, setup: Setup) -> DataFrame:
     upserts = changes.where(identified & is_upsert()).drop(CHANGE_TYPE, "received_at")
     features = once_each(prepare_features(upserts, work.rules), CHANGE_ID)
     anonymous = once_each(changes.where(~identified), CHANGE_ID)
-    log, quarantine = work.folder("feature_log"), work.folder("quarantined_changes")
-    run_streams(
-        work,
-        {
-            "feature_log": appending_to(log, features),
-            "quarantined_changes": appending_to(quarantine, anonymous),
-        },
-    )
-    return spark.read.schema(features.schema).parquet(log.path)
+    append_streams(work, {"feature_log": features, "quarantined_changes": anonymous})
+    return work.table("feature_log").read(features.schema)
 
 
 def stream_score_changes(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -67,9 +60,8 @@ def stream_score_changes(spark: SparkSession, setup: Setup) -> DataFrame:
     work = Workspace(spark, setup)
     changes, _ = _scored_changes(work)
     scores = once_each(changes.where(is_upsert()).select(*_SCORED_CHANGE, VERSION), CHANGE_ID)
-    log = work.folder("score_log")
-    run_streams(work, {"score_log": appending_to(log, scores)})
-    return spark.read.schema(scores.schema).parquet(log.path)
+    append_streams(work, {"score_log": scores})
+    return work.table("score_log").read(scores.schema)
 
 
 def stream_current_predictions(spark: SparkSession, setup: Setup) -> DataFrame:
@@ -89,7 +81,7 @@ def stream_current_predictions(spark: SparkSession, setup: Setup) -> DataFrame:
         .select(CUSTOMER, CHANGE_ID, CHANGED_AT, SCORE, PREDICTED, VERSION)
         .withColumn(ID_BUCKET, id_bucket(bucket_count(work, "live_predictions")))
     )
-    table = PartitionedTable(work.folder("live_predictions"), updates.schema, ID_BUCKET)
+    table = PartitionedTable(work.table("live_predictions"), updates.schema, ID_BUCKET)
 
     def apply(batch: DataFrame, _: int) -> None:
         table.upsert(batch, [CUSTOMER], deleted=F.col(SCORE).isNull())
@@ -111,7 +103,7 @@ def stream_label_flips(spark: SparkSession, setup: Setup) -> DataFrame:
     scores = scores.select(CUSTOMER, F.struct(*CHANGE_ORDER, SCORE, PREDICTED).alias("change"))
     change, buckets = scores.schema["change"].dataType, bucket_count(work, "label_flips")
     history = ChangeHistory(work.folder("flip_inputs"), change, buckets)
-    flips = PartitionedTable(work.folder("label_flips"), StructType.fromDDL(_FLIPS), DAY)
+    flips = PartitionedTable(work.table("label_flips"), StructType.fromDDL(_FLIPS), DAY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         updates = flip_updates(history.add(batch, batch_id))
@@ -130,7 +122,7 @@ def stream_scoring_monitor(spark: SparkSession, setup: Setup) -> DataFrame:
     work = Workspace(spark, setup)
     changes, encoder = _scored_changes(work)
     hourly = hourly_health(changes, encoder).withColumn(DAY, F.col("hour_start").cast("date"))
-    table = PartitionedTable(work.folder("scoring_monitor"), hourly.schema, DAY)
+    table = PartitionedTable(work.table("scoring_monitor"), hourly.schema, DAY)
     writer = in_batches(hourly, lambda batch, _: table.upsert(batch, ["hour_start"]))
     run_streams(work, {"scoring_monitor": writer})
     return table.read().drop(DAY)

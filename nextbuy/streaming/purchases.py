@@ -49,7 +49,7 @@ def stream_conversions(spark: SparkSession, setup: Setup) -> DataFrame:
     predictions = DatedLog(inputs / "predictions", flagged.schema, "run_at")
     purchases = DatedLog(inputs / "purchases", bought.schema, PURCHASED_AT)
     schema = StructType.fromDDL(_CONVERSIONS)
-    conversions = DatedLog(work.folder("conversions"), schema, PURCHASED_AT)
+    conversions = DatedLog(work.table("conversions"), schema, PURCHASED_AT)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from nextbuy.sources.files import Location
 from nextbuy.sources.scratch import scratch_scope
 from nextbuy.tasks import ship_package
 from nextbuy.workspace import Workspace
@@ -38,9 +37,16 @@ def once_each(stream: DataFrame, id_column: str) -> DataFrame:
     return thinned.dropDuplicates([id_column])
 
 
-def appending_to(folder: Location, rows: DataFrame) -> DataStreamWriter:
-    """A writer that appends each row exactly once, through Spark's file sink."""
-    return rows.writeStream.format("parquet").option("path", folder.path)
+def append_streams(work: Workspace, streams: Mapping[str, DataFrame]) -> None:
+    """Append each row exactly once to the table of its stream's name, through Spark's file sink."""
+    tables, writers = {name: work.table(name) for name in streams}, {}
+    for name, rows in streams.items():
+        tables[name].announce(rows.schema)
+        path = tables[name].location.path
+        writers[name] = rows.writeStream.format("parquet").option("path", path)
+    run_streams(work, writers)
+    for name, rows in streams.items():
+        tables[name].announce(rows.schema)
 
 
 def in_batches(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:

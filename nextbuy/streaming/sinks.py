@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from nextbuy.columns import CUSTOMER
 from nextbuy.sources.files import Location
 from nextbuy.sources.partitions import PartitionedTable
+from nextbuy.sources.tables import Table
 
 DAY = "day"
 BATCH = "batch"
@@ -27,11 +28,11 @@ class DatedLog:
     Nothing is ever rewritten, and a batch reads only the days that it asks for.
     """
 
-    def __init__(self, location: Location, schema: StructType, time_column: str):
+    def __init__(self, where: Table | Location, schema: StructType, time_column: str):
         stored = StructType([*schema]).add(DAY, "date").add(BATCH, "long")
-        self._table = PartitionedTable(location, stored, DAY, BATCH)
+        self._table = PartitionedTable(where, stored, DAY, BATCH)
         self._time_column = time_column
-        self._last_batch = location / "_last_batch.json"
+        self._last_batch = self._table.location / "_last_batch.json"
 
     def append(self, rows: DataFrame, batch_id: int, *sort_by: str) -> None:
         """Store a batch in place of any unfinished attempt at it, unless one was finished."""

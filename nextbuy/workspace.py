@@ -59,7 +59,7 @@ class Workspace:
         return is_located and self.table(name).exists()
 
     def folder(self, name: str) -> Location:
-        """Where a partitioned or streamed table is. It takes a path and not a catalog name."""
+        """Where a stream keeps several tables of its own. It takes a path, not a catalog name."""
         table = self.table(name)
         if not isinstance(table, FolderTable):
             raise ValueError(f"the location of {name} must be a path")
@@ -100,7 +100,7 @@ class Workspace:
     @cached_property
     def run_log(self) -> RunLog:
         """The record of all tuning trials and training runs."""
-        return RunLog(self.folder("experiment_runs"))
+        return RunLog(self.table("experiment_runs"))
 
     def register(self, model: Model, name: str, metrics: Mapping[str, Any]) -> ModelVersion:
         """Save a model as the next version of ``name``, and log the run that made it."""

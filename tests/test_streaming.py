@@ -81,6 +81,17 @@ def test_late_rows_restarts_and_repeated_batches(spark, live, table):
     assert_same_rows(stored.select(result.columns), result)
 
 
+@pytest.mark.parametrize("table", ["score_log", "live_predictions", "conversions"])
+def test_readers_of_a_catalog_name_see_each_delivery(spark, live, table):
+    job, _ = STREAMS[TABLES.index(table)]
+    name = f"default.streamed_{table}"
+    for portion in range(2):
+        deliver(live, portion)
+        result = job(spark, replace(live, tables={**live.tables, table: name}))
+        assert_same_rows(spark.table(name).select(result.columns), result)
+    assert not result.isEmpty()
+
+
 def test_a_stop_between_two_writes_of_a_batch_loses_nothing(spark, live, monkeypatch):
     for portion in range(PORTIONS):
         deliver(live, portion)
