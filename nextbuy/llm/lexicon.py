@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbuy.llm.batches import map_batches
+from nextbuy.llm.near_dedup import mark_near_copies
+from nextbuy.sources.scratch import materialize, scratch_scope
 
-MAX_CANDIDATES = 5_000
+# How many stems are collected at once. Further passes rank the others again.
+CANDIDATES_PER_PASS = 5_000
 STEM_LETTERS = range(3, 11)
 # The log-likelihood ratio that chance gives the best of a few hundred thousand stems.
 _MIN_EVIDENCE = 12.0
@@ -58,51 +61,128 @@ def word_at(text: str, offset: int) -> str:
 def learn_entries(sample: DataFrame, known: Iterable[str] = ()) -> list[str]:
     """The words and stems that explain label 1 in a sample, beyond the ``known`` entries.
 
-    Spark counts every stem by label. Entries are then picked from the best ``MAX_CANDIDATES`` one
-    by one, each for the documents that no earlier one explains. That keeps out the harmless words
-    of a much-copied document with label 1.
+    Entries are picked one by one, each for the documents that no earlier one explains. Spark ranks
+    every stem, and again whenever the best ones are used up, until none has enough evidence left.
+    Copies of a text count once, which keeps out the harmless words of a much-copied document.
     """
-    known = list(dict.fromkeys(known))
-    lexicon = Lexicon([*known, *_candidates(sample)])
-
-    def hits(texts: pa.Array) -> list[tuple]:
-        found = []
-        for text in map(plain, texts.to_pylist()):
-            words = {(number, word_at(text, offset)) for offset, number in lexicon.find(text)}
-            found.append((len(set(text.split())), sorted(number for number, _ in words)))
-        return found
-
-    column = map_batches(hits, "struct<words: long, entries: array<int>>", F.col("text"))
-    rows = sample.select("doc_id", "label", column.alias("hits")).toArrow().sort_by("doc_id")
-    return _pick(rows.flatten(), lexicon.entries, len(known))
-
-
-def _candidates(sample: DataFrame) -> list[str]:
-    """The stems that are most clearly more frequent under label 1, counting distinct words."""
+    known, learned = list(dict.fromkeys(known)), []
+    with scratch_scope():
+        texts = materialize(_merge_copies(sample))
+        while True:
+            chosen = [*known, *learned]
+            candidates, best_of_rest = _candidates(texts, chosen)
+            lexicon = Lexicon([*chosen, *candidates])
+            # The slack keeps rounding from barring a candidate that ties with the rest.
+            needed = max(_MIN_EVIDENCE, (best_of_rest or 0) * (1 - 1e-6))
+            picked = _pick(_hits(texts, lexicon), lexicon.entries, len(chosen), needed)
+            learned += picked
+            if not picked or best_of_rest is None:
+                return learned
+
+
+def _distinct_words(text: str) -> list[str]:
+    """The words of plain text, parted only where an entry can start."""
+    return list(set(text.split(" ")) - {""})
+
+
+def _matches(lexicon: Lexicon, text: str) -> list[int]:
+    """The number of each entry, once for each distinct word of plain text that it matches."""
+    words = {(number, word_at(text, offset)) for offset, number in lexicon.find(text)}
+    return sorted(number for number, _ in words)
+
+
+def _merge_copies(sample: DataFrame) -> DataFrame:
+    """The sample, in which exact and near copies with one label are one text of all their words."""
+    marks = mark_near_copies(sample)
+    groups = marks.where(~F.col("kept")).select("component_id").distinct()
+    copies = marks.join(groups, "component_id").select("doc_id", "component_id")
     words = map_batches(
-        lambda texts: [list(set(plain(text).split())) for text in texts.to_pylist()],
+        lambda texts: [_distinct_words(plain(text)) for text in texts.to_pylist()],
         "array<string>",
         F.col("text"),
     )
+    merged = (
+        sample.join(copies, "doc_id")
+        .select(F.col("component_id").alias("doc_id"), "label", words.alias("words"))
+        .select("doc_id", "label", F.explode("words").alias("word"))
+        .distinct()
+        .groupBy("doc_id", "label")
+        .agg(F.array_join(F.collect_list("word"), " ").alias("text"))
+    )
+    return sample.join(copies, "doc_id", "left_anti").unionByName(merged)
+
+
+def _candidates(sample: DataFrame, chosen: Sequence[str]) -> tuple[list[str], float | None]:
+    """The stems with the most evidence beyond ``chosen``, and the most among any further stems."""
+    lexicon = Lexicon(chosen)
+    starts = {entry[:end] for entry in chosen for end in range(len(entry))}
+
+    def read(texts: pa.Array) -> list[tuple]:
+        return [
+            (_distinct_words(text), _EXPLAINED_WEIGHT ** len(_matches(lexicon, text)))
+            for text in map(plain, texts.to_pylist())
+        ]
+
+    def rate(entries: pa.Array, ones: pa.Array, zeros: pa.Array) -> pa.Array:
+        stems = map(bytes.decode, entries.to_pylist())
+        is_taken = np.array([stem in starts or stem.startswith(lexicon.entries) for stem in stems])
+        return pa.array(_evidence(ones.to_numpy(), zeros.to_numpy(), *all_words), mask=is_taken)
+
+    column = map_batches(read, "struct<words: array<string>, weight: double>", F.col("text"))
+    label, size = F.col("label"), F.size("words")
+    with scratch_scope():
+        texts = sample.select("doc_id", "label", column.alias("read"))
+        texts = materialize(texts.select("doc_id", "label", "read.*"))
+        sums = texts.agg(F.sum(label * F.col("weight") * size), F.sum((1 - label) * size)).first()
+        all_words = [total or 0 for total in sums]
+        evidence = map_batches(rate, "double", *map(F.col, ("entry", "unexplained", "zeros")))
+        best = (
+            _stem_counts(texts)
+            .select("entry", evidence.alias("evidence"))
+            .where(F.col("evidence").isNotNull())
+            .orderBy(F.desc("evidence"), F.desc("entry"))
+            .take(CANDIDATES_PER_PASS + 1)
+        )
+    best_of_rest = best.pop().evidence if len(best) > CANDIDATES_PER_PASS else None
+    return [row.entry for row in best], best_of_rest
+
+
+def _stem_counts(texts: DataFrame) -> DataFrame:
+    """The stems that occur mostly under label 1, and in several such texts, with their counts."""
     entry = F.concat(F.lit(" "), "word", F.lit(" "))
     stems = F.array(entry, *(F.left(entry, F.lit(letters + 1)) for letters in STEM_LETTERS))
-    ones, total = F.col("ones"), F.col("total")
-    best = (
-        sample.select("label", words.alias("words"))
-        .select("label", F.explode("words").alias("word"))
+    label, ones = F.col("label"), F.col("ones")
+    holder = F.when(label == 1, F.col("doc_id"))
+    counts = {"ones": label, "zeros": 1 - label, "unexplained": label * F.col("weight")}
+    totals = [F.sum(name).alias(name) for name in counts]
+    totals += [F.min("first").alias("first"), F.max("last").alias("last")]
+    return (
+        texts.withColumns(counts | {"first": holder, "last": holder})
+        .withColumn("word", F.explode("words"))
         .groupBy("word")
-        .agg(F.sum("label").alias("ones"), F.count("*").alias("total"))
+        .agg(*totals)
         .withColumn("entry", F.explode(F.array_distinct(stems)))
         .groupBy("entry")
-        .agg(F.sum(ones).alias("ones"), F.sum(total).alias("total"))
-        .where((ones > _MIN_DOCUMENTS) & (2 * ones > total))
-        .orderBy(F.desc((2 * ones - total) / F.sqrt(total)), F.desc("entry"))
-        .limit(MAX_CANDIDATES)
+        .agg(*totals)
+        .where((ones > _MIN_DOCUMENTS) & (ones > F.col("zeros")) & (F.col("first") < F.col("last")))
     )
-    return [row.entry for row in best.collect()]
 
 
-def _pick(rows: pa.Table, entries: Sequence[str], known: int) -> list[str]:
+def _hits(sample: DataFrame, lexicon: Lexicon) -> pa.Table:
+    """Each text's label, its number of distinct words, and its ``_matches``."""
+
+    def hits(texts: pa.Array) -> list[tuple]:
+        return [
+            (len(_distinct_words(text)), _matches(lexicon, text))
+            for text in map(plain, texts.to_pylist())
+        ]
+
+    column = map_batches(hits, "struct<words: long, entries: array<int>>", F.col("text"))
+    rows = sample.select("doc_id", "label", column.alias("hits")).toArrow()
+    return rows.sort_by([("doc_id", "ascending"), ("label", "ascending")]).flatten()
+
+
+def _pick(rows: pa.Table, entries: Sequence[str], known: int, needed: float) -> list[str]:
     """The entries to add to the first ``known`` ones. None of them is the start of another."""
     is_one, words = rows["label"].to_numpy() == 1, rows["hits.words"].to_numpy()
     hits, count = rows["hits.entries"].combine_chunks(), len(entries)
@@ -122,7 +202,7 @@ def _pick(rows: pa.Table, entries: Sequence[str], known: int) -> list[str]:
     while is_open.any():
         in_ones = np.bincount(entry, weights[row], count)
         evidence = is_open * _evidence(in_ones, in_zeros, weights @ words, words[~is_one].sum())
-        if evidence.max() < _MIN_EVIDENCE:
+        if evidence.max() < needed:
             break
         chosen.append(take(evidence.argmax()))
     return chosen[known:]

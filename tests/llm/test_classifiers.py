@@ -5,13 +5,14 @@ import random
 import numpy as np
 import pytest
 
+from nextbuy.llm import lexicon
 from nextbuy.llm.additive import AdditiveSettings, fit_additive
 from nextbuy.llm.boosted_trees import fit_calibrated_trees, fit_isotonic
 from nextbuy.llm.quality_classifier import drop_low_quality, fit_quality, score_quality
 from nextbuy.llm.saved_models import load_classifier, save_classifier
 from nextbuy.llm.toxicity import ToxicityFeatures, fit_toxicity, score_toxicity
 from nextbuy.llm.training import labelled_sample
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words
+from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, words
 
 LABELS = "doc_id long, label int"
 CLASSIFIERS = [(fit_quality, score_quality), (fit_toxicity, score_toxicity)]
@@ -68,6 +69,44 @@ def test_toxicity_learns_a_stem_and_not_the_words_of_a_copied_document(spark):
     assert predicted == bag((n, int(n % 8 == 0)) for n, _ in rows)
 
 
+def insulting(insult: str, seed: int) -> str:
+    # An abusive message made up for the test, with three forms of an invented insult.
+    text = words(80, seed) + [insult + ending for ending in words(3, -seed)]
+    return " ".join(random.Random(seed).sample(text, len(text)))
+
+
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults(spark):
+    rows = [(n, " ".join(words(83, n)) if n % 8 else insulting("grumf", n)) for n in range(600)]
+    # A long abusive text made up for the test. Its copies are a third of the labelled rows.
+    long_text = words(6000, 1000) + ["stupid", "pathetic", "idiot"]
+    copies = [edited(long_text, 5 * (n % 2), n) for n in range(200)]
+    rows += [(1000 + 8 * n, " ".join(copy)) for n, copy in enumerate(copies)]
+    labels = [(n, int(n % 8 == 0)) for n, _ in rows if not 400 <= n < 600]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    assert model.features.learned == (" grumf",)
+    predicted = bag(score_toxicity(docs, model), "doc_id", "predicted")
+    assert predicted == bag((n, int(n % 8 == 0)) for n, _ in rows)
+
+
+def test_stems_beyond_one_pass_are_learned(spark, monkeypatch):
+    insults = ["grumf", "snarg", "blorp"]
+    rows = [(n, prose(83, n) if n % 4 else insulting(insults[n % 3], n)) for n in range(240)]
+    sample = documents(spark, rows).selectExpr("*", "int(doc_id % 4 = 0) AS label")
+    at_once = lexicon.learn_entries(sample)
+    assert sorted(at_once) == sorted(f" {insult}" for insult in insults)
+    monkeypatch.setattr(lexicon, "CANDIDATES_PER_PASS", 1)
+    assert lexicon.learn_entries(sample) == at_once
+
+
+def test_a_word_that_only_a_later_copy_has_is_learned(spark):
+    rows = [(n, prose(80, n)) for n in range(200)]
+    # An insult made up for the test.
+    rows += [(1000 + n, f"{prose(80, n)} grumf") for n in range(0, 200, 8)]
+    sample = documents(spark, rows).selectExpr("*", "int(doc_id % 8 = 0) AS label")
+    assert lexicon.learn_entries(sample) == [" grumf "]
+
+
 def test_quality_drops_held_out_junk_and_nothing_else(spark):
     spoilers = [str.upper, lambda text: text.replace(" ", "### "), lambda text: text[:40] * 9]
     texts = [prose(30 + n % 90, n) for n in range(400)]
