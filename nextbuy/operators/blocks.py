@@ -6,7 +6,6 @@ those sums leave the executors.
 """
 
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple, Protocol, Self
@@ -78,21 +77,14 @@ def run_passes[Result](
 ) -> Iterator[Result]:
     """Yield what an algorithm finds in its passes over ``rows`` encoded, labelled rows.
 
-    Each pass is a Spark job, unless all rows fit one block. Then the algorithm runs in the task
-    that holds the block, with the same results and without a job's overhead for every pass.
+    Each pass is a Spark job, whatever the number of rows, and results are yielded as they come.
     """
     ship_package(encoded.sparkSession)
     tasks = tasks_per_pass(encoded.sparkSession, rows)
     columns = encoded.select(*models[0].encoder.slot_names, F.col(LABEL).cast("tinyint"))
-    if tasks == 1 and 0 < rows <= BLOCK_ROWS:
-        in_task = partial(_run_on_block, binning, models, algorithm)
-        results = columns.repartition(1).mapInArrow(in_task, "result binary").toArrow()
-        yield from map(pickle.loads, results["result"].to_pylist())
-    else:
-        pack = partial(_pack, binning, models)
-        packed = columns.repartition(tasks).mapInArrow(pack, _BLOCK_SCHEMA)
-        with RowBlocks(packed, tasks, binning.dtype) as blocks:
-            yield from algorithm(blocks)
+    packed = columns.repartition(tasks).mapInArrow(partial(_pack, binning, models), _BLOCK_SCHEMA)
+    with RowBlocks(packed, tasks, binning.dtype) as blocks:
+        yield from algorithm(blocks)
 
 
 def tasks_per_pass(spark: SparkSession, rows: int) -> int:
@@ -146,30 +138,6 @@ class RowBlocks:
         outdated.unpersist()
 
 
-class _OneBlock:
-    """``Blocks`` inside the task that holds them all."""
-
-    def __init__(self, block: Block):
-        self._bins, self._labels, self._margins = block
-
-    def add(self, model: int, tree: Tree) -> None:
-        self._margins[model] += tree.predict(self._bins)
-
-    def totals(self, measures: Mapping[int, Measure]) -> dict[int, np.ndarray]:
-        return {
-            model: measure.of(Block(self._bins, self._labels, self._margins[model]))
-            for model, measure in measures.items()
-        }
-
-
-def _run_on_block(
-    binning: Binning, models: Sequence[Model], algorithm: Callable, batches: Batches
-) -> Batches:
-    block = _to_block(binning, models, pa.Table.from_batches(list(batches)))
-    results = [pickle.dumps(result) for result in algorithm(_OneBlock(block))]
-    yield pa.record_batch({"result": pa.array(results, pa.binary())})
-
-
 def _pack(binning: Binning, models: Sequence[Model], batches: Batches) -> Batches:
     for table in _regrouped(batches, BLOCK_ROWS):
         yield _to_row(_to_block(binning, models, table))

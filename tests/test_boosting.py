@@ -163,6 +163,20 @@ def test_deep_candidates_on_a_wide_table_split_their_passes():
     assert max(many_passes) <= 4 * 3 * sizes.sum() < max(few_passes)
 
 
+def test_a_small_table_is_summed_in_spark_passes_too(spark, data, monkeypatch):
+    passes, totals = [], blocks.RowBlocks.totals
+
+    def counted_totals(self, measures):
+        passes.append(measures)
+        return totals(self, measures)
+
+    monkeypatch.setattr(blocks.RowBlocks, "totals", counted_totals)
+    model = fit(data, Settings(max_depth=2, learning_rate=0.3, n_estimators=3))
+    assert len(passes) == 2 * 3
+    refit_leaves(spark.createDataFrame(ROWS, SCHEMA), model)
+    assert len(passes) == 2 * 3 + 3
+
+
 def test_task_layout_and_checkpoints_change_nothing(data, monkeypatch):
     settings = Settings(max_depth=3, learning_rate=0.3, n_estimators=5)
     single = fit(data, settings)
