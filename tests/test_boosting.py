@@ -1,11 +1,13 @@
 """The distributed trainer against boosting written out row by row."""
 
+import pickle
 import random
 from statistics import fmean
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from nextbuy.columns import LABEL
 from nextbuy.models.model import Settings
@@ -188,6 +190,54 @@ def test_task_layout_and_checkpoints_change_nothing(data, monkeypatch):
     assert [t.to_records() for t in spread.trees] == [t.to_records() for t in single.trees]
 
 
+def test_histograms_stay_on_the_executors(data, monkeypatch):
+    fetched = []
+
+    def weighed(fetch):
+        def fetch_and_weigh(rows):
+            result = fetch(rows)
+            fetched.append(len(pickle.dumps(result)))
+            return result
+
+        return fetch_and_weigh
+
+    frame = type(data.encoded)
+    for kind, name in ((RDD, "collect"), (frame, "collect"), (frame, "toArrow")):
+        monkeypatch.setattr(kind, name, weighed(getattr(kind, name)))
+    for task_rows in (600, 100):
+        monkeypatch.setattr(blocks, "MAX_TASK_ROWS", task_rows)
+        fit(data, Settings(max_depth=3, learning_rate=0.3, n_estimators=1))
+    one_histogram = 3 * 8 * data.binning.sizes.sum()
+    assert len(fetched) == 2 * 3
+    assert max(fetched) < one_histogram / 4
+
+
+def test_sums_dealt_to_several_reducers_change_nothing(spark, data, monkeypatch):
+    settings, rows = Settings(4, 0.3, 2), spark.createDataFrame(ROWS, SCHEMA)
+    single = fit(data, settings)
+    monkeypatch.setattr(blocks, "MAX_TASK_ROWS", 200)
+    monkeypatch.setattr(blocks, "SUMS_PER_REDUCER", 1)
+    for spread in extend_all(data, [(data.untrained(settings), 2)] * 6):
+        assert [t.to_records() for t in spread.trees] == [t.to_records() for t in single.trees]
+    for collected_sums in (blocks.MAX_COLLECTED_SUMS, 0):
+        monkeypatch.setattr(blocks, "MAX_COLLECTED_SUMS", collected_sums)
+        assert_newton_leaves(refit_leaves(rows, single)[0], ROWS)
+
+
+def test_passes_replay_only_the_newest_trees(data, monkeypatch):
+    replayed, totals = [], blocks.RowBlocks.totals
+
+    def watched_totals(self, measures):
+        results = totals(self, measures)
+        replayed.append(len(self._recent.get(0, [])))
+        return results
+
+    monkeypatch.setattr(blocks.RowBlocks, "totals", watched_totals)
+    model = fit(data, Settings(max_depth=1, learning_rate=0.3, n_estimators=8))
+    assert max(replayed) == 2
+    assert_newton_leaves(model, ROWS)
+
+
 def test_row_order_changes_nothing(spark):
     rows = customers(6_000, seed=4)
     frames = (spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(rows[::-1], SCHEMA))
