@@ -165,6 +165,28 @@ def test_deep_candidates_on_a_wide_table_split_their_passes():
     assert max(many_passes) <= 4 * 3 * sizes.sum() < max(few_passes)
 
 
+def test_histograms_are_exact_with_two_sums_per_slot(monkeypatch):
+    draws, sizes, count = np.random.default_rng(0), np.array([1, 256]), 3 * (2**16 - 1)
+    bins = draws.integers(0, sizes[:, None], (2, count)).astype(np.uint8)
+    # A third each of the rows has the highest curvature, none, and any.
+    margins = np.repeat([0.0, 60.0, 1.0], count // 3)
+    margins[margins == 1] = draws.normal(0, 3, count // 3)
+    labels, chances = draws.integers(0, 2, count), 1 / (1 + np.exp(-margins))
+    amounts = np.rint(np.array([labels - chances, chances * (1 - chances)]) * 2**24) / 2**24
+    expected = [np.concatenate([np.bincount(b, each) for b in bins]) for each in (*amounts, None)]
+
+    summed, bincount = [], np.bincount
+
+    def counted_bincount(cells, *arguments):
+        summed.append(len(cells))
+        return bincount(cells, *arguments)
+
+    monkeypatch.setattr(np, "bincount", counted_bincount)
+    measure = Growth(Settings(), 1, sizes, None).plan(blocks.MAX_SUMS)
+    assert np.array_equal(measure.sums(blocks.Block(bins, labels, margins))[:, 0], expected)
+    assert sum(summed) == 2 * bins.size
+
+
 def test_a_small_table_is_summed_in_spark_passes_too(spark, data, monkeypatch):
     passes, totals = [], blocks.RowBlocks.totals
 
